@@ -2,11 +2,13 @@
 
 The statements are an executable specification: short, unoptimised and independent of the Spark code,
 which the tests compare with them. Each is a file in the ``sql`` folder beside the code that it
-describes. A line ``-- needs: a, b`` names the other statements that it selects from.
+describes. A line ``-- needs: a, b`` names the other statements that it selects from, and ``$now``
+stands for the moment of the run.
 """
 
 import re
 from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -17,14 +19,14 @@ def statement_files(extra_roots: Iterable[Path] = ()) -> dict[str, Path]:
     return {file.stem: file for root in (_PACKAGE, *extra_roots) for file in sorted(root.glob("*/sql/*.sql"))}
 
 
-def statement(name: str, extra_roots: Iterable[Path] = ()) -> str:
-    """One self-contained query over views that are named like the input tables."""
+def statement(name: str, now: datetime, extra_roots: Iterable[Path] = ()) -> str:
+    """One self-contained query over views named like the input tables, under the default settings."""
     files = statement_files(extra_roots)
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
         if part not in parts:
-            text = files[part].read_text(encoding="utf-8")
+            text = files[part].read_text(encoding="utf-8").replace("$now", f"TIMESTAMP '{now}'")
             for needs in _NEEDS.findall(text):
                 for need in needs.split(", "):
                     include(need)
