@@ -6,7 +6,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallyhawk.sources.workspace import measured_checkpoint
 
-_BYTES_PER_FIELD = 16
+# Spark's row format gives every field 8 bytes; text and wide decimals need more, as does the row itself.
+_FIELD_BYTES = 8
+_ROW_BYTES = 32
 _SIZE_UNITS = "kmgt"
 
 
@@ -17,6 +19,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     shuffled, and adaptive execution splits the partitions of hot keys. It can only do so when
     neither side arrives already partitioned by the key, which the checkpoint also ensures.
     """
+    stored, is_small = weigh(rows)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint the rows, and say whether their measured size allows a broadcast."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise ValueError("the size of nested columns cannot be measured")
     lengths = [
@@ -24,10 +32,9 @@ def as_lookup(rows: DataFrame) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, StringType | BinaryType)
     ]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths])
+    row_bytes = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L", *lengths])
     stored, measured = measured_checkpoint(rows, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    limit = _to_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return stored.hint("broadcast" if measured["size"] <= limit else "merge")
+    return stored, measured["size"] <= _to_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _to_bytes(size: str) -> int:

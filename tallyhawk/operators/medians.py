@@ -1,4 +1,10 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians, also of groups that are too large for one task.
+
+Spark's own exact median keeps every distinct value of a group in one task, so it is used only where
+a count proves that safe. Beyond that, a histogram first finds the narrow range that holds the middle
+of each group. Clamping all values to that range leaves the median where it was, and leaves only the
+few distinct values inside the range.
+"""
 
 from collections.abc import Sequence
 
@@ -6,27 +12,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.lookups import as_lookup
+from tallyhawk.sources.workspace import counted_checkpoint
+
+MAX_DIRECT_ROWS = 250_000
 
 # Bands are 0.4% wide, so all 64-bit values fall into fewer than 23,000 of them.
 _BAND = "cast(signum(_value) * floor(log1p(abs(_value)) * 256) AS int)"
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """One row per group with its ``size`` and its ``median``, the midpoint for an even size.
+def with_median(
+    rows: DataFrame, by: Sequence[str], value: str, weight: str = "1", with_mad: bool = False
+) -> DataFrame:
+    """Add each group's ``size`` and ``median``, which is the midpoint for an even size.
 
-    ``value`` is a whole number, such as cents, and ``weight`` says how often a row counts. Neither
-    they nor the ``by`` columns may be null. The rows are read twice, so they should be stored.
-
-    Spark's own exact median keeps every distinct value of a group in one task. Here a histogram
-    first finds the narrow range that holds the middle. Clamping all values to that range leaves
-    the median where it was, and leaves only the few distinct values inside the range.
+    ``value`` is SQL for a whole number, such as cents. ``weight`` is SQL for how often a row counts,
+    which may be 0 for all but one row of a group. Neither they nor the ``by`` columns may be null.
+    ``with_mad`` also adds ``mad``: the median distance from the median rounded down.
     """
-    values = rows.selectExpr(*by, f"{value} AS _value", f"cast({weight or 1} AS bigint) AS _weight")
-    clamped = values.join(as_lookup(_middle_range(values, by)), list(by))
-    return clamped.groupBy(*by).agg(
-        F.sum("_weight").alias("size"),
-        F.expr("percentile(least(greatest(_value, _low), _high), 0.5, _weight)").alias("median"),
+    stored, row_count = counted_checkpoint(rows)
+    add = _add_directly if row_count <= MAX_DIRECT_ROWS else _add_by_narrowing
+    centred = add(stored, by, value, f"cast({weight} AS bigint)", "median")
+    if not with_mad:
+        return centred
+    return add(centred.drop("size"), by, f"abs({value} - floor(median))", f"cast({weight} AS bigint)", "mad")
+
+
+def _add_directly(rows: DataFrame, by: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+    group = f"OVER (PARTITION BY {', '.join(by)})"
+    size, median = f"sum({weight}) {group}", f"percentile({value}, 0.5, {weight}) {group}"
+    return rows.selectExpr("*", f"{size} AS size", f"{median} AS {name}")
+
+
+def _add_by_narrowing(rows: DataFrame, by: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+    values = rows.selectExpr(*by, f"{value} AS _value", f"{weight} AS _weight").where("_weight > 0")
+    medians = (
+        values.join(as_lookup(_middle_range(values, by)), list(by))
+        .groupBy(*by)
+        .agg(
+            F.sum("_weight").alias("size"),
+            F.expr("percentile(least(greatest(_value, _low), _high), 0.5, _weight)").alias(name),
+        )
     )
+    return rows.join(as_lookup(medians), list(by))
 
 
 def _middle_range(values: DataFrame, by: Sequence[str]) -> DataFrame:

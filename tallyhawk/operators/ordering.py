@@ -63,7 +63,8 @@ def _slice(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> tuple[DataFrame
     # Range bounds come from a sample, so the slices are stored to give every reader the same ones.
     ranged = rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
     sliced, measured = measured_checkpoint(ranged, last_slice=F.max(_SLICE))
-    return sliced, bool(measured["last_slice"])
+    # Adaptive execution gives little data a single slice, and its window then needs no further shuffle.
+    return (sliced, True) if measured["last_slice"] else (sliced.coalesce(1), False)
 
 
 def _add_earlier_slices(

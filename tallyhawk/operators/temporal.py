@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.dates import moment
-from tallyhawk.operators.lookups import as_lookup
+from tallyhawk.operators.lookups import weigh
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
 END_OF_TIME = date(9999, 12, 31)
@@ -42,16 +42,20 @@ def point_in_time_join(
 ) -> DataFrame:
     """Add to each row the columns of its key's version that is valid at ``at``; a day means its midnight.
 
-    The join is on the key and the year, so a row is compared with one year of a long history and
-    not with all of it. Years outside ``busy_years`` go with the nearest one inside, which bounds
-    how often a version is copied. The choice affects speed only.
+    Versions that are few enough are broadcast. Otherwise the join is on the key and the year, which
+    splits a hot key and compares a row with one year of a long history instead of all of it. Years
+    outside ``busy_years`` go with the nearest one inside, which bounds how often a version is copied.
     """
 
-    def year_of(column: str) -> Column:
-        return F.expr(f"least(greatest(year({column}), {busy_years[0]}), {busy_years[-1]})")
-
-    years = F.explode(F.sequence(year_of("valid_from"), year_of("valid_to")))
-    yearly = versions.where("valid_from < valid_to").withColumn("_year", years).withColumnRenamed(key, "_key")
-    is_valid = F.expr(f"valid_from <= cast({at} AS timestamp_ntz) AND cast({at} AS timestamp_ntz) < valid_to")
-    joined = rows.join(as_lookup(yearly), [F.col(key) == F.col("_key"), year_of(at) == F.col("_year"), is_valid], how)
+    def year_of(column: str) -> str:
+        return f"least(greatest(year({column}), {busy_years[0]}), {busy_years[-1]})"
+
+    instant = f"cast({at} AS timestamp_ntz)"
+    matches = f"{key} = _key AND valid_from <= {instant} AND {instant} < valid_to"
+    stored, is_small = weigh(versions.where("valid_from < valid_to").withColumnRenamed(key, "_key"))
+    if is_small:
+        joined = rows.join(F.broadcast(stored), F.expr(matches), how)
+    else:
+        yearly = stored.selectExpr("*", f"explode(sequence({year_of('valid_from')}, {year_of('valid_to')})) AS _year")
+        joined = rows.join(yearly.hint("merge"), F.expr(f"{matches} AND {year_of(at)} = _year"), how)
     return joined.drop("_key", "_year", "valid_from", "valid_to")

@@ -8,32 +8,39 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import precise_mean, rounded_quotient, settled
 from tallyhawk.operators.lookups import as_lookup
-from tallyhawk.operators.medians import exact_median
+from tallyhawk.operators.medians import with_median
 from tallyhawk.operators.ordering import top_rows, with_rank
 from tallyhawk.settings import Settings
 from tallyhawk.sources.frames import side_by_side, union_all
-from tallyhawk.warehouse.deviation import CELL
+from tallyhawk.warehouse.deviation import CELL, MONTH_CENTS
 from tallyhawk.warehouse.parties import party_totals
 
 BASELINES = ("mean", "median")
 
 
-def cell_baselines(peers: DataFrame) -> DataFrame:
-    """Size, total, extremes, mean and median of each cell."""
-    means = peers.groupBy(*CELL).agg(
-        precise_mean("month_spend").alias("mean"),
-        F.sum("month_spend").alias("spend"),
-        F.min("month_spend").alias("min_spend"),
-        F.max("month_spend").alias("max_spend"),
+def with_both_baselines(months: DataFrame) -> DataFrame:
+    """Add the ``size``, ``cell_spend``, ``mean`` and ``median`` of each row's cell."""
+    compared = with_median(months, CELL, MONTH_CENTS, weight="is_peer")
+    means = (
+        months.where("is_peer")
+        .groupBy(*CELL)
+        .agg(F.sum("month_spend").alias("cell_spend"), precise_mean("month_spend").alias("mean"))
     )
-    medians = exact_median(peers, CELL, "cents").withColumn("median", F.expr("cast(median AS decimal(19,1)) * 0.01"))
-    return means.join(medians, CELL)
+    in_money = compared.withColumn("median", F.expr("cast(median AS decimal(19,1)) * 0.01"))
+    return in_money.join(as_lookup(means), CELL)
 
 
-def baseline_comparison(peers: DataFrame, cells: DataFrame, settings: Settings) -> DataFrame:
+def cell_baselines(compared_months: DataFrame) -> DataFrame:
+    """One row per cell, with its baselines and its extremes."""
+    return compared_months.groupBy(*CELL, "size", "cell_spend", *BASELINES).agg(
+        F.min("month_spend").alias("min_spend"), F.max("month_spend").alias("max_spend")
+    )
+
+
+def baseline_comparison(compared_months: DataFrame, settings: Settings) -> DataFrame:
     """Each spender's deviation and rank under both baselines, and whether the median clears them."""
     sums = (
-        peers.join(as_lookup(cells.select(*CELL, *BASELINES)), CELL)
+        compared_months.where("is_peer")
         .groupBy("spender_id")
         .agg(*(settled(F.sum(_deviation(name))).alias(f"{name}_deviation") for name in BASELINES))
     )
@@ -56,14 +63,14 @@ def baseline_agreement(cells: DataFrame, comparison: DataFrame, settings: Settin
     )
     baselines = cells.agg(
         F.count("*").alias("cell_count"),
-        F.count_if(F.expr("spend > median * size")).alias("cells_mean_above"),
-        F.expr("try_divide(cast(sum(spend) AS double), sum(size))").alias("weighted_mean"),
+        F.count_if(F.expr("cell_spend > median * size")).alias("cells_mean_above"),
+        F.expr("try_divide(cast(sum(cell_spend) AS double), sum(size))").alias("weighted_mean"),
         F.expr("try_divide(cast(sum(median * size) AS double), sum(size))").alias("weighted_median"),
     )
     return side_by_side(baselines, rankings)
 
 
-def party_baseline_comparison(months: DataFrame, cells: DataFrame, settings: Settings) -> DataFrame:
+def party_baseline_comparison(compared_months: DataFrame, settings: Settings) -> DataFrame:
     """The larger parties' deviation per member-month, and their rank, under both baselines."""
 
     def contribution(baseline: str) -> Column:
@@ -71,10 +78,7 @@ def party_baseline_comparison(months: DataFrame, cells: DataFrame, settings: Set
         part = (_deviation(baseline).cast("double") * F.coalesce(weight, F.lit(0))).cast("decimal(36,15)")
         return F.when(weight == 1, _deviation(baseline)).otherwise(part)
 
-    totals = party_totals(
-        months.join(as_lookup(cells.select(*CELL, *BASELINES)), CELL),
-        **{f"{name}_deviation": contribution(name) for name in BASELINES},
-    )
+    totals = party_totals(compared_months, **{f"{name}_deviation": contribution(name) for name in BASELINES})
     per_month = {
         f"{name}_deviation": settled(F.col(f"{name}_deviation")) / F.col("spender_months") for name in BASELINES
     }

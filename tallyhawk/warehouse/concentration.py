@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.money import MONEY, floor_to_money, rounded_quotient, share, to_cents, total
+from tallyhawk.functions.money import MONEY, floor_to_money, rounded_quotient, share, total
 from tallyhawk.operators.lookups import as_lookup
-from tallyhawk.operators.medians import exact_median
+from tallyhawk.operators.medians import with_median
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.sources.workspace import checkpoint
 from tallyhawk.warehouse.schemas import column_names
@@ -50,9 +50,8 @@ def vendor_shares(ranked_entries: DataFrame) -> DataFrame:
     )
 
 
-def spend_concentration(shares: DataFrame, vendor_dimension: DataFrame) -> DataFrame:
-    names = as_lookup(vendor_dimension.select("vendor_key", "vendor_name"))
-    return shares.join(names, "vendor_key", "left").selectExpr(*column_names("spend_concentration"))
+def spend_concentration(shares: DataFrame, vendor_names: DataFrame) -> DataFrame:
+    return shares.join(vendor_names, "vendor_key", "left").selectExpr(*column_names("spend_concentration"))
 
 
 def category_excess(shares: DataFrame) -> DataFrame:
@@ -104,12 +103,12 @@ def _with_excess(categories: DataFrame) -> DataFrame:
 
     Those peers enter as one weighted row of 0, not as a grid of every peer and category.
     """
-    usage = categories.groupBy(*_PEER_CATEGORY).agg(F.count("*").alias("users"), F.count_if("is_peer").alias("peers"))
-    non_users = F.sum("peers").over(Window.partitionBy("state_code")) - F.col("users")
-    zeros = usage.select(*_PEER_CATEGORY, F.lit(0).alias("cents"), non_users.alias("weight")).where("weight > 0")
-    spends = categories.select(*_PEER_CATEGORY, to_cents("category_spend").alias("cents"), F.lit(1).alias("weight"))
-    medians = exact_median(spends.unionByName(checkpoint(zeros)), _PEER_CATEGORY, "cents", "weight")
-    excess = (F.col("category_spend") - floor_to_money("median")).cast(MONEY)
-    return categories.join(as_lookup(medians), _PEER_CATEGORY).select(
-        *_CATEGORY, "category_spend", "spender_spend", excess.alias("excess")
+    usage = categories.groupBy(*_PEER_CATEGORY).agg(F.expr("count(*) AS users"), F.expr("count_if(is_peer) AS peers"))
+    non_users = usage.selectExpr(
+        *_PEER_CATEGORY, "0 AS category_spend", "sum(peers) OVER (PARTITION BY state_code) - users AS weight"
     )
+    everyone = categories.withColumn("weight", F.lit(1)).unionByName(non_users, allowMissingColumns=True)
+    compared = with_median(everyone, _PEER_CATEGORY, "cast(category_spend * 100 AS bigint)", "weight")
+    excess = (F.col("category_spend") - floor_to_money("median")).cast(MONEY)
+    users = compared.where("spender_id IS NOT NULL")
+    return users.select(*_CATEGORY, "category_spend", "spender_spend", excess.alias("excess"))

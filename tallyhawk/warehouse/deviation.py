@@ -9,14 +9,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.money import MONEY, floor_to_money, rounded_quotient, share, to_cents, total
+from tallyhawk.functions.money import MONEY, floor_to_money, rounded_quotient, share, total
 from tallyhawk.operators.lookups import as_lookup
-from tallyhawk.operators.medians import exact_median
+from tallyhawk.operators.medians import with_median
 from tallyhawk.operators.ordering import with_rank
 from tallyhawk.warehouse.schemas import column_names
 from tallyhawk.warehouse.scope import Periods
 
 CELL = ["state_code", "period"]
+MONTH_CENTS = "cast(month_spend * 100 AS bigint)"
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = Decimal("1.4826")
@@ -47,26 +48,27 @@ def version_months(member_entries: DataFrame) -> DataFrame:
     ).where("state_code IS NOT NULL")
 
 
-def peer_totals(months: DataFrame) -> DataFrame:
-    """The peers of each state and period. Who moves within a period is in both states, with the whole total."""
-    return months.where("is_peer").select("spender_id", *CELL, "month_spend", to_cents("month_spend").alias("cents"))
+def with_peer_baseline(months: DataFrame) -> DataFrame:
+    """Add the number of peers and the exact median and median absolute deviation of their totals.
 
-
-def peer_baseline(peers: DataFrame) -> DataFrame:
-    """The exact median and median absolute deviation per state and period, in whole cents."""
-    medians = exact_median(peers, CELL, "cents").select(*CELL, F.floor("median").alias("median_cents"))
-    distances = peers.join(as_lookup(medians), CELL).withColumn("distance", F.expr("abs(cents - median_cents)"))
-    return exact_median(distances, [*CELL, "median_cents"], "distance").select(
-        *CELL,
+    Who moves within a period is a peer in both states, with the whole total.
+    """
+    centred = with_median(months, CELL, MONTH_CENTS, weight="is_peer", with_mad=True)
+    return centred.select(
+        *months.columns,
         F.col("size").alias("peer_count"),
-        floor_to_money("median_cents", _BASELINE).alias("peer_median"),
-        floor_to_money("median", _BASELINE).alias("peer_mad"),
+        floor_to_money("median", _BASELINE).alias("peer_median"),
+        floor_to_money("mad", _BASELINE).alias("peer_mad"),
     )
 
 
-def approx_peer_baseline(peers: DataFrame, accuracy: int = 500) -> DataFrame:
+def peer_baseline(compared_months: DataFrame) -> DataFrame:
+    return compared_months.select(*CELL, "peer_count", "peer_median", "peer_mad").distinct()
+
+
+def approx_peer_baseline(months: DataFrame, accuracy: int = 500) -> DataFrame:
     """The baseline from mergeable sketches: two passes instead of four, off by at most 1/accuracy in rank."""
-    totals = peers.select(*CELL, F.col("month_spend").cast("double").alias("total"))
+    totals = months.where("is_peer").select(*CELL, F.col("month_spend").cast("double").alias("total"))
     medians = totals.groupBy(*CELL).agg(F.percentile_approx("total", 0.5, accuracy).alias("approx_median"))
     spreads = (
         totals.join(as_lookup(medians), CELL)
@@ -79,7 +81,7 @@ def approx_peer_baseline(peers: DataFrame, accuracy: int = 500) -> DataFrame:
     return spreads.select(*CELL, "peer_count", "approx_median", "approx_mad")
 
 
-def monthly_deviation(months: DataFrame, baseline: DataFrame, closed: Periods, comparable: Periods) -> DataFrame:
+def monthly_deviation(compared_months: DataFrame, closed: Periods, comparable: Periods) -> DataFrame:
     """Each version's month against its baseline.
 
     ``month_spend``, ``deviation`` and ``z_score`` describe the spender's whole month and repeat on
@@ -91,8 +93,7 @@ def monthly_deviation(months: DataFrame, baseline: DataFrame, closed: Periods, c
         F.coalesce(by_spend, rounded_quotient("deviation", "month_versions", 4)).cast("decimal(18,4)")
     )
     return (
-        months.join(as_lookup(baseline), CELL)
-        .withColumn("deviation", F.expr("month_spend - peer_median").cast(MONEY))
+        compared_months.withColumn("deviation", F.expr("month_spend - peer_median").cast(MONEY))
         .withColumns(
             {
                 "is_closed": closed.contains(),

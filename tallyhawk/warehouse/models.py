@@ -11,10 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.errors import MissingInput
 from tallyhawk.ingest.bronze import to_bronze
 from tallyhawk.ingest.history import flatten_histories, latest_histories
-from tallyhawk.session import concurrently
+from tallyhawk.operators.lookups import as_lookup
+from tallyhawk.session import concurrently, together
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog, FileCatalog
 from tallyhawk.sources.frames import parse_schema
@@ -98,10 +98,7 @@ class Warehouse:
         """The marts as last published. Their metric views are served without touching the ledger."""
         warehouse = cls(catalog, store, settings)
         for name in MARTS:
-            table = warehouse.table(name)
-            if not table.exists():
-                raise MissingInput(f"{table.path} has not been published")
-            warehouse._bind(name, table.read())
+            warehouse._bind(name, warehouse.table(name).read_existing())
         return warehouse
 
     def table(self, name: str) -> Table:
@@ -134,6 +131,14 @@ class Warehouse:
     def metric_views(self) -> dict[str, DataFrame]:
         return self.declared(*METRIC_VIEWS)
 
+    def _with_lookups(self, main: str, *lookups: str) -> list[DataFrame]:
+        """A model and those that will be joined to it, which are computed and weighed in the meantime."""
+
+        def build(name: str) -> DataFrame:
+            return getattr(self, name) if name == main else as_lookup(getattr(self, name))
+
+        return concurrently(self.spark, build, (main, *lookups))
+
     def _bind(self, name: str, rows: DataFrame) -> DataFrame:
         if not isinstance(getattr(type(self), name, None), property):
             raise ValueError(f"there is no model named {name}")
@@ -184,7 +189,7 @@ class Warehouse:
     @model
     def attributed(self) -> DataFrame:
         """The same with the version, party and state at the time of spending."""
-        return attribute_entries(self.entries, self.versions, self.settings)
+        return attribute_entries(*self.gather("entries", "versions"), self.settings)
 
     # Scope
 
@@ -237,20 +242,16 @@ class Warehouse:
 
     @model
     def version_months(self) -> DataFrame:
-        return checkpoint(deviation.version_months(scope.of_members(self.attributed, self.settings)))
+        return deviation.version_months(scope.of_members(self.attributed, self.settings))
 
     @model
-    def peer_totals(self) -> DataFrame:
-        return deviation.peer_totals(self.version_months)
-
-    @model
-    def peer_baseline(self) -> DataFrame:
-        return deviation.peer_baseline(self.peer_totals)
+    def compared_months(self) -> DataFrame:
+        return deviation.with_peer_baseline(self.version_months)
 
     @model
     def monthly_deviation(self) -> DataFrame:
-        baseline, comparable = self.gather("peer_baseline", "comparable")
-        return deviation.monthly_deviation(self.version_months, baseline, self.closed, comparable)
+        months, comparable = self.gather("compared_months", "comparable")
+        return deviation.monthly_deviation(months, self.closed, comparable)
 
     @model
     def spender_deviation(self) -> DataFrame:
@@ -270,7 +271,7 @@ class Warehouse:
 
     @model
     def spender_profile(self) -> DataFrame:
-        return metrics.spender_profile(*self.gather("spender_deviation", "party_trajectory", "vendor_hhi"))
+        return metrics.spender_profile(*self._with_lookups("spender_deviation", "party_trajectory", "vendor_hhi"))
 
     @model
     def party_deviation(self) -> DataFrame:
@@ -278,16 +279,20 @@ class Warehouse:
 
     @model
     def party_misattribution(self) -> DataFrame:
-        return parties.party_misattribution(self.monthly_deviation, self.party_trajectory)
+        return parties.party_misattribution(*self._with_lookups("monthly_deviation", "party_trajectory"))
 
     @model
     def vendor_shares(self) -> DataFrame:
         attributed, _ = self.gather("attributed", "comparable")
         return concentration.vendor_shares(self.ranked(attributed))
 
+    @model
+    def vendor_names(self) -> DataFrame:
+        return self.vendor_dimension.select("vendor_key", "vendor_name")
+
     @model
     def spend_concentration(self) -> DataFrame:
-        return concentration.spend_concentration(self.vendor_shares, self.vendor_dimension)
+        return concentration.spend_concentration(*self._with_lookups("vendor_shares", "vendor_names"))
 
     @model
     def freshness_report(self) -> DataFrame:
@@ -296,17 +301,17 @@ class Warehouse:
     # Mean against median
 
     @model
-    def comparable_peers(self) -> DataFrame:
-        peers, comparable = self.gather("peer_totals", "comparable")
-        return peers.where(comparable.contains())
+    def twice_compared_months(self) -> DataFrame:
+        months, comparable = together(self.spark, lambda: self.keep("version_months"), lambda: self.comparable)
+        return baselines.with_both_baselines(months.where(comparable.contains()))
 
     @model
     def cell_baselines(self) -> DataFrame:
-        return checkpoint(baselines.cell_baselines(self.comparable_peers))
+        return baselines.cell_baselines(self.twice_compared_months)
 
     @model
     def baseline_comparison(self) -> DataFrame:
-        return baselines.baseline_comparison(self.comparable_peers, self.cell_baselines, self.settings)
+        return baselines.baseline_comparison(self.twice_compared_months, self.settings)
 
     # Metric views, which read nothing but marts and the hand-kept breaks
 

@@ -72,12 +72,12 @@ def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def peer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median monthly spend, and its spread, among the members of each state."""
-    return Warehouse.over(spark, data_dir).peer_baseline
+    return deviation.peer_baseline(Warehouse.over(spark, data_dir).compared_months)
 
 
 def approx_peer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer baseline estimated from sketches, in half the passes."""
-    return deviation.approx_peer_baseline(Warehouse.over(spark, data_dir).peer_totals)
+    return deviation.approx_peer_baseline(Warehouse.over(spark, data_dir).keep("version_months"))
 
 
 def approx_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def baseline_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def party_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parties ranked by deviation per member-month under both the mean and the median."""
     warehouse = Warehouse.over(spark, data_dir)
-    return baselines.party_baseline_comparison(warehouse.version_months, warehouse.cell_baselines, warehouse.settings)
+    return baselines.party_baseline_comparison(warehouse.twice_compared_months, warehouse.settings)
 
 
 def baseline_gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ Every other line is a *reject*. Repeated lines stay, because the checks must be
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -42,10 +42,11 @@ _IN_RANGE = {
     "period_year": "try_cast(period_year AS bigint) BETWEEN 2000 AND 2099",
 }
 
-# Guarded, because Spark may test a later filter on the period before it has dropped the rejects.
-_PERIOD = f"""
-    CASE WHEN {" AND ".join(_IN_RANGE.values())}
-    THEN make_date(try_cast(period_year AS int), try_cast(period_month AS int), 1) END"""
+# Clamped, because Spark may test a later filter on the period before it has dropped the rejects.
+_PERIOD = """make_date(
+    least(greatest(try_cast(period_year AS bigint), 2000), 2099),
+    least(greatest(try_cast(period_month AS bigint), 1), 12),
+    1)"""
 
 
 def is_entry() -> Column:
@@ -58,7 +59,13 @@ def stage_ledger(bronze: DataFrame) -> DataFrame:
 
     Columns that are not published fields, such as the origin of a line, are carried along.
     """
+    typed = _typed_columns()
+    carried = (name for name in bronze.columns if name not in typed and name not in LEDGER_FIELDS)
+    return bronze.where(is_entry()).select(*typed.values(), *carried)
 
+
+@cache
+def _typed_columns() -> dict[str, Column]:
     def nonzero(name: str) -> Column:
         return F.nullifzero(read_number(name))
 
@@ -91,9 +98,7 @@ def stage_ledger(bronze: DataFrame) -> DataFrame:
         "flight_leg": clean("flight_leg"),
         "document_url": clean("document_url"),
     }
-    typed = (value.alias(name) for name, value in columns.items())
-    carried = (name for name in bronze.columns if name not in columns and name not in LEDGER_FIELDS)
-    return bronze.where(is_entry()).select(*typed, *carried)
+    return {name: value.alias(name) for name, value in columns.items()}
 
 
 def with_keys(entries: DataFrame) -> DataFrame:
