@@ -19,13 +19,20 @@ from tallyhawk.sources.tables import Store
 
 
 def run_operational_audit(
-    source: Catalog, store: Store, settings: Settings, years: Sequence[int] | None = None
+    source: Catalog,
+    store: Store,
+    settings: Settings,
+    years: Sequence[int] | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Run every stage for the given file years, by default all, and return one row on what is stored.
 
-    A stage that fails raises, and nothing that depends on it starts. Running again completes the chain.
+    ``lines`` are the files' lines; by default they come from ``ledger_raw``. A stage that fails
+    raises, and nothing that depends on it starts. Running again completes the chain.
     """
-    spark, model, lines = store.spark, OperationalModel(store), source.read("ledger_raw")
+    spark, model = store.spark, OperationalModel(store)
+    if lines is None:
+        lines = source.read("ledger_raw")
     if years is not None:
         lines = lines.where(F.col("file_year").isin(*years))
     _, paths = together(

@@ -31,7 +31,7 @@ SOURCES = (
 def source_freshness(catalog: Catalog, now: datetime, sources: Iterable[Source] = SOURCES) -> DataFrame:
     """Per source: when it was last loaded, and whether that passes, warns or fails. An empty one fails."""
 
-    def judge(source: Source) -> DataFrame:
+    def assess(source: Source) -> DataFrame:
         age = seconds_since("last_loaded", now)
         outcome = (
             F.when(age <= int(source.warn_after.total_seconds()), "pass")
@@ -46,7 +46,7 @@ def source_freshness(catalog: Catalog, now: datetime, sources: Iterable[Source]
             outcome.alias("outcome"),
         )
 
-    return union_all(map(judge, sources))
+    return union_all(map(assess, sources))
 
 
 def sla_breaches(freshness_report: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def read_csv_years(spark: SparkSession, folder: str, years: Iterable[int], multi
 
     def read(year: int) -> DataFrame:
         path = _existing(spark, f"{folder}/{CSV_NAME % year}")
-        options = {**STRICT_CSV, "sep": SEPARATOR, "multiLine": multiline}
+        options = {**STRICT_CSV, "sep": SEPARATOR, "multiLine": multiline, "lineSep": _line_end(spark, path)}
         return _with_origin(spark.read.csv(path, LEDGER_LINE, **options), year, CSV_NAME)
 
     return union_all(map(read, sorted(set(years))))
@@ -84,5 +84,11 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Unless it is told, Spark also rewrites that sequence inside quoted values."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _with_origin(lines: DataFrame, year: int, name: str) -> DataFrame:
     return lines.withColumns({"file_year": F.lit(year), "source_file": F.lit(name % year)})

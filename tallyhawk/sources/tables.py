@@ -58,11 +58,15 @@ class _Dataset:
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet."""
-        if self.exists():
-            return self._scan(self.path)
         if self._schema is None:
+            return self.read_existing()
+        return self._scan(self.path) if self.exists() else small_frame(self.spark, [], self._schema)
+
+    def read_existing(self) -> DataFrame:
+        """The stored rows of a table that an earlier job must have written."""
+        if not self.exists():
             raise MissingInput(f"there is no table at {self.path}")
-        return small_frame(self.spark, [], self._schema)
+        return self._scan(self.path)
 
     def _scan(self, path: str) -> DataFrame:
         if self._schema is None:
