@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Typing all ledger fields at once gives a method above this size, which the JVM would only interpret.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A warehouse build compiles several hundred stages and repeats them for every load.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column triples the time spent building plans.
