@@ -182,7 +182,9 @@ def sync(call: Invocation) -> None:
     target, every = call.options.target, call.options.every
     feed = read_feed(call.spark, call.options.feed, "audit_decisions" if target == "status" else "entry_changes")
     if target == "status":
-        sync_audit_status(feed, alert_log(call.store).read_existing(), call.store, every)
+        if every:
+            raise ConfigurationError("the status is checked against the alerts at its start, so it cannot keep running")
+        sync_audit_status(feed, alert_log(call.store).read_existing(), call.store)
     elif target == "lake":
         changes.sync_lake(feed, call.source, call.store, call.settings, every)
     elif target == "replica":

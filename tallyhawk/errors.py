@@ -22,4 +22,4 @@ class SchemaMismatch(TallyhawkError):
 
 
 class IncompleteWrite(TallyhawkError):
-    """A table read back after a write does not hold the rows that were sent to it."""
+    """A table does not hold all the rows that were sent to it."""

@@ -23,7 +23,7 @@ OFFICE_KEY_PREFIX = "lid"
 
 def row_hash(columns: Sequence[str]) -> Column:
     """The MD5 of the text columns exactly as written, in order; null and empty are the same."""
-    fields = ", ".join(f"if(`{name}` <> '', `{name}`, '{EMPTY_FIELD}')" for name in columns)
+    fields = ", ".join(f"if(`{name}` > '', `{name}`, '{EMPTY_FIELD}')" for name in columns)
     return F.expr(f"md5(concat_ws('{FIELD_SEPARATOR}', {fields}))")
 
 

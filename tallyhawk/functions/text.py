@@ -13,6 +13,8 @@ AMOUNT = "decimal(14,2)"
 
 # The accepted shapes. They end in \z because $ would also match before a final line break.
 _NUMBER = r"^ *[0-9]{1,18} *\z"
+_MONTH = r"^ *(?:0{0,17}[1-9]|0{0,16}1[0-2]) *\z"
+_YEAR = r"^ *0{0,14}20[0-9]{2} *\z"
 _AMOUNT = r"^ *-?[0-9]{1,10}(?:\.[0-9]{1,2})? *\z"
 _TIME = r"^ *(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)? *\z"
 
@@ -36,6 +38,16 @@ def is_number(text: ColumnOrName) -> Column:
     return F.rlike(text, F.lit(_NUMBER))
 
 
+def is_month(text: ColumnOrName) -> Column:
+    """Whether the text is a number from 1 to 12."""
+    return F.rlike(text, F.lit(_MONTH))
+
+
+def is_year(text: ColumnOrName) -> Column:
+    """Whether the text is a number from 2000 to 2099."""
+    return F.rlike(text, F.lit(_YEAR))
+
+
 def is_amount(text: ColumnOrName) -> Column:
     return F.rlike(text, F.lit(_AMOUNT))
 

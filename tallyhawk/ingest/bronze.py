@@ -36,10 +36,10 @@ def bronze_table(store: Store) -> Table:
 
 def to_bronze(lines: DataFrame) -> DataFrame:
     """Hash each line and then drop the spender's personal tax id, which is never stored."""
-    source_file = "source_file" if "source_file" in lines.columns else f"format_string('{CSV_NAME}', file_year)"
-    return lines.withColumn("entry_hash", row_hash(LEDGER_FIELDS)).selectExpr(
-        "entry_hash", "file_year", f"{source_file} AS source_file", *STORED_FIELDS, "loaded_at"
-    )
+    derived = {"entry_hash": row_hash(LEDGER_FIELDS)}
+    if "source_file" not in lines.columns:
+        derived["source_file"] = F.expr(f"replace('{CSV_NAME}', '%d', string(file_year))")
+    return lines.withColumns(derived).selectExpr("entry_hash", "file_year", "source_file", *STORED_FIELDS, "loaded_at")
 
 
 def load_years(store: Store, lines: DataFrame, years: Iterable[int], loaded_at: datetime | None = None) -> int:

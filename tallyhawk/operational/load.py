@@ -15,6 +15,7 @@ from tallyhawk.functions.identity import row_hash
 from tallyhawk.functions.text import clean, is_amount, is_number, read_amount, read_day, read_number, read_time
 from tallyhawk.operational import lookups
 from tallyhawk.operators.keyed import repeat_rows, same_values, with_new_ids
+from tallyhawk.operators.wide import before_wide_pass
 from tallyhawk.session import together
 from tallyhawk.sources.schemas import INPUT_SCHEMAS, LEDGER_FIELDS
 from tallyhawk.sources.tables import Store
@@ -89,7 +90,9 @@ def load_lines(model: OperationalModel, lines: DataFrame, now: datetime) -> Load
     ``set_aside`` table. The lines are scanned once per table, so they should be in a columnar format.
     """
     hashed = lines.withColumn("entry_hash", row_hash(LEDGER_FIELDS))
-    filled = hashed.withColumns({name: clean(name, default) for name, default in BLANK_DEFAULTS.items()})
+    filled = hashed.withColumns(
+        {name: F.expr(f"if(trim({name}) > '', {name}, '{default}')") for name, default in BLANK_DEFAULTS.items()}
+    )
     can_load = is_entry() & is_number("term") & is_amount("gross_amount")
     loadable, unloadable = filled.where(can_load), filled.where(~is_true(can_load)).drop("person_id")
     set_aside, *_ = together(
@@ -101,7 +104,7 @@ def load_lines(model: OperationalModel, lines: DataFrame, now: datetime) -> Load
         lambda: lookups.add_specifications(model.specifications, loadable),
         lambda: lookups.add_payees(model.payees, loadable, now),
     )
-    return Load(_append_entries(model, _typed(loadable), now), set_aside)
+    return Load(_append_entries(model, _typed(before_wide_pass(loadable)), now), set_aside)
 
 
 def _typed(lines: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def spender_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Update a stored copy of the spender lookup from the yearly files, and say what became of each row."""
     catalog, stored = FileCatalog(spark, data_dir), OperationalModel(Store.at(spark, out_dir)).spenders
     original = catalog.read("spenders")
-    if not stored.exists():
+    if not stored.was_created():
         stored.replace(original)
     upsert_spenders(stored, catalog.read("ledger_raw"), Settings.from_env().now)
     values = ["spender_name", *SPENDER_IDENTIFIERS]

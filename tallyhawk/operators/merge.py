@@ -42,7 +42,7 @@ class KeyedTable:
         return rows if with_sequence else rows.drop(SEQUENCE)
 
     def exists(self) -> bool:
-        return self.table.exists() or self.table.has_unfinished_rewrite()
+        return self.table.was_created()
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the whole table and count them."""

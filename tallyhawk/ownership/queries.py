@@ -1,5 +1,7 @@
 """Ownership jobs over a folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.ownership import chains, groups, spend
@@ -39,14 +41,15 @@ def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public money that reaches each final owner through all their companies."""
     catalog = FileCatalog(spark, data_dir)
-    return spend.spend_by_owner(_root_totals(catalog), chains.final_owners(*_register(catalog)))
+    roots = _root_totals(catalog)
+    return spend.spend_by_owner(roots, _owners_of(roots, catalog))
 
 
 def common_owner_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spenders who pay apparently competing vendors that have the same final owner."""
     catalog = FileCatalog(spark, data_dir)
-    owners = chains.final_owners(*_register(catalog))
-    return spend.common_owner_vendors(catalog.read("expense_entries"), catalog.read("payees"), owners)
+    paid = _root_totals(catalog, spend.PURCHASE)
+    return spend.common_owner_vendors(paid, _owners_of(paid, catalog))
 
 
 def attributed_owner_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,5 +66,10 @@ def _register(catalog: Catalog, *company_columns: str) -> tuple[DataFrame, DataF
     return companies, catalog.read("company_partners"), Settings.from_env().ownership_depth
 
 
-def _root_totals(catalog: Catalog) -> DataFrame:
-    return spend.root_totals(spend.payee_totals(catalog.read("expense_entries"), catalog.read("payees")))
+def _root_totals(catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
+    return spend.root_totals(spend.payee_totals(catalog.read("expense_entries"), catalog.read("payees"), by), by)
+
+
+def _owners_of(roots: DataFrame, catalog: Catalog) -> DataFrame:
+    companies, partners, max_depth = _register(catalog)
+    return chains.final_owners(spend.paid_companies(companies, roots), partners, max_depth)

@@ -17,6 +17,10 @@ from tallyhawk.ownership.chains import OWNER
 from tallyhawk.privacy.pseudonyms import Pseudonyms
 from tallyhawk.sources.workspace import checkpoint
 
+PURCHASE = ["spender_id", "category_code"]
+
+_ROOT_TOTAL = ("root", "entry_count", "spend")
+
 
 def payee_totals(entries: DataFrame, payees: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count and spend per payee and ``by``, with the payee's ``vendor_doc``; null without a payee."""
@@ -25,8 +29,13 @@ def payee_totals(entries: DataFrame, payees: DataFrame, by: Sequence[str] = ())
 
 
 def root_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals with a ``vendor_doc``, rolled up to company roots. What has no root stays under null."""
-    return totals.groupBy(*by, payee_root("vendor_doc").alias("root")).agg(*summed_count_and_spend())
+    """Totals with a ``vendor_doc``, rolled up to company roots and stored. What has no root stays under null."""
+    return checkpoint(totals.groupBy(*by, payee_root("vendor_doc").alias("root")).agg(*summed_count_and_spend()))
+
+
+def paid_companies(companies: DataFrame, roots: DataFrame) -> DataFrame:
+    """The companies whose root was paid. Most of a national register never is, and need not be walked."""
+    return companies.join(roots.select("root").distinct(), company_root("company_id") == F.col("root"), "left_semi")
 
 
 def root_owners(owners: DataFrame) -> DataFrame:
@@ -34,29 +43,48 @@ def root_owners(owners: DataFrame) -> DataFrame:
 
 
 def spend_by_owner(roots: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each owner's entries and spend, in full whatever the share."""
-    return root_owners(owners).join(as_lookup(roots), "root").groupBy(*OWNER).agg(*summed_count_and_spend())
+    """Each owner's entries and spend, in full whatever the share, from the stored totals per root."""
+    return root_owners(owners).join(roots, "root").groupBy(*OWNER).agg(*summed_count_and_spend())
 
 
-def common_owner_vendors(entries: DataFrame, payees: DataFrame, owners: DataFrame) -> DataFrame:
+def common_owner_vendors(paid: DataFrame, owners: DataFrame) -> DataFrame:
     """The owners whom a spender pays through several roots within one category.
 
-    Only owners of several roots, and only categories in which the spender pays several roots, can
-    give a row. Both sides are cut down to those before they are joined.
+    ``paid`` holds the stored totals per spender, category and root. Joining all of them to their
+    owners would pair every customer of a popular vendor with each of its many owners. But an owner
+    behind two roots is also behind one that is not the *widest*, the one with the most owners. So
+    only the other roots are expanded, and the widest is then looked up for the owners found.
     """
-    purchase = ["spender_id", "category_code"]
-    paid = checkpoint(root_totals(payee_totals(entries, payees, purchase), purchase))
-    categories = paid.groupBy(*purchase).agg(F.sum("spend").alias("category_spend"), F.count("root").alias("roots"))
-    contested = paid.where("root IS NOT NULL").join(as_lookup(categories.where("roots > 1")), purchase)
-    owned = checkpoint(root_owners(owners).withColumn("owner", F.to_json(F.array(*OWNER))))
-    several = as_lookup(owned.groupBy("owner").count().where("count > 1"))
-    reached = (
-        contested.join(as_lookup(owned.join(several, "owner", "left_semi").drop("owner")), "root")
-        .groupBy(*purchase, *OWNER, "category_spend")
+    owned = checkpoint(root_owners(owners))
+    sized = paid.join(as_lookup(owned.groupBy("root").agg(F.count("*").alias("owners"))), "root", "left")
+    purchases = (
+        sized.groupBy(*PURCHASE)
+        .agg(
+            F.sum("spend").alias("category_spend"),
+            F.count("owners").alias("owned_roots"),
+            F.max(F.struct("owners", "root", "entry_count", "spend")).alias("widest"),
+        )
+        .where("owned_roots > 1")
+        .selectExpr(*PURCHASE, "category_spend", *(f"widest.{name} AS widest_{name}" for name in _ROOT_TOTAL))
+    )
+    by_other_roots = (
+        paid.join(as_lookup(purchases), PURCHASE)
+        .where("root <> widest_root")
+        .join(owned, "root")
+        .groupBy(*purchases.columns, *OWNER)
         .agg(F.count("*").alias("root_count"), *summed_count_and_spend())
+        .withColumn("owner", F.struct(*OWNER))
+    )
+    widest_owners = owned.withColumn("owner", F.struct(*OWNER)).selectExpr("root AS widest_root", "owner", "1 AS hit")
+    reached = by_other_roots.join(widest_owners, ["widest_root", "owner"], "left").fillna({"hit": 0})
+    return reached.where("root_count + hit > 1").select(
+        *PURCHASE,
+        *OWNER,
+        F.expr("root_count + hit AS root_count"),
+        F.expr("entry_count + hit * widest_entry_count AS entry_count"),
+        F.expr("spend + hit * widest_spend AS spend"),
+        share(F.expr("spend + hit * widest_spend"), "category_spend").alias("category_share"),
     )
-    shared = reached.where("root_count > 1")
-    return shared.withColumn("category_share", share("spend", "category_spend")).drop("category_spend")
 
 
 def attributed_owner_spend(
@@ -74,7 +102,7 @@ def attributed_owner_spend(
         F.count("*").alias("companies"), F.max("share").alias("share")
     )
     owners = (
-        held.join(as_lookup(roots), "root", "left")
+        held.join(roots, "root", "left")
         .groupBy("pseudonym")
         .agg(
             F.sum("companies").alias("company_count"),

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhawk.errors import ConfigurationError
 from tallyhawk.privacy.masking import masked_vendors
 from tallyhawk.session import concurrently
 from tallyhawk.sources.catalog import Catalog
@@ -35,8 +36,14 @@ DEFAULT_POLICY: Policy = {
 
 
 def release(source: Catalog, store: Store, role: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """Replace the datasets in ``release/<role>`` and return them as that role reads them."""
+    """Replace the datasets in ``release/<role>`` and return them as that role reads them.
+
+    Raises:
+        ConfigurationError: If the folder still holds a dataset that the policy no longer allows.
+    """
     allowed, folder = policy[role], store.folder("release").folder(role)
+    if withdrawn := sorted(set(folder.table_names()) - set(allowed)):
+        raise ConfigurationError(f"{folder.root} holds {withdrawn}, which the role may not read; take them out first")
 
     def write(name: str) -> DataFrame:
         rows = masked_vendors(source.read("payees")) if name == "masked_vendors" else source.read(name)

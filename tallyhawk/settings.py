@@ -63,7 +63,7 @@ class Settings:
     history_failure_budget: Decimal = Decimal("0.01")
     ownership_depth: int = 5
     min_owner_share: Decimal = Decimal("0.25")
-    poll_size: int = 1_000_000
+    poll_size: int = 50_000_000
 
     @property
     def calendar_years(self) -> range:

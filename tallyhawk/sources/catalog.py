@@ -12,7 +12,15 @@ from tallyhawk.sources import files
 from tallyhawk.sources.schemas import INPUT_SCHEMAS
 
 # Headed CSV in which quotes are doubled, values may span lines, and a bad header or line is an error.
-STRICT_CSV = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+STRICT_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "multiLine": True,
+    "escape": '"',
+    # By default this is the NUL character, which would then vanish from values that hold quotes.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # The numeric key along which each large database table is read in parallel.
 _SPLIT_KEYS = {

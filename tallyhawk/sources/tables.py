@@ -14,12 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.errors import MissingInput
+from tallyhawk.errors import IncompleteWrite, MissingInput
 from tallyhawk.sources import files
 from tallyhawk.sources.frames import parse_schema, small_frame
 from tallyhawk.sources.schemas import require_schema
 from tallyhawk.sources.workspace import new_folder, shared_folder
 
+# Names that Spark reads; it passes over those that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
+
 
 class Written(NamedTuple):
     rows: int
@@ -54,7 +57,7 @@ class _Dataset:
         self._schema = parse_schema(schema) if schema else None
 
     def exists(self) -> bool:
-        return files.matches_any(self.spark, f"{self.path}/[^_.]*")
+        return files.matches_any(self.spark, f"{self.path}/{_VISIBLE}")
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet."""
@@ -87,10 +90,12 @@ class Table(_Dataset):
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the whole table and count them. If computing them fails, the old rows stay."""
-        self._finish_rewrite()
-        if not self.partition_by:
-            return self.rewrite(rows) if self.exists() else _write(self._conform(rows), self.path, ()).rows
-        return self.replace_partitions(rows, self._partitions()).rows
+        if not self.partition_by and self.exists():
+            return self.rewrite(rows)
+        written = self.replace_partitions(rows, self._partitions() if self.partition_by else ())
+        if self._pending():
+            files.write_note(self.spark, self._note, "")
+        return written.rows
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> Written:
         """Replace the partitions that the rows belong to; named partitions without rows become empty.
@@ -120,17 +125,22 @@ class Table(_Dataset):
             self._finish_rewrite()
         return staged.rows
 
-    def has_unfinished_rewrite(self) -> bool:
-        return bool(files.read_note(self.spark, self._note))
+    def was_created(self) -> bool:
+        """Whether the table exists, or did until a rewrite stopped halfway."""
+        return self.exists() or bool(self._pending())
 
     @property
     def _note(self) -> str:
         folder, _, name = self.path.rpartition("/")
         return f"{folder}/_{name}.pending"
 
+    def _pending(self) -> dict:
+        return json.loads(files.read_note(self.spark, self._note) or "{}")
+
     def _finish_rewrite(self) -> None:
-        if note := files.read_note(self.spark, self._note):
-            pending = json.loads(note)
+        if pending := self._pending():
+            if not files.exists(self.spark, pending["stage"]):
+                raise IncompleteWrite(f"a rewrite of {self.path} stopped and its staged rows are gone; reload it")
             _write(self._scan(pending["stage"]), self.path, self.partition_by)
             self._empty(pending["emptied"])
             files.write_note(self.spark, self._note, "")
@@ -172,6 +182,9 @@ class Store:
     def folder(self, name: str) -> Store:
         return Store(self.spark, f"{self.root}/{name}")
 
+    def table_names(self) -> list[str]:
+        return [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.root}/{_VISIBLE}")]
+
     def table(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 

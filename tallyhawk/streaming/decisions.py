@@ -14,14 +14,17 @@ STATUS = """
     recorded_at timestamp_ntz, decision_count bigint"""
 
 
-def sync_audit_status(decisions: DataFrame, snapshots: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+def sync_audit_status(decisions: DataFrame, snapshots: DataFrame, store: Store) -> DataFrame:
     """Keep each spender's latest valid decision and their number of decisions, and return the table.
 
     Both live in Spark's state store, one row per spender, which is versioned together with the
     stream's progress. A repeated batch therefore yields the same rows and counts nothing twice.
+
+    This drains what is pending and returns. A stream that kept running would not see the alerts
+    published after its start, and would ignore the decisions on them.
     """
     table = KeyedTable(store, "audit_status", STATUS, "spender_id")
     valid = valid_decisions(decisions.drop("note"), snapshots)
     status = latest_per_key(valid, ["spender_id"], DECISION_ORDER, F.count("*").alias("decision_count"))
-    run_stream(status, table.merge, store, "audit_status", every)
+    run_stream(status, table.merge, store, "audit_status")
     return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.merge import KeyedTable
+from tallyhawk.operators.ordering import with_positions
 from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.tables import Store
 from tallyhawk.sources.workspace import checkpoint
@@ -34,22 +35,21 @@ def poll_inserts(
 ) -> int | None:
     """Merge the live rows above the cursor, in id order, until none is left, and return the cursor.
 
-    A consumer without a saved cursor begins above ``start``, or at the beginning. Only the ids of a
-    poll are sorted; its rows are then read as a range, in parallel. The cursor is saved after the
-    merge, so a stop in between repeats a merge, which changes nothing.
+    A consumer without a saved cursor begins above ``start``, or at the beginning. Each poll is a
+    range of ids, which the source reads in parallel. The cursor is saved after the merge, so a stop
+    in between repeats a merge, which changes nothing.
     """
+
+    def above(position: int | None) -> DataFrame:
+        return live if position is None else live.where(F.col("entry_id") > position)
+
     saved = cursor.position()
     position = start if saved is None else saved
-    while True:
-        pending = live if position is None else live.where(F.col("entry_id") > position)
-        page = pending.select("entry_id").orderBy("entry_id").limit(poll_size)
-        size, last = page.agg(F.count("*"), F.max("entry_id")).first()
-        if size:
-            lake.merge(pending.where(F.col("entry_id") <= last))
-            cursor.save(last, now)
-            position = last
-        if not size or size < poll_size:
-            return position
+    for last in _poll_ends(above(position), poll_size):
+        lake.merge(above(position).where(F.col("entry_id") <= last))
+        cursor.save(last, now)
+        position = last
+    return position
 
 
 def refetch_keys(live: DataFrame, lake: KeyedTable, keys: DataFrame) -> DataFrame:
@@ -64,3 +64,10 @@ def refetch_keys(live: DataFrame, lake: KeyedTable, keys: DataFrame) -> DataFram
     fetched = checkpoint(live.join(old, "entry_id"))
     lake.merge(fetched.select(*live.columns))
     return fetched.select(*old.columns).join(lake.read(), "entry_id")
+
+
+def _poll_ends(pending: DataFrame, poll_size: int) -> list[int]:
+    """The last id of each poll, ascending. All are found in one pass, so no poll has to sort the backlog."""
+    numbered = with_positions(pending.select("entry_id"), ["entry_id"], "position")
+    polls = numbered.groupBy(F.expr(f"(position - 1) div {poll_size}")).agg(F.max("entry_id").alias("last"))
+    return sorted(poll["last"] for poll in polls.collect())

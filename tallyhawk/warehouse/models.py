@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhawk.ingest.bronze import to_bronze
 from tallyhawk.ingest.history import flatten_histories, latest_histories
 from tallyhawk.operators.lookups import as_lookup
+from tallyhawk.operators.wide import before_wide_pass
 from tallyhawk.session import concurrently, together
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog, FileCatalog
@@ -169,6 +170,11 @@ class Warehouse:
     def entries(self) -> DataFrame:
         return staging.with_keys(staging.stage_ledger(self.bronze))
 
+    @model
+    def whole_entries(self) -> DataFrame:
+        """The typed entries, for readers of nearly all their columns."""
+        return staging.stage_ledger(before_wide_pass(self.bronze))
+
     @model
     def rejects(self) -> DataFrame:
         return staging.rejected_lines(self.bronze)
@@ -235,7 +241,8 @@ class Warehouse:
 
     @model
     def fact(self) -> DataFrame:
-        attributed, comparable = self.gather("attributed", "comparable")
+        entries, versions, comparable = self.gather("whole_entries", "versions", "comparable")
+        attributed = attribute_entries(staging.with_keys(entries), versions, self.settings)
         return build_fact(attributed, self.category_rules, self.closed, comparable, self.settings)
 
     # Marts

@@ -13,7 +13,7 @@ from tallyhawk.warehouse.models import STAR, Warehouse
 
 def ledger_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable ledger lines as typed entries, with blanks and placeholders as null."""
-    return staging.stage_ledger(Warehouse.over(spark, data_dir).bronze).drop("source_file")
+    return Warehouse.over(spark, data_dir).whole_entries.drop("source_file")
 
 
 def ledger_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

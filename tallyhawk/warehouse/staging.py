@@ -19,7 +19,9 @@ from tallyhawk.functions.text import (
     clean,
     digits,
     is_amount,
+    is_month,
     is_number,
+    is_year,
     read_amount,
     read_day,
     read_number,
@@ -34,12 +36,8 @@ _REQUIRED = {
     "spender_id": is_number,
     "category_code": is_number,
     "net_amount": is_amount,
-    "period_month": is_number,
-    "period_year": is_number,
-}
-_IN_RANGE = {
-    "period_month": "try_cast(period_month AS bigint) BETWEEN 1 AND 12",
-    "period_year": "try_cast(period_year AS bigint) BETWEEN 2000 AND 2099",
+    "period_month": is_month,
+    "period_year": is_year,
 }
 
 # Clamped, because Spark may test a later filter on the period before it has dropped the rejects.
@@ -51,7 +49,7 @@ _PERIOD = """make_date(
 
 def is_entry() -> Column:
     """True for an entry; false or null for a reject."""
-    return reduce(and_, map(_is_valid, _REQUIRED))
+    return reduce(and_, (is_valid(name) for name, is_valid in _REQUIRED.items()))
 
 
 def stage_ledger(bronze: DataFrame) -> DataFrame:
@@ -116,11 +114,10 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     """One row per rejected line and field at fault, with the value as stored."""
 
     def fault(name: str) -> Column:
-        reason = (
-            F.when(clean(name).isNull(), "blank").when(_REQUIRED[name](name), "out_of_range").otherwise("unreadable")
-        )
+        is_readable = is_amount(name) if name == "net_amount" else is_number(name)
+        reason = F.when(clean(name).isNull(), "blank").when(is_readable, "out_of_range").otherwise("unreadable")
         described = F.struct(F.lit(name).alias("field_name"), reason.alias("reason"), F.col(name).alias("raw_value"))
-        return F.when(~is_true(_is_valid(name)), described)
+        return F.when(~is_true(_REQUIRED[name](name)), described)
 
     return rejects.select("entry_hash", "file_year", F.inline(F.array_compact(F.array(*map(fault, _REQUIRED)))))
 
@@ -140,8 +137,3 @@ def stage_history(history: DataFrame, terms: Sequence[int]) -> DataFrame:
         )
         .where("party IS NOT NULL AND event_at IS NOT NULL")
     )
-
-
-def _is_valid(name: str) -> Column:
-    is_readable = _REQUIRED[name](name)
-    return is_readable & F.expr(_IN_RANGE[name]) if name in _IN_RANGE else is_readable

@@ -16,7 +16,7 @@ _AMOUNTS = ["100", "100", "100", "50", "0", "0.01", "1.07", "33.33", "250.5", "
 _BAD_NUMBERS = [None, "", " ", "-1", "+1", "1.0", "1e1", "x", "1\n", "\t1", "１", "1" * 19]
 _BAD_AMOUNTS = [None, "", "n/a", "1.234", "1.", ".5", "+5", "1,5", "1e3", "12345678901", "5\n"]
 _ODD_TIMES = [None, " ", "2024", "2023-02-30", "2023-03-10T25:00", "10/03/2023", "1899-12-31", "2099-12-31 23:59"]
-_NAMES = ["Pump Ltd", "pump ltd", " Pump Ltd ", "Café 12345678901", 'A "b";\nc\\', "Ωμ 会", "😀", "￮", None, ""]
+_NAMES = ["Pump Ltd", "pump ltd", " Pump Ltd ", "Café 12345678901", 'A "b";\r\nc\0\\', "Ωμ 会", "😀", "￮", None, ""]
 _DOCS = [*COMPANIES[:12], "00.000.001/0001-00", "000.000.010-00", "00000001000", "123", "n/a", None, " "]
 _PARTIES = ["RED", "RED", "BLUE", "BLUE", "GREEN", " RED ", "red", "", None]
 _STATES = ["AA", "AA", "AA", "BB", "BB", "CC", " ", None]

@@ -23,7 +23,7 @@ ANY_FAILURES = Decimal(1)
 def hostile_lines() -> list[dict]:
     """Text that is corrupted on purpose, from the characters that CSV readers get wrong."""
     random = Random(5)
-    pieces = ['"', '""', ";", "\\", "\n", "\r\n", "\r", " ", "#", "é", "会", "\t", "\N{BOM}", "NULL", "a", "\\\"", "'"]
+    pieces = [*"\"';\\#\n\r\t\0 aé会\N{BOM}", '""', '\\"', "\r\n", "NULL"]
     lines = [
         {name: "".join(random.choices(pieces, k=random.randrange(4))) for name in LEDGER_FIELDS} for _ in range(200)
     ]

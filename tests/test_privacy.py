@@ -61,6 +61,8 @@ def test_the_public_folder_holds_nothing_personal(spark, store, inputs):
 def test_a_role_gets_only_what_its_policy_lists(store, inputs):
     released = release(inputs(spenders=[spender()]), store, "press", {"press": {"spenders": ["spender_name"]}})
     assert {name: values(rows) for name, rows in released.items()} == {"spenders": ["Member 1"]}
+    with pytest.raises(ConfigurationError, match="spenders"):
+        release(inputs(), store, "press", {"press": {}})
 
 
 def test_pseudonyms_match_brute_force(spark, samples, awkward):

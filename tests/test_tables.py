@@ -9,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from tallyhawk.errors import ConfigurationError, MissingInput, SchemaMismatch
+from tallyhawk.errors import ConfigurationError, IncompleteWrite, MissingInput, SchemaMismatch
 from tallyhawk.operators.merge import KeyedTable
 from tallyhawk.sources import tables
 from tallyhawk.sources.catalog import DatabaseCatalog, FileCatalog
+from tallyhawk.sources.files import write_note
 from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.workspace import new_folder, shared_folder
 from tests.helpers import data_files, values
@@ -93,7 +94,7 @@ def test_a_row_without_a_sequence_applies_and_still_holds_off_older_changes(spar
     assert values(keyed.read().where("id = 25"), "note") == ["polled"]
 
 
-def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, keyed):
+def stop_while_swapping_files(keyed: KeyedTable, batch) -> None:
     real_write = tables._write
 
     def stop_halfway(rows, path, partition_by):
@@ -103,13 +104,29 @@ def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, keyed):
             file.unlink()
         raise OSError("stopped")
 
-    batch = small_frame(spark, [(1, 2024, "moved", 9)], CHANGE)
     with mock.patch.object(tables, "_write", stop_halfway), pytest.raises(OSError):
         keyed.merge(batch)
+
+
+def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, keyed):
+    batch = small_frame(spark, [(1, 2024, "moved", 9)], CHANGE)
+    stop_while_swapping_files(keyed, batch)
     keyed.merge(batch)
     assert values(keyed.read()) == [(1, 2024, "moved"), (2, 2024, "b"), (25, 2024, "c")]
 
 
+def test_without_its_staged_rows_a_stopped_merge_demands_a_reload(spark, store, keyed):
+    batch = small_frame(spark, [(1, 2024, "moved", 9)], CHANGE)
+    stop_while_swapping_files(keyed, batch)
+    note = Path(store.root, "_keyed.pending")
+    write_note(spark, str(note), note.read_text().replace("stage-", "lost-"))
+    with pytest.raises(IncompleteWrite):
+        keyed.merge(batch)
+    keyed.replace(small_frame(spark, [(7, 2024, "reloaded", 1)], CHANGE))
+    keyed.merge(batch)
+    assert values(keyed.read()) == [(1, 2024, "moved"), (7, 2024, "reloaded")]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(new_folder(spark, "run")).parent == Path(shared_folder(spark))
     assert new_folder(spark, "run") != new_folder(spark, "run")

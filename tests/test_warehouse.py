@@ -114,7 +114,7 @@ def test_an_empty_ledger_gives_empty_views_and_one_row_of_context(spark, inputs,
 
 
 def test_exports_keep_awkward_text_and_replace_earlier_ones(spark, store):
-    rows = [(' a, "b"\\', 1), ("line\nbreak\r\n→ é ", 2), (None, 3)]
+    rows = [(' a, "b\0"\\', 1), ("line\nbreak\r\n→ é ", 2), (None, 3)]
     export_views({"view": small_frame(spark, [("old", 0)], "name string, spend int")}, store)
     copies = export_views({"view": small_frame(spark, rows, "name string, spend int")}, store)
     assert values(copies["view", "csv"]) == values(copies["view", "parquet"]) == rows
