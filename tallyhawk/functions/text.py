@@ -16,7 +16,7 @@ _NUMBER = r"^ *[0-9]{1,18} *\z"
 _MONTH = r"^ *(?:0{0,17}[1-9]|0{0,16}1[0-2]) *\z"
 _YEAR = r"^ *0{0,14}20[0-9]{2} *\z"
 _AMOUNT = r"^ *-?[0-9]{1,10}(?:\.[0-9]{1,2})? *\z"
-_TIME = r"^ *(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)? *\z"
+_TIME = r"^ *(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)? *\z"
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
@@ -68,4 +68,5 @@ def read_time(text: ColumnOrName) -> Column:
 
 
 def read_day(text: ColumnOrName) -> Column:
-    return read_time(text).cast("date")
+    """The day of what ``read_time`` reads."""
+    return F.when(F.rlike(text, F.lit(_TIME)), as_column(text).try_cast("date"))

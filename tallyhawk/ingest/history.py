@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhawk.functions.dates import moment
 from tallyhawk.functions.text import read_number
 from tallyhawk.operators.keyed import latest_per_key
+from tallyhawk.operators.parsing import before_parsing
 from tallyhawk.sources.tables import Store, Table
 from tallyhawk.sources.workspace import measured_checkpoint
 
@@ -37,7 +38,7 @@ HISTORY = ", ".join(
 _EVENT = "struct<" + ", ".join(f"{name}: string" for name in EVENT_FIELDS) + ">"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_MAY_BE_REFORMATTED = r'"\s*:\s*(?:-0|-?[0-9]+[.eE])'
+_MAY_BE_REFORMATTED = r":\s*+(?:-0|-?[0-9]++[.eE])"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])"
 
@@ -71,7 +72,7 @@ def latest_histories(responses: DataFrame) -> DataFrame:
     A response is good if its status is 200 and its whole body is a JSON object whose ``data`` is an
     array of objects.
     """
-    good = responses.where("http_status = 200").select(
+    good = before_parsing(responses.where("http_status = 200")).select(
         read_number("registry_id").alias("registry_id"),
         "response_id",
         "run_at",

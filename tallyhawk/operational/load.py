@@ -15,7 +15,7 @@ from tallyhawk.functions.identity import row_hash
 from tallyhawk.functions.text import clean, is_amount, is_number, read_amount, read_day, read_number, read_time
 from tallyhawk.operational import lookups
 from tallyhawk.operators.keyed import repeat_rows, same_values, with_new_ids
-from tallyhawk.operators.wide import before_wide_pass
+from tallyhawk.operators.parsing import before_parsing
 from tallyhawk.session import together
 from tallyhawk.sources.schemas import INPUT_SCHEMAS, LEDGER_FIELDS
 from tallyhawk.sources.tables import Store
@@ -104,7 +104,7 @@ def load_lines(model: OperationalModel, lines: DataFrame, now: datetime) -> Load
         lambda: lookups.add_specifications(model.specifications, loadable),
         lambda: lookups.add_payees(model.payees, loadable, now),
     )
-    return Load(_append_entries(model, _typed(before_wide_pass(loadable)), now), set_aside)
+    return Load(_append_entries(model, _typed(before_parsing(loadable)), now), set_aside)
 
 
 def _typed(lines: DataFrame) -> DataFrame:

@@ -50,12 +50,14 @@ def point_in_time_join(
     def year_of(column: str) -> str:
         return f"least(greatest(year({column}), {busy_years[0]}), {busy_years[-1]})"
 
-    instant = f"cast({at} AS timestamp_ntz)"
-    matches = f"{key} = _key AND valid_from <= {instant} AND {instant} < valid_to"
-    stored, is_small = weigh(versions.where("valid_from < valid_to").withColumnRenamed(key, "_key"))
+    # The condition tolerates nulls, or Spark would parse key and time twice, once only to test them for null.
+    rows = rows.withColumn("_at", F.coalesce(F.col(at).cast("timestamp_ntz"), moment(END_OF_TIME)))
+    matches = f"{key} <=> _key AND valid_from <= _at AND _at < valid_to"
+    usable = versions.where(f"{key} IS NOT NULL AND valid_from < valid_to")
+    stored, is_small = weigh(usable.withColumnRenamed(key, "_key"))
     if is_small:
         joined = rows.join(F.broadcast(stored), F.expr(matches), how)
     else:
         yearly = stored.selectExpr("*", f"explode(sequence({year_of('valid_from')}, {year_of('valid_to')})) AS _year")
         joined = rows.join(yearly.hint("merge"), F.expr(f"{matches} AND {year_of(at)} = _year"), how)
-    return joined.drop("_key", "_year", "valid_from", "valid_to")
+    return joined.drop("_at", "_key", "_year", "valid_from", "valid_to")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhawk.ingest.bronze import to_bronze
 from tallyhawk.ingest.history import flatten_histories, latest_histories
 from tallyhawk.operators.lookups import as_lookup
-from tallyhawk.operators.wide import before_wide_pass
+from tallyhawk.operators.parsing import before_parsing
 from tallyhawk.session import concurrently, together
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog, FileCatalog
@@ -173,7 +173,7 @@ class Warehouse:
     @model
     def whole_entries(self) -> DataFrame:
         """The typed entries, for readers of nearly all their columns."""
-        return staging.stage_ledger(before_wide_pass(self.bronze))
+        return staging.stage_ledger(before_parsing(self.bronze))
 
     @model
     def rejects(self) -> DataFrame:

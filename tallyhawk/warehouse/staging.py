@@ -42,8 +42,8 @@ _REQUIRED = {
 
 # Clamped, because Spark may test a later filter on the period before it has dropped the rejects.
 _PERIOD = """make_date(
-    least(greatest(try_cast(period_year AS bigint), 2000), 2099),
-    least(greatest(try_cast(period_month AS bigint), 1), 12),
+    least(greatest(try_cast(period_year AS int), 2000), 2099),
+    least(greatest(try_cast(period_month AS int), 1), 12),
     1)"""
 
 

@@ -30,6 +30,11 @@ def apply(spark, function, inputs, data_type="string") -> dict:
             {"2024-02-29": datetime(2024, 2, 29), " 2023-09-03 00:30 ": datetime(2023, 9, 3, 0, 30)},
             ["2024", "2023-02-29", "2024-01-01T24:00", "2024-01-01T10:00:60", "1899-12-31", "2024-01-01T10:00Z"],
         ),
+        (
+            text.read_day,
+            {" 2024-02-29T23:59:59": date(2024, 2, 29), "1900-01-01 ": date(1900, 1, 1)},
+            ["2024-02", "2023-02-29", "2024-01-01T24:00", "2024-01-01 10:60", "2100-01-01", "2024-01-01 noon"],
+        ),
         (text.clean, {" a  b ": "a  b", "\ta": "\ta"}, ["  "]),
         (text.digits, {"00.1-2": "0012"}, ["n/a", "１"]),
         (identity.payee_root, {"12.345.678/0001-90": "12345678"}, ["123.456.789-01", "1" * 15]),
