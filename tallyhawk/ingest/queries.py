@@ -22,7 +22,7 @@ def bronze_backfill(
     """Reload past years into the bronze table, creating it on first use, and profile every stored year."""
     lines, store = FileCatalog(spark, data_dir).read("ledger_raw"), Store.at(spark, out_dir)
     bronze = bronze_table(store)
-    if not bronze.exists():
+    if not bronze.was_created():
         bronze.replace(to_bronze(lines))
     try:
         load_years(store, lines, years, Settings.from_env().now)

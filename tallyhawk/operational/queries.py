@@ -13,6 +13,7 @@ from tallyhawk.operational.lookups import PAYEE_KEY, SPENDER_IDENTIFIERS, add_pa
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
 from tallyhawk.sources.tables import Store
+from tallyhawk.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +85,7 @@ def monthly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def mean_deviation_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spenders furthest above the monthly mean of their printed state."""
     settings = Settings.from_env()
-    rollup = reports.monthly_rollup(_entries(spark, data_dir))
+    rollup = checkpoint(reports.monthly_rollup(_entries(spark, data_dir).where(F.col("term") == settings.target_term)))
     return reports.mean_deviation_top(rollup, settings.target_term, settings.alert_rank)
 
 

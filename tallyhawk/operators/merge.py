@@ -1,5 +1,9 @@
 """Upserts into a partitioned Parquet table that rewrite only the partitions they touch."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +59,7 @@ class KeyedTable:
         """
         return self.prepare(changes).apply()
 
-    def prepare(self, changes: DataFrame) -> "Merge":
+    def prepare(self, changes: DataFrame) -> Merge:
         """Work out what the changes would do, without writing to the table yet."""
         stored = self.table.read_for_update()
         newest = latest_per_key(self._placed(changes), [self.key], [SEQUENCE])
@@ -89,14 +93,14 @@ class KeyedTable:
         return rows.hint("rebalance", *self.table.partition_by)
 
 
+@dataclass(frozen=True)
 class Merge:
     """A prepared merge: ``result`` is the table as it will be, ``partitions`` are those that differ."""
 
-    def __init__(self, target: KeyedTable, result: DataFrame, partitions: set[str], size: int):
-        self.target = target
-        self.result = result
-        self.partitions = partitions
-        self.size = size
+    target: KeyedTable
+    result: DataFrame
+    partitions: set[str]
+    size: int
 
     def touched(self, column: str) -> set[int]:
         """The values of a partition column among the partitions that differ."""

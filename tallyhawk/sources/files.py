@@ -17,9 +17,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def count_matching(spark: SparkSession, pattern: str) -> int:
     system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or [])
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

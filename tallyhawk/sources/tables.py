@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.errors import IncompleteWrite, MissingInput
+from tallyhawk.errors import ConfigurationError, IncompleteWrite, MissingInput
 from tallyhawk.sources import files
 from tallyhawk.sources.frames import parse_schema, small_frame
 from tallyhawk.sources.schemas import require_schema
@@ -34,12 +34,20 @@ def partition_name(columns: Sequence[str]) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that holds anything but the part files of an earlier write."""
+    if files.count_matching(spark, f"{path}/{_VISIBLE}") > files.count_matching(spark, f"{path}/part-*"):
+        raise ConfigurationError(f"{path} holds files that are not part of a table; choose another output folder")
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Written:
     """Overwrite the partitions that the rows belong to. Spark swaps them in once every task is done."""
     seen = Observation()
     measures = [F.count("*").alias("rows")]
     if partition_by:
         measures.append(F.collect_set(partition_name(partition_by)).alias("partitions"))
+    else:
+        require_replaceable(rows.sparkSession, path)
     writer = rows.observe(seen, *measures).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     observed = seen.get
@@ -57,7 +65,7 @@ class _Dataset:
         self._schema = parse_schema(schema) if schema else None
 
     def exists(self) -> bool:
-        return files.matches_any(self.spark, f"{self.path}/{_VISIBLE}")
+        return files.count_matching(self.spark, f"{self.path}/{_VISIBLE}") > 0
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet."""
@@ -92,9 +100,11 @@ class Table(_Dataset):
         """Make the rows the whole table and count them. If computing them fails, the old rows stay."""
         if not self.partition_by and self.exists():
             return self.rewrite(rows)
+        if self.partition_by and not self.exists():
+            self._set_pending(first_load=True)
         written = self.replace_partitions(rows, self._partitions() if self.partition_by else ())
         if self._pending():
-            files.write_note(self.spark, self._note, "")
+            self._set_pending()
         return written.rows
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> Written:
@@ -120,14 +130,14 @@ class Table(_Dataset):
         """
         with files.scratch_folder(self.spark, shared_folder(self.spark)) as stage:
             staged = _write(self._conform(rows), stage, self.partition_by)
-            pending = {"stage": stage, "emptied": sorted(set(partitions) - staged.partitions)}
-            files.write_note(self.spark, self._note, json.dumps(pending))
+            self._set_pending(stage=stage, emptied=sorted(set(partitions) - staged.partitions))
             self._finish_rewrite()
         return staged.rows
 
     def was_created(self) -> bool:
-        """Whether the table exists, or did until a rewrite stopped halfway."""
-        return self.exists() or bool(self._pending())
+        """Whether the table's first load was completed, whatever a stop has done to its files since."""
+        pending = self._pending()
+        return "stage" in pending if pending else self.exists()
 
     @property
     def _note(self) -> str:
@@ -137,13 +147,17 @@ class Table(_Dataset):
     def _pending(self) -> dict:
         return json.loads(files.read_note(self.spark, self._note) or "{}")
 
+    def _set_pending(self, **work) -> None:
+        files.write_note(self.spark, self._note, json.dumps(work))
+
     def _finish_rewrite(self) -> None:
-        if pending := self._pending():
+        pending = self._pending()
+        if "stage" in pending:
             if not files.exists(self.spark, pending["stage"]):
                 raise IncompleteWrite(f"a rewrite of {self.path} stopped and its staged rows are gone; reload it")
             _write(self._scan(pending["stage"]), self.path, self.partition_by)
             self._empty(pending["emptied"])
-            files.write_note(self.spark, self._note, "")
+            self._set_pending()
 
     def _partitions(self) -> set[str]:
         pattern = "/".join([self.path, *(f"{name}=*" for name in self.partition_by)])
@@ -152,8 +166,7 @@ class Table(_Dataset):
 
     def _empty(self, partitions: Collection[str]) -> None:
         for partition in partitions:
-            nothing = small_frame(self.spark, [], self._schema).drop(*self.partition_by)
-            nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
+            _write(small_frame(self.spark, [], self._schema).drop(*self.partition_by), f"{self.path}/{partition}", ())
 
 
 class Log(_Dataset):

@@ -1,6 +1,6 @@
 """Where each member's money goes: which categories and which vendors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import MONEY, floor_to_money, rounded_quotient, share, total
@@ -63,14 +63,16 @@ def category_excess(shares: DataFrame) -> DataFrame:
 
 def vendor_totals(shares: DataFrame, *carried: str) -> DataFrame:
     """Spend per spender and vendor, over all states and categories."""
-    totals = shares.groupBy("spender_id", "spender_spend", "vendor_key", *carried).agg(
+    # Grouping by the bare key would keep the partitions of a join on it, and a hot vendor's could not be split.
+    vendor = F.struct("vendor_key", *carried).alias("vendor")
+    totals = shares.groupBy("spender_id", "spender_spend", vendor).agg(
         total("vendor_spend").alias("spend"), F.sum("entry_count").alias("entry_count")
     )
-    return totals.withColumn("vendor_hash", F.md5("vendor_key"))
+    return totals.selectExpr("*", "vendor.*", "md5(vendor.vendor_key) AS vendor_hash").drop("vendor")
 
 
-def vendor_order() -> list:
-    return [F.desc("spend"), "vendor_hash"]
+def vendor_order() -> list[Column]:
+    return [F.desc("spend"), F.asc("vendor_hash")]
 
 
 def vendor_pareto(concentration: DataFrame) -> DataFrame:

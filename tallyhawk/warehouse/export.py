@@ -10,7 +10,7 @@ from tallyhawk.functions.money import MONEY, total
 from tallyhawk.session import concurrently
 from tallyhawk.sources.catalog import STRICT_CSV
 from tallyhawk.sources.frames import union_all
-from tallyhawk.sources.tables import Store
+from tallyhawk.sources.tables import Store, require_replaceable
 from tallyhawk.warehouse.models import Warehouse
 
 FORMATS = ("parquet", "csv")
@@ -36,6 +36,7 @@ def export_views(views: Mapping[str, DataFrame], store: Store) -> dict[tuple[str
     def export(name: str) -> dict[str, DataFrame]:
         stored = store.folder("parquet").save(name, views[name])
         path = store.folder("csv").folder(name).root
+        require_replaceable(store.spark, path)
         stored.write.csv(path, mode="overwrite", **_EXACT_CSV)
         return {"parquet": stored, "csv": store.spark.read.csv(path, stored.schema, lineSep="\n", **STRICT_CSV)}
 

@@ -55,6 +55,30 @@ def test_rows_must_have_the_declared_schema(spark, store, schema, fault):
         store.table("t", SCHEMA).read_existing()
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, store):
+    letter = Path(store.root, "t", "letter.txt")
+    letter.parent.mkdir(parents=True)
+    letter.write_text("not a table")
+    with pytest.raises(ConfigurationError, match="not part of a table"):
+        store.save("t", spark.range(1))
+    assert letter.exists()
+
+
+def test_a_first_load_that_stopped_between_partitions_does_not_count(spark, store):
+    table, rows = store.table("t", SCHEMA, ["year"]), small_frame(spark, [(1, 2023), (2, 2024)], SCHEMA)
+    real_write = tables._write
+
+    def stop_halfway(rows, *target):
+        real_write(rows.where("year = 2023"), *target)
+        raise OSError("stopped")
+
+    with mock.patch.object(tables, "_write", stop_halfway), pytest.raises(OSError):
+        table.replace(rows)
+    assert table.exists() and not table.was_created()
+    table.replace(rows)
+    assert table.was_created()
+
+
 def test_a_log_only_grows_and_never_shows_half_an_append(spark, store):
     log = store.log("log", SCHEMA)
     log.append(small_frame(spark, [(1, 2023)], SCHEMA))
