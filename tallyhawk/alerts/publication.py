@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyhawk.errors import EmptyInput
 from tallyhawk.functions.dates import moment
 from tallyhawk.operators.ordering import top_rows, with_positions
-from tallyhawk.sources.frames import parse_schema, small_frame
+from tallyhawk.sources.database import Database, DatabaseLog
+from tallyhawk.sources.frames import cast_to, small_frame
 from tallyhawk.sources.tables import Log, Store
 from tallyhawk.sources.workspace import counted_checkpoint
 
@@ -39,27 +40,27 @@ class Publication(NamedTuple):
     rows_new: int
 
 
-def alert_log(store: Store) -> Log:
-    return store.log("alert_log", ALERTS)
+def alert_log(target: Store | Database) -> Log | DatabaseLog:
+    return target.log("alert_log", ALERTS)
 
 
-def publication_log(store: Store) -> Log:
-    return store.log("publication_log", PUBLICATIONS)
+def publication_log(target: Store | Database) -> Log | DatabaseLog:
+    return target.log("publication_log", PUBLICATIONS)
 
 
 def import_snapshots(store: Store, snapshots: DataFrame) -> int:
     """Take over the alerts published elsewhere that the log lacks. They have no ``run_id``."""
     log = alert_log(store)
     new = snapshots.join(log.read(), ALERT_KEY, "left_anti")
-    return log.append(_as_alerts(new.withColumns({"run_id": F.lit(None), "origin": F.lit("import")})))
+    return log.append(cast_to(new.withColumns({"run_id": F.lit(None), "origin": F.lit("import")}), ALERTS))
 
 
 def publish_alerts(
-    store: Store, metrics: DataFrame, window: DataFrame, origin: str, now: datetime, dry_run: bool = False
+    target: Store | Database, alerts: DataFrame, window: DataFrame, origin: str, now: datetime, dry_run: bool = False
 ) -> Publication:
-    """Append the spenders in alert that the log lacks for this load, and log the run.
+    """Append the alerts that the log lacks for this load, and log the run.
 
-    ``window`` is the one row that says which load and months the metrics come from. A dry run only counts.
+    ``window`` is the one row that says which load and months the alerts come from. A dry run only counts.
 
     Raises:
         EmptyInput: If nobody is in alert, which means that the ranking itself is empty.
@@ -73,14 +74,14 @@ def publish_alerts(
         "run_id": F.lit(run_id),
         "origin": F.lit(origin),
     }
-    alerts, received = counted_checkpoint(_as_alerts(metrics.where("in_alert").withColumns(stamps)))
+    stamped, received = counted_checkpoint(cast_to(alerts.withColumns(stamps), ALERTS))
     if not received:
         raise EmptyInput("no spender is in alert, so there is nothing to publish")
-    log = alert_log(store)
-    new = alerts.join(log.read().where(F.col("data_as_of") == stamps["data_as_of"]), "spender_id", "left_anti")
+    log = alert_log(target)
+    new = stamped.join(log.read().where(F.col("data_as_of") == stamps["data_as_of"]), "spender_id", "left_anti")
     run = Publication(run_id, origin, basis["data_as_of"], now, received, new.count() if dry_run else log.append(new))
     if not dry_run:
-        publication_log(store).append(small_frame(store.spark, [run], PUBLICATIONS))
+        publication_log(target).append(small_frame(target.spark, [run], PUBLICATIONS))
     return run
 
 
@@ -123,8 +124,3 @@ def recent_publications(snapshots: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("top_position", *publications.columns)
         .agg(F.sum("added").alias("snapshot_rows"))
     )
-
-
-def _as_alerts(rows: DataFrame) -> DataFrame:
-    casts = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in parse_schema(ALERTS))
-    return rows.selectExpr(*casts)

@@ -20,8 +20,8 @@ def alert_publication(
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     store = warehouse.store
     publication.import_snapshots(store, _snapshots(spark, data_dir))
-    metrics, window = warehouse.gather("spender_metrics", "data_window")
-    run = publication.publish_alerts(store, metrics, window, origin, warehouse.settings.now)
+    alerts, window = warehouse.gather("alerts", "data_window")
+    run = publication.publish_alerts(store, alerts, window, origin, warehouse.settings.now)
     log = publication.alert_log(store).read()
     return log.withColumn("is_new", F.col("run_id").eqNullSafe(run.run_id)).drop("run_id", "origin")
 
@@ -41,8 +41,8 @@ def audit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_audit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit queue straight from today's metrics, before they are published."""
-    metrics = Warehouse.over(spark, data_dir).spender_metrics
-    return queue.live_audit_queue(metrics, _snapshots(spark, data_dir), _decisions(spark, data_dir))
+    alerts = Warehouse.over(spark, data_dir).alerts
+    return queue.live_audit_queue(alerts, _snapshots(spark, data_dir), _decisions(spark, data_dir))
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def recent_publications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_alert_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest published snapshot lists the same members, in the same order, as today's metrics."""
-    return publication.compare_with_published(Warehouse.over(spark, data_dir).alerted, _snapshots(spark, data_dir))
+    expected = Warehouse.over(spark, data_dir).top_of_ranking
+    return publication.compare_with_published(expected, _snapshots(spark, data_dir))
 
 
 def alert_triage_model(spark: SparkSession, data_dir: str, holdout_start: date = triage.HOLDOUT_START) -> DataFrame:

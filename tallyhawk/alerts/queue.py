@@ -19,7 +19,6 @@ def audit_queue(snapshots: DataFrame, decisions: DataFrame) -> DataFrame:
     return with_latest_decision(alerts, decisions, snapshots)
 
 
-def live_audit_queue(metrics: DataFrame, snapshots: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The queue as it would be if today's metrics were published."""
-    alerts = metrics.where("in_alert").select("spender_id", *_WHO, "deviation_rank", *_FIGURES)
-    return with_latest_decision(alerts, decisions, snapshots)
+def live_audit_queue(alerts: DataFrame, snapshots: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The queue as it would be if today's alerts were published."""
+    return with_latest_decision(alerts.select("spender_id", *_WHO, "deviation_rank", *_FIGURES), decisions, snapshots)

@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.build).add_argument("--only-warn", nargs="+", default=(), metavar="CHECK", help="must not block")
     add(commands.sql).add_argument("query")
     add(commands.export)
-    publish = add(commands.publish)
+    publish = add(commands.publish, _database)
     publish.add_argument("--origin", default="command line", help="who or what publishes, for the log")
     publish.add_argument("--dry-run", action="store_true", help="count and write nothing")
     add(commands.decide).add_argument("--user", required=True)
@@ -83,4 +83,4 @@ def _downloads(parser: argparse.ArgumentParser) -> None:
 
 
 def _database(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url", help="read the input tables from this database, not from --data")
+    parser.add_argument("--jdbc-url", help="use this operational database in place of files")

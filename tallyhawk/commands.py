@@ -24,7 +24,8 @@ from tallyhawk.plans.refresh import refresh_year
 from tallyhawk.privacy.release import release as release_role
 from tallyhawk.queries import named_queries
 from tallyhawk.settings import ENV_PREFIX, Settings
-from tallyhawk.sources.catalog import Catalog, DatabaseCatalog, FileCatalog
+from tallyhawk.sources.catalog import Catalog, FileCatalog
+from tallyhawk.sources.database import Database
 from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.ledger_files import read_csv_years, read_zip_years
 from tallyhawk.sources.tables import Store
@@ -50,18 +51,25 @@ class Invocation:
         return Store.at(self.spark, self.options.out)
 
     @cached_property
-    def source(self) -> Catalog:
-        if url := getattr(self.options, "jdbc_url", None):
-            variables = {name: f"{ENV_PREFIX}JDBC_{name.upper()}" for name in ("user", "password")}
-            login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-            return DatabaseCatalog(self.spark, url, login)
+    def files(self) -> FileCatalog:
         if not self.options.data:
             raise ConfigurationError("name the folder of input tables with --data")
         return FileCatalog(self.spark, self.options.data)
 
+    @cached_property
+    def database(self) -> Database | None:
+        url = getattr(self.options, "jdbc_url", None)
+        variables = {name: f"{ENV_PREFIX}JDBC_{name.upper()}" for name in ("user", "password")}
+        login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
+        return Database(self.spark, url, login) if url else None
+
+    @property
+    def source(self) -> Catalog:
+        return self.database or self.files
+
     @cached_property
     def published(self) -> Warehouse:
-        return Warehouse.published(self.source, self.store, self.settings)
+        return Warehouse.published(self.files, self.store, self.settings)
 
     def downloaded_lines(self, years: list[int]) -> DataFrame | None:
         """The lines of ``--csv`` or ``--zip``, stamped with the time of this run; None without either."""
@@ -133,9 +141,9 @@ def export(call: Invocation) -> None:
 
 
 def publish(call: Invocation) -> None:
-    """Publish the alerts of the stored marts, without rebuilding them."""
-    metrics, window, options = call.published.spender_metrics, call.published.data_window, call.options
-    print(publish_alerts(call.store, metrics, window, options.origin, call.settings.now, options.dry_run))
+    """Publish the alerts of the stored marts, without rebuilding them, to the stored log or to a database."""
+    marts, target, options = call.published, call.database or call.store, call.options
+    print(publish_alerts(target, marts.alerts, marts.data_window, options.origin, call.settings.now, options.dry_run))
 
 
 def decide(call: Invocation) -> None:

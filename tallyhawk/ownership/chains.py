@@ -60,9 +60,13 @@ def store_ownership(source: Catalog, store: Store, max_depth: int) -> DataFrame:
     return paths
 
 
-def indirect_owners(paths: DataFrame) -> DataFrame:
-    """The distinct chains that reach a person through at least one holding."""
-    indirect = paths.where("is_final AND depth > 1")
+def indirect_owners(companies: DataFrame, partners: DataFrame, max_depth: int) -> DataFrame:
+    """The distinct chains that reach a person through at least one holding.
+
+    A link counts once whatever its roles, shares and copies, which would otherwise multiply at every step.
+    """
+    links = partners.withColumns({"partner_role": F.lit(""), "share_pct": F.lit(0.0)}).distinct()
+    indirect = ownership_paths(companies, links, max_depth).where("is_final AND depth > 1")
     return indirect.select("company_id", "path_text", *OWNER, "legal_name", "depth").distinct()
 
 

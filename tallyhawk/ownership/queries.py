@@ -19,7 +19,7 @@ def ownership_paths(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def indirect_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final owners who stand behind at least one holding, with the chain that leads to them."""
-    return chains.indirect_owners(chains.ownership_paths(*_register(FileCatalog(spark, data_dir), "legal_name")))
+    return chains.indirect_owners(*_register(FileCatalog(spark, data_dir), "legal_name"))
 
 
 def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,14 +61,14 @@ def refresh_year(
 
 
 def _publish(warehouse: Warehouse, audit: Store, file_year: int) -> tuple[Publication | None, bool | None]:
-    store, metrics = warehouse.store, warehouse.spender_metrics
+    store, alerts = warehouse.store, warehouse.alerts
     origin = f"{ORIGIN_PREFIX}{file_year}"
     try:
-        publication = publish_alerts(store, metrics, warehouse.data_window, origin, warehouse.settings.now)
+        publication = publish_alerts(store, alerts, warehouse.data_window, origin, warehouse.settings.now)
     except EmptyInput as nothing:
         logger.warning("%s", nothing)
         return None, None
-    lists = compare_with_published(metrics.where("in_alert"), alert_log(store).read())
+    lists = compare_with_published(alerts, alert_log(store).read())
     if differences := audit.table("published_alerts").replace(lists.where("NOT is_match")):
         logger.error("the latest published snapshot differs from the metrics in %d positions", differences)
     return publication, not differences

@@ -1,11 +1,9 @@
-"""Where the input tables come from: a folder of files or a database."""
+"""Where the input tables come from."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhawk.errors import MissingInput
 from tallyhawk.sources import files
@@ -22,17 +20,6 @@ STRICT_CSV = {
     "charToEscapeQuoteEscaping": '"',
 }
 
-# The numeric key along which each large database table is read in parallel.
-_SPLIT_KEYS = {
-    "expense_entries": "entry_id",
-    "entry_changes": "change_seq",
-    "spenders": "spender_id",
-    "payees": "payee_id",
-    "history_responses": "response_id",
-    "alert_snapshots": "spender_id",
-    "audit_decisions": "decision_id",
-}
-
 
 class Catalog(Protocol):
     def read(self, name: str) -> DataFrame:
@@ -54,34 +41,3 @@ class FileCatalog:
         if files.exists(self.spark, f"{stem}.csv"):
             return reader.csv(f"{stem}.csv", **STRICT_CSV)
         raise MissingInput(f"there is neither {stem}.parquet nor {stem}.csv")
-
-
-@dataclass(frozen=True)
-class DatabaseCatalog:
-    """The operational database, read over JDBC.
-
-    Large tables are read in ``connections`` ranges of their key. Spark pushes filters and column
-    choices into each query. ``properties`` holds the credentials and is never printed.
-    """
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 16
-    fetch_size: int = 50_000
-
-    def read(self, name: str) -> DataFrame:
-        properties = {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true", **self.properties}
-        rows = self.spark.read.jdbc(self.url, name, properties=properties, **self._ranges(name, properties))
-        declared = StructType.fromDDL(INPUT_SCHEMAS[name])
-        return rows.select(*(rows[column.name].cast(column.dataType).alias(column.name) for column in declared))
-
-    def _ranges(self, name: str, properties: dict[str, str]) -> dict:
-        key = _SPLIT_KEYS.get(name)
-        if key is None:
-            return {}
-        extremes = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {name}) extremes"
-        lowest, highest = self.spark.read.jdbc(self.url, extremes, properties=properties).first()
-        if lowest is None:
-            return {}
-        return {"column": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}

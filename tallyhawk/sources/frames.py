@@ -22,6 +22,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def cast_to(rows: DataFrame, schema: str) -> DataFrame:
+    """The schema's columns, in its order and types."""
+    casts = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in parse_schema(schema))
+    return rows.selectExpr(*casts)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -1,6 +1,6 @@
 """Metrics as readers see them. Each is defined once here, so that two screens cannot disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.dates import SECONDS_PER_HOUR, whole_seconds_since
@@ -10,15 +10,25 @@ from tallyhawk.sources.frames import side_by_side
 from tallyhawk.warehouse.schemas import column_names
 
 
-def spender_profile(ranking: DataFrame, trajectory: DataFrame, hhi: DataFrame) -> DataFrame:
-    """Every ranked spender with their party trajectory and vendor concentration."""
-    return ranking.join(trajectory, "spender_id", "left").join(hhi.select("spender_id", "hhi"), "spender_id", "left")
+def named_ranking(ranking: DataFrame, trajectory: DataFrame) -> DataFrame:
+    """Every ranked spender with their current name, state and party, and their party trajectory."""
+    return ranking.join(trajectory, "spender_id", "left")
+
+
+def spender_profile(named: DataFrame, hhi: DataFrame) -> DataFrame:
+    """The named ranking with each spender's vendor concentration."""
+    return named.join(hhi.select("spender_id", "hhi"), "spender_id", "left")
+
+
+def in_alert(settings: Settings) -> Column:
+    """A tie at the last alert rank alerts all who share it."""
+    return F.col("deviation_rank") <= settings.alert_rank
 
 
 def spender_metrics(profile: DataFrame, settings: Settings) -> DataFrame:
-    """Adds the display label and the alert flag. A tie at the last alert rank alerts all who share it."""
+    """Adds the display label and the alert flag."""
     label = F.expr("concat(spender_name, ' (', coalesce(current_party, '—'), '-', state_code, ')')")
-    flagged = profile.withColumns({"label": label, "in_alert": F.col("deviation_rank") <= settings.alert_rank})
+    flagged = profile.withColumns({"label": label, "in_alert": in_alert(settings)})
     return flagged.selectExpr(*column_names("spender_metrics"))
 
 

@@ -53,6 +53,7 @@ _PARTITIONS = {"fact": ["file_year"]}
 # Once stored, these tables are the cheapest source of the models that they extend.
 _ALSO_SERVES = {
     "fact": ("measures", "attributed"),
+    "spender_profile": ("named_ranking",),
     "spend_concentration": ("vendor_shares",),
 }
 
@@ -265,8 +266,9 @@ class Warehouse:
         return deviation.spender_deviation(self.monthly_deviation)
 
     @model
-    def alerted(self) -> DataFrame:
-        return self.spender_deviation.where(F.col("deviation_rank") <= self.settings.alert_rank)
+    def top_of_ranking(self) -> DataFrame:
+        """The figures of the spenders in alert, for jobs that do not need their names."""
+        return self.spender_deviation.where(metrics.in_alert(self.settings))
 
     @model
     def party_trajectory(self) -> DataFrame:
@@ -276,9 +278,13 @@ class Warehouse:
     def vendor_hhi(self) -> DataFrame:
         return concentration.vendor_hhi(self.ranked(self.measures))
 
+    @model
+    def named_ranking(self) -> DataFrame:
+        return metrics.named_ranking(*self._with_lookups("spender_deviation", "party_trajectory"))
+
     @model
     def spender_profile(self) -> DataFrame:
-        return metrics.spender_profile(*self._with_lookups("spender_deviation", "party_trajectory", "vendor_hhi"))
+        return metrics.spender_profile(*self._with_lookups("named_ranking", "vendor_hhi"))
 
     @model
     def party_deviation(self) -> DataFrame:
@@ -326,6 +332,10 @@ class Warehouse:
     def spender_metrics(self) -> DataFrame:
         return metrics.spender_metrics(self.spender_profile, self.settings)
 
+    @model
+    def alerts(self) -> DataFrame:
+        return self.named_ranking.where(metrics.in_alert(self.settings))
+
     @model
     def category_excess(self) -> DataFrame:
         return concentration.category_excess(self.vendor_shares)

@@ -148,14 +148,14 @@ def metric_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories and ten vendors that best explain each alert."""
-    return evidence.alert_drilldown(*Warehouse.over(spark, data_dir).gather("alerted", "vendor_shares"))
+    return evidence.alert_drilldown(*Warehouse.over(spark, data_dir).gather("top_of_ranking", "vendor_shares"))
 
 
 def metric_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alerted member's figure traced back to the five largest published lines behind it."""
     warehouse = Warehouse.over(spark, data_dir)
     entries = staging.stage_ledger(evidence.with_raw_fields(warehouse.bronze))
-    return evidence.metric_trace(warehouse.alerted, warehouse.ranked(entries))
+    return evidence.metric_trace(warehouse.top_of_ranking, warehouse.ranked(entries))
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def spark() -> SparkSession:
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", conf)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

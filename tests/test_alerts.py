@@ -22,21 +22,20 @@ def publish(spark, store):
     window = [(LOADED_AT, date(2023, 2, 1), date(2023, 8, 1))]
 
     def run(deviations, **options):
-        metrics = small_frame(spark, deviations.items(), "spender_id bigint, deviation_sum int").selectExpr(
+        alerts = small_frame(spark, deviations.items(), "spender_id bigint, deviation_sum int").selectExpr(
             "*",
             *(f"NULL AS {name}" for name in ("spender_name", "current_party", "state_code")),
             *(f"1 AS {name}" for name in ("deviation_rank", "months_above", "months_spent")),
             "0.12345D AS relative_deviation",
-            "deviation_sum > 0 AS in_alert",
         )
         basis = small_frame(spark, window, "data_as_of timestamp_ntz, window_start date, window_end date")
-        return publish_alerts(store, metrics, basis, "test", NOW, **options)[-2:]
+        return publish_alerts(store, alerts, basis, "test", NOW, **options)[-2:]
 
     return run
 
 
 def test_published_alerts_never_change_and_every_run_is_logged(store, publish):
-    assert publish({1: 10, 2: -5}) == (1, 1)
+    assert publish({1: 10}) == (1, 1)
     assert publish({1: 99, 3: 30}) == (2, 1)
     assert publish({1: 99, 3: 30}) == (2, 0)
     stored = values(alert_log(store).read(), "spender_id", "deviation_sum", "relative_deviation")
@@ -48,7 +47,7 @@ def test_published_alerts_never_change_and_every_run_is_logged(store, publish):
 def test_a_dry_run_and_an_empty_ranking_write_nothing(store, publish):
     assert publish({1: 10}, dry_run=True) == (1, 1)
     with pytest.raises(EmptyInput):
-        publish({1: -10})
+        publish({})
     assert not data_files(store.root)
 
 

@@ -3,10 +3,12 @@
 from collections import defaultdict
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhawk.operational.lake import lake_table, widen
 from tallyhawk.operational.reports import ROLLUP_KEY
@@ -31,7 +33,9 @@ def land(spark, tmp_path):
 
     def stream(table, *batches):
         for rows in batches:
-            write_table(tmp_path / "feed" / f"{next(numbers)}.parquet", table, rows)
+            unfinished = tmp_path / "feed" / ".landing"
+            write_table(unfinished, table, rows)
+            unfinished.rename(unfinished.with_name(f"{next(numbers)}.parquet"))
         return read_feed(spark, str(tmp_path / "feed"), table, files_per_batch=1)
 
     return stream
@@ -62,6 +66,23 @@ def test_the_lake_follows_changes_that_come_late_twice_and_out_of_order(store, i
     assert "PartitionFilters: [isnotnull(period_year" in final_plan(lake.where("period_year = 2019"))
 
 
+def test_a_running_stream_sees_new_files_and_new_lookups(spark, store, inputs, settings, land):
+    source = inputs(expense_entries=[entry(1)], **LOOKUPS)
+    stream = land("entry_changes", [change(1, 2)])
+
+    def deliver_while_running(query):
+        query.processAllAvailable()
+        write_table(Path(source.folder, "spenders.parquet"), "spenders", [spender(1), spender(2)])
+        land("entry_changes", [change(2, 3, spender_id=2)])
+        # Twice, because the trigger that is under way may have listed the folder before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    with mock.patch.object(StreamingQuery, "awaitTermination", deliver_while_running):
+        lake = changes.sync_lake(stream, source, store, settings, every="200 milliseconds")
+    assert values(lake, "entry_id", "spender_name") == [(1, "Member 1"), (2, "Member 1"), (3, "Member 2")]
+
+
 def test_late_entries_land_in_their_own_year(spark, store, inputs, land):
     batches = [change(1, 1, "10", 2024)], [change(2, 3, "30", 2021), change(3, 4, "40", 2026)]
     source = inputs(expense_entries=[entry(1, year=2019), entry(2)], entry_changes=sum(batches, []))
