@@ -79,7 +79,7 @@ def _downloads(parser: argparse.ArgumentParser) -> None:
     formats = parser.add_mutually_exclusive_group()
     formats.add_argument("--csv", metavar="DIR", help="read the lines from yearly CSV files, not from ledger_raw")
     formats.add_argument("--zip", metavar="DIR", help="read the lines from yearly ZIP archives")
-    parser.add_argument("--single-line", action="store_true", help="no CSV value spans lines, so files can be split")
+    parser.add_argument("--single-line", action="store_true", help="no CSV value spans lines, which is faster to read")
 
 
 def _database(parser: argparse.ArgumentParser) -> None:

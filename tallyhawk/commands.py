@@ -97,7 +97,8 @@ def run(call: Invocation) -> None:
 def load_bronze(call: Invocation) -> None:
     """Load or backfill file years into the bronze table."""
     years = call.options.years
-    lines = call.downloaded_lines(years) or call.source.read("ledger_raw")
+    downloaded = call.downloaded_lines(years)
+    lines = call.source.read("ledger_raw") if downloaded is None else downloaded
     print(f"{load_years(call.store, lines, years, call.settings.now)} rows loaded")
 
 
@@ -162,7 +163,7 @@ def operational(call: Invocation) -> None:
     """Run the operational chain: six tables, rollup, lake and owner audit."""
     years = call.options.years
     downloaded = call.downloaded_lines(years)
-    lines = call.store.save("staged_lines", downloaded) if downloaded else None
+    lines = None if downloaded is None else call.store.save("staged_lines", downloaded)
     call.show(run_operational_audit(call.source, call.store, call.settings, years, lines))
 
 

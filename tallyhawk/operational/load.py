@@ -13,6 +13,7 @@ from tallyhawk.functions import is_true
 from tallyhawk.functions.dates import moment
 from tallyhawk.functions.identity import row_hash
 from tallyhawk.functions.text import clean, is_amount, is_number, read_amount, read_day, read_number, read_time
+from tallyhawk.ingest.bronze import STORED_FIELDS, file_years
 from tallyhawk.operational import lookups
 from tallyhawk.operators.keyed import repeat_rows, same_values, with_new_ids
 from tallyhawk.operators.parsing import before_parsing
@@ -49,16 +50,16 @@ SPECIFICATIONS = "spec_id bigint, category_code bigint, spec_code bigint, spec_n
 
 
 class OperationalModel:
-    """The six tables in a store. It is also a catalog, so the lake can be loaded from it."""
+    """The six tables, and the lines that could not load. It is also a catalog, so the lake can be loaded from it."""
 
     def __init__(self, store: Store):
-        self.store = store
         self.spenders = store.table("spenders", INPUT_SCHEMAS["spenders"])
         self.categories = store.table("categories", CATEGORIES)
         self.mandates = store.log("mandates", MANDATES)
         self.specifications = store.log("specifications", SPECIFICATIONS)
         self.payees = store.log("payees", INPUT_SCHEMAS["payees"])
         self.ledger = store.log("ledger", LEDGER, ["file_year"])
+        self.set_aside = store.table("set_aside", partition_by=["file_year"])
 
     def read(self, name: str) -> DataFrame:
         tables = {
@@ -86,25 +87,25 @@ def load_lines(model: OperationalModel, lines: DataFrame, now: datetime) -> Load
     """Load the lines of any number of files, as if file by file in ascending year.
 
     Lookups are written before the ledger, so its ids always resolve, and every step adds only what
-    is missing, so a load can be repeated after a stop at any point. Lines that cannot load go to the
-    ``set_aside`` table. The lines are scanned once per table, so they should be in a columnar format.
+    is missing, so a load can be repeated after a stop at any point. Lines that cannot load are set
+    aside as published. The lines are scanned once per table, so they should be in a columnar format.
     """
+    years = file_years(lines)
     hashed = lines.withColumn("entry_hash", row_hash(LEDGER_FIELDS))
-    filled = hashed.withColumns(
-        {name: F.expr(f"if(trim({name}) > '', {name}, '{default}')") for name, default in BLANK_DEFAULTS.items()}
-    )
+    defaults = {name: F.expr(f"if(trim({name}) > '', {name}, '{value}')") for name, value in BLANK_DEFAULTS.items()}
+    filled = hashed.withColumn("published", F.struct("entry_hash", "file_year", *STORED_FIELDS)).withColumns(defaults)
     can_load = is_entry() & is_number("term") & is_amount("gross_amount")
-    loadable, unloadable = filled.where(can_load), filled.where(~is_true(can_load)).drop("person_id")
+    loadable, unloadable = filled.where(can_load), filled.where(~is_true(can_load)).select("published.*")
     set_aside, *_ = together(
         lines.sparkSession,
-        lambda: model.store.table("set_aside").replace(unloadable),
+        lambda: model.set_aside.replace_partitions(unloadable, [f"file_year={year}" for year in years]).rows,
         lambda: lookups.upsert_spenders(model.spenders, loadable, now),
         lambda: lookups.upsert_categories(model.categories, loadable),
         lambda: lookups.add_mandates(model.mandates, loadable, now),
         lambda: lookups.add_specifications(model.specifications, loadable),
         lambda: lookups.add_payees(model.payees, loadable, now),
     )
-    return Load(_append_entries(model, _typed(before_parsing(loadable)), now), set_aside)
+    return Load(_append_entries(model, _typed(before_parsing(loadable)), years, now), set_aside)
 
 
 def _typed(lines: DataFrame) -> DataFrame:
@@ -125,10 +126,11 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _append_entries(model: OperationalModel, entries: DataFrame, now: datetime) -> int:
+def _append_entries(model: OperationalModel, entries: DataFrame, years: list[int], now: datetime) -> int:
     stored = model.ledger.read()
-    if model.ledger.exists():
-        entries = _not_yet_stored(entries, stored)
+    same_files = stored.where(F.col("file_year").isin(years))
+    if not same_files.isEmpty():
+        entries = _not_yet_stored(entries, same_files)
     entries = _with_id(entries, model.payees.read(), lookups.PAYEE_KEY, "payee_id")
     entries = _with_id(entries, model.specifications.read(), lookups.SPECIFICATION_KEY, "spec_id")
     entries = entries.drop(*lookups.PAYEE_KEY, "spec_code", "spec_name").withColumn("ingested_at", moment(now))

@@ -9,16 +9,12 @@ from tallyhawk.errors import MissingInput
 from tallyhawk.sources import files
 from tallyhawk.sources.schemas import INPUT_SCHEMAS
 
-# Headed CSV in which quotes are doubled, values may span lines, and a bad header or line is an error.
-STRICT_CSV = {
-    "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "multiLine": True,
-    "escape": '"',
-    # By default this is the NUL character, which would then vanish from values that hold quotes.
-    "charToEscapeQuoteEscaping": '"',
-}
+# Quotes are doubled and a bad line is an error. Left at its default, the last option would make the
+# NUL character vanish from values that hold quotes.
+CSV_DIALECT = {"mode": "FAILFAST", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# The same for whole files, whose header is checked and whose values may span lines.
+STRICT_CSV = {**CSV_DIALECT, "header": True, "enforceSchema": False, "multiLine": True}
 
 
 class Catalog(Protocol):

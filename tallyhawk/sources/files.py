@@ -27,6 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of the largest file in a folder."""
+    system, location = _resolve(spark, path)
+    return max((status.getLen() for status in system.listStatus(location)), default=0)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
     system, location = _resolve(spark, path)

@@ -13,6 +13,7 @@ from tallyhawk.errors import MissingInput
 from tallyhawk.sources import files
 from tallyhawk.sources.catalog import STRICT_CSV
 from tallyhawk.sources.frames import union_all
+from tallyhawk.sources.large_csv import read_large_csv
 from tallyhawk.sources.schemas import LEDGER_FIELDS, LEDGER_LINE
 
 # How the source names and separates its files. Either name may also be a folder of parts.
@@ -20,18 +21,22 @@ CSV_NAME = "Ano-%d.csv"
 ZIP_NAME = "Ano-%d.csv.zip"
 SEPARATOR = ";"
 
+MAX_UNSPLIT_BYTES = 1 << 30
+
 _UNZIP_BLOCK_BYTES = 16 << 20
 
 
 def read_csv_years(spark: SparkSession, folder: str, years: Iterable[int], multiline: bool = True) -> DataFrame:
     """The lines of the yearly CSV files, with ``file_year`` and ``source_file``.
 
-    A file whose values may hold line breaks is read by one task, so a very large year should be a
-    folder of parts. With ``multiline=False`` Spark splits the files itself.
+    Spark reads a file whose values may hold line breaks in one task, so a large one is split here, at
+    the cost of extra passes. With ``multiline=False`` Spark splits the files itself.
     """
 
     def read(year: int) -> DataFrame:
         path = _existing(spark, f"{folder}/{CSV_NAME % year}")
+        if multiline and files.largest_file_bytes(spark, path) > MAX_UNSPLIT_BYTES:
+            return _with_origin(read_large_csv(spark, path, LEDGER_FIELDS, SEPARATOR), year, CSV_NAME)
         options = {**STRICT_CSV, "sep": SEPARATOR, "multiLine": multiline, "lineSep": _line_end(spark, path)}
         return _with_origin(spark.read.csv(path, LEDGER_LINE, **options), year, CSV_NAME)
 

@@ -165,8 +165,9 @@ class Table(_Dataset):
         return {"/".join(folder.split("/")[-depth:]) for folder in files.matching(self.spark, pattern)}
 
     def _empty(self, partitions: Collection[str]) -> None:
-        for partition in partitions:
-            _write(small_frame(self.spark, [], self._schema).drop(*self.partition_by), f"{self.path}/{partition}", ())
+        for folder in (f"{self.path}/{partition}" for partition in partitions):
+            if files.exists(self.spark, folder):
+                _write(small_frame(self.spark, [], self._schema).drop(*self.partition_by), folder, ())
 
 
 class Log(_Dataset):

@@ -99,8 +99,7 @@ class Warehouse:
     def published(cls, catalog: Catalog, store: Store, settings: Settings) -> Warehouse:
         """The marts as last published. Their metric views are served without touching the ledger."""
         warehouse = cls(catalog, store, settings)
-        for name in MARTS:
-            warehouse._bind(name, warehouse.table(name).read_existing())
+        concurrently(store.spark, lambda name: warehouse._bind(name, warehouse.table(name).read_existing()), MARTS)
         return warehouse
 
     def table(self, name: str) -> Table:

@@ -12,9 +12,10 @@ from tallyhawk.ingest.bronze import STORED_FIELDS, bronze_table, load_years
 from tallyhawk.ingest.history import flatten_histories, history_table, ingest_histories, latest_histories
 from tallyhawk.ingest.member_service import http_fetch, record_responses
 from tallyhawk.ingest.queries import bronze_backfill
+from tallyhawk.sources import ledger_files
 from tallyhawk.sources.ledger_files import read_csv_years, read_zip_years
 from tallyhawk.sources.schemas import LEDGER_FIELDS
-from tests.helpers import assert_same_rows, data_files, published_csv, values
+from tests.helpers import assert_same_rows, data_files, published_csv, sql_conf, values
 from tests.rows import LOADED_AT, NOW, event, line, response
 
 ANY_FAILURES = Decimal(1)
@@ -41,6 +42,17 @@ def write_zip(path, content: bytes) -> None:
         archive.writestr("a.txt", "a note")
 
 
+@pytest.fixture(params=["whole", "split"])
+def file_size(request, spark, monkeypatch):
+    """Runs a test twice: with each CSV file read by one task, and with it cut into many small blocks."""
+    is_split = request.param == "split"
+    if is_split:
+        monkeypatch.setattr(ledger_files, "MAX_UNSPLIT_BYTES", 0)
+    with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"} if is_split else {}):
+        yield
+
+
+@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize(("encoding", "line_end"), [("utf-8", "\n"), ("utf-8-sig", "\n"), ("utf-8-sig", "\r\n")])
 def test_csv_values_arrive_exactly_as_written(spark, store, tmp_path, encoding, line_end):
     lines = hostile_lines()
@@ -52,6 +64,16 @@ def test_csv_values_arrive_exactly_as_written(spark, store, tmp_path, encoding,
     assert "person_id" not in spark.read.parquet(bronze_table(store).path).columns
 
 
+@pytest.mark.usefixtures("file_size")
+def test_a_year_may_be_a_folder_of_parts(spark, tmp_path):
+    folder = tmp_path / "Ano-2023.csv"
+    folder.mkdir()
+    for number in (1, 2):
+        (folder / f"{number}.csv").write_bytes(published_csv([line(number, vendor_name="a\n\nb")]) + b"\n")
+    lines = read_csv_years(spark, str(tmp_path), [2023])
+    assert values(lines, "spender_id", "vendor_name") == [("1", "a\n\nb"), ("2", "a\n\nb")]
+
+
 def test_single_line_csv_can_be_split(spark, tmp_path):
     (tmp_path / "Ano-2023.csv").write_bytes(published_csv([line(1), line(2, vendor_name='a;"b"')]))
     lines = read_csv_years(spark, str(tmp_path), [2023], multiline=False)
@@ -67,6 +89,7 @@ def test_zip_values_arrive_exactly_as_written_from_several_archives(spark, store
     assert_same_rows(bronze_table(store).read().select("entry_hash", *STORED_FIELDS).collect(), map(as_stored, lines))
 
 
+@pytest.mark.usefixtures("file_size")
 def test_a_bad_download_keeps_the_stored_year(spark, store, tmp_path):
     folder, good = str(tmp_path), published_csv([line()])
 
@@ -80,7 +103,13 @@ def test_a_bad_download_keeps_the_stored_year(spark, store, tmp_path):
     load(read_csv_years)
     stored = data_files(store.root)
     renamed = good.replace(b"net_amount", b"amount")
-    for content, message in [(published_csv([]), "no ledger lines"), (renamed, "header"), (good[:-40], "MALFORMED")]:
+    faults = {
+        published_csv([]): "no ledger lines",
+        renamed: "header",
+        good + b'"too";"few"\n': "MALFORMED",
+        good[:-40]: "MALFORMED|unclosed quote",
+    }
+    for content, message in faults.items():
         (tmp_path / "Ano-2023.csv").write_bytes(content)
         with pytest.raises(Exception, match=message):
             load(read_csv_years)

@@ -52,6 +52,16 @@ def test_a_load_adds_only_what_is_missing_after_any_stop(store, inputs):
     assert values(model.spenders.read().where("spender_id = 1"), "spender_name", "card_number") == [("New name", "7")]
 
 
+def test_lines_are_set_aside_as_published_until_their_file_is_corrected(store, inputs):
+    def set_aside_after(*lines):
+        load_lines(OperationalModel(store), inputs(ledger_raw=lines).read("ledger_raw"), NOW)
+        return values(OperationalModel(store).set_aside.read(), "file_year", "term")
+
+    faulty = [line(net="n/a", term=" ", period=period) for period in ("2023-03", "2024-03")]
+    assert set_aside_after(*faulty) == [(2023, " "), (2024, " ")]
+    assert set_aside_after(line(period="2024-03")) == [(2023, " ")]
+
+
 def test_an_upsert_keeps_creation_times_and_can_be_repeated(spark, store, inputs):
     folder = inputs(ledger_raw=LINES[:3], spenders=[spender(1), spender(9)]).folder
     first, second = (values(queries.spender_upsert(spark, folder, store.root)) for _ in range(2))
