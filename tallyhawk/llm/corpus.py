@@ -43,18 +43,18 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among the ids. Null counts as an id like any other."""
-    return _filter_by_id(docs, ids, "left_semi")
+def with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose key is among the ids. Null counts as an id like any other."""
+    return _filter_by_id(rows, ids, key, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among the ids. Null counts as an id like any other."""
-    return _filter_by_id(docs, ids, "left_anti")
+def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose key is not among the ids. Null counts as an id like any other."""
+    return _filter_by_id(rows, ids, key, "left_anti")
 
 
-def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _filter_by_id(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     """The ids are counted first: a short list is broadcast, so that no text moves; a long one is shuffled."""
-    listed = stored(ids.select(F.col("doc_id").alias("listed_id")).distinct())
+    listed = stored(ids.select(F.col(key).alias("listed_id")).distinct())
     side = listed.hint("broadcast" if listed.count() <= MAX_BROADCAST_IDS else "merge")
-    return docs.join(side, docs["doc_id"].eqNullSafe(side["listed_id"]), how)
+    return rows.join(side, rows[key].eqNullSafe(side["listed_id"]), how)

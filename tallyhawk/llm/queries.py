@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.corpus import read_table
+from tallyhawk.llm.decontamination import flag_contaminated
+from tallyhawk.llm.jaccard import Similarity, near_duplicate_classes
 from tallyhawk.llm.line_dedup import drop_common_lines
 from tallyhawk.llm.main_text import extract_main_text
+from tallyhawk.llm.packing import packing_manifest
 from tallyhawk.llm.personal_data import BASE_KINDS, find_personal_data
 from tallyhawk.llm.quality import judge_quality
+from tallyhawk.llm.threads import chats_of
+from tallyhawk.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhawk.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_url_rules, url_path
 
 SITE_RULES = (
@@ -17,6 +22,7 @@ SITE_RULES = (
     SiteRule(ALLOW, "com", "/fr/"),
     SiteRule(BLOCK, "com", "/de/"),
 )
+TOXIC_SCORE = 0.7
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +44,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, SITE_RULES, mined)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base kinds."""
 
@@ -57,13 +68,37 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of the ids are held out, to measure the model by."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses for being shared by ten documents, and a digest of what is left."""
     stripped = drop_common_lines(read_table(spark, data_dir, "documents"))
     return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 90% of their three-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(width=3, percent=90))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a chat, in reply order and without quotations."""
+    return chats_of(read_table(spark, data_dir, "conversations"))
