@@ -19,6 +19,9 @@ class Examples:
     terms: np.ndarray
     sizes: np.ndarray
 
+    def thinned(self, is_kept: np.ndarray) -> Examples:
+        return Examples(self.terms[is_kept], np.diff(offsets(is_kept)[offsets(self.sizes)]))
+
     def totals(self, per_term: np.ndarray) -> np.ndarray:
         """For each example, the sum of the rows of its terms."""
         sums = np.zeros((len(self.sizes), per_term.shape[1]))
@@ -34,11 +37,16 @@ class Examples:
 
 @dataclass(frozen=True)
 class Penalty:
-    """Prices of the parameters against the summed log loss. Terms and pairs must earn their place."""
+    """Prices of the parameters against the summed log loss. Terms and pairs must earn their place.
+
+    ``dropout`` is the share of terms hidden at each step, so that a term learns to count without the
+    ones that usually come with it.
+    """
 
-    weight_l1: float = 0.3
+    weight_l1: float = 0.1
     weight_l2: float = 0.01
-    factor_l2: float = 2.0
+    factor_l2: float = 5.0
+    dropout: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -76,8 +84,9 @@ class FactorizationMachine:
         vector = self.as_vector()
         model = self.with_vector(vector)
         momentum, scale = np.zeros_like(vector), np.zeros_like(vector)
+        random = np.random.default_rng(0)
         for step in range(1, steps + 1):
-            slope = model.gradient(examples, labels)
+            slope = model.gradient(examples.thinned(random.random(len(examples.terms)) >= penalty.dropout), labels)
             slope.weights[:] += penalty.weight_l2 * model.weights
             slope.factors[:] += penalty.factor_l2 * model.factors
             momentum += (1 - _MOMENTUM) * (slope.as_vector() - momentum)
