@@ -40,6 +40,8 @@ _FURNITURE_NAMES = frozenset(
 _MODIFIER_NAMES = frozenset("category has is no tag with without".split())
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)|article", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read a number of thousands of digits. Its first eight are out of range already.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,7 +67,7 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Broken markup is tolerated."""
     splitter = _Splitter()
-    splitter.feed(html)
+    splitter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()
     splitter.end_block()
     return splitter.blocks
@@ -138,12 +140,12 @@ def _enter(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Setti
         return _enter_tag(outer, tag)
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         return outer._replace(unread=True)
-    names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]).split()
+    # The id of a heading is usually made from its text, so it says nothing about its role.
+    naming = ("class", "role", "itemprop") if tag in _HEADING_TAGS else ("class", "role", "itemprop", "id")
+    names = " ".join([attributes.get(name) or "" for name in naming]).split()
     worded = [[part.lower() for part in _NAME_PART.findall(name)] for name in names]
     parts = {part for words in worded if words and words[0] not in _MODIFIER_NAMES for part in words}
-    is_inside = outer.article or outer.main
-    # The id of a heading is usually made from its text, so it says nothing about its role.
-    if not (is_inside and tag in _HEADING_TAGS) and (parts & _FURNITURE_NAMES or "header" in parts and not is_inside):
+    if parts & _FURNITURE_NAMES or "header" in parts and not (outer.article or outer.main):
         return outer._replace(furniture=True) if tag in _BLOCK_TAGS else outer._replace(unread=True)
     if any(map(_ARTICLE_NAME.fullmatch, names)):
         outer = _enter_tag(outer, "article")
