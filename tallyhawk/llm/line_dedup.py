@@ -84,7 +84,8 @@ class LineIndex:
         """Drop the common lines from documents, given their ``hash_lines`` rows. See ``drop_common_lines``."""
         hits = lines.join(stored(self.common_lines()).hint("merge"), "line_hash", "left_semi")
         marks = stored(hits.groupBy("document").agg(F.collect_set("line").alias("dropped")))
-        marked = docs.join(marks, _document(docs) == marks["document"], "left")
+        # The marks grow with the corpus, and their compressed size says little about their size in memory.
+        marked = docs.join(marks.hint("merge"), _document(docs) == marks["document"], "left")
         dropped = F.coalesce(marks["dropped"], F.array().cast("array<int>"))
 
         def rebuild(own: Column) -> Column:
