@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhawk.llm.corpus import stored
 from tallyhawk.llm.words import WHITE_SPACE
 from tallyhawk.sources import files
-from tallyhawk.sources.frames import small_frame, union_all
+from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.workspace import shared_folder
 
 _RUN_SCHEMA = "line_hash binary, n_docs bigint"
@@ -117,7 +117,10 @@ class LineIndex:
             self._write(merged, Run(full[0].first, full[-1].last, full[0].level + 1, self.buckets))
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        counts = union_all(map(self._read, runs)) if runs else small_frame(self.spark, [], _RUN_SCHEMA)
+        """Runs are read as plain files here: over a union of bucketed tables, Spark 4.1 sums each table by itself."""
+        folders = [f"{self.folder}/{run.name}" for run in runs]
+        reader = self.spark.read.schema(_RUN_SCHEMA)
+        counts = reader.parquet(*folders) if runs else small_frame(self.spark, [], _RUN_SCHEMA)
         return counts.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
 
     def _table(self, run: Run) -> str:
