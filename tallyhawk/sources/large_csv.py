@@ -1,72 +1,211 @@
-"""Reading a very large CSV file in parallel although its quoted values may span lines.
+"""Reading headed CSV of any size, plain or zipped, although its quoted values may span lines.
 
 Spark gives such a file to one task, because a task that starts in the middle cannot tell whether it
-is inside a value. But only a line with an odd number of quotes enters or leaves one. The file is
-therefore read as plain lines, those few lines are paired up, and each stretch between a pair is put
-back together before Spark's parser sees it. A value that holds a quote must itself be quoted.
+is inside a value. Here each split first works out how it would end, had it started inside or outside.
+Chaining those answers tells every split how it starts. A record that straddles splits is then parsed
+by the one in which it begins.
+
+There is one grammar. A quote opens a value only at the start of a field and is ordinary text anywhere
+else. The header is compared in any case. A wrong header or number of fields fails the job.
 """
 
-from collections.abc import Sequence
+import re
+import sys
+import zipfile
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv, fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.lookups import as_lookup
-from tallyhawk.operators.ordering import with_positions
-from tallyhawk.sources.catalog import CSV_DIALECT
-from tallyhawk.sources.workspace import checkpoint
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LINE = ["file", "line_no"]
+# Text is parsed in blocks of this size. A value that is still open after a whole block has lost its closing quote.
+_BLOCK_BYTES = 32 << 20
 
+# A file and the offset at which a task's share of it starts.
+Split = tuple[str, int]
 
-def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str], separator: str) -> DataFrame:
-    """The text columns of headed CSV files. A wrong header, field count or quote fails the job."""
-    records = _records(_numbered_lines(spark, path))
-    without_line_end = F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)")
-    schema = ", ".join(f"{name} string" for name in columns)
-    parsed = records.where("value NOT IN ('', '\\r')").select(
-        *_LINE, F.from_csv(without_line_end, schema, {**CSV_DIALECT, "sep": separator}).alias("fields")
-    )
-    is_header = F.col("fields") == F.struct(*(F.lit(name).alias(name) for name in columns))
-    is_data = (
-        F.when(F.col("line_no") > 0, True)
-        .when(is_header, False)
-        .otherwise(F.raise_error(F.concat(F.lit("the header differs from the declared columns in "), "file")))
-    )
-    # A generator keeps Spark from parsing a record once per column, or only the columns that are read.
-    return parsed.where(is_data).select(F.inline(F.array("fields")))
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``file`` and its ``line_no`` from 0. No line is shuffled to number it."""
-    lines = checkpoint(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "value",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
+
+@dataclass(frozen=True)
+class Dialect:
+    columns: Sequence[str]
+    separator: str
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} string" for name in self.columns)
+
+    def parse(self, stream, block_bytes: int = _BLOCK_BYTES) -> Iterable[pa.RecordBatch]:
+        """The records of a binary stream as text. Only an empty field is null."""
+        texts = dict.fromkeys(self.columns, pa.string())
+        return csv.open_csv(
+            stream,
+            csv.ReadOptions(column_names=self.columns, block_size=block_bytes, use_threads=False),
+            csv.ParseOptions(delimiter=self.separator, newlines_in_values=True),
+            csv.ConvertOptions(column_types=texts, null_values=[""], strings_can_be_null=True),
         )
+
+    def without_header(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(filter(len, batches)):
+            if number == 0 and [str(column[0]).lower() for column in batch.columns] != list(self.columns):
+                raise ValueError("the header differs from the declared columns")
+            yield batch.slice(number == 0)
+
+    def ends_inside(self, lines: pa.Array, starts_inside: bool) -> np.ndarray:
+        """For each line, whether a quoted value is open at its end."""
+        quoted, plain = '(?:[^"]|"")*', f'(?:[^"{self.separator}\\r][^{self.separator}\\r]*)?[{self.separator}\\r]'
+        opening = f'(?:(?:"{quoted}")?{plain})*"{quoted}'
+        from_outside, from_inside = (
+            pc.match_substring_regex(lines, f"^{pattern}$").to_numpy(zero_copy_only=False)
+            for pattern in (opening, f'{quoted}(?:"{plain}{opening})?')
+        )
+        # A line either settles the state, whatever it was, or keeps it, or flips it.
+        flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        settler = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+        return np.where(settler < 0, starts_inside, (from_outside ^ flipped)[settler]) ^ flipped
+
+
+def read_csv(spark: SparkSession, path: str, dialect: Dialect, multiline: bool = True) -> DataFrame:
+    """The records of a file or of a folder of files. Nothing is shuffled."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "cast(value AS binary) AS line",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length < _metadata.file_size AS is_split",
     )
-    blocks = lines.groupBy("file", "block").agg(F.expr("min(serial) AS first"), F.expr("count(*) AS size"))
-    lines_before = "sum(size) OVER (PARTITION BY file ORDER BY block) - size"
-    shifts = blocks.selectExpr("file", "block", f"{lines_before} - first AS shift")
-    return lines.join(as_lookup(shifts), ["file", "block"]).selectExpr("file", "serial + shift AS line_no", "value")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The lines, with those that belong to one record joined under the number of the first."""
-    odd = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").select(*_LINE)
-    is_closed = F.count("*") == 2
-    last = F.when(is_closed, F.max("line_no")).otherwise(F.raise_error(F.concat(F.lit("unclosed quote in "), "file")))
-    stretches = (
-        with_positions(odd, ["line_no"], "position", by=["file"])
-        .groupBy("file", F.expr("(position + 1) div 2"))
-        .agg(F.min("line_no").alias("first"), last.alias("last"))
-    )
-    pieces = as_lookup(stretches.selectExpr("file", "first", "explode(sequence(first, last)) AS line_no"))
-    joined = (
-        lines.join(pieces, _LINE)
-        .groupBy("file", "first")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(line_no, value))).value, '\\n') AS value"))
-    )
-    return lines.join(pieces, _LINE, "left_anti").unionByName(joined.withColumnRenamed("first", "line_no"))
+    starts_inside = _start_states(lines.where("is_split"), dialect) if multiline else {}
+    rests = _rests_of_records(lines, dialect, starts_inside) if any(starts_inside.values()) else {}
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, runs in _by_split(batches):
+            file, start = split
+            own = _own_lines(runs, dialect) if multiline and start and starts_inside[split] else runs
+            rest = [pa.array([rests[split]])] if split in rests else []
+            records = _parse_lines(chain(own, rest), dialect)
+            try:
+                yield from records if start else dialect.without_header(records)
+            except ValueError as error:
+                raise ValueError(f"MALFORMED file {file}: {error}") from error
+
+    return lines.mapInArrow(parse, dialect.schema)
+
+
+def read_zipped_csv(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    """The records in the first member of each archive. A task streams it by its path, block by block."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            system, file = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+            try:
+                with system.open_input_file(file) as packed, zipfile.ZipFile(packed) as archive:
+                    yield from dialect.without_header(dialect.parse(archive.open(archive.infolist()[0])))
+            except (zipfile.BadZipFile, IndexError, OSError, ValueError) as error:
+                raise ValueError(f"unreadable archive {address}: {error}") from error
+
+    return spark.read.format("binaryFile").load(path).select("_metadata.file_path").mapInArrow(parse, dialect.schema)
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
+    """Each split that a task reads, with its lines in runs."""
+
+    def runs() -> Iterator[tuple[Split, pa.Array]]:
+        for batch in batches:
+            ends = {end for name in ("file", "start") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for first, end in pairwise([0, *sorted(ends)]):
+                yield (batch["file"][first].as_py(), batch["start"][first].as_py()), batch["line"][first:end]
+
+    return ((split, map(itemgetter(1), own)) for split, own in groupby(runs(), itemgetter(0)))
+
+
+def _start_states(lines: DataFrame, dialect: Dialect) -> dict[Split, bool]:
+    """Whether each split starts inside a value, in file order. One small row per split is collected."""
+
+    def both_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, start), runs in _by_split(batches):
+            endings = [False, True]
+            for run in runs:
+                after = {inside: bool(dialect.ends_inside(run, inside)[-1]) for inside in set(endings)}
+                endings = [after[inside] for inside in endings]
+            yield pa.record_batch({"file": [file], "start": [start], "endings": [endings]})
+
+    states, inside = {}, False
+    splits = lines.mapInArrow(both_endings, "file string, start bigint, endings array<boolean>").collect()
+    for file, start, endings in sorted(splits):
+        states[file, start] = inside and start > 0
+        inside = endings[states[file, start]]
+    return states
+
+
+def _rests_of_records(lines: DataFrame, dialect: Dialect, starts_inside: dict[Split, bool]) -> dict[Split, bytes]:
+    """For each split that ends inside a record of its own, the remaining lines of that one record."""
+    wanted = {split for split, inside in starts_inside.items() if inside}
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, runs in _by_split(batches):
+            if split in wanted:
+                head = b""
+                for run in runs:
+                    end = _end_of_record(run, dialect)
+                    head = _within_a_block(head + _text(run[:end]))
+                    if end:
+                        break
+                yield pa.record_batch({"file": [split[0]], "start": [split[1]], "head": [head], "ends": [bool(end)]})
+
+    chosen = lines.where(F.col("start").isin([start for _, start in wanted]))
+    found = chosen.mapInArrow(heads, "file string, start bigint, head binary, ends boolean").collect()
+    parts = {(file, start): (head, ends) for file, start, head, ends in found}
+    rests, owner = {}, None
+    for split in starts_inside:
+        head, ends = parts.get(split, (b"", True))
+        if head:
+            rests[owner] = _within_a_block(rests.get(owner, b"") + head)
+        if ends:
+            owner = split
+    return {split: rest.removeprefix(b"\n") for split, rest in rests.items()}
+
+
+def _own_lines(runs: Iterator[pa.Array], dialect: Dialect) -> Iterable[pa.Array]:
+    """The lines after the record that an earlier split began."""
+    for run in runs:
+        if end := _end_of_record(run, dialect):
+            return chain([run[end:]], runs)
+    return ()
+
+
+def _end_of_record(lines: pa.Array, dialect: Dialect) -> int | None:
+    """How many of the lines belong to the record that is open at their start; None if it goes on."""
+    closed = np.flatnonzero(~dialect.ends_inside(lines, starts_inside=True))
+    return int(closed[0]) + 1 if len(closed) else None
+
+
+def _parse_lines(runs: Iterable[pa.Array], dialect: Dialect) -> Iterator[pa.RecordBatch]:
+    unfinished = b""
+    for run in filter(len, runs):
+        closed = np.flatnonzero(~dialect.ends_inside(run, starts_inside=bool(unfinished)))
+        if len(closed):
+            whole, unfinished = unfinished + _text(run[: closed[-1] + 1]), _text(run[closed[-1] + 1 :])
+            yield from dialect.parse(pa.BufferReader(whole), len(whole))
+        else:
+            unfinished = _within_a_block(unfinished + _text(run))
+    if unfinished:
+        raise ValueError("unclosed quote")
+
+
+def _text(lines: pa.Array) -> bytes:
+    """The lines, each after a line break."""
+    return b"\n".join([b"", *lines.to_numpy(zero_copy_only=False)])
+
+
+def _within_a_block(open_record: bytes) -> bytes:
+    if len(open_record) > _BLOCK_BYTES:
+        raise ValueError("unclosed quote")
+    return open_record

@@ -3,84 +3,50 @@
 Values stay text exactly as written. Only an empty field becomes null.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.errors import MissingInput
+from tallyhawk.session import concurrently
 from tallyhawk.sources import files
-from tallyhawk.sources.catalog import STRICT_CSV
 from tallyhawk.sources.frames import union_all
-from tallyhawk.sources.large_csv import read_large_csv
-from tallyhawk.sources.schemas import LEDGER_FIELDS, LEDGER_LINE
+from tallyhawk.sources.large_csv import Dialect, read_csv, read_zipped_csv
+from tallyhawk.sources.schemas import LEDGER_FIELDS
 
 # How the source names and separates its files. Either name may also be a folder of parts.
 CSV_NAME = "Ano-%d.csv"
 ZIP_NAME = "Ano-%d.csv.zip"
 SEPARATOR = ";"
 
-MAX_UNSPLIT_BYTES = 1 << 30
-
-_UNZIP_BLOCK_BYTES = 16 << 20
+_DIALECT = Dialect(LEDGER_FIELDS, SEPARATOR)
 
 
 def read_csv_years(spark: SparkSession, folder: str, years: Iterable[int], multiline: bool = True) -> DataFrame:
     """The lines of the yearly CSV files, with ``file_year`` and ``source_file``.
 
-    Spark reads a file whose values may hold line breaks in one task, so a large one is split here, at
-    the cost of extra passes. With ``multiline=False`` Spark splits the files itself.
+    If no value holds a line break, ``multiline=False`` saves a pass over the files.
     """
 
     def read(year: int) -> DataFrame:
         path = _existing(spark, f"{folder}/{CSV_NAME % year}")
-        if multiline and files.largest_file_bytes(spark, path) > MAX_UNSPLIT_BYTES:
-            return _with_origin(read_large_csv(spark, path, LEDGER_FIELDS, SEPARATOR), year, CSV_NAME)
-        options = {**STRICT_CSV, "sep": SEPARATOR, "multiLine": multiline, "lineSep": _line_end(spark, path)}
-        return _with_origin(spark.read.csv(path, LEDGER_LINE, **options), year, CSV_NAME)
+        return _with_origin(read_csv(spark, path, _DIALECT, multiline), year, CSV_NAME)
 
-    return union_all(map(read, sorted(set(years))))
+    return union_all(concurrently(spark, read, sorted(set(years))))
 
 
 def read_zip_years(spark: SparkSession, folder: str, years: Iterable[int]) -> DataFrame:
     """The lines in the first member of each yearly archive, with ``file_year`` and ``source_file``.
 
-    Archives are spread over the tasks and inflated block by block, so a task holds one packed
-    archive (at most 2 GB, Spark's limit for a binary file) and one block of lines at a time.
+    An archive can only be inflated from its start, so the lines are then dealt out to all cores.
     """
-    columns, separator, block_bytes = list(LEDGER_FIELDS), SEPARATOR, _UNZIP_BLOCK_BYTES
-
-    # Nested, so that it is shipped by value and executors do not need this package.
-    def first_members(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zipfile
-
-        from pyarrow import csv
-
-        options = (
-            csv.ReadOptions(block_size=block_bytes, use_threads=False),
-            csv.ParseOptions(delimiter=separator, newlines_in_values=True),
-            csv.ConvertOptions(
-                column_types=dict.fromkeys(columns, pa.string()), null_values=[""], strings_can_be_null=True
-            ),
-        )
-        for batch in archives:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                try:
-                    with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
-                        lines = csv.open_csv(archive.open(archive.infolist()[0]), *options)
-                        if lines.schema.names != columns:
-                            raise ValueError("the header differs from the declared columns")
-                        yield from lines
-                except (zipfile.BadZipFile, IndexError, OSError, ValueError) as error:
-                    raise ValueError(f"unreadable archive {path}: {error}") from error
 
     def read(year: int) -> DataFrame:
-        archives = spark.read.format("binaryFile").load(_existing(spark, f"{folder}/{ZIP_NAME % year}"))
-        lines = archives.select("path", "content").mapInArrow(first_members, LEDGER_LINE)
-        return _with_origin(lines, year, ZIP_NAME)
+        path = _existing(spark, f"{folder}/{ZIP_NAME % year}")
+        return _with_origin(read_zipped_csv(spark, path, _DIALECT), year, ZIP_NAME)
 
-    return union_all(map(read, sorted(set(years))))
+    return union_all(map(read, sorted(set(years)))).hint("rebalance")
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -89,11 +55,5 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the header ends. Unless it is told, Spark also rewrites that sequence inside quoted values."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
-
-
 def _with_origin(lines: DataFrame, year: int, name: str) -> DataFrame:
     return lines.withColumns({"file_year": F.lit(year), "source_file": F.lit(name % year)})
