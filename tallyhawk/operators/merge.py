@@ -14,15 +14,23 @@ from tallyhawk.sources.workspace import measured_checkpoint
 SEQUENCE = "change_seq"
 
 _BLOCK = "id_block"
-_BLOCKS = 1024
+_BLOCKS = 1 << 20
+
+# About one file of ledger entries.
+ROWS_PER_BLOCK = 250_000
+
+
+def block_of(key: str, keys_per_block: int) -> Column:
+    return F.expr(f"cast(pmod({key} div {keys_per_block}, {_BLOCKS}) AS int)")
 
 
 class KeyedTable:
     """A table with one row per numeric key, kept current from full row images.
 
     Below its own partition columns the table is cut into blocks of ``keys_per_block`` consecutive
-    keys, which wrap around after 1024 blocks. Keys rise with time, so a batch of inserts and recent
-    corrections reads and rewrites a few blocks and not a whole year.
+    keys, which wrap around after a million blocks. A batch reads only the blocks of its keys. New keys
+    are appended as new files, and a block is written anew, once, only if a row in it is replaced.
+    Unless it is given, the width of a block is measured on the first rows and kept as the table's mark.
 
     Each row keeps the ``change_seq`` of its last change, so a change that comes late or twice is
     recognised and ignored.
@@ -35,7 +43,7 @@ class KeyedTable:
         schema: str,
         key: str,
         partition_by: tuple[str, ...] = (),
-        keys_per_block: int = 50_000_000,
+        keys_per_block: int | None = None,
     ):
         self.key = key
         self.keys_per_block = keys_per_block
@@ -48,9 +56,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.table.was_created()
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make the rows the whole table and count them."""
-        return self.table.replace(self._clustered(self._placed(rows)))
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
+        """Make the rows the whole table and count them. ``keys`` may be a cheaper source of their keys."""
+        self._choose_width(rows if keys is None else keys)
+        return self.table.replace(self._clustered(self._placed(rows)), str(self.keys_per_block))
 
     def merge(self, changes: DataFrame) -> int:
         """Apply each key's newest change and count the rows inserted or replaced.
@@ -61,29 +70,37 @@ class KeyedTable:
 
     def prepare(self, changes: DataFrame) -> Merge:
         """Work out what the changes would do, without writing to the table yet."""
-        stored = self.table.read_for_update()
+        self._choose_width(changes)
         newest = latest_per_key(self._placed(changes), [self.key], [SEQUENCE])
         newest, found = measured_checkpoint(newest, blocks=F.collect_set(_BLOCK))
-        known = stored.where(F.col(_BLOCK).isin(found["blocks"])).select(
-            self.key, F.col(SEQUENCE).alias("_stored_seq"), self._partition().alias("_leaves")
-        )
+        stored = self.table.read_for_update(**{_BLOCK: found["blocks"]})
+        known = stored.select(self.key, F.col(SEQUENCE).alias("_stored_seq"), self._partition().alias("_leaves"))
         effective, found = measured_checkpoint(
             newest.join(known, self.key, "left").where(f"coalesce({SEQUENCE} > _stored_seq, true)"),
             size=F.count("*"),
-            entered=F.collect_set(self._partition()),
-            left=F.collect_set("_leaves"),
+            replaced=F.collect_set("_leaves"),
+            checksum=F.bit_xor(F.xxhash64(self.key, SEQUENCE)),
         )
         images = effective.withColumn(SEQUENCE, F.coalesce(SEQUENCE, "_stored_seq")).drop("_stored_seq", "_leaves")
-        result = stored.join(images.select(self.key), self.key, "left_anti").unionByName(images)
-        return Merge(self, result, {*found["entered"], *found["left"]}, found["size"])
+        affected = stored.where(self._partition().isin(found["replaced"]))
+        return Merge(self, images, affected, set(found["replaced"]), found["size"], str(found["checksum"]))
 
-    def rewrite(self, rows: DataFrame, partitions: set[str]) -> None:
-        self.table.rewrite(self._clustered(rows.where(self._partition().isin(*partitions))), partitions)
+    def rewrite(self, rows: DataFrame, replaced: set[str]) -> None:
+        self.table.rewrite(self._clustered(rows), replaced, str(self.keys_per_block))
+
+    def _choose_width(self, rows: DataFrame) -> None:
+        """Keys have gaps. Their density is taken between the quartiles, where a stray key cannot distort it."""
+        if stored := self.table.mark():
+            self.keys_per_block = int(stored)
+        elif self.keys_per_block is None:
+            count, quartiles = rows.agg(F.count("*"), F.percentile_approx(self.key, [0.25, 0.75], 100)).first()
+            keys_per_row = 2 * (quartiles[1] - quartiles[0]) // count if quartiles else 1
+            self.keys_per_block = min(max(keys_per_row, 1) * ROWS_PER_BLOCK, 2**62)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if SEQUENCE not in rows.columns:
             rows = rows.withColumn(SEQUENCE, F.lit(None).cast("bigint"))
-        return rows.withColumn(_BLOCK, F.expr(f"cast(pmod({self.key} div {self.keys_per_block}, {_BLOCKS}) AS int)"))
+        return rows.withColumn(_BLOCK, block_of(self.key, self.keys_per_block))
 
     def _partition(self) -> Column:
         return partition_name(self.table.partition_by)
@@ -95,18 +112,26 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Merge:
-    """A prepared merge: ``result`` is the table as it will be, ``partitions`` are those that differ."""
+    """A prepared merge.
+
+    Attributes:
+        images: The new rows that take effect.
+        affected: The stored rows of the ``replaced`` partitions, which are those that lose a row.
+        checksum: Tells these changes from any others, since a change takes effect only once.
+    """
 
     target: KeyedTable
-    result: DataFrame
-    partitions: set[str]
+    images: DataFrame
+    affected: DataFrame
+    replaced: set[str]
     size: int
+    checksum: str
 
-    def touched(self, column: str) -> set[int]:
-        """The values of a partition column among the partitions that differ."""
-        return {int(dict(level.split("=") for level in name.split("/"))[column]) for name in self.partitions}
+    def old_images(self) -> DataFrame:
+        return self.affected.join(self.images.select(self.target.key), self.target.key, "left_semi")
 
     def apply(self) -> int:
         if self.size:
-            self.target.rewrite(self.result, self.partitions)
+            unchanged = self.affected.join(self.images.select(self.target.key), self.target.key, "left_anti")
+            self.target.rewrite(unchanged.unionByName(self.images), self.replaced)
         return self.size

@@ -27,10 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest file in a folder."""
-    system, location = _resolve(spark, path)
-    return max((status.getLen() for status in system.listStatus(location)), default=0)
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, which is made if need be."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, f"{folder}/{path.rpartition('/')[2]}")
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {folder}")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

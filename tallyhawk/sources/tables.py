@@ -15,14 +15,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.errors import ConfigurationError, IncompleteWrite, MissingInput
+from tallyhawk.session import concurrently
 from tallyhawk.sources import files
-from tallyhawk.sources.frames import parse_schema, small_frame
+from tallyhawk.sources.frames import parse_schema, small_frame, union_all
 from tallyhawk.sources.schemas import require_schema
-from tallyhawk.sources.workspace import new_folder, shared_folder
+from tallyhawk.sources.workspace import new_folder
 
 # Names that Spark reads; it passes over those that start with an underscore or a dot.
 _VISIBLE = "[^_.]*"
 
+# The one partition of a table without partition columns.
+_WHOLE_TABLE = ""
+# Appears in a stage once the partitions that it replaces are empty.
+_EMPTIED = "_emptied"
+
 
 class Written(NamedTuple):
     rows: int
@@ -71,18 +77,22 @@ class _Dataset:
         """The stored rows; none if nothing was written yet."""
         if self._schema is None:
             return self.read_existing()
-        return self._scan(self.path) if self.exists() else small_frame(self.spark, [], self._schema)
+        return self._stored() if self.exists() else small_frame(self.spark, [], self._schema)
 
     def read_existing(self) -> DataFrame:
         """The stored rows of a table that an earlier job must have written."""
         if not self.exists():
             raise MissingInput(f"there is no table at {self.path}")
+        return self._stored()
+
+    def _stored(self) -> DataFrame:
         return self._scan(self.path)
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str, partitions: Collection[str] = ()) -> DataFrame:
         if self._schema is None:
             return self.spark.read.parquet(path)
-        rows = self.spark.read.schema(self._schema).parquet(path)
+        folders = [f"{path}/{partition}" for partition in partitions] or [path]
+        rows = self.spark.read.schema(self._schema).option("basePath", path).parquet(*folders)
         return rows.selectExpr(*self._schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -94,15 +104,23 @@ class _Dataset:
 
 
 class Table(_Dataset):
-    """A table that is replaced, in full or partition by partition."""
+    """A table that is replaced, in full or partition by partition.
+
+    A write may leave a ``mark``, such as the id of a build, which changes together with the rows.
+    """
 
-    def replace(self, rows: DataFrame) -> int:
+    def exists(self) -> bool:
+        return super().exists() or "stage" in self._pending()
+
+    def replace(self, rows: DataFrame, mark: str = "") -> int:
         """Make the rows the whole table and count them. If computing them fails, the old rows stay."""
         if not self.partition_by and self.exists():
-            return self.rewrite(rows)
+            require_replaceable(self.spark, self.path)
+            return self.rewrite(rows, [_WHOLE_TABLE], mark)
         if self.partition_by and not self.exists():
             self._set_pending(first_load=True)
-        written = self.replace_partitions(rows, self._partitions() if self.partition_by else ())
+        written = self.replace_partitions(rows, self.partitions() if self.partition_by else ())
+        self._set_mark(mark)
         if self._pending():
             self._set_pending()
         return written.rows
@@ -112,62 +130,107 @@ class Table(_Dataset):
 
         The files of all other partitions are not touched.
         """
-        written = _write(self._conform(rows), self.path, self.partition_by)
+        written = self._put(self._conform(rows), self.path, self.partition_by)
         self._empty(set(partitions) - written.partitions)
         return written
 
-    def read_for_update(self) -> DataFrame:
-        """The stored rows, after completing a rewrite that an earlier run left unfinished."""
+    def read_for_update(self, **among: Collection[int]) -> DataFrame:
+        """The stored rows, after completing a rewrite that an earlier run left unfinished.
+
+        With values for partition columns, only the folders of those partitions are listed and read.
+        """
         self._finish_rewrite()
-        return self.read()
+        if not among:
+            return self.read()
+        chosen = self.partitions(**among)
+        return self._scan(self.path, chosen) if chosen else small_frame(self.spark, [], self._schema)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
-        """Like ``replace_partitions``, for rows that are derived from the stored ones.
+    def rewrite(self, rows: DataFrame, replaced: Collection[str], mark: str = "") -> int:
+        """Empty the ``replaced`` partitions and add the rows, as one step. Call ``read_for_update`` first.
 
-        The table may be the only copy of its rows, so the result is first staged in the shared
-        folder and noted beside the table. After a stop at any point either the old rows or the
-        staged ones are complete, and the next writer carries on from there.
+        The table may be the only copy of its rows, so the new files are written beside it, noted, and
+        only then moved in. After a stop at any point, readers see either the old rows or the new
+        ones, and the next writer carries on from there.
         """
-        with files.scratch_folder(self.spark, shared_folder(self.spark)) as stage:
-            staged = _write(self._conform(rows), stage, self.partition_by)
-            self._set_pending(stage=stage, emptied=sorted(set(partitions) - staged.partitions))
+        with files.scratch_folder(self.spark, self._beside("stages")) as stage:
+            staged = self._put(self._conform(rows), stage, self.partition_by)
+            self._set_pending(stage=stage.rpartition("/")[2], replaced=sorted(replaced), mark=mark)
             self._finish_rewrite()
         return staged.rows
 
+    def mark(self) -> str:
+        return self._pending().get("mark", files.read_note(self.spark, self._beside("mark")))
+
     def was_created(self) -> bool:
         """Whether the table's first load was completed, whatever a stop has done to its files since."""
-        pending = self._pending()
-        return "stage" in pending if pending else self.exists()
+        return self.exists() and "first_load" not in self._pending()
+
+    def partitions(self, **among: Collection[int]) -> set[str]:
+        """The stored partitions; with values for partition columns, only those that have them."""
+        choices = {name: "{" + ",".join(map(str, values)) + "}" for name, values in among.items()}
+        pattern = "/".join([self.path, *(f"{name}={choices.get(name, '*')}" for name in self.partition_by)])
+        depth = len(self.partition_by)
+        return {"/".join(folder.split("/")[-depth:]) for folder in files.matching(self.spark, pattern)}
 
-    @property
-    def _note(self) -> str:
+    def _put(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> Written:
+        return _write(rows, path, partition_by)
+
+    def _beside(self, kind: str) -> str:
         folder, _, name = self.path.rpartition("/")
-        return f"{folder}/_{name}.pending"
+        return f"{folder}/_{name}.{kind}"
 
     def _pending(self) -> dict:
-        return json.loads(files.read_note(self.spark, self._note) or "{}")
+        return json.loads(files.read_note(self.spark, self._beside("pending")) or "{}")
 
     def _set_pending(self, **work) -> None:
-        files.write_note(self.spark, self._note, json.dumps(work))
+        files.write_note(self.spark, self._beside("pending"), json.dumps(work))
 
-    def _finish_rewrite(self) -> None:
+    def _set_mark(self, mark: str) -> None:
+        if mark or files.exists(self.spark, self._beside("mark")):
+            files.write_note(self.spark, self._beside("mark"), mark)
+
+    def _unfinished(self) -> tuple[str, list[str]] | None:
+        """The stage of a rewrite that is under way, and the partitions that it has yet to empty."""
         pending = self._pending()
-        if "stage" in pending:
-            if not files.exists(self.spark, pending["stage"]):
-                raise IncompleteWrite(f"a rewrite of {self.path} stopped and its staged rows are gone; reload it")
-            _write(self._scan(pending["stage"]), self.path, self.partition_by)
-            self._empty(pending["emptied"])
-            self._set_pending()
+        if "stage" not in pending:
+            return None
+        stage = f"{self._beside('stages')}/{pending['stage']}"
+        if not files.exists(self.spark, stage):
+            raise IncompleteWrite(f"a rewrite of {self.path} stopped and its staged rows are gone; reload it")
+        return stage, [] if files.exists(self.spark, f"{stage}/{_EMPTIED}") else pending["replaced"]
+
+    def _stored(self) -> DataFrame:
+        if not (unfinished := self._unfinished()):
+            return self._scan(self.path)
+        stage, outdated = unfinished
+        parts = [self._scan(stage)] if self._staged_files(stage) else []
+        if _WHOLE_TABLE not in outdated and super().exists():
+            parts.append(self._scan(self.path).where(~partition_name(self.partition_by).isin(outdated)))
+        return union_all(parts) if parts else small_frame(self.spark, [], self._schema)
 
-    def _partitions(self) -> set[str]:
-        pattern = "/".join([self.path, *(f"{name}=*" for name in self.partition_by)])
-        depth = len(self.partition_by)
-        return {"/".join(folder.split("/")[-depth:]) for folder in files.matching(self.spark, pattern)}
+    def _finish_rewrite(self) -> None:
+        if not (unfinished := self._unfinished()):
+            return
+        stage, outdated = unfinished
+        self._empty(outdated)
+        files.write_note(self.spark, f"{stage}/{_EMPTIED}", "")
+
+        def move_in(file: str) -> None:
+            files.move(self.spark, file, "/".join([self.path, *file.split("/")[-1 - len(self.partition_by) : -1]]))
+
+        concurrently(self.spark, move_in, self._staged_files(stage))
+        self._set_mark(self.mark())
+        self._set_pending()
+
+    def _staged_files(self, stage: str) -> list[str]:
+        return files.matching(self.spark, "/".join([stage, *(f"{name}=*" for name in self.partition_by), "part-*"]))
 
     def _empty(self, partitions: Collection[str]) -> None:
-        for folder in (f"{self.path}/{partition}" for partition in partitions):
+        def empty(folder: str) -> None:
             if files.exists(self.spark, folder):
-                _write(small_frame(self.spark, [], self._schema).drop(*self.partition_by), folder, ())
+                self._put(small_frame(self.spark, [], self._schema).drop(*self.partition_by), folder, ())
+
+        concurrently(self.spark, empty, [f"{self.path}/{partition}".rstrip("/") for partition in partitions])
 
 
 class Log(_Dataset):

@@ -41,6 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for rows whose readers each need only some of the columns."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A checkpoint, with aggregates over all its rows that are taken while it is written."""
     observation = Observation()

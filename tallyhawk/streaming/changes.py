@@ -6,21 +6,24 @@ A change is the entry's full new row with a ``change_seq``, and the greatest one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.money import or_zero
+from tallyhawk.functions.money import or_zero, summed_count_and_spend
 from tallyhawk.operational.lake import lake_table, reload_lake, widen
-from tallyhawk.operational.reports import ROLLUP_KEY, monthly_rollup, rollup_table
+from tallyhawk.operational.reports import ROLLUP, ROLLUP_KEY, monthly_rollup
 from tallyhawk.operators.keyed import latest_per_key
-from tallyhawk.operators.merge import SEQUENCE, KeyedTable
+from tallyhawk.operators.merge import SEQUENCE, KeyedTable, Merge, block_of
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog
 from tallyhawk.sources.schemas import EXPENSE_ENTRY
-from tallyhawk.sources.tables import Store
+from tallyhawk.sources.tables import Store, Table, partition_name
+from tallyhawk.sources.workspace import measured_checkpoint
 from tallyhawk.streaming.feed import run_stream
 
 # What the rollup must remember of an entry in order to withdraw it later.
 _CONTRIBUTION = """
     entry_id bigint, spender_id bigint, state_code string, period_year int, period_month int, term int,
     net_amount decimal(12,2)"""
+_SPENDER_BLOCK = "spender_block"
+_SPENDER_IDS_PER_BLOCK = 2_000_000
 
 
 def current_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,27 +68,44 @@ def sync_lake(
 def sync_rollup(changes: DataFrame, source: Catalog, store: Store, every: str | None = None) -> DataFrame:
     """Keep the monthly rollup current from a stream of changes, and return it.
 
-    Each entry's current contribution is kept in a narrow table, and the years that a batch touches
-    are totalled anew from it. The rollup is written before the contributions. A batch that is cut
-    short therefore still finds its work to do when it is delivered again, and never counts twice.
+    Each entry's current contribution is kept in a narrow table. A batch subtracts the old contributions
+    of its entries from the rollup and adds the new ones, so no other entry is totalled again. The rollup
+    is written first and marked with the batch. One that is cut short therefore never counts twice.
     """
     columns = ["entry_id", *ROLLUP_KEY, "net_amount"]
     contributions = KeyedTable(store, "rollup_contributions", _CONTRIBUTION, "entry_id", ("period_year",))
-    rollup = rollup_table(store)
+    rollup = store.table("live_rollup", f"{ROLLUP}, {_SPENDER_BLOCK} int", ("period_year", _SPENDER_BLOCK))
     if not contributions.exists():
         entries = source.read("expense_entries").select(*columns)
-        rollup.replace(monthly_rollup(entries))
+        rollup.replace(_in_blocks(monthly_rollup(entries)).hint("rebalance", *rollup.partition_by))
         contributions.replace(entries)
 
     def apply(batch: DataFrame) -> None:
         merge = contributions.prepare(batch)
-        if years := merge.touched("period_year"):
-            totals = monthly_rollup(merge.result.where(F.col("period_year").isin(*years)))
-            rollup.replace_partitions(totals, {f"period_year={year}" for year in years})
-            merge.apply()
+        if merge.size and rollup.mark() != merge.checksum:
+            _add_to_rollup(rollup, merge)
+        merge.apply()
 
     run_stream(changes.select(*columns, SEQUENCE), apply, store, "monthly_rollup", every)
-    return rollup.read()
+    return rollup.read_for_update().drop(_SPENDER_BLOCK)
+
+
+def _in_blocks(totals: DataFrame) -> DataFrame:
+    return totals.withColumn(_SPENDER_BLOCK, block_of("spender_id", _SPENDER_IDS_PER_BLOCK))
+
+
+def _add_to_rollup(rollup: Table, merge: Merge) -> None:
+    withdrawn = monthly_rollup(merge.old_images()).withColumns({name: -F.col(name) for name in ("entry_count", "spend")})
+    partition = partition_name(rollup.partition_by)
+    deltas, touched = measured_checkpoint(
+        _in_blocks(monthly_rollup(merge.images).unionByName(withdrawn)),
+        blocks=F.collect_set(_SPENDER_BLOCK),
+        partitions=F.collect_set(partition),
+    )
+    stored = rollup.read_for_update(**{_SPENDER_BLOCK: touched["blocks"]}).where(partition.isin(touched["partitions"]))
+    totals = stored.unionByName(deltas).groupBy(*ROLLUP_KEY, _SPENDER_BLOCK).agg(*summed_count_and_spend())
+    remaining = totals.where("entry_count > 0").hint("rebalance", *rollup.partition_by)
+    rollup.rewrite(remaining, touched["partitions"], merge.checksum)
 
 
 def routing_profile(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:

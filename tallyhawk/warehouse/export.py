@@ -1,16 +1,16 @@
 """Serving the metric views: by name to SQL readers, and as files to readers outside Spark."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import MONEY, total
 from tallyhawk.session import concurrently
 from tallyhawk.sources.catalog import STRICT_CSV
 from tallyhawk.sources.frames import union_all
-from tallyhawk.sources.tables import Store, require_replaceable
+from tallyhawk.sources.tables import Store, Table, Written
 from tallyhawk.warehouse.models import Warehouse
 
 FORMATS = ("parquet", "csv")
@@ -19,6 +19,18 @@ FORMATS = ("parquet", "csv")
 _EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class _CsvTable(Table):
+    """A folder of headed CSV files, whose old files go only once the new ones are complete."""
+
+    def _put(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> Written:
+        seen = Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.csv(path, mode="overwrite", **_EXACT_CSV)
+        return Written(seen.get["rows"], frozenset())
+
+    def _scan(self, path: str, partitions: Collection[str] = ()) -> DataFrame:
+        return self.spark.read.csv(path, self._schema, lineSep="\n", **STRICT_CSV)
+
+
 def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Make the metric views available to ``spark.sql`` under their names, and return them."""
     views = warehouse.metric_views()
@@ -35,10 +47,9 @@ def export_views(views: Mapping[str, DataFrame], store: Store) -> dict[tuple[str
 
     def export(name: str) -> dict[str, DataFrame]:
         stored = store.folder("parquet").save(name, views[name])
-        path = store.folder("csv").folder(name).root
-        require_replaceable(store.spark, path)
-        stored.write.csv(path, mode="overwrite", **_EXACT_CSV)
-        return {"parquet": stored, "csv": store.spark.read.csv(path, stored.schema, lineSep="\n", **STRICT_CSV)}
+        text = _CsvTable(store.spark, store.folder("csv").folder(name).root)
+        text.replace(stored)
+        return {"parquet": stored, "csv": text.read()}
 
     copies = dict(zip(views, concurrently(store.spark, export, views), strict=True))
     return {(name, file_format): copies[name][file_format] for name, file_format in product(views, FORMATS)}

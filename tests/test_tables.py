@@ -1,20 +1,26 @@
 """Output tables under reruns and failures."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhawk.errors import ConfigurationError, IncompleteWrite, MissingInput, SchemaMismatch
-from tallyhawk.operators.merge import KeyedTable
-from tallyhawk.sources import tables
+from tallyhawk.operators.merge import ROWS_PER_BLOCK, KeyedTable
+from tallyhawk.sources import files, tables
 from tallyhawk.sources.catalog import FileCatalog
 from tallyhawk.sources.files import write_note
 from tallyhawk.sources.frames import small_frame
+from tallyhawk.sources.tables import Table
 from tallyhawk.sources.workspace import new_folder, shared_folder
+from tallyhawk.warehouse.export import export_views
 from tests.helpers import data_files, values
 
 SCHEMA = "id bigint, year int"
@@ -117,25 +123,74 @@ def test_a_row_without_a_sequence_applies_and_still_holds_off_older_changes(spar
     assert values(keyed.read().where("id = 25"), "note") == ["polled"]
 
 
-def stop_while_swapping_files(keyed: KeyedTable, batch) -> None:
-    real_write = tables._write
+@contextmanager
+def stopping(owner, name: str, after: int) -> Iterator[None]:
+    """Expects the block to be stopped once a function has been called so many times."""
+    real, calls = getattr(owner, name), count()
 
-    def stop_halfway(rows, path, partition_by):
-        if path != keyed.table.path:
-            return real_write(rows, path, partition_by)
-        for file in data_files(f"{path}/year=2024/id_block=0"):
-            file.unlink()
-        raise OSError("stopped")
+    def call(*arguments, **options):
+        if next(calls) >= after:
+            raise OSError("stopped")
+        return real(*arguments, **options)
 
-    with mock.patch.object(tables, "_write", stop_halfway), pytest.raises(OSError):
+    with mock.patch.object(owner, name, call), pytest.raises(OSError, match="stopped"):
+        yield
+
+
+def stop_while_swapping_files(keyed: KeyedTable, batch) -> None:
+    with stopping(files, "move", 0):
         keyed.merge(batch)
 
 
-def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, keyed):
-    batch = small_frame(spark, [(1, 2024, "moved", 9)], CHANGE)
-    stop_while_swapping_files(keyed, batch)
-    keyed.merge(batch)
-    assert values(keyed.read()) == [(1, 2024, "moved"), (2, 2024, "b"), (25, 2024, "c")]
+# After staging, after emptying one partition or all, after moving one file or all.
+STOPS = [(tables, "_write", 1), (tables, "_write", 2), (files, "move", 0), (files, "move", 1), (Table, "_set_mark", 0)]
+
+
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_merge_that_stops_while_swapping_files_loses_nothing(spark, keyed, stop):
+    batch = small_frame(spark, [(1, 2024, "moved", 9), (25, 2024, "changed", 10)], CHANGE)
+    merged = [(1, 2024, "moved"), (2, 2024, "b"), (25, 2024, "changed")]
+    with stopping(*stop):
+        keyed.merge(batch)
+    assert values(keyed.read()) == merged
+    assert keyed.merge(batch) == 0
+    assert values(spark.read.parquet(keyed.table.path), "id", "year", "note") == merged
+
+
+@pytest.mark.parametrize("stop", [STOPS[0], *STOPS[2:]])
+def test_a_stopped_replace_never_reads_as_empty(spark, store, stop):
+    store.save("t", spark.range(3))
+    with stopping(*stop):
+        store.table("t").replace(spark.range(0, 5, numPartitions=2), "second")
+    assert (values(store.table("t").read()), store.table("t").mark()) == ([0, 1, 2, 3, 4], "second")
+
+
+def test_a_merge_costs_what_its_batch_costs(spark, store):
+    table = KeyedTable(store, "large", SCHEMA, "id", ("year",))
+    table.replace(spark.range(0, 100 * 6 * ROWS_PER_BLOCK, 100).selectExpr("id", "2024 AS year"))
+    seeded, real_write, written = data_files(table.table.path), tables._write, []
+
+    def counting(*arguments):
+        written.append(real_write(*arguments))
+        return written[-1]
+
+    with mock.patch.object(tables, "_write", counting):
+        reopened = KeyedTable(store, "large", SCHEMA, "id", ("year",))
+        reopened.merge(small_frame(spark, [(1, 2024), (10**12, 2024)], SCHEMA))
+        assert len(seeded) >= 6 and seeded.items() <= data_files(table.table.path).items()
+        assert sum(write.rows for write in written) == 2
+        reopened.merge(small_frame(spark, [(200, 2024)], SCHEMA))
+    assert len(seeded.keys() - data_files(table.table.path).keys()) == 1
+    assert sum(write.rows for write in written) < 1.1 * ROWS_PER_BLOCK
+    assert reopened.read().count() == 6 * ROWS_PER_BLOCK + 2
+
+
+def test_a_failed_export_keeps_the_previous_csv(spark, store):
+    export_views({"numbers": spark.range(3)}, store)
+    with stopping(DataFrameWriter, "csv", 0):
+        export_views({"numbers": spark.range(5)}, store)
+    assert spark.read.csv(f"{store.root}/csv/numbers", header=True).count() == 3
+    assert values(export_views({"numbers": spark.range(2)}, store)["numbers", "csv"]) == [0, 1]
 
 
 def test_without_its_staged_rows_a_stopped_merge_demands_a_reload(spark, store, keyed):
