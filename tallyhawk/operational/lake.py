@@ -13,12 +13,15 @@ from tallyhawk.sources.tables import Store
 
 LAKE = """
     entry_id bigint, document_id bigint, spender_id bigint, spender_name string, party string,
-    state_code string, term int, vendor_doc string, vendor_name string, category_code bigint,
-    category_name string, invoice_number string, invoice_type int, issued_at timestamp_ntz,
+    state_code string, term bigint, vendor_doc string, vendor_name string, category_code bigint,
+    category_name string, invoice_number string, invoice_type bigint, issued_at timestamp_ntz,
     gross_amount decimal(12,2), disallowed_amount decimal(12,2), net_amount decimal(12,2), period_month int,
-    period_year int, instalment int, passenger string, flight_leg string, batch_number int,
+    period_year int, instalment bigint, passenger string, flight_leg string, batch_number bigint,
     reimbursement_number string, refunded_on date, refund_amount decimal(12,2), ingested_at timestamp_ntz"""
 
+# The published files allow these 18 digits, where the operational database allows 32 bits.
+_CODES = ("term", "invoice_type", "instalment", "batch_number")
+
 _INSTEAD_OF_NULL = {"vendor_doc": "''", "vendor_name": "''", "refund_amount": "0"}
 
 
@@ -26,11 +29,15 @@ def lake_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "lake", LAKE, "entry_id", ("period_year",))
 
 
+def in_database_types(rows: DataFrame) -> DataFrame:
+    """Rows of the lake with codes as narrow as the operational database has them. One that does not fit is an error."""
+    return rows.withColumns({name: F.col(name).cast("int") for name in _CODES})
+
+
 def widen(entries: DataFrame, lookups: Catalog) -> DataFrame:
     """Entries in the lake's schema, with their ``change_seq`` if they have one.
 
-    An entry of an unknown spender or category is left out; one without a payee stays. A code too
-    large for the lake's 32-bit columns becomes null.
+    An entry of an unknown spender or category is left out; one without a payee stays.
     """
     joined = (
         entries.join(lookups.read("category_rules").select("category_code", "category_name"), "category_code")
@@ -40,7 +47,7 @@ def widen(entries: DataFrame, lookups: Catalog) -> DataFrame:
 
     def lake_column(name: str, data_type: str) -> str:
         value = f"coalesce({name}, {_INSTEAD_OF_NULL[name]})" if name in _INSTEAD_OF_NULL else name
-        return f"try_cast({value} AS {data_type}) AS {name}"
+        return f"cast({value} AS {data_type}) AS {name}"
 
     columns = [lake_column(field.name, field.dataType.simpleString()) for field in parse_schema(LAKE)]
     return joined.selectExpr(*columns, *({SEQUENCE} & set(entries.columns)))
@@ -52,7 +59,8 @@ def reload_lake(source: Catalog, store: Store, years: Sequence[int]) -> dict[int
     The previous lake stays in place if the extraction fails.
     """
     lake = lake_table(store)
-    extracted = lake.replace(widen(source.read("expense_entries").where(F.col("period_year").isin(*years)), source))
+    entries = source.read("expense_entries").where(F.col("period_year").isin(*years))
+    extracted = lake.replace(widen(entries, source), keys=entries)
     per_year = dict(sorted(lake.read().groupBy("period_year").count().collect()))
     if sum(per_year.values()) != extracted:
         raise IncompleteWrite(f"{extracted} rows were extracted, but the lake holds {per_year}")

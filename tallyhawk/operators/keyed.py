@@ -20,6 +20,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
     return latest.selectExpr(*restored, *latest.columns[len(key) + 1 :])
 
 
+def key_range(rows: DataFrame, key: str, above: int | None, through: int | None) -> DataFrame:
+    """The rows with a key above one value and up to another. None leaves that end open."""
+    rows = rows if above is None else rows.where(F.col(key) > above)
+    return rows if through is None else rows.where(F.col(key) <= through)
+
+
 def most_frequent(value: str, frequency: str) -> Column:
     """Aggregate over counted values: the most frequent one that is not null, ties to the smallest."""
     return F.min(F.when(F.isnotnull(value), F.struct(F.negative(frequency), value)))[value]

@@ -46,6 +46,7 @@ class Settings:
         ownership_depth: How many links an ownership chain is followed.
         min_owner_share: The effective share from which an owner is significant.
         poll_size: The most rows that one poll of the operational ledger delivers.
+        jdbc_connections: How many connections read one database table side by side.
     """
 
     now: datetime = field(default_factory=lambda: _utc(datetime.now(UTC)))
@@ -64,6 +65,7 @@ class Settings:
     ownership_depth: int = 5
     min_owner_share: Decimal = Decimal("0.25")
     poll_size: int = 50_000_000
+    jdbc_connections: int = 16
 
     @property
     def calendar_years(self) -> range:

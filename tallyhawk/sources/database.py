@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhawk.operators.keyed import key_range
 from tallyhawk.sources.frames import cast_to, parse_schema
 from tallyhawk.sources.schemas import INPUT_SCHEMAS, require_schema
 from tallyhawk.sources.workspace import counted_checkpoint
@@ -37,15 +38,20 @@ class Database:
     connections: int = 16
     batch_rows: int = 50_000
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        rows = self.spark.read.jdbc(self.url, name, properties=self._options(), **self._ranges(name))
-        return cast_to(rows, schema or INPUT_SCHEMAS[name])
+    def read(
+        self, name: str, schema: str | None = None, above: int | None = None, through: int | None = None
+    ) -> DataFrame:
+        """A table, or its rows with a key ``above`` one value and ``through`` another.
+
+        The connections share that stretch of keys, not the whole table's, so recent rows do not all fall to the last.
+        """
+        rows = self.spark.read.jdbc(self.url, name, properties=self._options(), **self._ranges(name, above, through))
+        return cast_to(key_range(rows, _SPLIT_KEYS.get(name), above, through), schema or INPUT_SCHEMAS[name])
 
     def insert(self, name: str, rows: DataFrame) -> int:
-        """Insert the rows and count them. Up to ``batch_rows`` of them are a single transaction."""
+        """Insert the rows as one transaction, however many they are, and count them."""
         stored, count = counted_checkpoint(rows)
-        writers = min(count // self.batch_rows + 1, self.connections)
-        stored.coalesce(writers).write.jdbc(self.url, name, mode="append", properties=self._options())
+        stored.coalesce(1).write.jdbc(self.url, name, mode="append", properties=self._options())
         return count
 
     def log(self, name: str, schema: str) -> DatabaseLog:
@@ -55,13 +61,15 @@ class Database:
         sizes = dict.fromkeys(("fetchsize", "batchsize"), str(self.batch_rows))
         return {**sizes, "preferTimestampNTZ": "true", **self.properties}
 
-    def _ranges(self, name: str) -> dict:
+    def _ranges(self, name: str, lowest: int | None, highest: int | None) -> dict:
         key = _SPLIT_KEYS.get(name)
         if key is None:
             return {}
-        extremes = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {name}) extremes"
-        lowest, highest = self.spark.read.jdbc(self.url, extremes, properties=self._options()).first()
-        if lowest is None:
+        if lowest is None or highest is None:
+            extremes = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {name}) extremes"
+            first, last = self.spark.read.jdbc(self.url, extremes, properties=self._options()).first()
+            lowest, highest = first if lowest is None else lowest, last if highest is None else highest
+        if lowest is None or highest is None or lowest >= highest:
             return {}
         return {"column": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
 
@@ -74,6 +82,9 @@ class DatabaseLog:
     name: str
     schema: str
 
+    def exists(self) -> bool:
+        return True
+
     def read(self) -> DataFrame:
         return self.database.read(self.name, self.schema)
 

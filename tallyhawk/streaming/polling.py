@@ -1,10 +1,13 @@
 """Following a ledger that offers no change feed: poll for new ids, and re-read ids known to have changed."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.keyed import key_range
 from tallyhawk.operators.merge import KeyedTable
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.sources.frames import small_frame
@@ -13,6 +16,13 @@ from tallyhawk.sources.workspace import checkpoint
 
 _CURSOR = "consumer string, entry_id bigint, saved_at timestamp_ntz"
 
+# Gives the live rows with an id above one value and up to another; None leaves that end open.
+RangeReader = Callable[[int | None, int | None], DataFrame]
+
+
+def ranges_of(live: DataFrame) -> RangeReader:
+    return partial(key_range, live, "entry_id")
+
 
 class Cursor:
     """The greatest id that a consumer has merged. Positions are appended, so a stop never loses one."""
@@ -31,22 +41,18 @@ class Cursor:
 
 
 def poll_inserts(
-    live: DataFrame, lake: KeyedTable, cursor: Cursor, poll_size: int, now: datetime, start: int | None = None
+    live: RangeReader, lake: KeyedTable, cursor: Cursor, poll_size: int, now: datetime, start: int | None = None
 ) -> int | None:
     """Merge the live rows above the cursor, in id order, until none is left, and return the cursor.
 
-    A consumer without a saved cursor begins above ``start``, or at the beginning. Each poll is a
-    range of ids, which the source reads in parallel. The cursor is saved after the merge, so a stop
-    in between repeats a merge, which changes nothing.
+    A consumer without a saved cursor begins above ``start``, or at the beginning. Each poll asks for
+    one range of ids, which a database splits among its connections. The cursor is saved after the merge,
+    so a stop in between repeats a merge, which changes nothing.
     """
-
-    def above(position: int | None) -> DataFrame:
-        return live if position is None else live.where(F.col("entry_id") > position)
-
     saved = cursor.position()
     position = start if saved is None else saved
-    for last in _poll_ends(above(position), poll_size):
-        lake.merge(above(position).where(F.col("entry_id") <= last))
+    for last in _poll_ends(live(position, None), poll_size):
+        lake.merge(live(position, last))
         cursor.save(last, now)
         position = last
     return position

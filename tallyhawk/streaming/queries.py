@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import total
-from tallyhawk.operational.lake import lake_table, reload_lake, widen
+from tallyhawk.operational.lake import in_database_types, lake_table, reload_lake, widen
 from tallyhawk.operators.fingerprint import fingerprint
 from tallyhawk.operators.merge import SEQUENCE
 from tallyhawk.settings import Settings
@@ -13,7 +13,7 @@ from tallyhawk.sources.frames import union_all
 from tallyhawk.sources.tables import Store
 from tallyhawk.sources.workspace import checkpoint
 from tallyhawk.streaming.changes import current_entries, seeded_replica
-from tallyhawk.streaming.polling import Cursor, poll_inserts, refetch_keys
+from tallyhawk.streaming.polling import Cursor, poll_inserts, ranges_of, refetch_keys
 
 
 def change_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,10 +33,10 @@ def cursor_poll_sync(
     """Poll the live ledger for the entries inserted after its snapshot, and return those in the lake."""
     catalog, store, settings = FileCatalog(spark, data_dir), Store.at(spark, out_dir), Settings.from_env()
     start = catalog.read("expense_entries").agg(F.max("entry_id")).first()[0]
-    lake = lake_table(store)
-    end = poll_inserts(_live_ledger(catalog), lake, Cursor(store, consumer), settings.poll_size, settings.now, start)
+    lake, live = lake_table(store), ranges_of(_live_ledger(catalog))
+    end = poll_inserts(live, lake, Cursor(store, consumer), settings.poll_size, settings.now, start)
     delivered = lake.read() if start is None else lake.read().where(F.col("entry_id") > start)
-    return delivered.withColumn("final_cursor", F.lit(end).cast("bigint"))
+    return in_database_types(delivered).withColumn("final_cursor", F.lit(end).cast("bigint"))
 
 
 def key_refetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

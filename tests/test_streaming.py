@@ -18,7 +18,7 @@ from tallyhawk.sources.frames import small_frame
 from tallyhawk.streaming import changes
 from tallyhawk.streaming.decisions import sync_audit_status
 from tallyhawk.streaming.feed import read_feed
-from tallyhawk.streaming.polling import Cursor, poll_inserts, refetch_keys
+from tallyhawk.streaming.polling import Cursor, poll_inserts, ranges_of, refetch_keys
 from tallyhawk.streaming.queries import table_fingerprint
 from tests.helpers import assert_same_rows, data_files, final_plan, read_table, stated, values, write_table
 from tests.rows import NOW, RULES, change, entry, payee, spender
@@ -115,6 +115,20 @@ def test_a_rollup_year_that_loses_its_last_entry_disappears(store, inputs, land)
     assert values(rollup, "period_year", "entry_count", "spend") == [(2024, 1, 7)]
 
 
+def test_a_rollup_batch_totals_only_its_own_entries(store, inputs, land):
+    source = inputs(expense_entries=[entry(number) for number in range(50)])
+    changes.sync_rollup(land("entry_changes", []), source, store)
+    totalled, real_rollup = [], changes.monthly_rollup
+
+    def counting(entries):
+        totalled.append(entries.count())
+        return real_rollup(entries)
+
+    with mock.patch.object(changes, "monthly_rollup", counting):
+        rollup = changes.sync_rollup(land("entry_changes", [change(1, 7, "1"), change(2, 99, "2")]), source, store)
+    assert (values(rollup, "entry_count", "spend"), sorted(totalled)) == ([(51, 4903)], [1, 2])
+
+
 def test_the_audit_status_counts_no_decision_twice_after_a_stop(spark, store, awkward, land):
     submitted = sorted(read_table(awkward, "audit_decisions"), key=lambda row: row["recorded_at"], reverse=True)
     stream = land("audit_decisions", submitted[:40], submitted[40:])
@@ -134,13 +148,13 @@ def test_polling_resumes_from_its_cursor_and_refetching_leaves_it(spark, store,
     lake, cursor = lake_table(store), Cursor(store, "lake")
     ledger = live(entry(1), entry(5), entry(6, spender_id=8), entry(7), entry(9))
     with mock.patch.object(Cursor, "save", side_effect=OSError), pytest.raises(OSError):
-        poll_inserts(ledger, lake, cursor, 2, NOW, start=1)
+        poll_inserts(ranges_of(ledger), lake, cursor, 2, NOW, start=1)
     assert (cursor.position(), values(lake.read(), "entry_id")) == (None, [5, 7])
-    assert poll_inserts(ledger, lake, cursor, 2, NOW, start=1) == 9
+    assert poll_inserts(ranges_of(ledger), lake, cursor, 2, NOW, start=1) == 9
     assert Cursor(store, "another").position() is None
 
     files, updated = data_files(store.root), live(entry(1, "11"), entry(5, "55", 2023), entry(7, "77"), entry(9))
-    assert poll_inserts(updated, lake, cursor, 2, datetime(2027, 1, 1)) == 9
+    assert poll_inserts(ranges_of(updated), lake, cursor, 2, datetime(2027, 1, 1)) == 9
     assert data_files(store.root) == files
 
     refetched = refetch_keys(updated, lake, small_frame(spark, [(1,), (5,), (5,)], "entry_id bigint"))
