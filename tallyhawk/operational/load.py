@@ -1,4 +1,4 @@
-"""Loading published lines into the operational model: five lookups and an insert-only ledger.
+"""Loading published lines into the operational model: five lookups and a ledger.
 
 This load is more lenient than the warehouse's staging, because it fills blanks with defaults.
 """
@@ -6,20 +6,23 @@ This load is more lenient than the warehouse's staging, because it fills blanks
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import is_true
 from tallyhawk.functions.dates import moment
 from tallyhawk.functions.identity import row_hash
+from tallyhawk.functions.money import or_zero
 from tallyhawk.functions.text import clean, is_amount, is_number, read_amount, read_day, read_number, read_time
-from tallyhawk.ingest.bronze import STORED_FIELDS, file_years
+from tallyhawk.ingest.bronze import STORED_FIELDS
 from tallyhawk.operational import lookups
-from tallyhawk.operators.keyed import repeat_rows, same_values, with_new_ids
+from tallyhawk.operators.keyed import most_frequent, repeat_rows, same_values, with_new_ids
+from tallyhawk.operators.ordering import with_positions
 from tallyhawk.operators.parsing import before_parsing
 from tallyhawk.session import together
 from tallyhawk.sources.schemas import INPUT_SCHEMAS, LEDGER_FIELDS
 from tallyhawk.sources.tables import Store
+from tallyhawk.sources.workspace import checkpoint, measured_checkpoint
 from tallyhawk.warehouse.staging import is_entry
 
 # What a blank field is read as.
@@ -48,9 +51,26 @@ MANDATES = """
 CATEGORIES = "category_code bigint, category_name string"
 SPECIFICATIONS = "spec_id bigint, category_code bigint, spec_code bigint, spec_name string"
 
+# Lines have no key, so two editions of a file hold the same line where these agree. The party is not
+# among them, because the source rewrites it on all past lines when a member moves.
+SAME_LINE = (
+    *("file_year", "spender_id", "payee_id", "spec_id", "state_code", "term", "document_id", "issued_at"),
+    *("gross_amount", "disallowed_amount", "net_amount", "period_year", "period_month", "instalment"),
+)
+
+# The published fields that the lookups are made from.
+_LOOKUP_FIELDS = (
+    ("spender_id", "spender_name", *lookups.SPENDER_IDENTIFIERS, "party", "state_code", "term", "term_start_year"),
+    ("category_code", "category_name", "spec_code", "spec_name"),
+    lookups.PAYEE_KEY,
+)
+
 
 class OperationalModel:
-    """The six tables, and the lines that could not load. It is also a catalog, so the lake can be loaded from it."""
+    """The six tables, with the lines that could not load and those that a later edition withdrew.
+
+    It is also a catalog, so the lake can be loaded from it.
+    """
 
     def __init__(self, store: Store):
         self.spenders = store.table("spenders", INPUT_SCHEMAS["spenders"])
@@ -58,7 +78,8 @@ class OperationalModel:
         self.mandates = store.log("mandates", MANDATES)
         self.specifications = store.log("specifications", SPECIFICATIONS)
         self.payees = store.log("payees", INPUT_SCHEMAS["payees"])
-        self.ledger = store.log("ledger", LEDGER, ["file_year"])
+        self.ledger = store.table("ledger", LEDGER, ["file_year"])
+        self.withdrawn = store.log("withdrawn", f"{LEDGER}, withdrawn_at timestamp_ntz")
         self.set_aside = store.table("set_aside", partition_by=["file_year"])
 
     def read(self, name: str) -> DataFrame:
@@ -81,31 +102,70 @@ class OperationalModel:
 class Load:
     rows_added: int
     rows_set_aside: int
+    rows_withdrawn: int = 0
 
 
 def load_lines(model: OperationalModel, lines: DataFrame, now: datetime) -> Load:
     """Load the lines of any number of files, as if file by file in ascending year.
 
-    Lookups are written before the ledger, so its ids always resolve, and every step adds only what
-    is missing, so a load can be repeated after a stop at any point. Lines that cannot load are set
-    aside as published. The lines are scanned once per table, so they should be in a columnar format.
+    A file takes the place of the stored lines of its year. Lookups are written before the ledger, so its
+    ids always resolve, and a load can be repeated after a stop at any point. Lines that cannot load are
+    set aside as published. The lines are read twice: once for all lookups, and once for the ledger.
     """
-    years = file_years(lines)
-    hashed = lines.withColumn("entry_hash", row_hash(LEDGER_FIELDS))
+    hashed = before_parsing(lines).withColumn("entry_hash", row_hash(LEDGER_FIELDS))
     defaults = {name: F.expr(f"if(trim({name}) > '', {name}, '{value}')") for name, value in BLANK_DEFAULTS.items()}
     filled = hashed.withColumn("published", F.struct("entry_hash", "file_year", *STORED_FIELDS)).withColumns(defaults)
-    can_load = is_entry() & is_number("term") & is_amount("gross_amount")
-    loadable, unloadable = filled.where(can_load), filled.where(~is_true(can_load)).select("published.*")
+    can_load = is_true(is_entry() & is_number("term") & is_amount("gross_amount"))
+    years, unloadable, (spenders, categories, payees) = _distinct_values(filled, can_load)
     set_aside, *_ = together(
         lines.sparkSession,
         lambda: model.set_aside.replace_partitions(unloadable, [f"file_year={year}" for year in years]).rows,
-        lambda: lookups.upsert_spenders(model.spenders, loadable, now),
-        lambda: lookups.upsert_categories(model.categories, loadable),
-        lambda: lookups.add_mandates(model.mandates, loadable, now),
-        lambda: lookups.add_specifications(model.specifications, loadable),
-        lambda: lookups.add_payees(model.payees, loadable, now),
+        lambda: lookups.upsert_spenders(model.spenders, spenders, now),
+        lambda: lookups.upsert_categories(model.categories, categories),
+        lambda: lookups.add_mandates(model.mandates, spenders, now),
+        lambda: lookups.add_specifications(model.specifications, categories),
+        lambda: lookups.add_payees(model.payees, payees, now),
+    )
+    added, withdrawn = _store_entries(model, _typed(filled.where(can_load)), years, now)
+    return Load(added, set_aside, withdrawn)
+
+
+def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per file year and spender, how the ledger differs after a load: lines kept, withdrawn and added."""
+    group = ["file_year", "spender_id"]
+    old = before.select("entry_id", *group, F.col("net_amount").alias("net_before"))
+    new = after.select("entry_id", *group, F.col("net_amount").alias("net_after"), "party")
+    was, stays = F.isnotnull("net_before"), F.isnotnull("net_after")
+    kinds, amounts = {"rows_kept": was & stays, "rows_withdrawn": ~stays, "rows_added": ~was}, ("net_before", "net_after")
+    per_party = (
+        old.join(new, ["entry_id", *group], "full")
+        .groupBy(*group, "party")
+        .agg(
+            F.count("*").alias("lines"),
+            *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
+            *(F.sum(name).alias(name) for name in amounts),
+        )
+    )
+    return per_party.groupBy(*group).agg(
+        *(F.sum(name).alias(name) for name in kinds),
+        *(or_zero(F.sum(name)).alias(name) for name in amounts),
+        most_frequent("party", "lines").alias("party_after"),
     )
-    return Load(_append_entries(model, _typed(before_parsing(loadable)), years, now), set_aside)
+
+
+def _distinct_values(lines: DataFrame, can_load: Column) -> tuple[list[int], DataFrame, list[DataFrame]]:
+    """In one pass: the file years, the lines that cannot load, and the others' distinct lookup fields."""
+    subjects = [["file_year", "unloadable", *fields] for fields in _LOOKUP_FIELDS]
+    columns = dict.fromkeys(name for subject in subjects for name in subject)
+    subject_no = F.coalesce(*(F.when(F.grouping(own[-1]) == 0, number) for number, own in enumerate(subjects)))
+    marked = lines.withColumn("unloadable", F.when(~can_load, F.col("published")))
+    values, found = measured_checkpoint(
+        marked.groupingSets(subjects, *columns).agg(subject_no.alias("subject"), F.count("*").alias("copies")),
+        years=F.collect_set("file_year"),
+    )
+    unloadable = values.where("subject = 0 AND unloadable IS NOT NULL").select("unloadable.*", "copies")
+    per_subject = [values.where(f"subject = {number} AND unloadable IS NULL") for number in range(len(subjects))]
+    return found["years"], repeat_rows(unloadable, "copies"), per_subject
 
 
 def _typed(lines: DataFrame) -> DataFrame:
@@ -126,24 +186,35 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _append_entries(model: OperationalModel, entries: DataFrame, years: list[int], now: datetime) -> int:
-    stored = model.ledger.read()
-    same_files = stored.where(F.col("file_year").isin(years))
-    if not same_files.isEmpty():
-        entries = _not_yet_stored(entries, same_files)
+def _store_entries(model: OperationalModel, entries: DataFrame, years: list[int], now: datetime) -> tuple[int, int]:
+    """Make the entries the ledger's lines of these years, and count those added and those withdrawn."""
+    stored, replaced = model.ledger.read_for_update(), model.ledger.partitions(file_year=years)
+    used_ids = stored.select("entry_id").union(model.withdrawn.read().select("entry_id"))
     entries = _with_id(entries, model.payees.read(), lookups.PAYEE_KEY, "payee_id")
     entries = _with_id(entries, model.specifications.read(), lookups.SPECIFICATION_KEY, "spec_id")
     entries = entries.drop(*lookups.PAYEE_KEY, "spec_code", "spec_name").withColumn("ingested_at", moment(now))
-    return model.ledger.append(with_new_ids(entries, stored, "entry_id"))
-
-
-def _not_yet_stored(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each line as often as its file has it beyond the copies that are already in the ledger."""
-    line = ["file_year", "entry_hash"]
-    offered = entries.groupBy(*entries.columns).agg(F.count("*").alias("offered"))
-    held = stored.groupBy(*line).agg(F.count("*").alias("held"))
-    missing = offered.join(held, line, "left").withColumn("missing", F.expr("offered - coalesce(held, 0)"))
-    return repeat_rows(missing.drop("offered", "held"), "missing")
+    entries = with_new_ids(entries, used_ids, "entry_id")
+    if not replaced:
+        return model.ledger.rewrite(entries, replaced), 0
+
+    old, new = _numbered_copies(stored.where(F.col("file_year").isin(years)), "old"), _numbered_copies(entries, "new")
+    pairs, counts = measured_checkpoint(
+        old.join(new, ["line", "copy"], "full"),
+        added=F.count_if(F.isnull("old")),
+        withdrawn=F.count_if(F.isnull("new")),
+    )
+    gone = pairs.where("new IS NULL").select("old.*", moment(now).alias("withdrawn_at"))
+    model.withdrawn.append(gone.join(model.withdrawn.read(), "entry_id", "left_anti"))
+    inherited = {name: F.coalesce(f"old.{name}", name) for name in ("entry_id", "ingested_at")}
+    current = pairs.where("new IS NOT NULL").select("old", "new.*").withColumns(inherited).drop("old")
+    model.ledger.rewrite(current, replaced)
+    return counts["added"], counts["withdrawn"]
+
+
+def _numbered_copies(entries: DataFrame, name: str) -> DataFrame:
+    """Copies of a line are numbered in the order of their content, so an unchanged file pairs each with itself."""
+    keyed = entries.select(F.struct(*SAME_LINE).alias("line"), F.struct(*entries.columns).alias(name))
+    return with_positions(checkpoint(keyed), [f"{name}.entry_hash", f"{name}.entry_id"], "copy", by=["line"])
 
 
 def _with_id(entries: DataFrame, lookup: DataFrame, natural_key: tuple[str, ...], id_column: str) -> DataFrame:

@@ -60,8 +60,11 @@ def add_specifications(specifications: Log, lines: DataFrame) -> int:
 
 
 def add_mandates(mandates: Log, lines: DataFrame, now: datetime) -> int:
+    """A mandate's start year is the smallest in the first file that offers it; later files never change it."""
+    start = read_number("term_start_year")
+    first_start = F.min_by(start, F.struct("file_year", start.isNull(), start))
     offered = lines.groupBy(_number("spender_id"), _named("party"), _named("state_code"), _number("term")).agg(
-        F.min(read_number("term_start_year")).alias("term_start_year"), moment(now).alias("created_at")
+        first_start.alias("term_start_year"), moment(now).alias("created_at")
     )
     return _add_unseen(mandates, offered, MANDATE_KEY, "mandate_id")
 

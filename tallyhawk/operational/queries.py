@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operational import reports
 from tallyhawk.operational.integrity import constraint_report
-from tallyhawk.operational.lake import lake_table, reload_lake
-from tallyhawk.operational.load import OperationalModel, load_lines
+from tallyhawk.operational.lake import in_database_types, lake_table, reload_lake
+from tallyhawk.operational.load import OperationalModel, edition_changes, load_lines
 from tallyhawk.operational.lookups import PAYEE_KEY, SPENDER_IDENTIFIERS, add_payees, upsert_spenders
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
@@ -42,6 +42,24 @@ def operational_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def operational_reissue_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load republished files in place of their years, and report the lines kept, withdrawn and added."""
+    catalog, now = FileCatalog(spark, data_dir), Settings.from_env().now
+    model = OperationalModel(Store.at(spark, out_dir))
+    if not model.ledger.exists():
+        load_lines(model, catalog.read("ledger_raw"), now)
+    before = checkpoint(model.ledger.read().select("entry_id", "file_year", "spender_id", "net_amount"))
+    logger.info("%s", load_lines(model, catalog.read("ledger_reissued"), now))
+    return edition_changes(before, model.ledger.read())
+
+
+def mandate_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The mandates that the operational load stores: each spender's printed combinations of party, state and term."""
+    model = OperationalModel(Store.at(spark, out_dir))
+    load_lines(model, FileCatalog(spark, data_dir).read("ledger_raw"), Settings.from_env().now)
+    return model.mandates.read().drop("created_at")
+
+
 def spender_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update a stored copy of the spender lookup from the yearly files, and say what became of each row."""
     catalog, stored = FileCatalog(spark, data_dir), OperationalModel(Store.at(spark, out_dir)).spenders
@@ -72,7 +90,7 @@ def lake_full_reload(spark: SparkSession, data_dir: str, out_dir: str | None = N
     store = Store.at(spark, out_dir)
     per_year = reload_lake(FileCatalog(spark, data_dir), store, Settings.from_env().expected_years)
     logger.info("rows in the lake per year: %s", per_year)
-    return lake_table(store).read()
+    return in_database_types(lake_table(store).read())
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +103,7 @@ def monthly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def mean_deviation_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spenders furthest above the monthly mean of their printed state."""
     settings = Settings.from_env()
-    rollup = checkpoint(reports.monthly_rollup(_entries(spark, data_dir).where(F.col("term") == settings.target_term)))
+    rollup = reports.monthly_rollup(_entries(spark, data_dir))
     return reports.mean_deviation_top(rollup, settings.target_term, settings.alert_rank)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import count_and_spend, precise_mean, rounded_quotient, settled, summed_count_and_spend
-from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.sources.catalog import Catalog
 from tallyhawk.sources.frames import side_by_side
@@ -35,7 +34,7 @@ def mean_deviation_top(rollup: DataFrame, term: int, k: int) -> DataFrame:
     means = totals.groupBy(*cell).agg(precise_mean("spend").alias("mean"))
     deviation = F.expr("cast(spend AS decimal(20,2)) - mean")
     spenders = (
-        totals.join(as_lookup(means), cell)
+        totals.join(means, cell)
         .groupBy("spender_id")
         .agg(settled(F.sum(deviation)).alias("deviation_sum"), F.count_if(deviation > 0).alias("months_above"))
     )

@@ -25,11 +25,14 @@ EXPENSE_ENTRY = """
     flight_leg string, batch_number int, reimbursement_number string, refunded_on date,
     refund_amount decimal(12,2), document_url string, ingested_at timestamp_ntz"""
 
+_DOWNLOADED_LINE = f"{LEDGER_LINE}, file_year int, loaded_at timestamp_ntz"
+_RESPONSE = "response_id bigint, registry_id string, run_at timestamp_ntz, attempt int, http_status int, body string"
+
 INPUT_SCHEMAS = {
-    "ledger_raw": f"{LEDGER_LINE}, file_year int, loaded_at timestamp_ntz",
-    "history_responses": """
-        response_id bigint, registry_id string, run_at timestamp_ntz, attempt int, http_status int,
-        body string""",
+    "ledger_raw": _DOWNLOADED_LINE,
+    "ledger_reissued": _DOWNLOADED_LINE,
+    "history_responses": _RESPONSE,
+    "history_reissued": _RESPONSE,
     "category_rules": """
         category_code bigint, category_name string, expense_group string, allows_negative boolean,
         negative_reason string""",
@@ -55,7 +58,7 @@ INPUT_SCHEMAS = {
     "audit_decisions": """
         decision_id bigint, spender_id bigint, data_as_of timestamp_ntz, verdict string, note string,
         recorded_by string, recorded_at timestamp_ntz""",
-    "known_cases": "registry_id bigint, change_date date, party_before string, party_after string",
+    "known_cases": "case_id bigint, registry_id string, change_date date, party_before string, party_after string",
 }
 
 

@@ -42,7 +42,7 @@ def test_a_load_adds_only_what_is_missing_after_any_stop(store, inputs):
     model, lines = OperationalModel(store), inputs(ledger_raw=LINES).read("ledger_raw")
     assert load_lines(model, lines.where("file_year = 2023"), NOW).rows_added == 4
     first_ids = set(values(model.ledger.read(), "entry_id", "entry_hash", "payee_id"))
-    with mock.patch.object(load, "_append_entries", side_effect=OSError), pytest.raises(OSError):
+    with mock.patch.object(load, "_store_entries", side_effect=OSError), pytest.raises(OSError):
         load_lines(model, lines, NOW)
     grown = inputs(ledger_raw=[*LINES, REPEATED]).read("ledger_raw")
     assert [load_lines(model, grown, NOW).rows_added for _ in range(2)] == [2, 0]
@@ -52,6 +52,39 @@ def test_a_load_adds_only_what_is_missing_after_any_stop(store, inputs):
     assert values(model.spenders.read().where("spender_id = 1"), "spender_name", "card_number") == [("New name", "7")]
 
 
+def test_a_republished_year_takes_the_place_of_the_stored_one(spark, store, inputs, strategy):
+    moved, withdrawn, other_year = line(1, 100), line(1, 50), line(1, 7, "2024-03")
+    reissued = [moved | {"party": "BLUE"}, REPEATED, line(3, 30)]
+    catalog = inputs(ledger_raw=[moved, withdrawn, REPEATED, REPEATED, other_year], ledger_reissued=reissued)
+    assert values(queries.operational_reissue_load(spark, catalog.folder, store.root)) == [
+        (2023, 1, 1, 1, 0, 150, 100, "BLUE"),
+        (2023, 2, 1, 1, 0, 200, 100, "RED"),
+        (2023, 3, 0, 0, 1, 0, 30, "RED"),
+        (2024, 1, 1, 0, 0, 7, 7, "RED"),
+    ]
+    model = OperationalModel(store)
+    stored = values(model.ledger.read())
+    assert load_lines(model, catalog.read("ledger_reissued"), LOADED_AT) == Load(0, 0, 0)
+    assert values(model.ledger.read()) == stored
+    assert values(model.withdrawn.read(), "spender_id", "net_amount") == [(1, 50), (2, 100)]
+    assert not set(values(model.withdrawn.read(), "entry_id")) & {row[0] for row in stored}
+
+
+def test_a_mandate_keeps_the_start_year_of_its_first_file(spark, inputs):
+    starts = [(1, "2023-03", "2023"), (1, "2023-04", "2022"), (1, "2023-05", "?"), (1, "2024-03", "2019")]
+    starts += [(2, "2023-03", None), (2, "2024-03", "2023")]
+    lines = [line(number, period=period, term_start_year=start, party=" ") for number, period, start in starts]
+    mandates = queries.mandate_lookup(spark, inputs(ledger_raw=lines).folder).drop("mandate_id")
+    assert values(mandates) == [(1, "SEM PARTIDO", "AA", 57, 2022), (2, "SEM PARTIDO", "AA", 57, None)]
+
+
+def test_a_code_beyond_32_bits_reaches_the_lake(store, inputs):
+    model = OperationalModel(store)
+    load_lines(model, inputs(ledger_raw=[line(batch_number="3000000000")]).read("ledger_raw"), NOW)
+    reload_lake(model, store, [2023])
+    assert values(lake_table(store).read(), "batch_number") == [3_000_000_000]
+
+
 def test_lines_are_set_aside_as_published_until_their_file_is_corrected(store, inputs):
     def set_aside_after(*lines):
         load_lines(OperationalModel(store), inputs(ledger_raw=lines).read("ledger_raw"), NOW)
