@@ -23,3 +23,11 @@ class SchemaMismatch(TallyhawkError):
 
 class IncompleteWrite(TallyhawkError):
     """A table does not hold all the rows that were sent to it."""
+
+
+class ServiceDown(TallyhawkError):
+    """The member service does not answer, so nobody's history was asked for."""
+
+
+class PersonalDataExposed(TallyhawkError):
+    """A release would show someone's personal tax id."""

@@ -63,6 +63,13 @@ def file_years(lines: DataFrame) -> list[int]:
     return sorted(year for (year,) in lines.select("file_year").distinct().collect())
 
 
+def total_years(bronze: DataFrame) -> DataFrame:
+    """The number of lines and their readable net total per file year."""
+    return bronze.groupBy("file_year").agg(
+        F.count("*").alias("raw_rows"), total(read_amount("net_amount")).alias("raw_net")
+    )
+
+
 def profile_years(bronze: DataFrame) -> DataFrame:
     """Figures per file year that show whether a load lost or doubled anything."""
     return bronze.groupBy("file_year").agg(

@@ -5,14 +5,20 @@ for a live service and for a recording, and earlier extractions serve as the cac
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
+from http.client import HTTPException
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.errors import ServiceDown
 from tallyhawk.functions.dates import moment
-from tallyhawk.ingest.history import wanted_ids
+from tallyhawk.functions.text import read_number
+from tallyhawk.ingest.history import Extraction, ingest_histories, wanted_ids
 from tallyhawk.operators.keyed import with_new_ids
 from tallyhawk.sources.schemas import INPUT_SCHEMAS
 from tallyhawk.sources.tables import Store
@@ -21,6 +27,61 @@ from tallyhawk.sources.tables import Store
 Fetch = Callable[[int], tuple[int, str]]
 
 
+class MemberService(Protocol):
+    """One extraction from the member service."""
+
+    def status(self, registry_id: int) -> int | None:
+        """The HTTP status of a first call for one member; None without an answer."""
+
+    def ask(self, ledger: DataFrame) -> DataFrame:
+        """The responses for the ledger's members, together with those of earlier extractions."""
+
+
+@dataclass(frozen=True)
+class LiveService:
+    store: Store
+    fetch: Fetch
+    run_at: datetime
+
+    def status(self, registry_id: int) -> int | None:
+        try:
+            return self.fetch(registry_id)[0]
+        except (OSError, HTTPException):
+            return None
+
+    def ask(self, ledger: DataFrame) -> DataFrame:
+        return record_responses(self.store, ledger, self.fetch, self.run_at)
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Plays back the latest extraction in a table of responses."""
+
+    responses: DataFrame
+
+    def status(self, registry_id: int) -> int | None:
+        is_latest = F.col("run_at") == self.responses.agg(F.max("run_at")).scalar()
+        calls = self.responses.where(is_latest & (read_number("registry_id") == registry_id))
+        return calls.agg(F.min_by("http_status", "response_id")).first()[0]
+
+    def ask(self, ledger: DataFrame) -> DataFrame:
+        return self.responses
+
+
+def fetch_histories(
+    store: Store, ledger: DataFrame, service: MemberService, failure_budget: Decimal, use_cache: bool = False
+) -> Extraction:
+    """Run one extraction and, within the failure budget, replace the history snapshot.
+
+    Raises:
+        ServiceDown: If the first call fails and no cache may stand in. No other member is asked for.
+    """
+    first_id = None if use_cache else wanted_ids(ledger).agg(F.min("registry_id")).first()[0]
+    if first_id is not None and ((status := service.status(first_id)) is None or status >= 400):
+        raise ServiceDown(f"the member service answered {status or 'nothing'}; the stored histories were kept")
+    return ingest_histories(store, ledger, service.ask(ledger), failure_budget, use_cache)
+
+
 def http_fetch(url_template: str, timeout_seconds: float = 30) -> Fetch:
     """Fetch from an address with ``{registry_id}`` in it."""
 
@@ -46,18 +107,19 @@ def record_responses(
     attempts: int = 3,
     pause_seconds: float = 2,
     connections: int = 64,
+    give_up_after: int = 20,
 ) -> DataFrame:
     """Ask for the history of every member in the ledger, log each attempt and return the whole log.
 
     ``connections`` bounds the load on the service. An id is asked again, after a growing pause,
-    until it answers with status 200 and a ``data`` array or its attempts are used up.
+    until it answers with status 200 and a ``data`` array or its attempts are used up. A connection
+    on which ``give_up_after`` ids in a row met only timeouts and server errors stops asking.
     """
 
     # Nested, so that it is shipped by value and executors do not need this package.
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import json
         import time
-        from http.client import HTTPException
 
         schema = pa.schema(
             {"registry_id": pa.string(), "attempt": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
@@ -76,9 +138,13 @@ def record_responses(
                 if answered:
                     return
 
+        unanswered = 0
         for batch in batches:
             for registry_id in batch["registry_id"].to_pylist():
-                yield pa.record_batch(list(zip(*ask(registry_id), strict=True)), schema=schema)
+                if unanswered < give_up_after:
+                    calls = list(ask(registry_id))
+                    unanswered = 0 if any(status and status < 500 for _, _, status, _ in calls) else unanswered + 1
+                    yield pa.record_batch(list(zip(*calls, strict=True)), schema=schema)
 
     log = store.log("history_responses", INPUT_SCHEMAS["history_responses"])
     ids = wanted_ids(ledger).repartition(connections, F.col("registry_id"))

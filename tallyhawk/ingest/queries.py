@@ -6,28 +6,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.errors import EmptyInput
-from tallyhawk.ingest.bronze import bronze_table, load_years, profile_years, to_bronze
-from tallyhawk.ingest.history import ingest_histories
+from tallyhawk.errors import ServiceDown
+from tallyhawk.functions.dates import moment
+from tallyhawk.ingest.bronze import bronze_table, file_years, load_years, profile_years, to_bronze
+from tallyhawk.ingest.history import history_table, ingest_histories, wanted_ids
+from tallyhawk.ingest.member_service import RecordedService, fetch_histories
+from tallyhawk.session import concurrently
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
+from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.tables import Store
+from tallyhawk.sources.workspace import counted_checkpoint
 
 logger = logging.getLogger(__name__)
 
+PAST_YEARS = (2023, 2024)
+
+_FETCH_REPORT = """
+    run_at timestamp_ntz, use_cache boolean, outcome string, ids_wanted bigint, ids_fetched bigint,
+    ids_cached bigint, ids_failed bigint, snapshot_rows bigint"""
+
 
 def bronze_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = (2023, 2024)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
-    """Reload past years into the bronze table, creating it on first use, and profile every stored year."""
+    """Reload past years into the bronze table, creating it on first use, and profile every stored year.
+
+    By default, those of ``PAST_YEARS`` that the source has. A year that is asked for and has no lines raises.
+    """
     lines, store = FileCatalog(spark, data_dir).read("ledger_raw"), Store.at(spark, out_dir)
     bronze = bronze_table(store)
     if not bronze.was_created():
         bronze.replace(to_bronze(lines))
-    try:
-        load_years(store, lines, years, Settings.from_env().now)
-    except EmptyInput as refusal:
-        logger.warning("%s", refusal)
+    chosen = set(PAST_YEARS).intersection(file_years(lines)) if years is None else years
+    load_years(store, lines, chosen, Settings.from_env().now)
     return profile_years(bronze.read()).drop("min_hash", "max_hash")
 
 
@@ -43,3 +55,27 @@ def history_snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     logger.log(logging.INFO if extraction.is_stored else logging.WARNING, "%s", extraction)
     return extraction.events.withColumn("within_budget", F.lit(extraction.within_budget))
+
+
+def history_fetch_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay every recorded extraction, with and without the cache, and report what became of the snapshot."""
+    catalog, budget = FileCatalog(spark, data_dir), Settings.from_env().history_failure_budget
+    root, responses = Store.at(spark, out_dir), catalog.read("history_responses")
+    members, wanted = counted_checkpoint(wanted_ids(catalog.read("ledger_raw")).selectExpr("string(registry_id)"))
+    times = sorted(run_at for (run_at,) in responses.select("run_at").distinct().collect()) if wanted else []
+
+    def replay(use_cache: bool) -> list[tuple]:
+        store, report = root.folder("with_cache" if use_cache else "without_cache"), []
+        for run_at in times:
+            service = RecordedService(responses.where(F.col("run_at") <= moment(run_at)))
+            try:
+                run = fetch_histories(store, members, service, budget, use_cache)
+                outcome = "stored" if run.is_stored else "over_budget"
+                counts = wanted - run.cached - run.failed, run.cached, run.failed
+            except ServiceDown:
+                outcome, counts = "service_down", (None, None, None)
+            report.append((run_at, use_cache, outcome, wanted, *counts, history_table(store).read().count()))
+        return report
+
+    without_cache, with_cache = concurrently(spark, replay, (False, True))
+    return root.save("fetch_report", small_frame(spark, without_cache + with_cache, _FETCH_REPORT).coalesce(1))

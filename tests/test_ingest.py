@@ -7,12 +7,12 @@ from random import Random
 
 import pytest
 
-from tallyhawk.errors import EmptyInput, MissingInput
+from tallyhawk.errors import EmptyInput, MissingInput, ServiceDown
 from tallyhawk.ingest.bronze import STORED_FIELDS, bronze_table, load_years
 from tallyhawk.ingest.history import flatten_histories, history_table, ingest_histories, latest_histories
-from tallyhawk.ingest.member_service import http_fetch, record_responses
-from tallyhawk.ingest.queries import bronze_backfill
-from tallyhawk.sources import ledger_files
+from tallyhawk.ingest.member_service import LiveService, fetch_histories, http_fetch, record_responses
+from tallyhawk.ingest.queries import bronze_backfill, history_fetch_runs
+from tallyhawk.sources import large_csv
 from tallyhawk.sources.ledger_files import read_csv_years, read_zip_years
 from tallyhawk.sources.schemas import LEDGER_FIELDS
 from tests.helpers import assert_same_rows, data_files, published_csv, sql_conf, values
@@ -43,11 +43,9 @@ def write_zip(path, content: bytes) -> None:
 
 
 @pytest.fixture(params=["whole", "split"])
-def file_size(request, spark, monkeypatch):
+def file_size(request, spark):
     """Runs a test twice: with each CSV file read by one task, and with it cut into many small blocks."""
     is_split = request.param == "split"
-    if is_split:
-        monkeypatch.setattr(ledger_files, "MAX_UNSPLIT_BYTES", 0)
     with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"} if is_split else {}):
         yield
 
@@ -74,6 +72,35 @@ def test_a_year_may_be_a_folder_of_parts(spark, tmp_path):
     assert values(lines, "spender_id", "vendor_name") == [("1", "a\n\nb"), ("2", "a\n\nb")]
 
 
+@pytest.mark.usefixtures("file_size")
+def test_stray_quotes_and_a_header_in_any_case_load_at_every_size(spark, tmp_path):
+    over_many_splits = "a\n\n" * 9000 + "z"
+    as_written = {'TV 32" LED': 'TV 32" LED', 'two "" inches"': 'two "" inches"', ';\n";': '";\n"";"', "plain": "plain"}
+    names = [*Random(1).choices(list(as_written), k=400), over_many_splits, 'TV 32" LED']
+    as_written[over_many_splits] = f'"{over_many_splits}"'
+    rows = [f"{as_written[name]};{number}" + ";" * 30 for number, name in enumerate(names)]
+    content = "\n".join([";".join(LEDGER_FIELDS).title(), *rows]).encode()
+    (tmp_path / "Ano-2023.csv").write_bytes(content)
+    write_zip(tmp_path / "Ano-2023.csv.zip", content)
+    for reader in (read_csv_years, read_zip_years):
+        assert values(reader(spark, str(tmp_path), [2023]), "int(person_id)", "spender_name") == list(enumerate(names))
+
+
+def test_a_lost_closing_quote_fails_before_the_rest_of_the_file_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "_BLOCK_BYTES", 10_000)
+    (tmp_path / "Ano-2023.csv").write_bytes(published_csv([]) + b'"open\n' + b"no quote here\n" * 5000 + b'"\n')
+    with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}), pytest.raises(Exception, match="unclosed quote"):
+        read_csv_years(spark, str(tmp_path), [2023]).count()
+
+
+def test_an_archive_is_streamed_by_its_path_whatever_its_size(spark, tmp_path):
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    write_zip(folder / "Ano-2023.csv.zip", published_csv([line()]))
+    with sql_conf(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert read_zip_years(spark, str(folder), [2023]).count() == 1
+
+
 def test_single_line_csv_can_be_split(spark, tmp_path):
     (tmp_path / "Ano-2023.csv").write_bytes(published_csv([line(1), line(2, vendor_name='a;"b"')]))
     lines = read_csv_years(spark, str(tmp_path), [2023], multiline=False)
@@ -136,6 +163,8 @@ def test_a_backfill_can_be_repeated_and_passes_over_an_absent_year(spark, store,
     folder = inputs(ledger_raw=[line(period="2023-03"), line(period="2025-03")]).folder
     first, second = (values(bronze_backfill(spark, folder, store.root)) for _ in range(2))
     assert first == second == [(2023, 1, 1, 100, NOW, NOW), (2025, 1, 1, 100, LOADED_AT, LOADED_AT)]
+    with pytest.raises(EmptyInput, match="2024"):
+        bronze_backfill(spark, folder, store.root, years=[2024])
 
 
 def test_only_whole_valid_bodies_count(inputs):
@@ -188,6 +217,31 @@ def test_a_live_service_is_tried_three_times(store, inputs):
     assert (done.failed, values(done.events, "registry_id")) == (1, [1001, 1002])
 
 
+def test_a_dead_service_is_not_asked_for_every_member(store, inputs):
+    ledger = inputs(ledger_raw=[line(number) for number in range(30)]).read("ledger_raw")
+    with pytest.raises(ServiceDown, match="503"):
+        fetch_histories(store, ledger, LiveService(store, lambda _: (503, ""), NOW), ANY_FAILURES)
+    assert not data_files(store.root)
+    calls = record_responses(store, ledger, lambda _: (503, ""), NOW, pause_seconds=0, connections=1, give_up_after=2)
+    assert calls.count() == 2 * 3
+
+
+def test_refused_extractions_keep_the_last_good_snapshot(spark, inputs):
+    good, partial, down = (datetime(2026, 1, day) for day in (1, 2, 3))
+    responses = [response(1, run_at=good), response(2, run_at=good)]
+    responses += [response(1, [event()] * 3, run_at=partial), response(2, run_at=partial, body="{")]
+    responses += [response(1, run_at=down, http_status=None), response(1, [], run_at=down), response(2, run_at=down)]
+    catalog = inputs(ledger_raw=[line(1), line(2), line(3, registry_id=None)], history_responses=responses)
+    assert values(history_fetch_runs(spark, catalog.folder)) == [
+        (good, False, "stored", 2, 2, 0, 0, 2),
+        (good, True, "stored", 2, 2, 0, 0, 2),
+        (partial, False, "over_budget", 2, 1, 0, 1, 2),
+        (partial, True, "stored", 2, 1, 1, 0, 4),
+        (down, False, "service_down", 2, None, None, None, 2),
+        (down, True, "stored", 2, 2, 0, 0, 1),
+    ]
+
+
 def test_http_fetch_fills_in_the_id(tmp_path):
     (tmp_path / "7.json").write_text('{"data": []}')
     assert http_fetch(tmp_path.as_uri() + "/{registry_id}.json")(7) == (200, '{"data": []}')
