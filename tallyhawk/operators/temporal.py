@@ -59,5 +59,7 @@ def point_in_time_join(
         joined = rows.join(F.broadcast(stored), F.expr(matches), how)
     else:
         yearly = stored.selectExpr("*", f"explode(sequence({year_of('valid_from')}, {year_of('valid_to')})) AS _year")
-        joined = rows.join(yearly.hint("merge"), F.expr(f"{matches} AND {year_of(at)} = _year"), how)
+        # Rows without a key match nothing, so they are spread by their day and do not meet in one task.
+        slot = f"if({key} IS NULL, hash(_at), {year_of(at)})"
+        joined = rows.join(yearly.hint("merge"), F.expr(f"{matches} AND {slot} = _year"), how)
     return joined.drop("_at", "_key", "_year", "valid_from", "valid_to")

@@ -1,11 +1,12 @@
 """Building the whole warehouse with its whole test suite.
 
 Layers are built in order, and each model is tested as soon as it is built. A model is skipped if one
-that it reads was skipped or failed a test of severity error. Branches that are sound still get built.
+that it reads was skipped or failed a test of severity error. Branches that are sound still get built,
+but the marts that readers see are replaced only together, and only if nothing failed.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ from tallyhawk.errors import SchemaMismatch
 from tallyhawk.plans.suite import LAYERS, Layer, Model
 from tallyhawk.quality.gate import AUDIT_FOLDER, Outcome, Severity, run_checks
 from tallyhawk.session import concurrently
-from tallyhawk.warehouse.models import Warehouse
+from tallyhawk.sources.tables import Store
+from tallyhawk.warehouse.models import MARTS, Warehouse
 
 BUILT, PASSED, WARNED, FAILED, SKIPPED = "built", "passed", "warned", "failed", "skipped"
 
@@ -32,21 +34,48 @@ class Step(NamedTuple):
     cause: str | None = None
 
 
-def build_warehouse(
-    warehouse: Warehouse, layers: Sequence[Layer] = LAYERS, only_warn: Collection[str] = ()
-) -> list[Step]:
-    """Build and test every model that can be trusted. Checks named in ``only_warn`` do not block."""
-    steps: list[Step] = []
-    for layer in layers:
-        unsound = {step.model for step in steps if step.status in (FAILED, SKIPPED)}
-        build = partial(_build_model, warehouse, layer, unsound, only_warn)
-        for model_steps in concurrently(warehouse.spark, build, layer.models):
-            steps += model_steps
-    return steps
+@dataclass(frozen=True)
+class Suite:
+    """The models and checks of a build. Checks named in ``only_warn`` do not block."""
+
+    layers: Sequence[Layer] = LAYERS
+    only_warn: Collection[str] = ()
+
+
+@dataclass(frozen=True)
+class Build:
+    steps: list[Step]
+
+    @property
+    def blocked_by(self) -> list[str]:
+        return sorted(step.check_name or step.model for step in self.steps if step.status == FAILED)
+
+    @property
+    def skipped(self) -> int:
+        return sum(step.status == SKIPPED for step in self.steps)
+
+    @property
+    def published(self) -> bool:
+        return not self.blocked_by
+
+
+def build_warehouse(warehouse: Warehouse, suite: Suite = Suite(), audit: Store | None = None) -> Build:
+    """Build and test every model that can be trusted, and publish the marts if all can."""
+    audit = audit or warehouse.store.folder(AUDIT_FOLDER)
+    warehouse.parse_once()
+    build = Build([])
+    for layer in suite.layers:
+        unsound = {step.model for step in build.steps if step.status in (FAILED, SKIPPED)}
+        build_model = partial(_build_model, warehouse, audit, layer, unsound, suite.only_warn)
+        for model_steps in concurrently(warehouse.spark, build_model, layer.models):
+            build.steps.extend(model_steps)
+    if build.published:
+        warehouse.publish()
+    return build
 
 
 def _build_model(
-    warehouse: Warehouse, layer: Layer, unsound: set[str], only_warn: Collection[str], model: Model
+    warehouse: Warehouse, audit: Store, layer: Layer, unsound: set[str], only_warn: Collection[str], model: Model
 ) -> list[Step]:
     step = partial(Step, layer.name, model.name)
     checks = [replace(check, severity=Severity.WARN) if check.name in only_warn else check for check in model.checks]
@@ -58,13 +87,14 @@ def _build_model(
     if blockers := sorted(unsound.intersection(model.reads)):
         return unbuilt(SKIPPED, ", ".join(blockers))
     try:
-        if layer.is_stored:
-            warehouse.save(model.name)
-        else:
-            warehouse.declared(model.name)
+        warehouse.declared(model.name)
     except SchemaMismatch as mismatch:
         return unbuilt(FAILED, str(mismatch))
-    outcomes = run_checks(checks, warehouse, warehouse.store.folder(AUDIT_FOLDER))
+    if model.name in MARTS:
+        warehouse.keep(model.name)
+    elif layer.is_stored:
+        warehouse.save(model.name)
+    outcomes = run_checks(checks, warehouse, audit)
     tested = (step(outcome.check_name, outcome.severity, _status(outcome), outcome.violations) for outcome in outcomes)
     return [step(None, None, BUILT), *tested]
 

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.alerts.publication import alert_log
-from tallyhawk.ingest.bronze import file_years
-from tallyhawk.plans.full_build import STEP, build_warehouse
+from tallyhawk.functions.money import or_zero
+from tallyhawk.ingest.bronze import bronze_table, file_years, to_bronze
+from tallyhawk.ingest.member_service import RecordedService
+from tallyhawk.plans.full_build import STEP, Suite, build_warehouse
 from tallyhawk.plans.operational_run import run_operational_audit
 from tallyhawk.plans.rebuild import LOAD_CHECKS, rebuild_marts
-from tallyhawk.plans.refresh import ORIGIN_PREFIX, refresh_year
+from tallyhawk.plans.refresh import ORIGIN_PREFIX, Refresh, refresh_year
 from tallyhawk.quality.gate import AUDIT_FOLDER, Check
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
-from tallyhawk.sources.frames import small_frame
+from tallyhawk.sources.frames import side_by_side, small_frame
 from tallyhawk.sources.tables import Store
 from tallyhawk.warehouse.models import Warehouse
 
 _GATE_REPORT = """
     file_year int, check_name string, severity string, violations bigint, passed boolean, published boolean,
     serving_year int"""
+_REISSUE_REPORT = """
+    file_year int, bronze_rows bigint, data_as_of timestamp_ntz, failed_nodes string, skipped_nodes bigint,
+    published boolean, rows_new bigint, deviation_total decimal(38,2), alert_ids string"""
 
 
 def gated_mart_rebuild(
@@ -65,10 +70,43 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def reissue_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take each corrected file, newest first, through the whole chain, publishing only once the full suite passes.
+
+    Returns one row per run: what was stored, which models or checks failed, and the alerts that it added.
+    """
+    catalog, store, settings = FileCatalog(spark, data_dir), Store.at(spark, out_dir), Settings.from_env()
+    bronze, corrected = bronze_table(store), catalog.read("ledger_reissued")
+    if not bronze.was_created():
+        bronze.replace(to_bronze(catalog.read("ledger_raw")))
+    service = RecordedService(catalog.read("history_reissued"))
+    report = [
+        _describe(refresh_year(catalog, store, settings, year, corrected, Suite(), service))
+        for year in reversed(file_years(corrected))
+    ]
+    return store.save("reissue_report", small_frame(spark, report, _REISSUE_REPORT).coalesce(1))
+
+
+def _describe(run: Refresh) -> tuple:
+    warehouse, build = run.warehouse, run.rebuild
+    added = alert_log(warehouse.store).read().where(F.col("run_id") == (run.publication and run.publication.run_id))
+    bronze_rows, data_as_of, *alerts = side_by_side(
+        warehouse.bronze.agg(F.count("*").alias("bronze_rows")),
+        warehouse.load_span.select("newest_load"),
+        added.agg(
+            F.count("*").alias("rows_new"),
+            or_zero(F.sum("deviation_sum")).alias("deviation_total"),
+            F.expr("listagg(string(spender_id), ',') WITHIN GROUP (ORDER BY deviation_rank, spender_id) AS alert_ids"),
+        ),
+    ).first()
+    failed = ",".join(build.blocked_by) or None
+    return run.file_year, bronze_rows, data_as_of, failed, build.skipped, build.published, *alerts
+
+
 def warehouse_full_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and test every model in order, skipping what lies below a failure, and report each step."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
-    steps = [(number, *step) for number, step in enumerate(build_warehouse(warehouse), start=1)]
+    steps = [(number, *step) for number, step in enumerate(build_warehouse(warehouse).steps, start=1)]
     return warehouse.store.save("build_report", small_frame(spark, steps, f"step_no int, {STEP}").coalesce(1))
 
 

@@ -8,7 +8,7 @@ from tallyhawk.quality import entries
 from tallyhawk.quality.gate import Check, Outcome, Severity, run_checks
 from tallyhawk.quality.rules import duplicate_keys
 from tallyhawk.sources.tables import Store
-from tallyhawk.warehouse.models import MARTS, Warehouse
+from tallyhawk.warehouse.models import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -49,13 +49,11 @@ class Rebuild:
 def rebuild_marts(warehouse: Warehouse, audit: Store, checks: Sequence[Check] = LOAD_CHECKS) -> Rebuild:
     """Run the checks and, unless one with severity error fails, replace all marts.
 
-    The fact should be saved first, since every check and mart reads it. All marts are tested against
-    their declared schemas before the first one is replaced.
+    The fact should be saved first, since every check and mart reads it.
     """
     rebuild = Rebuild(run_checks(checks, warehouse, audit))
     if rebuild.published:
-        warehouse.declared(*MARTS)
-        warehouse.save_all(*MARTS)
+        warehouse.publish()
     else:
         logger.warning("marts not rebuilt; failed checks: %s; their rows are in %s", rebuild.blocked_by, audit.root)
     return rebuild

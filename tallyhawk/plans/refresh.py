@@ -4,7 +4,8 @@ Every step replaces its output or appends only what is missing, so a run that st
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +13,10 @@ from tallyhawk.alerts.publication import Publication, alert_log, compare_with_pu
 from tallyhawk.errors import EmptyInput
 from tallyhawk.ingest.bronze import bronze_table, load_years
 from tallyhawk.ingest.history import Extraction, ingest_histories
-from tallyhawk.plans.rebuild import Rebuild, rebuild_marts
-from tallyhawk.quality.gate import AUDIT_FOLDER
+from tallyhawk.ingest.member_service import MemberService, RecordedService
+from tallyhawk.plans.full_build import Build, Suite, build_warehouse
+from tallyhawk.plans.rebuild import LOAD_CHECKS, Rebuild, rebuild_marts
+from tallyhawk.quality.gate import AUDIT_FOLDER, Check
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog
 from tallyhawk.sources.tables import Store
@@ -32,43 +35,55 @@ class Refresh:
     file_year: int
     rows_loaded: int
     histories: Extraction
-    rebuild: Rebuild
+    warehouse: Warehouse
+    rebuild: Rebuild | Build
     publication: Publication | None = None
     snapshot_matches: bool | None = None
 
 
 def refresh_year(
-    source: Catalog, store: Store, settings: Settings, file_year: int, lines: DataFrame | None = None
+    source: Catalog,
+    store: Store,
+    settings: Settings,
+    file_year: int,
+    lines: DataFrame | None = None,
+    checks: Sequence[Check] | Suite = LOAD_CHECKS,
+    service: MemberService | None = None,
 ) -> Refresh:
     """Load one file, rebuild from all files loaded so far and, if the checks pass, publish the alerts.
 
     ``lines`` are the file's lines with their ``loaded_at``; by default they come from ``ledger_raw``.
-    A failed load raises before anything is transformed. Members without a history do not stop the
-    extraction, because the gate reports their entries and blocks on them.
+    ``checks`` are a list of checks on the fact, or a whole suite. Histories come from ``service`` or else
+    from ``history_responses``. A failed load or fetch raises before anything is transformed. Members
+    without a history do not stop the extraction, because the gate reports their entries and blocks on them.
     """
     rows_loaded = load_years(store, source.read("ledger_raw") if lines is None else lines, [file_year])
-    bronze, responses = bronze_table(store).read(), source.read("history_responses")
+    bronze = bronze_table(store).read()
+    responses = (service or RecordedService(source.read("history_responses"))).ask(bronze)
     histories = ingest_histories(
         store, bronze, responses, settings.history_failure_budget, use_cache=True, enforce_budget=False
     )
     warehouse = Warehouse(source, store, settings, bronze=bronze, history=histories.events)
-    warehouse.save_all(*STAR)
     audit = store.folder(AUDIT_FOLDER).folder(f"refresh_{file_year}")
-    rebuild = rebuild_marts(warehouse, audit)
-    if not rebuild.published:
-        return Refresh(file_year, rows_loaded, histories, rebuild)
-    return Refresh(file_year, rows_loaded, histories, rebuild, *_publish(warehouse, audit, file_year))
+    if isinstance(checks, Suite):
+        rebuild = build_warehouse(warehouse, checks, audit)
+    else:
+        warehouse.parse_once().save_all(*STAR)
+        rebuild = rebuild_marts(warehouse, audit, checks)
+    done = Refresh(file_year, rows_loaded, histories, warehouse, rebuild)
+    return _publish(done, audit) if rebuild.published else done
 
 
-def _publish(warehouse: Warehouse, audit: Store, file_year: int) -> tuple[Publication | None, bool | None]:
+def _publish(done: Refresh, audit: Store) -> Refresh:
+    warehouse = done.warehouse
     store, alerts = warehouse.store, warehouse.alerts
-    origin = f"{ORIGIN_PREFIX}{file_year}"
+    origin = f"{ORIGIN_PREFIX}{done.file_year}"
     try:
         publication = publish_alerts(store, alerts, warehouse.data_window, origin, warehouse.settings.now)
     except EmptyInput as nothing:
         logger.warning("%s", nothing)
-        return None, None
+        return done
     lists = compare_with_published(alerts, alert_log(store).read())
     if differences := audit.table("published_alerts").replace(lists.where("NOT is_match")):
         logger.error("the latest published snapshot differs from the metrics in %d positions", differences)
-    return publication, not differences
+    return replace(done, publication=publication, snapshot_matches=not differences)

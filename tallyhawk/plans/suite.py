@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhawk.errors import MissingInput
+from tallyhawk.functions.text import read_number
 from tallyhawk.plans.rebuild import LOAD_CHECKS
 from tallyhawk.quality import entries, freshness, reconciliation, series, versions
 from tallyhawk.quality.gate import Check, Severity
 from tallyhawk.quality.rules import duplicate_keys, null_values, orphans
 from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.schemas import INPUT_SCHEMAS
-from tallyhawk.warehouse.models import MARTS, Warehouse
+from tallyhawk.warehouse.models import DIMENSIONS, MARTS, Warehouse
 from tallyhawk.warehouse.scope import in_term, of_members
 
 
@@ -27,7 +28,10 @@ class Model:
 
 @dataclass(frozen=True)
 class Layer:
-    """Models that do not read each other. Unless they are stored, they stay views over their inputs."""
+    """Models that do not read each other. Unless they are stored, they stay views over their inputs.
+
+    Marts are at first stored only as candidates, which readers do not see.
+    """
 
     name: str
     is_stored: bool
@@ -49,11 +53,11 @@ def _fact_finds(column: str, dimension: str, key: str | None = None, severity: S
 
 
 def _missing_years(models: Warehouse) -> DataFrame:
-    return entries.year_coverage(models.bronze, models.fact, models.settings.expected_years).where("NOT passed")
+    return entries.year_coverage(models.bronze_totals, models.fact, models.settings.expected_years).where("NOT passed")
 
 
 def _unreconciled_fact(models: Warehouse) -> DataFrame:
-    return reconciliation.fact_reconciliation(models.bronze, models.fact).where("NOT passed")
+    return reconciliation.fact_reconciliation(models.bronze_totals, models.fact).where("NOT passed")
 
 
 def _series_gaps(models: Warehouse) -> DataFrame:
@@ -91,7 +95,8 @@ def _contradicted_cases(models: Warehouse) -> DataFrame:
         cases = models.catalog.read("known_cases")
     except MissingInput:
         cases = small_frame(models.spark, [], INPUT_SCHEMAS["known_cases"])
-    return versions.known_case_results(models.fact, cases, models.settings).where("contradictions > 0")
+    numbered = cases.withColumn("registry_id", read_number("registry_id"))
+    return versions.known_case_results(models.fact, numbered, models.settings).where("contradictions > 0")
 
 
 def _unreconciled_months(models: Warehouse) -> DataFrame:
@@ -144,7 +149,7 @@ _DIMENSIONS = [
 
 _FACT = Model(
     "fact",
-    ["entries", "events", "category_rules", "publication_breaks"],
+    ["entries", "events", "category_rules", "publication_breaks", *DIMENSIONS],
     [
         *LOAD_CHECKS,
         _filled("fact", "entry_hash"),
@@ -167,7 +172,7 @@ _FACT = Model(
 _MONTHLY = _keyed(
     "monthly_deviation",
     ["spender_id", "version_key", "period"],
-    ["fact"],
+    ["fact", "spender_dimension"],
     Check("monthly_reconciliation", _unreconciled_months),
     Check("allocation", _misallocated_months),
 )
@@ -179,7 +184,7 @@ _MARTS = [
     _keyed(
         "spend_concentration",
         ["spender_id", "state_code", "category_code", "vendor_key"],
-        ["fact", "vendor_dimension"],
+        ["fact", "spender_dimension", "vendor_dimension"],
     ),
     _keyed(
         "freshness_report",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhawk.quality.gate import Severity
 from tallyhawk.quality.rules import labelled_faults
 from tallyhawk.settings import Settings
-from tallyhawk.sources.frames import small_frame, union_all
+from tallyhawk.sources.frames import small_frame
 from tallyhawk.warehouse.dimensions import with_rules
 
 _ENTRY = ["entry_hash", "spender_id", "category_code", "period", "net_amount"]
@@ -62,14 +62,10 @@ def party_drift(attributed: DataFrame) -> DataFrame:
     return drifted.select("entry_hash", "spender_id", "period", "net_amount", "published_party", "party_at_spend")
 
 
-def year_coverage(bronze: DataFrame, entries: DataFrame, years: Sequence[int]) -> DataFrame:
+def year_coverage(bronze_totals: DataFrame, entries: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per expected file year: its raw rows, its entries, and whether it has both."""
-    expected = small_frame(bronze.sparkSession, [(year,) for year in years], "file_year int")
-    layers = {"expected": expected, "raw": bronze, "entry": entries}
-    rows = union_all(layer.select("file_year", F.lit(name).alias("layer")) for name, layer in layers.items())
-    counts = (
-        rows.where(F.col("file_year").isin(*years))
-        .groupBy("file_year")
-        .agg(F.expr("count_if(layer = 'raw') AS raw_rows"), F.expr("count_if(layer = 'entry') AS entry_count"))
-    )
+    expected = small_frame(entries.sparkSession, [(year,) for year in years], "file_year int")
+    raw = bronze_totals.select("file_year", "raw_rows")
+    staged = entries.groupBy("file_year").agg(F.count("*").alias("entry_count"))
+    counts = expected.join(raw, "file_year", "left").join(staged, "file_year", "left").fillna(0)
     return counts.withColumn("passed", F.expr("raw_rows > 0 AND entry_count > 0"))

@@ -16,7 +16,7 @@ from tallyhawk.quality.rules import duplicate_keys
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
 from tallyhawk.warehouse.fact import with_amount_flags
-from tallyhawk.warehouse.models import Warehouse
+from tallyhawk.warehouse.models import MART_COLUMNS, Warehouse
 from tallyhawk.warehouse.scope import in_term, of_members
 
 logger = logging.getLogger(__name__)
@@ -67,9 +67,9 @@ def version_assignment_check(spark: SparkSession, data_dir: str, out_dir: str |
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any row or cent is lost or doubled between the raw ledger, the fact and the monthly table."""
-    warehouse = Warehouse.over(spark, data_dir)
+    warehouse = Warehouse.over(spark, data_dir).parse_once()
     fact, monthly = warehouse.gather("fact", "monthly_deviation")
-    return reconciliation.fact_reconciliation(warehouse.bronze, fact).unionByName(
+    return reconciliation.fact_reconciliation(warehouse.bronze_totals, fact).unionByName(
         reconciliation.monthly_reconciliation(warehouse.entries, monthly, warehouse.settings)
     )
 
@@ -83,7 +83,7 @@ def allocation_check(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def metric_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all metric views tell the same totals."""
-    warehouse = Warehouse.over(spark, data_dir)
+    warehouse = Warehouse.over(spark, data_dir).parse_once(MART_COLUMNS)
     return reconciliation.metric_consistency(
         warehouse.metric_views(), warehouse.ranked(warehouse.entries), warehouse.party_misattribution
     )
@@ -92,7 +92,7 @@ def metric_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every expected yearly file reached both the raw ledger and the entries."""
     warehouse = Warehouse.over(spark, data_dir)
-    return entries.year_coverage(warehouse.bronze, warehouse.entries, warehouse.settings.expected_years)
+    return entries.year_coverage(warehouse.bronze_totals, warehouse.entries, warehouse.settings.expected_years)
 
 
 def series_gap_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

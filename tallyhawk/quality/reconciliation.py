@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import FINE_MONEY, MONEY, total
-from tallyhawk.functions.text import read_amount
 from tallyhawk.settings import Settings
 from tallyhawk.sources.frames import side_by_side
 from tallyhawk.warehouse.scope import of_members
@@ -20,10 +19,10 @@ _ALLOCATION_GAP = "1"
 _EXACT = "decimal(36,4)"
 
 
-def fact_reconciliation(bronze: DataFrame, fact: DataFrame) -> DataFrame:
+def fact_reconciliation(bronze_totals: DataFrame, fact: DataFrame) -> DataFrame:
     """Whether the fact has as many rows as the raw ledger, each once, and the same total."""
     figures = side_by_side(
-        bronze.agg(F.count("*").alias("raw_rows"), total(read_amount("net_amount")).alias("raw_net")),
+        bronze_totals.agg(F.sum("raw_rows").alias("raw_rows"), total("raw_net").alias("raw_net")),
         fact.agg(
             F.count("*").alias("fact_rows"),
             F.count_distinct("entry_hash").alias("fact_keys"),

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import precise_mean, rounded_quotient, settled
-from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.medians import with_median
 from tallyhawk.operators.ordering import top_rows, with_rank
 from tallyhawk.settings import Settings
@@ -27,7 +26,7 @@ def with_both_baselines(months: DataFrame) -> DataFrame:
         .agg(F.sum("month_spend").alias("cell_spend"), precise_mean("month_spend").alias("mean"))
     )
     in_money = compared.withColumn("median", F.expr("cast(median AS decimal(19,1)) * 0.01"))
-    return in_money.join(as_lookup(means), CELL)
+    return in_money.join(means, CELL)
 
 
 def cell_baselines(compared_months: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import MONEY, floor_to_money, rounded_quotient, share, total
-from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.medians import with_median
 from tallyhawk.operators.ordering import with_rank
 from tallyhawk.warehouse.schemas import column_names
@@ -71,7 +70,7 @@ def approx_peer_baseline(months: DataFrame, accuracy: int = 500) -> DataFrame:
     totals = months.where("is_peer").select(*CELL, F.col("month_spend").cast("double").alias("total"))
     medians = totals.groupBy(*CELL).agg(F.percentile_approx("total", 0.5, accuracy).alias("approx_median"))
     spreads = (
-        totals.join(as_lookup(medians), CELL)
+        totals.join(medians, CELL)
         .groupBy(*CELL, "approx_median")
         .agg(
             F.count("*").alias("peer_count"),

@@ -43,18 +43,22 @@ def data_window(monthly: DataFrame, freshness: DataFrame) -> DataFrame:
     return side_by_side(window, load)
 
 
-def metric_context(window: DataFrame, misattribution: DataFrame, breaks: DataFrame, settings: Settings) -> DataFrame:
-    """One row that a reader needs beside any metric. The age is that at the time of reading."""
+def metric_basis(window: DataFrame, misattribution: DataFrame, breaks: DataFrame) -> DataFrame:
+    """One row: the data window, the misattributed spend and the first break."""
     # What one party would gain another would lose, so the summed errors count each amount twice.
     misattributed = rounded_quotient(F.sum(F.abs("spend_error")), F.lit(2), 2).cast(MONEY)
     first_break = F.min(F.struct("break_start", "category_code"))
-    context = side_by_side(
+    return side_by_side(
         window,
         misattribution.agg(misattributed.alias("misattributed_spend")),
         breaks.where("break_start IS NOT NULL").agg(
             first_break["category_code"].alias("break_category"), first_break["break_start"].alias("break_start")
         ),
     )
+
+
+def metric_context(basis: DataFrame, settings: Settings) -> DataFrame:
+    """One row that a reader needs beside any metric. The age is that at the time of reading."""
     age = whole_seconds_since("data_as_of", settings.now)
     ages = {"age_hours": age / SECONDS_PER_HOUR, "within_sla": age <= settings.sla_hours * SECONDS_PER_HOUR}
-    return context.withColumns(ages).selectExpr(*column_names("metric_context"))
+    return basis.withColumns(ages).selectExpr(*column_names("metric_context"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.ingest.bronze import to_bronze
+from tallyhawk.errors import IncompleteWrite
+from tallyhawk.ingest.bronze import to_bronze, total_years
 from tallyhawk.ingest.history import flatten_histories, latest_histories
 from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.parsing import before_parsing
@@ -21,7 +23,7 @@ from tallyhawk.sources.catalog import Catalog, FileCatalog
 from tallyhawk.sources.frames import parse_schema
 from tallyhawk.sources.schemas import require_schema
 from tallyhawk.sources.tables import Store, Table
-from tallyhawk.sources.workspace import checkpoint
+from tallyhawk.sources.workspace import as_parquet, checkpoint
 from tallyhawk.warehouse import (
     baselines,
     concentration,
@@ -48,6 +50,16 @@ MARTS = (
 )
 METRIC_VIEWS = ("spender_metrics", "party_deviation", "category_excess", "vendor_pareto", "metric_context")
 
+# What one build publishes together: the marts, and what readers would otherwise derive from them on every read.
+SERVED = (*MARTS, "category_excess", "vendor_pareto", "metric_basis", "served_categories")
+
+# The typed columns that the ranking is made from, and those that all marts are.
+RANKING_COLUMNS = (
+    *("spender_id", "registry_id", "is_office", "spender_name", "term"),
+    *("period", "reference_date", "net_amount", "loaded_at"),
+)
+MART_COLUMNS = (*RANKING_COLUMNS, "category_code", "category_name", "vendor_key", "vendor_doc", "vendor_name")
+
 _PARTITIONS = {"fact": ["file_year"]}
 
 # Once stored, these tables are the cheapest source of the models that they extend.
@@ -55,6 +67,7 @@ _ALSO_SERVES = {
     "fact": ("measures", "attributed"),
     "spender_profile": ("named_ranking",),
     "spend_concentration": ("vendor_shares",),
+    "metric_basis": ("data_window",),
 }
 
 
@@ -85,6 +98,7 @@ class Warehouse:
         self.store = store
         self.settings = settings
         self.spark = store.spark
+        self.build_id = uuid.uuid4().hex
         self._models: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
         for name, rows in given.items():
@@ -97,9 +111,20 @@ class Warehouse:
 
     @classmethod
     def published(cls, catalog: Catalog, store: Store, settings: Settings) -> Warehouse:
-        """The marts as last published. Their metric views are served without touching the ledger."""
+        """What was last published. Its metric views are served without touching the ledger.
+
+        Raises:
+            IncompleteWrite: If a build stopped between two tables, so that they tell different stories.
+        """
         warehouse = cls(catalog, store, settings)
-        concurrently(store.spark, lambda name: warehouse._bind(name, warehouse.table(name).read_existing()), MARTS)
+
+        def bind(name: str) -> str:
+            table = warehouse.table(name)
+            warehouse._bind(name, table.read_existing())
+            return table.mark()
+
+        if len(set(concurrently(store.spark, bind, SERVED))) > 1:
+            raise IncompleteWrite(f"the marts in {store.root} come from different builds; rebuild them")
         return warehouse
 
     def table(self, name: str) -> Table:
@@ -108,12 +133,36 @@ class Warehouse:
     def save(self, name: str) -> DataFrame:
         """Replace a model's table, refusing rows that differ from its declared schema."""
         table = self.table(name)
-        table.replace(getattr(self, name))
+        table.replace(getattr(self, name), self.build_id)
         return self._bind(name, table.read())
 
     def save_all(self, *names: str) -> None:
         concurrently(self.spark, self.save, names)
 
+    def publish(self) -> None:
+        """Replace everything that is served. All marts are tested against their schemas before the first is."""
+        self.declared(*MARTS)
+        self.save_all(*MARTS)
+        self.save_all(*SERVED[len(MARTS) :])
+
+    def parse_once(self, columns: Sequence[str] | None = None) -> Warehouse:
+        """Store the typed entries in the shared folder, for a job whose models would each parse the text again.
+
+        Without ``columns`` all are stored, and the rejects with them. The histories are read meanwhile.
+        """
+
+        def parse() -> None:
+            if columns:
+                self._bind("entries", as_parquet(self.entries.select(*columns)))
+                return
+            parsed = as_parquet(staging.parse_ledger(before_parsing(self.bronze)))
+            self._bind("rejects", parsed.where("rejected IS NOT NULL").select("rejected.*"))
+            whole = self._bind("whole_entries", parsed.where("rejected.entry_hash IS NULL").drop("rejected"))
+            self._bind("entries", staging.with_keys(whole))
+
+        together(self.spark, parse, lambda: self.versions)
+        return self
+
     def keep(self, name: str) -> DataFrame:
         """Checkpoint a model that will be read several times, without publishing it."""
         return self._bind(name, checkpoint(getattr(self, name)))
@@ -152,6 +201,11 @@ class Warehouse:
     def bronze(self) -> DataFrame:
         return to_bronze(self.catalog.read("ledger_raw"))
 
+    @model
+    def bronze_totals(self) -> DataFrame:
+        """Counted apart from staging, so that the fact can be reconciled with it."""
+        return checkpoint(total_years(self.bronze))
+
     @model
     def history(self) -> DataFrame:
         return flatten_histories(latest_histories(self.catalog.read("history_responses")))
@@ -327,6 +381,11 @@ class Warehouse:
 
     # Metric views, which read nothing but marts and the hand-kept breaks
 
+    @model
+    def served_categories(self) -> DataFrame:
+        """The category dimension as of the published marts. The dimension itself is replaced before any gate."""
+        return self.category_dimension
+
     @model
     def spender_metrics(self) -> DataFrame:
         return metrics.spender_metrics(self.spender_profile, self.settings)
@@ -347,8 +406,10 @@ class Warehouse:
     def data_window(self) -> DataFrame:
         return metrics.data_window(self.monthly_deviation, self.freshness_report)
 
+    @model
+    def metric_basis(self) -> DataFrame:
+        return metrics.metric_basis(self.data_window, self.party_misattribution, self.publication_breaks)
+
     @model
     def metric_context(self) -> DataFrame:
-        return metrics.metric_context(
-            self.data_window, self.party_misattribution, self.publication_breaks, self.settings
-        )
+        return metrics.metric_context(self.metric_basis, self.settings)

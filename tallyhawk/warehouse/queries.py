@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.warehouse import baselines, coverage, deviation, evidence, staging
 from tallyhawk.warehouse.export import export_views, register_views, summarise_export
-from tallyhawk.warehouse.models import STAR, Warehouse
+from tallyhawk.warehouse.models import MART_COLUMNS, RANKING_COLUMNS, STAR, Warehouse
 
 
 def ledger_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dimensions, the fact and the rejects, and return the fact's keys, amount and flags."""
-    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    warehouse = Warehouse.over(spark, data_dir, out_dir).parse_once()
     warehouse.save_all(*STAR)
     fact = warehouse.fact
     return fact.selectExpr(
@@ -107,7 +107,7 @@ def vendor_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spender_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ranked member with deviation, vendor concentration, party trajectory and alert flag."""
-    return Warehouse.over(spark, data_dir).spender_metrics
+    return Warehouse.over(spark, data_dir).parse_once([*RANKING_COLUMNS, "vendor_key"]).spender_metrics
 
 
 def party_deviation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,12 +117,12 @@ def party_deviation(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def party_misattribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend that each party would gain or lose if history were booked to members' current parties."""
-    return Warehouse.over(spark, data_dir).party_misattribution
+    return Warehouse.over(spark, data_dir).parse_once(RANKING_COLUMNS).party_misattribution
 
 
 def spend_concentration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each member's spend by category and vendor, with its shares and the excess over the state."""
-    return Warehouse.over(spark, data_dir, out_dir).save("spend_concentration")
+    return Warehouse.over(spark, data_dir, out_dir).parse_once(MART_COLUMNS).save("spend_concentration")
 
 
 def category_excess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,23 +132,24 @@ def category_excess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's vendors by spend, with the running share of the member's total."""
-    return Warehouse.over(spark, data_dir).vendor_pareto
+    return Warehouse.over(spark, data_dir).parse_once(MART_COLUMNS).vendor_pareto
 
 
 def metric_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window, data age, misattributed spend and first break behind the metrics."""
-    return Warehouse.over(spark, data_dir).metric_context
+    return Warehouse.over(spark, data_dir).parse_once(RANKING_COLUMNS).metric_context
 
 
 def metric_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register the metric views, export them as Parquet and CSV, and total what the files hold."""
-    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    warehouse = Warehouse.over(spark, data_dir, out_dir).parse_once(MART_COLUMNS)
     return summarise_export(export_views(register_views(warehouse), warehouse.store.folder("export")))
 
 
 def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories and ten vendors that best explain each alert."""
-    return evidence.alert_drilldown(*Warehouse.over(spark, data_dir).gather("top_of_ranking", "vendor_shares"))
+    warehouse = Warehouse.over(spark, data_dir).parse_once(MART_COLUMNS)
+    return evidence.alert_drilldown(*warehouse.gather("top_of_ranking", "vendor_shares"))
 
 
 def metric_trace(spark: SparkSession, data_dir: str) -> DataFrame:

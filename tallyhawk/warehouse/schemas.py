@@ -7,6 +7,10 @@ _SPENDER_DEVIATION = """
     mean_spend decimal(18,2), mean_median decimal(18,2), deviation_sum decimal(38,2),
     relative_deviation double, mean_z double, deviation_rank bigint"""
 
+_CATEGORY = """
+    category_code bigint, category_name string, expense_group string, allows_negative boolean,
+    negative_reason string"""
+
 SCHEMAS = {
     "spender_dimension": """
         version_key string, spender_id bigint, registry_id bigint, version_no int, spender_name string,
@@ -15,9 +19,8 @@ SCHEMAS = {
     "vendor_dimension": """
         vendor_key string, vendor_hash string, vendor_doc string, doc_kind string, vendor_name string,
         spelling_count bigint, first_period date, last_period date""",
-    "category_dimension": """
-        category_code bigint, category_name string, expense_group string, allows_negative boolean,
-        negative_reason string""",
+    "category_dimension": _CATEGORY,
+    "served_categories": _CATEGORY,
     "calendar_dimension": """
         calendar_day date, calendar_year int, calendar_month int, period date, iso_weekday int,
         is_weekend boolean, is_closed boolean, is_comparable boolean""",
@@ -64,6 +67,9 @@ SCHEMAS = {
     "vendor_pareto": """
         spender_id bigint, vendor_key string, vendor_name string, spend decimal(38,2), entry_count bigint,
         vendor_position bigint, spend_share double, running_share double""",
+    "metric_basis": """
+        window_start date, window_end date, window_months bigint, latest_period date,
+        data_as_of timestamp_ntz, misattributed_spend decimal(38,2), break_category bigint, break_start date""",
     "metric_context": """
         window_start date, window_end date, window_months bigint, latest_period date,
         data_as_of timestamp_ntz, age_hours double, within_sla boolean, misattributed_spend decimal(38,2),

@@ -57,9 +57,19 @@ def stage_ledger(bronze: DataFrame) -> DataFrame:
 
     Columns that are not published fields, such as the origin of a line, are carried along.
     """
+    return _typed(bronze.where(is_entry()))
+
+
+def parse_ledger(bronze: DataFrame) -> DataFrame:
+    """Entries and rejects in one pass: the columns of ``stage_ledger``, and for a reject its line as ``rejected``."""
+    marked = bronze.withColumn("rejected", F.when(~is_true(is_entry()), F.struct(*bronze.columns)))
+    return _typed(marked)
+
+
+def _typed(lines: DataFrame) -> DataFrame:
     typed = _typed_columns()
-    carried = (name for name in bronze.columns if name not in typed and name not in LEDGER_FIELDS)
-    return bronze.where(is_entry()).select(*typed.values(), *carried)
+    carried = (name for name in lines.columns if name not in typed and name not in LEDGER_FIELDS)
+    return lines.select(*typed.values(), *carried)
 
 
 @cache

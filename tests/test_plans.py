@@ -1,20 +1,21 @@
 """Whole chains: good data gets through, bad data does not, and any run can be repeated."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhawk.alerts.publication import alert_log, publication_log
-from tallyhawk.errors import EmptyInput, SchemaMismatch
+from tallyhawk.errors import EmptyInput, IncompleteWrite, SchemaMismatch
 from tallyhawk.plans import queries
-from tallyhawk.plans.full_build import BUILT, FAILED, PASSED, SKIPPED, WARNED, build_warehouse
+from tallyhawk.plans.full_build import BUILT, FAILED, PASSED, SKIPPED, WARNED, Suite, build_warehouse
 from tallyhawk.plans.rebuild import rebuild_marts
 from tallyhawk.plans.refresh import refresh_year
 from tallyhawk.plans.suite import LAYERS
 from tallyhawk.warehouse.models import MARTS, METRIC_VIEWS, Warehouse
 from tests.helpers import assert_same_rows, data_files, stated, values
-from tests.rows import LOADED_AT, line, sound_tables
+from tests.rows import LOADED_AT, event, line, response, sound_tables
 
 
 def mart_files(store) -> dict:
@@ -79,16 +80,48 @@ def test_models_read_only_earlier_layers():
     assert len(names) == len(set(names))
 
 
-def test_sound_data_passes_the_whole_suite(store, inputs, settings):
-    steps = build_warehouse(Warehouse(inputs(**sound_tables()), store, settings), only_warn=["year_coverage"])
+def test_only_a_build_that_passes_the_whole_suite_changes_what_is_served(store, inputs, settings):
+    tables, suite = sound_tables(), Suite(only_warn=["year_coverage"])
+    steps = build_warehouse(Warehouse(inputs(**tables), store, settings), suite).steps
     unusual = [(step.check_name, step.status, step.violations) for step in steps if step.status not in (BUILT, PASSED)]
     assert unusual == [("year_coverage", WARNED, 2)]
-    assert all(mart_files(store).values())
+    good = mart_files(store)
+    assert all(good.values())
+
+    at_one_instant = [event(), event("BLUE", at="2023-06-01"), event("GREEN", at="2023-06-01")]
+    faulty = inputs(**tables | {"history_responses": [*tables["history_responses"], response(1, at_one_instant)]})
+    build = build_warehouse(Warehouse(faulty, store, settings), suite)
+    assert build.blocked_by == ["version_window"]
+    assert {step.model for step in build.steps if step.status == SKIPPED} == {"fact", *MARTS, *METRIC_VIEWS}
+    stale = build_warehouse(Warehouse(inputs(**tables), store, replace(settings, sla_hours=1)), suite)
+    assert stale.blocked_by == ["sla"] and mart_files(store) == good
+
+    assert Warehouse.published(faulty, store, settings).alerts.count() == 6
+    Warehouse(faulty, store, settings).save("monthly_deviation")
+    with pytest.raises(IncompleteWrite, match="different builds"):
+        Warehouse.published(faulty, store, settings)
+
+
+def test_corrected_files_are_published_only_once_no_month_is_lost(spark, inputs, monkeypatch):
+    monkeypatch.setenv("TALLYHAWK_EXPECTED_YEARS", "2023,2024")
+    tables = sound_tables()
+    lines, verified = tables["ledger_raw"], {"change_date": date(2020, 1, 1), "party_before": "OLD", "party_after": "RED"}
+    catalog = inputs(
+        ledger_raw=[row for row in lines if (row["period_year"], row["period_month"]) != ("2023", "04")],
+        ledger_reissued=lines,
+        history_reissued=tables["history_responses"],
+        category_rules=tables["category_rules"],
+        known_cases=[{"case_id": 1, "registry_id": " 01001", **verified}],
+    )
+    assert values(queries.reissue_refresh(spark, catalog.folder).drop("skipped_nodes")) == [
+        (2023, 144, LOADED_AT, None, True, 6, 0, "6,5,4,3,2,1"),
+        (2024, 138, LOADED_AT, "series_gap", False, 0, 0, None),
+    ]
 
 
 def test_only_what_lies_below_a_failure_is_skipped(store, inputs, settings):
     two_years = replace(settings, expected_years=(2023, 2024))
-    steps = build_warehouse(Warehouse(inputs(**with_lines(line(net="-1"))), store, two_years))
+    steps = build_warehouse(Warehouse(inputs(**with_lines(line(net="-1"))), store, two_years)).steps
     failures = [(step.model, step.check_name) for step in steps if step.status == FAILED]
     assert failures == [("fact", "forbidden_negative")]
     assert {step.model for step in steps if step.status == SKIPPED} == {*MARTS, *METRIC_VIEWS}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhawk.quality import entries, freshness, reconciliation, rules, series, versions
 from tallyhawk.quality.gate import audited
 from tallyhawk.sources.frames import small_frame
-from tallyhawk.sources.schemas import INPUT_SCHEMAS
 from tallyhawk.warehouse.models import Warehouse
 from tests.helpers import values
 from tests.rows import AIR, NOW, RULES, closing_line, event, line, response
@@ -98,7 +97,7 @@ def test_known_cases_count_contradictions(spark, inputs, store, settings):
     history = response(1, [event("RED"), event("BLUE", at="2023-03-15T10:15")])
     catalog = inputs(ledger_raw=[line(issued_at=f"2023-03-{day}") for day in (14, 15, 16)], history_responses=[history])
     verified = [(registry_id, date(2023, 3, 15), "RED", "BLUE") for registry_id in (1001, 1002)]
-    cases = small_frame(spark, verified, INPUT_SCHEMAS["known_cases"])
+    cases = small_frame(spark, verified, "registry_id bigint, change_date date, party_before string, party_after string")
     results = versions.known_case_results(Warehouse(catalog, store, settings).attributed, cases, settings)
     counts = values(results, "registry_id", "entries_before", "entries_after", "contradictions")
     assert counts == [(1001, 1, 2, 1), (1002, 0, 0, 0)]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold on large, skewed data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.ordering import top_rows_per_group, with_positions, with_rank
 from tallyhawk.operators.temporal import point_in_time_join
 from tallyhawk.queries import named_queries
+from tallyhawk.sources.catalog import FileCatalog
 from tests.helpers import final_plan, large_data_strategies, sql_conf
+from tests.rows import sound_tables
 
 # Makes a few megabytes count as a skewed partition.
 SENSITIVE_TO_SKEW = {
@@ -76,3 +79,32 @@ def test_scans_read_only_the_columns_that_they_need(spark, awkward, name, column
         plan = final_plan(named_queries()[name](spark, awkward))
     assert set(re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1])) == columns
     assert pushed in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "spender_metrics",
+        "star_schema_build",
+        "metric_export",
+        "operational_load",
+        "metric_consistency_check",
+        "warehouse_full_build",
+    ],
+)
+def test_a_job_reads_the_raw_ledger_at_most_twice(spark, inputs, monkeypatch, name):
+    monkeypatch.setenv("TALLYHAWK_EXPECTED_YEARS", "2023,2024")
+    tables, lines_read, real_read = sound_tables(), spark.sparkContext.accumulator(0), FileCatalog.read
+
+    def count(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    def read(catalog, table):
+        rows = real_read(catalog, table)
+        return rows.mapInArrow(count, rows.schema) if table == "ledger_raw" else rows
+
+    with mock.patch.object(FileCatalog, "read", read):
+        assert named_queries()[name](spark, inputs(**tables).folder).collect()
+    assert 1 <= lines_read.value / len(tables["ledger_raw"]) <= 2
