@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.alerts.publication import ALERT_KEY
+from tallyhawk.alerts.publication import ALERT_KEY, Target
 from tallyhawk.functions.dates import moment
-from tallyhawk.operators.keyed import latest_per_key
+from tallyhawk.operators.keyed import latest_per_key, with_new_ids
+from tallyhawk.sources.database import DatabaseLog
 from tallyhawk.sources.schemas import INPUT_SCHEMAS
-from tallyhawk.sources.tables import Log, Store
+from tallyhawk.sources.tables import Log
 from tallyhawk.sources.workspace import checkpoint
 
 # The verdicts that an auditor can give, and the status of an alert without any.
@@ -22,8 +23,8 @@ VERDICTS = (IN_REVIEW, CLEARED, REFERRED)
 DECISION_ORDER = ["recorded_at", "decision_id"]
 
 
-def decision_log(store: Store) -> Log:
-    return store.log("decision_log", INPUT_SCHEMAS["audit_decisions"])
+def decision_log(target: Target) -> Log | DatabaseLog:
+    return target.log("decision_log", INPUT_SCHEMAS["audit_decisions"])
 
 
 def valid_decisions(decisions: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -31,7 +32,19 @@ def valid_decisions(decisions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return decisions.where(F.col("verdict").isin(*VERDICTS)).join(snapshots.select(*ALERT_KEY), ALERT_KEY, "left_semi")
 
 
-def record_decisions(store: Store, submitted: DataFrame, snapshots: DataFrame, user: str, now: datetime) -> DataFrame:
+def import_decisions(target: Target, decisions: DataFrame, snapshots: DataFrame) -> int:
+    """Take over the valid decisions recorded elsewhere that the log lacks, with their own authors and times."""
+    log = decision_log(target)
+    return log.append(valid_decisions(decisions, snapshots).join(log.read(), "decision_id", "left_anti"))
+
+
+def new_decisions(target: Target, alerts: DataFrame, verdict: str, note: str | None) -> DataFrame:
+    """A submission for each of the alerts, under ids that the target's log has not used."""
+    drafts = alerts.select(*ALERT_KEY, F.lit(verdict).alias("verdict"), F.lit(note).cast("string").alias("note"))
+    return with_new_ids(drafts, decision_log(target).read(), "decision_id")
+
+
+def record_decisions(target: Target, submitted: DataFrame, snapshots: DataFrame, user: str, now: datetime) -> DataFrame:
     """Append the valid decisions that the log lacks, and return every submission with its ``outcome``.
 
     Author and time are stamped by the system, whatever was submitted, so neither can be forged. A
@@ -47,7 +60,7 @@ def record_decisions(store: Store, submitted: DataFrame, snapshots: DataFrame, u
             "decision_id", "spender_id", "data_as_of", "verdict", "note", outcome.alias("outcome")
         )
     )
-    log = decision_log(store)
+    log = decision_log(target)
     new = reviewed.where("outcome = 'recorded'").join(log.read(), "decision_id", "left_anti")
     log.append(new.drop("outcome").withColumns({"recorded_by": F.lit(user), "recorded_at": moment(now)}))
     stamps = log.read().selectExpr("decision_id", "'recorded' AS outcome", "recorded_by", "recorded_at")
@@ -57,5 +70,6 @@ def record_decisions(store: Store, submitted: DataFrame, snapshots: DataFrame, u
 
 def with_latest_decision(alerts: DataFrame, decisions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add each spender's latest valid decision from any snapshot, so a new load reopens no case."""
-    latest = latest_per_key(valid_decisions(decisions, snapshots).drop("data_as_of"), ["spender_id"], DECISION_ORDER)
+    own = decisions.join(alerts.select("spender_id"), "spender_id", "left_semi")
+    latest = latest_per_key(valid_decisions(own, snapshots).drop("data_as_of"), ["spender_id"], DECISION_ORDER)
     return alerts.join(latest.drop("decision_id"), "spender_id", "left").fillna({"verdict": PENDING})

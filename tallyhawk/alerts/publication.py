@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhawk.errors import EmptyInput
 from tallyhawk.functions.dates import moment
 from tallyhawk.operators.ordering import top_rows, with_positions
+from tallyhawk.session import together
 from tallyhawk.sources.database import Database, DatabaseLog
 from tallyhawk.sources.frames import cast_to, small_frame
 from tallyhawk.sources.tables import Log, Store
@@ -25,11 +26,14 @@ ALERTS = """
     data_as_of timestamp_ntz, spender_id bigint, spender_name string, current_party string, state_code string,
     deviation_rank int, deviation_sum decimal(18,2), relative_deviation decimal(18,4), months_above int,
     months_spent int, window_start date, window_end date, published_at timestamp_ntz, run_id string,
-    origin string"""
+    origin string, rows_received bigint"""
 PUBLICATIONS = """
     run_id string, origin string, data_as_of timestamp_ntz, published_at timestamp_ntz, rows_received bigint,
     rows_new bigint"""
 
+# Where the auditors' logs are kept.
+Target = Store | Database
+
 
 class Publication(NamedTuple):
     run_id: str
@@ -40,32 +44,38 @@ class Publication(NamedTuple):
     rows_new: int
 
 
-def alert_log(target: Store | Database) -> Log | DatabaseLog:
+def alert_log(target: Target) -> Log | DatabaseLog:
     return target.log("alert_log", ALERTS)
 
 
-def publication_log(target: Store | Database) -> Log | DatabaseLog:
+def publication_log(target: Target) -> Log | DatabaseLog:
     return target.log("publication_log", PUBLICATIONS)
 
 
-def import_snapshots(store: Store, snapshots: DataFrame) -> int:
+def import_snapshots(target: Target, snapshots: DataFrame) -> int:
     """Take over the alerts published elsewhere that the log lacks. They have no ``run_id``."""
-    log = alert_log(store)
+    log = alert_log(target)
     new = snapshots.join(log.read(), ALERT_KEY, "left_anti")
-    return log.append(cast_to(new.withColumns({"run_id": F.lit(None), "origin": F.lit("import")}), ALERTS))
+    stamps = {"run_id": F.lit(None), "origin": F.lit("import"), "rows_received": F.lit(None)}
+    return log.append(cast_to(new.withColumns(stamps), ALERTS))
 
 
 def publish_alerts(
-    target: Store | Database, alerts: DataFrame, window: DataFrame, origin: str, now: datetime, dry_run: bool = False
+    target: Target, alerts: DataFrame, window: DataFrame, origin: str, now: datetime, dry_run: bool = False
 ) -> Publication:
     """Append the alerts that the log lacks for this load, and log the run.
 
     ``window`` is the one row that says which load and months the alerts come from. A dry run only counts.
+    Each alert carries all that there is to say about its run. If an earlier run stopped between its
+    two appends, it is therefore logged now, and the logged ``rows_new`` always add up to the alerts.
 
     Raises:
         EmptyInput: If nobody is in alert, which means that the ranking itself is empty.
     """
-    run_id, basis = uuid.uuid4().hex, window.first()
+    run_id = uuid.uuid4().hex
+    basis, (offered, received), _ = together(
+        target.spark, window.first, lambda: counted_checkpoint(alerts), lambda: dry_run or _log_stopped_runs(target)
+    )
     stamps = {
         "data_as_of": moment(basis["data_as_of"]),
         "window_start": F.lit(basis["window_start"]),
@@ -73,8 +83,9 @@ def publish_alerts(
         "published_at": moment(now),
         "run_id": F.lit(run_id),
         "origin": F.lit(origin),
+        "rows_received": F.lit(received),
     }
-    stamped, received = counted_checkpoint(cast_to(alerts.withColumns(stamps), ALERTS))
+    stamped = cast_to(offered.withColumns(stamps), ALERTS)
     if not received:
         raise EmptyInput("no spender is in alert, so there is nothing to publish")
     log = alert_log(target)
@@ -85,6 +96,22 @@ def publish_alerts(
     return run
 
 
+def _log_stopped_runs(target: Target) -> None:
+    alerts, runs = alert_log(target), publication_log(target)
+    if alerts.exists():
+        published = alerts.read().where("run_id IS NOT NULL").groupBy(*Publication._fields[:-1])
+        unlogged = published.agg(F.count("*").alias("rows_new")).join(runs.read(), "run_id", "left_anti")
+        if not unlogged.isEmpty():
+            runs.append(unlogged)
+
+
+def recent_runs(target: Target, k: int = 10) -> DataFrame:
+    """The ``k`` latest runs in a target's log, also those that added nothing."""
+    runs = publication_log(target).read().withColumnRenamed("published_at", "executed_at")
+    latest = top_rows(runs, [F.desc("executed_at"), "rows_new", "run_id"], k, "top_position")
+    return latest.select("top_position", "executed_at", "origin", "data_as_of", "rows_received", "rows_new")
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("data_as_of") == snapshots.agg(F.max("data_as_of")).scalar())
 

@@ -1,29 +1,66 @@
 """Alert and decision jobs over a folder of input tables."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.alerts import publication, queue, triage
-from tallyhawk.alerts.decisions import record_decisions
+from tallyhawk.alerts.decisions import import_decisions, record_decisions
+from tallyhawk.session import concurrently
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
 from tallyhawk.sources.tables import Store
-from tallyhawk.warehouse.models import Warehouse
+from tallyhawk.warehouse.models import RANKING_COLUMNS, Warehouse
 
 
 def alert_publication(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, origin: str = "manual"
 ) -> DataFrame:
     """Publish today's alerts on top of the earlier ones, and return the whole log with the added rows marked."""
-    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    warehouse = _ready_to_publish(spark, data_dir, out_dir)
     store = warehouse.store
-    publication.import_snapshots(store, _snapshots(spark, data_dir))
-    alerts, window = warehouse.gather("alerts", "data_window")
-    run = publication.publish_alerts(store, alerts, window, origin, warehouse.settings.now)
+    run = publication.publish_alerts(store, *warehouse.gather("alerts", "data_window"), origin, warehouse.settings.now)
     log = publication.alert_log(store).read()
-    return log.withColumn("is_new", F.col("run_id").eqNullSafe(run.run_id)).drop("run_id", "origin")
+    return log.withColumn("is_new", F.col("run_id").eqNullSafe(run.run_id)).drop("run_id", "origin", "rows_received")
+
+
+def publication_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    origins: Sequence[str] = ("schedule", "manual"),
+    interval: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Publish today's alerts once per origin, and list the latest runs, also those that added nothing."""
+    warehouse = _ready_to_publish(spark, data_dir, out_dir)
+    alerts, window = concurrently(spark, warehouse.keep, ("alerts", "data_window"))
+    for number, origin in enumerate(origins):
+        publication.publish_alerts(warehouse.store, alerts, window, origin, warehouse.settings.now + number * interval)
+    return publication.recent_runs(warehouse.store)
+
+
+def audit_desk_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: publication.Target | None = None,
+    user: str = "audit_desk",
+    note: str = "receipts requested",
+    review_after: timedelta = timedelta(minutes=30),
+) -> DataFrame:
+    """Publish the alerts, take the first pending case into review, and return the updated queue.
+
+    All three steps use one ``target``: a database, or by default the logs in ``out_dir``.
+    """
+    warehouse = _ready_to_publish(spark, data_dir, out_dir, target)
+    target, now = target or warehouse.store, warehouse.settings.now
+    import_decisions(target, _decisions(spark, data_dir), _snapshots(spark, data_dir))
+    publication.publish_alerts(target, *warehouse.gather("alerts", "data_window"), user, now)
+    queue.take_next_case(target, user, note, now + review_after)
+    details = ("relative_deviation", "months_above", "months_spent", "window_start", "window_end")
+    return queue.stored_queue(target).drop(*details)
 
 
 def decision_recording(
@@ -41,7 +78,7 @@ def audit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_audit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit queue straight from today's metrics, before they are published."""
-    alerts = Warehouse.over(spark, data_dir).alerts
+    alerts = Warehouse.over(spark, data_dir).parse_once(RANKING_COLUMNS).alerts
     return queue.live_audit_queue(alerts, _snapshots(spark, data_dir), _decisions(spark, data_dir))
 
 
@@ -67,6 +104,15 @@ def alert_triage_model(spark: SparkSession, data_dir: str, holdout_start: date =
     return triage.score_alerts(labelled, holdout_start)
 
 
+def _ready_to_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None, target: publication.Target | None = None
+) -> Warehouse:
+    """The warehouse, after the target has taken over the alerts that were published earlier."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    publication.import_snapshots(target or warehouse.store, _snapshots(spark, data_dir))
+    return warehouse.parse_once(RANKING_COLUMNS)
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return FileCatalog(spark, data_dir).read("alert_snapshots")
 

@@ -1,18 +1,29 @@
 """The auditors' queue: the alerts to work on, each with its current status."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from tallyhawk.alerts.decisions import with_latest_decision
-from tallyhawk.alerts.publication import latest_snapshot
-from tallyhawk.operators.ordering import with_positions
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhawk.alerts.decisions import (
+    IN_REVIEW,
+    PENDING,
+    decision_log,
+    new_decisions,
+    record_decisions,
+    with_latest_decision,
+)
+from tallyhawk.alerts.publication import Target, alert_log, latest_snapshot
+from tallyhawk.sources.workspace import checkpoint
 
 _WHO = ["spender_name", "current_party", "state_code"]
 _FIGURES = ["deviation_sum", "relative_deviation", "months_above", "months_spent"]
 
 
 def audit_queue(snapshots: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The latest published alerts, numbered in the order of the ranking."""
-    queued = with_positions(latest_snapshot(snapshots), ["deviation_rank", "spender_id"], "queue_position")
+    """The latest published alerts, numbered in the order of the ranking. A snapshot is only the ranking's top."""
+    position = F.row_number().over(Window.partitionBy("data_as_of").orderBy("deviation_rank", "spender_id"))
+    queued = latest_snapshot(snapshots).withColumn("queue_position", position.cast("bigint"))
     alerts = queued.select(
         "spender_id", "queue_position", "deviation_rank", *_WHO, *_FIGURES, "window_start", "window_end", "data_as_of"
     )
@@ -21,4 +32,16 @@ def audit_queue(snapshots: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def live_audit_queue(alerts: DataFrame, snapshots: DataFrame, decisions: DataFrame) -> DataFrame:
     """The queue as it would be if today's alerts were published."""
-    return with_latest_decision(alerts.select("spender_id", *_WHO, "deviation_rank", *_FIGURES), decisions, snapshots)
+    today = checkpoint(alerts.select("spender_id", *_WHO, "deviation_rank", *_FIGURES))
+    return with_latest_decision(today, decisions, snapshots)
+
+
+def stored_queue(target: Target) -> DataFrame:
+    """The queue of the alerts and decisions that a target holds."""
+    return audit_queue(alert_log(target).read(), decision_log(target).read())
+
+
+def take_next_case(target: Target, user: str, note: str | None, now: datetime) -> DataFrame:
+    """Put the first pending alert into review and return that decision; no row if nothing is pending."""
+    first = stored_queue(target).where(F.col("verdict") == PENDING).orderBy("queue_position").limit(1)
+    return record_decisions(target, new_decisions(target, first, IN_REVIEW, note), alert_log(target).read(), user, now)

@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 from statistics import fmean
+from unittest import mock
 
 import pytest
 
@@ -11,8 +12,9 @@ from tallyhawk.alerts.decisions import CLEARED, IN_REVIEW, PENDING, REFERRED, de
 from tallyhawk.alerts.publication import alert_log, compare_with_published, publication_log, publish_alerts
 from tallyhawk.errors import EmptyInput
 from tallyhawk.sources.frames import small_frame
+from tallyhawk.sources.tables import Log
 from tests.helpers import assert_same_rows, data_files, read_table, values
-from tests.rows import LOADED_AT, NOW, alert, decision
+from tests.rows import LOADED_AT, NOW, alert, decision, sound_tables
 
 YESTERDAY = LOADED_AT - timedelta(days=1)
 
@@ -51,6 +53,43 @@ def test_a_dry_run_and_an_empty_ranking_write_nothing(store, publish):
     assert not data_files(store.root)
 
 
+@pytest.mark.parametrize("appends", [0, 1])
+def test_logged_runs_add_up_to_the_alerts_after_a_stop(store, publish, appends):
+    real_append, done = Log.append, []
+
+    def stop(log, rows):
+        if len(done) == appends:
+            raise OSError("stopped")
+        done.append(real_append(log, rows))
+        return done[-1]
+
+    with mock.patch.object(Log, "append", stop), pytest.raises(OSError):
+        publish({1: 10, 2: 20})
+    publish({1: 10, 2: 20, 3: 30})
+    runs = values(publication_log(store).read(), "rows_received", "rows_new")
+    assert runs == ([(2, 2), (3, 1)] if appends else [(3, 3)]) and alert_log(store).read().count() == 3
+
+
+def test_a_run_that_adds_nothing_is_listed_too(spark, inputs):
+    catalog = inputs(**sound_tables(), alert_snapshots=[alert(6), alert(5, YESTERDAY)])
+    assert values(queries.publication_run_log(spark, catalog.folder)) == [
+        (1, NOW + timedelta(hours=1), "manual", LOADED_AT, 6, 0),
+        (2, NOW, "schedule", LOADED_AT, 6, 5),
+    ]
+
+
+def test_the_desk_takes_the_first_case_that_nobody_has_decided(spark, store, inputs):
+    decisions = [decision(7, 6, CLEARED, data_as_of=YESTERDAY), decision(8, 5, CLEARED)]
+    catalog = inputs(**sound_tables(), alert_snapshots=[alert(6, YESTERDAY)], audit_decisions=decisions)
+    queue = queries.audit_desk_cycle(spark, catalog.folder, store.root)
+    assert values(queue, "queue_position", "spender_id", "verdict", "note", "recorded_by", "recorded_at") == [
+        (1, 6, CLEARED, None, "someone", LOADED_AT),
+        (2, 5, IN_REVIEW, "receipts requested", "audit_desk", NOW + timedelta(minutes=30)),
+        *((position, 7 - position, PENDING, None, None, None) for position in range(3, 7)),
+    ]
+    assert len(set(values(decision_log(store).read(), "decision_id"))) == 2
+
+
 def test_lists_are_compared_by_position_and_by_membership(spark, inputs):
     published = [alert(1, rank=1), alert(3, rank=2), alert(2, rank=3), alert(5, rank=4), alert(4, YESTERDAY)]
     today = small_frame(spark, [(1, 1), (2, 2), (4, 2)], "spender_id bigint, deviation_rank bigint")

@@ -1,15 +1,22 @@
 """The JDBC calls that the library makes. Spark's reader and writer are replaced, so nothing is contacted."""
 
+from collections import defaultdict
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from tallyhawk.alerts.publication import publish_alerts
+from tallyhawk.alerts.publication import ALERTS, PUBLICATIONS, import_snapshots, publish_alerts
+from tallyhawk.alerts.queue import stored_queue, take_next_case
 from tallyhawk.sources.database import Database
-from tallyhawk.sources.frames import small_frame
-from tests.rows import LOADED_AT, NOW, alert
+from tallyhawk.sources.frames import parse_schema, small_frame
+from tallyhawk.sources.schemas import INPUT_SCHEMAS
+from tallyhawk.streaming.changes import replica_table
+from tallyhawk.streaming.polling import Cursor, poll_inserts
+from tests.helpers import values
+from tests.rows import LOADED_AT, NOW, alert, entry
 
 
 @pytest.fixture
@@ -30,17 +37,52 @@ def test_tables_are_read_in_key_ranges_and_cast_to_their_schema(spark, database)
     assert "made-up" not in repr(database)
 
 
-def test_only_new_alerts_are_inserted_and_in_one_transaction(spark, database, inputs):
-    alerts = inputs(alert_snapshots=[alert(1), alert(2), alert(3)]).read("alert_snapshots").repartition(3)
-    published = alerts.where("spender_id = 1").selectExpr("*", "NULL AS run_id", "NULL AS origin")
-    basis = [(LOADED_AT, date(2023, 2, 1), date(2023, 8, 1))]
-    window = small_frame(spark, basis, "data_as_of timestamp_ntz, window_start date, window_end date")
-    inserted = {}
+def test_a_poll_spreads_its_own_ids_over_the_connections(spark, store, database, inputs):
+    entries, bounds = inputs(expense_entries=[entry(number) for number in (1, 950, 960, 990)]), []
+
+    def answer(reader, url, table, properties, **ranges):
+        if "extremes" in table:
+            return small_frame(spark, [(1, 990)], "lowest int, highest int")
+        bounds.append((ranges["lowerBound"], ranges["upperBound"], ranges["numPartitions"]))
+        return entries.read(table)
+
+    with mock.patch.object(DataFrameReader, "jdbc", answer):
+        live = partial(database.read, "expense_entries", None)
+        assert poll_inserts(live, replica_table(store), Cursor(store, "replica"), 2, NOW, start=900) == 990
+    assert bounds == [(900, 990, 4), (900, 960, 4), (960, 990, 4)]
+    assert values(replica_table(store).read(), "entry_id") == [950, 960, 990]
+
+
+@pytest.fixture
+def logs(spark):
+    """Stands in for the auditors' tables. Gives the table, mode, partitions and size of every insert."""
+    schemas = {"alert_log": ALERTS, "publication_log": PUBLICATIONS, "decision_log": INPUT_SCHEMAS["audit_decisions"]}
+    stored, inserts = defaultdict(list), []
+
+    def select(reader, url, table, properties):
+        schema = parse_schema(schemas[table])
+        return small_frame(spark, ([row[name] for name in schema.names] for row in stored[table]), schema)
 
     def insert(writer, url, table, mode, properties):
-        inserted[table] = mode, writer._df.rdd.getNumPartitions(), writer._df.count()
+        rows = writer._df.collect()
+        stored[table] += rows
+        inserts.append((table, mode, writer._df.rdd.getNumPartitions(), len(rows)))
+
+    with mock.patch.object(DataFrameReader, "jdbc", select), mock.patch.object(DataFrameWriter, "jdbc", insert):
+        yield inserts
+
+
+def test_an_insert_of_any_size_is_one_transaction(spark, database, logs):
+    database.insert("numbers", spark.range(0, 2 * database.batch_rows, numPartitions=4))
+    assert logs == [("numbers", "append", 1, 2 * database.batch_rows)]
 
-    with mock.patch.object(DataFrameReader, "jdbc", return_value=published):
-        with mock.patch.object(DataFrameWriter, "jdbc", insert):
-            assert publish_alerts(database, alerts, window, "test", NOW).rows_new == 2
-    assert inserted == {"alert_log": ("append", 1, 2), "publication_log": ("append", 1, 1)}
+
+def test_publishing_deciding_and_the_queue_share_one_database(spark, database, inputs, logs):
+    alerts = inputs(alert_snapshots=[alert(1), alert(2), alert(3)]).read("alert_snapshots").repartition(3)
+    basis = [(LOADED_AT, date(2023, 2, 1), date(2023, 8, 1))]
+    window = small_frame(spark, basis, "data_as_of timestamp_ntz, window_start date, window_end date")
+    import_snapshots(database, alerts.where("spender_id = 1"))
+    assert publish_alerts(database, alerts, window, "test", NOW).rows_new == 2
+    assert logs[1:] == [("alert_log", "append", 1, 2), ("publication_log", "append", 1, 1)]
+    take_next_case(database, "desk", None, NOW)
+    assert values(stored_queue(database), "spender_id", "recorded_by") == [(1, "desk"), (2, None), (3, None)]
