@@ -9,6 +9,7 @@ from tallyhawk.privacy.pseudonyms import Pseudonyms
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog, FileCatalog
 from tallyhawk.sources.tables import Store
+from tallyhawk.sources.workspace import checkpoint
 
 
 def ownership_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,8 @@ def _register(catalog: Catalog, *company_columns: str) -> tuple[DataFrame, DataF
 
 
 def _root_totals(catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
-    return spend.root_totals(spend.payee_totals(catalog.read("expense_entries"), catalog.read("payees"), by), by)
+    totals = spend.payee_totals(catalog.read("expense_entries"), catalog.read("payees"), by)
+    return checkpoint(spend.root_totals(totals, by))
 
 
 def _owners_of(roots: DataFrame, catalog: Catalog) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyhawk.sources.workspace import checkpoint
 
 PURCHASE = ["spender_id", "category_code"]
 
+_OWNER_FIELDS = [f"owner.{name}" for name in OWNER]
 _ROOT_TOTAL = ("root", "entry_count", "spend")
 
 
@@ -29,8 +30,8 @@ def payee_totals(entries: DataFrame, payees: DataFrame, by: Sequence[str] = ())
 
 
 def root_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals with a ``vendor_doc``, rolled up to company roots and stored. What has no root stays under null."""
-    return checkpoint(totals.groupBy(*by, payee_root("vendor_doc").alias("root")).agg(*summed_count_and_spend()))
+    """Totals with a ``vendor_doc``, rolled up to company roots. What has no root stays under null."""
+    return totals.groupBy(*by, payee_root("vendor_doc").alias("root")).agg(*summed_count_and_spend())
 
 
 def paid_companies(companies: DataFrame, roots: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def root_owners(owners: DataFrame) -> DataFrame:
 
 
 def spend_by_owner(roots: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each owner's entries and spend, in full whatever the share, from the stored totals per root."""
+    """Each owner's entries and spend, in full whatever the share, from the totals per root."""
     return root_owners(owners).join(roots, "root").groupBy(*OWNER).agg(*summed_count_and_spend())
 
 
@@ -91,8 +92,10 @@ def attributed_owner_spend(
     roots: DataFrame, ownership: DataFrame, pseudonyms: Pseudonyms, min_share: Decimal
 ) -> DataFrame:
     """Spend weighted by effective share, for significant owners of several companies, under pseudonyms."""
+    holdings = checkpoint(ownership.select(F.struct(*OWNER).alias("owner"), "company_id", "effective_share"))
+    signed = holdings.select("owner").distinct().withColumn("pseudonym", pseudonyms.of_partner(*_OWNER_FIELDS))
     shares = (
-        ownership.withColumn("pseudonym", pseudonyms.of_partner(*OWNER))
+        holdings.join(checkpoint(signed), "owner")
         .groupBy("pseudonym", "company_id")
         .agg(F.sum("effective_share").alias("share"))
     )

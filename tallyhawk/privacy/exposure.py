@@ -12,7 +12,7 @@ _PERSON_ID = f"[0-9]{{{PERSON_ID_DIGITS}}}"
 def personal_data_census(vendor_dimension: DataFrame) -> DataFrame:
     """Per kind of tax id: the vendors, and those whose display name carries a personal id."""
     return vendor_dimension.groupBy("doc_kind").agg(
-        F.count("*").alias("vendor_count"), F.count_if(_name_holds_id()).alias("names_with_id")
+        F.count("*").alias("vendor_count"), F.count_if(holds_person_id("vendor_name")).alias("names_with_id")
     )
 
 
@@ -23,11 +23,15 @@ def person_id_leaks(concentration: DataFrame) -> DataFrame:
         "state_code",
         "category_code",
         F.md5("vendor_key").alias("vendor_hash"),
-        F.col("vendor_key").rlike(rf"^{_PERSON_ID}\z").alias("doc_exposed"),
-        _name_holds_id().alias("name_exposed"),
+        is_person_id("vendor_key").alias("doc_exposed"),
+        holds_person_id("vendor_name").alias("name_exposed"),
     )
     return flagged.where("doc_exposed OR name_exposed")
 
 
-def _name_holds_id() -> Column:
-    return is_true(F.col("vendor_name").rlike(_PERSON_ID))
+def is_person_id(column: str) -> Column:
+    return F.col(column).rlike(rf"^{_PERSON_ID}\z")
+
+
+def holds_person_id(column: str) -> Column:
+    return is_true(F.col(column).rlike(_PERSON_ID))

@@ -19,6 +19,11 @@ def mask_name(name: ColumnOrName) -> Column:
     return F.regexp_replace(name, _PERSON_ID_IN_TEXT, "***")
 
 
+def mask_long_numbers(name: ColumnOrName) -> Column:
+    """Also hide a personal tax id that runs on into other digits."""
+    return F.regexp_replace(name, f"[0-9]{{{PERSON_ID_DIGITS},}}", "***")
+
+
 def mask_doc(doc: ColumnOrName) -> Column:
     """A person's id shows its middle six digits, a company's id is public, and anything else is withheld."""
     length = F.length(digits(doc))

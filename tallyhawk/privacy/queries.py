@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhawk.privacy import exposure, masking, pseudonyms
+from tallyhawk.privacy import consumers, exposure, masking, pseudonyms
 from tallyhawk.privacy.release import PUBLIC, public_ledger, release
 from tallyhawk.quality.gate import audited
 from tallyhawk.sources.catalog import FileCatalog
 from tallyhawk.sources.tables import Store
-from tallyhawk.warehouse.models import Warehouse
+from tallyhawk.warehouse.models import MART_COLUMNS, Warehouse
 
 
 def masked_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,26 @@ def public_ledger_release(spark: SparkSession, data_dir: str, out_dir: str | Non
     return public_ledger(release(FileCatalog(spark, data_dir), Store.at(spark, out_dir), PUBLIC))
 
 
+def consumer_mart_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release the marts and metric views with vendors masked, and return the released concentration table."""
+    keyed = pseudonyms.Pseudonyms.from_env()
+    warehouse = Warehouse.over(spark, data_dir, out_dir).parse_once(MART_COLUMNS)
+    folder = consumers.release_folder(warehouse.store)
+    consumers.release_marts(warehouse, folder, keyed)
+    return consumers.register_release(folder, warehouse.settings)["spend_concentration"].select(
+        "spender_id",
+        "state_code",
+        "category_code",
+        "vendor_ref",
+        "category_name",
+        "public_name",
+        "public_doc",
+        "entry_count",
+        "vendor_spend",
+        "excess",
+    )
+
+
 def person_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed pseudonyms of partners and personal vendors. The key comes from the environment."""
     catalog = FileCatalog(spark, data_dir)
@@ -34,5 +54,5 @@ def personal_data_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_id_leak_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows of the concentration mart that would expose a full personal tax id."""
-    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    warehouse = Warehouse.over(spark, data_dir, out_dir).parse_once(MART_COLUMNS)
     return audited(warehouse.store, "person_id_leak", exposure.person_id_leaks(warehouse.spend_concentration))
