@@ -47,18 +47,26 @@ def _parser() -> argparse.ArgumentParser:
 
     add(commands.run, needs="data").add_argument("name", choices=named_queries(), metavar="NAME")
     add(commands.load_bronze, _downloads, _years)
-    history = add(commands.load_history)
-    history.add_argument("--url", help="live service, with {registry_id} in it; by default recorded responses are read")
+    history = add(commands.load_history, _service)
     history.add_argument("--use-cache", action="store_true", help="fall back to earlier answers")
-    add(commands.refresh, _downloads).add_argument("--year", type=int, required=True)
-    add(commands.build).add_argument("--only-warn", nargs="+", default=(), metavar="CHECK", help="must not block")
-    add(commands.sql).add_argument("query")
+    refresh = add(commands.refresh, _downloads, _service, _severities)
+    refresh.add_argument("--year", type=int, required=True)
+    refresh.add_argument("--full-suite", action="store_true", help="run every test, not only the load checks")
+    build = add(commands.build, _severities)
+    build.add_argument("--stored", action="store_true", help="read the loaded bronze and histories, not the inputs")
+    sql = add(commands.sql)
+    sql.add_argument("query")
+    sql.add_argument("--released", action="store_true", help="read the dashboard release, in which vendors are masked")
     add(commands.export)
     publish = add(commands.publish, _database)
     publish.add_argument("--origin", default="command line", help="who or what publishes, for the log")
     publish.add_argument("--dry-run", action="store_true", help="count and write nothing")
-    add(commands.decide).add_argument("--user", required=True)
-    add(commands.queue)
+    add(commands.runs, _database)
+    add(commands.decide, _database).add_argument("--user", required=True)
+    take = add(commands.take, _database)
+    take.add_argument("--user", required=True)
+    take.add_argument("--note")
+    add(commands.queue, _database)
     add(commands.operational, _downloads, _years)
     add(commands.reload_lake, _database)
     add(commands.poll, _database).add_argument("--consumer", default="lake", help="whose cursor to use")
@@ -75,6 +83,14 @@ def _years(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--years", type=int, nargs="+", required=True)
 
 
+def _service(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--url", help="live service, with {registry_id} in it; by default recorded responses are read")
+
+
+def _severities(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--only-warn", nargs="+", default=(), metavar="CHECK", help="tests of the suite that never block")
+
+
 def _downloads(parser: argparse.ArgumentParser) -> None:
     formats = parser.add_mutually_exclusive_group()
     formats.add_argument("--csv", metavar="DIR", help="read the lines from yearly CSV files, not from ledger_raw")

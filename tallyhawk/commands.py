@@ -9,18 +9,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.alerts.decisions import decision_log, record_decisions
-from tallyhawk.alerts.publication import alert_log, publish_alerts
-from tallyhawk.alerts.queue import audit_queue
+from tallyhawk.alerts.decisions import record_decisions
+from tallyhawk.alerts.publication import Target, alert_log, publish_alerts, recent_runs
+from tallyhawk.alerts.queue import stored_queue, take_next_case
 from tallyhawk.errors import ConfigurationError
 from tallyhawk.functions.dates import moment
 from tallyhawk.ingest.bronze import bronze_table, load_years
-from tallyhawk.ingest.history import ingest_histories
-from tallyhawk.ingest.member_service import http_fetch, record_responses
+from tallyhawk.ingest.history import history_table
+from tallyhawk.ingest.member_service import LiveService, MemberService, RecordedService, fetch_histories, http_fetch
 from tallyhawk.operational import lake
-from tallyhawk.plans.full_build import FAILED, STEP, build_warehouse
+from tallyhawk.plans.full_build import STEP, Suite, build_warehouse
 from tallyhawk.plans.operational_run import run_operational_audit
+from tallyhawk.plans.rebuild import LOAD_CHECKS
 from tallyhawk.plans.refresh import refresh_year
+from tallyhawk.privacy.consumers import register_release, release_folder
 from tallyhawk.privacy.release import release as release_role
 from tallyhawk.queries import named_queries
 from tallyhawk.settings import ENV_PREFIX, Settings
@@ -61,12 +63,23 @@ class Invocation:
         url = getattr(self.options, "jdbc_url", None)
         variables = {name: f"{ENV_PREFIX}JDBC_{name.upper()}" for name in ("user", "password")}
         login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-        return Database(self.spark, url, login) if url else None
+        return Database(self.spark, url, login, self.settings.jdbc_connections) if url else None
 
     @property
     def source(self) -> Catalog:
         return self.database or self.files
 
+    @property
+    def target(self) -> Target:
+        """Where alerts, runs and decisions are kept."""
+        return self.database or self.store
+
+    @property
+    def member_service(self) -> MemberService:
+        if self.options.url:
+            return LiveService(self.store, http_fetch(self.options.url), self.settings.now)
+        return RecordedService(self.source.read("history_responses"))
+
     @cached_property
     def published(self) -> Warehouse:
         return Warehouse.published(self.files, self.store, self.settings)
@@ -81,6 +94,14 @@ class Invocation:
             return None
         return lines.withColumn("loaded_at", moment(self.settings.now))
 
+    def live_entries(self, above: int | None, through: int | None) -> DataFrame:
+        """A range of the operational ledger's ids, in the lake's schema."""
+        if self.database:
+            entries = self.database.read("expense_entries", above=above, through=through)
+        else:
+            entries = polling.ranges_of(self.files.read("expense_entries"))(above, through)
+        return lake.widen(entries, self.source)
+
     def show(self, rows: DataFrame) -> None:
         rows.show(self.options.rows, truncate=60)
 
@@ -104,59 +125,74 @@ def load_bronze(call: Invocation) -> None:
 
 def load_history(call: Invocation) -> int | None:
     """Refresh the histories of the members in the bronze table."""
-    bronze, url = bronze_table(call.store).read_existing(), call.options.url
-    if url:
-        responses = record_responses(call.store, bronze, http_fetch(url), call.settings.now)
-    else:
-        responses = call.source.read("history_responses")
-    budget = call.settings.history_failure_budget
-    extraction = ingest_histories(call.store, bronze, responses, budget, call.options.use_cache)
+    bronze, budget = bronze_table(call.store).read_existing(), call.settings.history_failure_budget
+    extraction = fetch_histories(call.store, bronze, call.member_service, budget, call.options.use_cache)
     print(extraction)
     return None if extraction.is_stored else BLOCKED
 
 
 def refresh(call: Invocation) -> int | None:
     """Run the daily chain for one file year: load, rebuild behind the gate, publish alerts."""
-    year = call.options.year
-    done = refresh_year(call.source, call.store, call.settings, year, call.downloaded_lines([year]))
-    print(f"{done.rows_loaded} rows loaded", done.histories, *done.rebuild.outcomes, done.publication, sep="\n")
+    year, lines = call.options.year, call.downloaded_lines([call.options.year])
+    checks = Suite(only_warn=call.options.only_warn) if call.options.full_suite else LOAD_CHECKS
+    done = refresh_year(call.source, call.store, call.settings, year, lines, checks, call.member_service)
+    failures = f"failed checks: {', '.join(done.rebuild.blocked_by) or 'none'}"
+    print(f"{done.rows_loaded} rows loaded", done.histories, failures, done.publication, sep="\n")
     return None if done.rebuild.published and done.snapshot_matches is not False else BLOCKED
 
 
 def build(call: Invocation) -> int | None:
     """Build every model with the whole test suite, skipping what lies below a failure."""
-    steps = build_warehouse(Warehouse(call.source, call.store, call.settings), only_warn=call.options.only_warn)
-    small_frame(call.spark, steps, STEP).show(len(steps), truncate=60)
-    return BLOCKED if any(step.status == FAILED for step in steps) else None
+    stored = {"bronze": bronze_table, "history": history_table} if call.options.stored else {}
+    given = {name: table(call.store).read_existing() for name, table in stored.items()}
+    warehouse = Warehouse(call.source, call.store, call.settings, **given)
+    done = build_warehouse(warehouse, Suite(only_warn=call.options.only_warn))
+    small_frame(call.spark, done.steps, STEP).show(len(done.steps), truncate=60)
+    return None if done.published else BLOCKED
 
 
 def sql(call: Invocation) -> None:
-    """Run SQL over the metric views of the published marts."""
-    register_views(call.published)
+    """Run SQL over the metric views and category_dimension, as published or as released to dashboards."""
+    if call.options.released:
+        register_release(release_folder(call.store), call.settings)
+    else:
+        register_views(call.published)
+        call.published.served_categories.createOrReplaceTempView("category_dimension")
     call.show(call.spark.sql(call.options.query))
 
 
 def export(call: Invocation) -> None:
-    """Export the metric views of the published marts as Parquet and CSV."""
-    call.show(summarise_export(export_views(call.published.metric_views(), call.store.folder("export"))))
+    """Export the published metric views and the category names as Parquet and CSV."""
+    views = call.published.metric_views() | {"category_dimension": call.published.served_categories}
+    call.show(summarise_export(export_views(views, call.store.folder("export"))))
 
 
 def publish(call: Invocation) -> None:
     """Publish the alerts of the stored marts, without rebuilding them, to the stored log or to a database."""
-    marts, target, options = call.published, call.database or call.store, call.options
-    print(publish_alerts(target, marts.alerts, marts.data_window, options.origin, call.settings.now, options.dry_run))
+    marts, options, now = call.published, call.options, call.settings.now
+    print(publish_alerts(call.target, marts.alerts, marts.data_window, options.origin, now, options.dry_run))
+
+
+def runs(call: Invocation) -> None:
+    """List the latest publication runs, also those that added nothing."""
+    call.show(recent_runs(call.target, call.options.rows))
 
 
 def decide(call: Invocation) -> None:
-    """Record the submitted audit_decisions, and show those that are refused."""
-    submitted, alerts = call.source.read("audit_decisions"), alert_log(call.store).read()
-    outcomes = record_decisions(call.store, submitted, alerts, call.options.user, call.settings.now)
+    """Record the audit_decisions submitted in --data, and show those that are refused."""
+    submitted, alerts = call.files.read("audit_decisions"), alert_log(call.target).read()
+    outcomes = record_decisions(call.target, submitted, alerts, call.options.user, call.settings.now)
     call.show(outcomes.where("outcome <> 'recorded'"))
 
 
+def take(call: Invocation) -> None:
+    """Take the first pending case of the queue into review."""
+    call.show(take_next_case(call.target, call.options.user, call.options.note, call.settings.now))
+
+
 def queue(call: Invocation) -> None:
-    """Show the auditors' queue from the stored alert and decision logs."""
-    call.show(audit_queue(alert_log(call.store).read(), decision_log(call.store).read()).orderBy("queue_position"))
+    """Show the auditors' queue from the alert and decision logs."""
+    call.show(stored_queue(call.target).orderBy("queue_position"))
 
 
 def operational(call: Invocation) -> None:
@@ -176,13 +212,13 @@ def poll(call: Invocation) -> None:
     """Bring the ledger's new ids into the lake. A new consumer starts above the lake's greatest id."""
     table, cursor = lake.lake_table(call.store), polling.Cursor(call.store, call.options.consumer)
     start = table.read().agg(F.max("entry_id")).first()[0] if cursor.position() is None else None
-    live = lake.widen(call.source.read("expense_entries"), call.source)
-    print(f"cursor: {polling.poll_inserts(live, table, cursor, call.settings.poll_size, call.settings.now, start)}")
+    end = polling.poll_inserts(call.live_entries, table, cursor, call.settings.poll_size, call.settings.now, start)
+    print(f"cursor: {end}")
 
 
 def refetch(call: Invocation) -> None:
     """Re-read given entries from the ledger into the lake."""
-    live = lake.widen(call.source.read("expense_entries"), call.source)
+    live = call.live_entries(None, None)
     call.show(polling.refetch_keys(live, lake.lake_table(call.store), call.spark.read.parquet(call.options.keys)))
 
 

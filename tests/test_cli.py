@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tallyhawk import cli
@@ -33,17 +35,22 @@ def test_from_a_downloaded_file_to_the_auditors_queue(inputs, tmp_path, call):
     tables = sound_tables()
     data = inputs(**tables, audit_decisions=[decision(1, 6, data_as_of=NOW), decision(2, 6, "maybe")]).folder
     (tmp_path / "Ano-2023.csv").write_bytes(published_csv(tables["ledger_raw"]))
-    (tmp_path / "Ano-2024.csv").write_bytes(published_csv([line(net="n/a", registry_id="5")]))
+    (tmp_path / "Ano-2024.csv").write_bytes(published_csv([line(net="n/a", registry_id="5000")]))
     assert "there is no table" in call("publish", "--data", data, status=1)
     assert "rows_new=6" in call("refresh", "--data", data, "--year", 2023, "--csv", tmp_path)
     call("refresh", "--data", data, "--year", 2024, "--csv", tmp_path, status=BLOCKED)
     assert "failed=1" in call("load-history", "--data", data, status=BLOCKED)
     assert "rows_received=6, rows_new=0" in call("publish", "--data", data, "--dry-run")
     assert "Ana (RED-AA)" in call("sql", "SELECT label FROM spender_metrics", "--data", data)
+    named = "SELECT category_name FROM category_excess JOIN category_dimension USING (category_code)"
+    assert "Fuel" in call("sql", named, "--data", data)
+    assert "daily_refresh:2023" in call("runs")
     assert "vendor_pareto" in call("export", "--data", data)
     assert "bad_verdict" in call("decide", "--data", data, "--user", "desk")
     assert call("queue").count("pendente") == 5
+    assert "em_analise" in call("take", "--user", "desk")
     assert "1 rows loaded" in call("load-bronze", "--years", 2024, "--csv", tmp_path)
+    assert re.search(r"rejects\| +error\| +failed", call("build", "--data", data, "--stored", status=BLOCKED))
 
 
 def test_the_operational_chain_reads_downloaded_files(inputs, store, tmp_path, call):
