@@ -161,7 +161,9 @@ def _enter_tag(outer: Setting, tag: str) -> Setting:
         return outer._replace(furniture=True)
     if tag in _HEADING_TAGS:
         return outer._replace(heading=True)
-    if tag in ("article", "main"):
-        # Some sites wrap the whole page in one form.
-        return outer._replace(form=False, **{tag: True})
+    # Some sites wrap the whole page in one form, or in a layout that is named after its sidebar.
+    if tag == "main":
+        return outer._replace(main=True, form=False, furniture=False)
+    if tag == "article":
+        return outer._replace(article=True, form=False)
     return outer._replace(form=True) if tag == "form" else outer

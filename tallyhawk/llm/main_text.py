@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,9 @@ STOP_WORDS = frozenset(
 )
 
 _WORD = re.compile(r"\w+")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments|responses|commentaires|kommentare|comentarios)(?: \(\d+\))?:?", re.IGNORECASE
+)
 
 
 class Label(Enum):
@@ -84,7 +88,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = [block for block in split_blocks(html) if not (block.setting.furniture or block.setting.form)]
     marked = [block for block in blocks if block.setting.article] or [block for block in blocks if block.setting.main]
-    candidates = marked or blocks
+    candidates = list(takewhile(lambda block: not _opens_comments(block), marked or blocks))
     first_pass = [rules.classify(block, in_article=bool(marked)) for block in candidates]
     labels = inherit_labels(first_pass, edge=Label.CONTENT if marked else None)
     return "\n".join(block.text for block, label in zip(candidates, labels) if label is Label.CONTENT)
@@ -104,6 +108,10 @@ def inherit_labels(labels: Sequence[Label], edge: Label | None) -> Iterator[Labe
         yield (Label.CONTENT if around == {Label.CONTENT} else Label.BOILERPLATE) if label is Label.SHORT else label
 
 
+def _opens_comments(block: Block) -> bool:
+    return block.setting.heading and not block.setting.article and bool(_COMMENTS_HEADING.fullmatch(block.text))
+
+
 def _neighbours(labels: Sequence[Label], edge: Label | None) -> list[set[Label]]:
     """For each block, the labels of the nearest decided blocks before and after it."""
     before, after = _last_decided(labels, edge), _last_decided(reversed(labels), edge)[::-1]

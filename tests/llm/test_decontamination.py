@@ -72,7 +72,8 @@ def test_copied_and_reworded_items_are_found_and_nothing_else(spark, search):
         return [f"{word.upper()}, really" if at % 9 == 4 else word for at, word in enumerate(changed)]
 
     planted = [*items[:100], *map(reworded, items[100:200])]
-    harmless = [item[::-1] for item in items[200:250]] + [item[: len(item) // 3] for item in items[250:]] + [[]] * 100
+    harmless = [item[::-1] for item in items[200:250]] + [item[: len(item) // 3][:10] for item in items[250:]]
+    harmless += [[]] * 100
     texts = [" ".join(words(random, random.randrange(300)) + middle + words(random, 40)) for middle in planted + harmless]
     benchmark = table(spark, "benchmark", enumerate(map(" ".join, items)))
     found = values(find_leaks(documents(spark, texts), benchmark, search), "doc_id", "item_id")
@@ -89,6 +90,13 @@ def test_the_answer_confirms_a_looser_paraphrase(spark):
     assert values(leaks, "doc_id", "has_answer") == [(0, True)]
 
 
+def test_a_long_excerpt_of_a_long_item_is_a_leak(spark):
+    random = Random(6)
+    item = words(random, 400, syllables=4)
+    texts = [" ".join(words(random, 90) + item[100 : 100 + size] + words(random, 90)) for size in (30, 8, *[0] * 30)]
+    assert values(find_leaks(documents(spark, texts), table(spark, "benchmark", [(1, " ".join(item))])), "doc_id") == [0]
+
+
 def test_the_sample_leaks_are_those_that_a_plain_search_finds(spark, samples):
     docs, items = (read_table(samples / "sf0.01", name) for name in ("documents", "benchmark"))
     sought = [terms(item["text"]) for item in items]

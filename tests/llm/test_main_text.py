@@ -60,6 +60,10 @@ def test_an_article_keeps_short_blocks_lists_and_tables_but_not_rows_of_links():
     assert main_text(page).split("\n") == ["Tides", "High.", "one", "two", KEYWORDS, "3 m"]
 
 
+def test_comments_are_known_by_their_heading_and_a_layout_is_not_a_sidebar():
+    assert main_text(f'<div class="sidebar-left"><main><p>{STORY}<h2>12 Comments</h2><p>{SEQUEL}') == STORY
+
+
 def test_references_are_decoded_once_and_white_space_collapses():
     page = "<article><p> a &amp;lt;\n\t<b>b</b>c&nbsp;&#233;&#x1F600; <!-- no -->&lt;p&gt;<br>d<br> <br>e<![odd]>"
     assert main_text(page) == "a &lt; bc é😀 <p> d\ne"
