@@ -66,7 +66,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     example, every text scores one half.
     """
     known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_examples))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    drawn = known.where(lot < training.max_examples).orderBy(lot, "doc_id", "toxic")
+    sample = F.broadcast(drawn.limit(training.max_examples))
     with scratch(docs.sparkSession) as store:
         labelled = docs.select("doc_id", "text").join(sample, "doc_id")
         carried = [F.xxhash64("text").alias("text_hash"), "toxic"]
