@@ -88,7 +88,7 @@ def _service(parser: argparse.ArgumentParser) -> None:
 
 
 def _severities(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--only-warn", nargs="+", default=(), metavar="CHECK", help="tests of the suite that never block")
+    parser.add_argument("--only-warn", nargs="+", default=(), metavar="CHECK", help="tests that must not block")
 
 
 def _downloads(parser: argparse.ArgumentParser) -> None:

@@ -136,7 +136,8 @@ def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.select("entry_id", *group, F.col("net_amount").alias("net_before"))
     new = after.select("entry_id", *group, F.col("net_amount").alias("net_after"), "party")
     was, stays = F.isnotnull("net_before"), F.isnotnull("net_after")
-    kinds, amounts = {"rows_kept": was & stays, "rows_withdrawn": ~stays, "rows_added": ~was}, ("net_before", "net_after")
+    kinds = {"rows_kept": was & stays, "rows_withdrawn": ~stays, "rows_added": ~was}
+    amounts = ("net_before", "net_after")
     per_party = (
         old.join(new, ["entry_id", *group], "full")
         .groupBy(*group, "party")

@@ -41,10 +41,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_parquet(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for rows whose readers each need only some of the columns."""
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+def as_parquet(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but compressed and readable column by column. ``within`` may name a scratch folder."""
+    path = f"{within or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

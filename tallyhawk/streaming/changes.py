@@ -95,7 +95,8 @@ def _in_blocks(totals: DataFrame) -> DataFrame:
 
 
 def _add_to_rollup(rollup: Table, merge: Merge) -> None:
-    withdrawn = monthly_rollup(merge.old_images()).withColumns({name: -F.col(name) for name in ("entry_count", "spend")})
+    negated = {name: -F.col(name) for name in ("entry_count", "spend")}
+    withdrawn = monthly_rollup(merge.old_images()).withColumns(negated)
     partition = partition_name(rollup.partition_by)
     deltas, touched = measured_checkpoint(
         _in_blocks(monthly_rollup(merge.images).unionByName(withdrawn)),

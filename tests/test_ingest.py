@@ -89,8 +89,9 @@ def test_stray_quotes_and_a_header_in_any_case_load_at_every_size(spark, tmp_pat
 def test_a_lost_closing_quote_fails_before_the_rest_of_the_file_is_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_csv, "_BLOCK_BYTES", 10_000)
     (tmp_path / "Ano-2023.csv").write_bytes(published_csv([]) + b'"open\n' + b"no quote here\n" * 5000 + b'"\n')
-    with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}), pytest.raises(Exception, match="unclosed quote"):
-        read_csv_years(spark, str(tmp_path), [2023]).count()
+    with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        with pytest.raises(Exception, match="unclosed quote"):
+            read_csv_years(spark, str(tmp_path), [2023]).count()
 
 
 def test_an_archive_is_streamed_by_its_path_whatever_its_size(spark, tmp_path):

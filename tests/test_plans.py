@@ -105,7 +105,8 @@ def test_only_a_build_that_passes_the_whole_suite_changes_what_is_served(store,
 def test_corrected_files_are_published_only_once_no_month_is_lost(spark, inputs, monkeypatch):
     monkeypatch.setenv("TALLYHAWK_EXPECTED_YEARS", "2023,2024")
     tables = sound_tables()
-    lines, verified = tables["ledger_raw"], {"change_date": date(2020, 1, 1), "party_before": "OLD", "party_after": "RED"}
+    lines = tables["ledger_raw"]
+    verified = {"change_date": date(2020, 1, 1), "party_before": "OLD", "party_after": "RED"}
     catalog = inputs(
         ledger_raw=[row for row in lines if (row["period_year"], row["period_month"]) != ("2023", "04")],
         ledger_reissued=lines,

@@ -97,7 +97,8 @@ def test_known_cases_count_contradictions(spark, inputs, store, settings):
     history = response(1, [event("RED"), event("BLUE", at="2023-03-15T10:15")])
     catalog = inputs(ledger_raw=[line(issued_at=f"2023-03-{day}") for day in (14, 15, 16)], history_responses=[history])
     verified = [(registry_id, date(2023, 3, 15), "RED", "BLUE") for registry_id in (1001, 1002)]
-    cases = small_frame(spark, verified, "registry_id bigint, change_date date, party_before string, party_after string")
+    schema = "registry_id bigint, change_date date, party_before string, party_after string"
+    cases = small_frame(spark, verified, schema)
     results = versions.known_case_results(Warehouse(catalog, store, settings).attributed, cases, settings)
     counts = values(results, "registry_id", "entries_before", "entries_after", "contradictions")
     assert counts == [(1001, 1, 2, 1), (1002, 0, 0, 0)]

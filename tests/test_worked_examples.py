@@ -107,13 +107,21 @@ EXAMPLES = {
         "spender_id category_code doc_exposed name_exposed",
         [(6, FUEL, True, True), (6, AIR, True, True)],
     ),
-    "common_owner_vendors": ("true", "*", [(1, FUEL, "Eva", None, 2, 3, 60, 0.6), (1, FUEL, "Ivo", "i", 2, 3, 45, 0.45)]),
+    "common_owner_vendors": (
+        "true",
+        "*",
+        [(1, FUEL, "Eva", None, 2, 3, 60, 0.6), (1, FUEL, "Ivo", "i", 2, 3, 45, 0.45)],
+    ),
     "owner_groups": ("true", "partner_name partner_doc company_count", [("Eva", None, 3), ("Ivo", "i", 2)]),
     "indirect_owners": ("true", "company_id partner_name", [(C, "Ivo")]),
     "top_spenders": (
         "true",
         "top_position spender_name party entry_count string(mean_ticket) spend",
-        [(1, "Member 1", "RED", 4, "18.75", 75), (2, "Member 1", "", 1, "25.00", 25), (3, "Member 2", "BLUE", 2, "4.50", 9)],
+        [
+            (1, "Member 1", "RED", 4, "18.75", 75),
+            (2, "Member 1", "", 1, "25.00", 25),
+            (3, "Member 2", "BLUE", 2, "4.50", 9),
+        ],
     ),
     "top_vendors": ("true", "*", [(1, "A", 4, 39), (2, "B", 1, 30), (3, "C", 1, 15)]),
     "top_categories": ("true", "*", [(1, "Fuel", 5, 100), (2, "Air fares", 2, 9)]),
