@@ -1,14 +1,14 @@
 """Reading the corpus tables, storing intermediate results and picking documents by id."""
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.sources import files
-from tallyhawk.sources.workspace import new_folder, shared_folder
+from tallyhawk.sources.workspace import as_parquet, shared_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -26,21 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder. Unlike a checkpoint, they can be read column by column."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "corpus"))
-
-
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function like ``stored`` whose tables are removed at the end of the block."""
+    """Gives a function like ``as_parquet`` whose tables are removed at the end of the block."""
     with files.scratch_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        yield partial(as_parquet, within=folder)
 
 
 def with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -55,6 +45,6 @@ def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
 
 def _filter_by_id(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     """The ids are counted first: a short list is broadcast, so that no text moves; a long one is shuffled."""
-    listed = stored(ids.select(F.col(key).alias("listed_id")).distinct())
+    listed = as_parquet(ids.select(F.col(key).alias("listed_id")).distinct())
     side = listed.hint("broadcast" if listed.count() <= MAX_BROADCAST_IDS else "merge")
     return rows.join(side, rows[key].eqNullSafe(side["listed_id"]), how)

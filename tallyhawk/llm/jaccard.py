@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.batches import map_texts
-from tallyhawk.llm.corpus import scratch, stored, with_ids, without_ids
+from tallyhawk.llm.corpus import scratch, with_ids, without_ids
 from tallyhawk.llm.shingle_sets import shingle_sets, tile_links
 from tallyhawk.operators.graph import connected_components
+from tallyhawk.sources.workspace import as_parquet
 
 _Store = Callable[[DataFrame], DataFrame]
 
@@ -81,14 +82,14 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), spannin
         copies = profiles.drop("probes").join(
             firsts.selectExpr("digest", "doc_id AS first_id", "row AS first_row"), "digest", "left"
         )
-        members = stored(
+        members = as_parquet(
             copies.selectExpr(
                 "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS representative", "nullif(row, first_row) AS row"
             )
         )
         originals = without_ids(linkable, members.where("row IS NOT NULL"), "row")
         sets = store(_whole_sets(with_ids(docs, _suspects(originals, firsts, similarity)), similarity))
-        links = stored(_links(_blocks(sets, similarity, store), sets, similarity, spanning, store))
+        links = as_parquet(_links(_blocks(sets, similarity, store), sets, similarity, spanning, store))
     return JoinResult(members.drop("row"), links)
 
 
@@ -102,8 +103,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     columns are ignored, and no rows give no rows.
     """
     members, links = jaccard_join(docs, similarity, spanning=True)
-    labels = stored(connected_components(links.selectExpr("left_id AS node", "right_id AS neighbour")))
-    least = stored(labels.groupBy("component").agg(F.min("node").alias("least_id")))
+    labels = as_parquet(connected_components(links.selectExpr("left_id AS node", "right_id AS neighbour")))
+    least = as_parquet(labels.groupBy("component").agg(F.min("node").alias("least_id")))
     classes = labels.join(least, "component").selectExpr("node AS representative", "least_id")
     labelled = members.join(classes, "representative", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("least_id", "representative").alias("component_id"))
@@ -140,7 +141,8 @@ def _suspects(originals: DataFrame, firsts: DataFrame, similarity: Similarity) -
     probes = originals.select("row", F.explode("probes").alias("shingle"))
     holders = probes.groupBy("shingle").agg(F.min("row").alias("row"), F.count("*").alias("n_sets"))
     own = holders.where("n_sets = 1").groupBy("row").agg(F.count("*").alias("n_own"))
-    return firsts.join(own, "row", "left").where(F.expr("n_shingles - coalesce(n_own, 0)") >= similarity.least_overlap())
+    most_shared = F.expr("n_shingles - coalesce(n_own, 0)")
+    return firsts.join(own, "row", "left").where(most_shared >= similarity.least_overlap())
 
 
 def _whole_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,9 +165,8 @@ def _blocks(sets: DataFrame, similarity: Similarity, store: _Store) -> DataFrame
     shared = store(shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), "shingle")
     whole_set = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = shingles.join(shared, "shingle").withColumns(
-        {"place": F.row_number().over(common_first), "typicality": F.sum("n_sets").over(whole_set) / F.col("n_shingles")}
-    )
+    place, typicality = F.row_number().over(common_first), F.sum("n_sets").over(whole_set) / F.col("n_shingles")
+    placed = shingles.join(shared, "shingle").withColumns({"place": place, "typicality": typicality})
     prefixes = store(placed.where(F.col("place") >= similarity.least_overlap()).drop("place", "n_sets"))
     leaders = prefixes.groupBy("shingle").agg(
         F.max(F.struct("typicality", "set_id"))["set_id"].alias("block"), F.count("*").alias("n_sets")

@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.corpus import stored
 from tallyhawk.llm.words import WHITE_SPACE
 from tallyhawk.sources import files
 from tallyhawk.sources.frames import small_frame
 from tallyhawk.sources.workspace import shared_folder
+from tallyhawk.sources.workspace import as_parquet
 
 _RUN_SCHEMA = "line_hash binary, n_docs bigint"
 
@@ -82,8 +82,8 @@ class LineIndex:
 
     def strip(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """Drop the common lines from documents, given their ``hash_lines`` rows. See ``drop_common_lines``."""
-        hits = lines.join(stored(self.common_lines()).hint("merge"), "line_hash", "left_semi")
-        marks = stored(hits.groupBy("document").agg(F.collect_set("line").alias("dropped")))
+        hits = lines.join(as_parquet(self.common_lines()).hint("merge"), "line_hash", "left_semi")
+        marks = as_parquet(hits.groupBy("document").agg(F.collect_set("line").alias("dropped")))
         # The marks grow with the corpus, and their compressed size says little about their size in memory.
         marked = docs.join(marks.hint("merge"), _document(docs) == marks["document"], "left")
         dropped = F.coalesce(marks["dropped"], F.array().cast("array<int>"))

@@ -12,13 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.corpus import stored
 from tallyhawk.llm.cutting_stock import Configuration, plan_sequences
 from tallyhawk.llm.tokens import tokenize_pieces, tokenizer_file
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.sources.frames import small_frame
+from tallyhawk.sources.workspace import as_parquet
 
-_SLOT_SCHEMA = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, copies bigint, first_offset bigint"
+_SLOT_SCHEMA = """
+    length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, copies bigint, first_offset bigint"""
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -30,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     between 1 and ``capacity`` cannot be packed and gets nulls.
     """
     passed_on = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    wrapped = stored(pieces.select("doc_id", "piece", "length", F.struct(*passed_on).alias("row")))
+    wrapped = as_parquet(pieces.select("doc_id", "piece", "length", F.struct(*passed_on).alias("row")))
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in wrapped.where(F.col("length").between(1, capacity)).groupBy("length").count().collect():
         counts[length] = count

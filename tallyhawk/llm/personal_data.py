@@ -57,7 +57,7 @@ _DOTTED_QUAD = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _INTERNATIONAL_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL_REST = re.compile(r"""[^\s<>"']*[^\s<>"'.,;:!?)\]]""")
-_PERSONAL_URL = re.compile(r"^[^/?#]*@|/[~@]\w|/(?:users?|profiles?|people)/\w|[?&](?:user|email|token|session)\w{0,8}=")
+_PERSONAL_URL = re.compile(r"^[^/?#]*@|/[~@]\w|/(?:users?|profiles?)/\w|[?&](?:user|email|token|session)\w{0,8}=")
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.-])[0-9]{1,5}[A-Za-z]? (?:[A-Z0-9][\w'.-]{0,19} ){1,3}\Z")
 _LONGEST_HOUSE_AND_STREET = 70
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tallyhawk.llm import quantiles
 from tallyhawk.llm.batches import map_texts
-from tallyhawk.llm.corpus import stored, without_ids
+from tallyhawk.llm.corpus import without_ids
 from tallyhawk.llm.words import WORD_CHARACTER, Words, distinct_per_text, find_sorted, scramble, split_words
 from tallyhawk.operators.lookups import as_lookup
+from tallyhawk.sources.workspace import as_parquet
 
 GROUP = ("lang", "source")
 
@@ -67,8 +68,8 @@ def judge_quality(
     its own, and a null id is passed on. Texts of any length are measured whole. Repeated rows get equal
     verdicts, and a ratio equal to its threshold passes. Other columns are ignored; no rows give no rows.
     """
-    measures = stored(measure_texts(docs))
-    thresholds = learn_thresholds(stored(sketch_ratios(measures, rules)), rules, reach, min_group_size)
+    measures = as_parquet(measure_texts(docs))
+    thresholds = learn_thresholds(as_parquet(sketch_ratios(measures, rules)), rules, reach, min_group_size)
     return apply_thresholds(measures, thresholds, rules)
 
 

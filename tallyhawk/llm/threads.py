@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.batches import map_texts
-from tallyhawk.llm.corpus import stored
 from tallyhawk.llm.quotes import parse_message
 from tallyhawk.llm.tree_order import depth_first_positions
 from tallyhawk.operators.ordering import with_positions
+from tallyhawk.sources.workspace import as_parquet
 
 _PARSED_SCHEMA = "text string, passages array<struct<depth: int, passage_hash: bigint, size: int>>"
 
@@ -30,17 +30,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     any other, and long texts are read whole. Null turns come last, and equal ones are ordered by role and a
     hash of the text. Repeated rows count once, other columns are ignored, and no rows give no rows.
     """
-    unique = stored(messages.select("conv_id", "turn", "role", "text").distinct())
+    unique = as_parquet(messages.select("conv_id", "turn", "role", "text").distinct())
     order = [F.asc_nulls_last("turn"), "role", "text_hash"]
     numbered = with_positions(unique.withColumn("text_hash", F.xxhash64("text")), order, "node", by=["conv_id"])
     # Structs compare equal even where their field is null.
     carried = [F.struct("conv_id").alias("tree"), "node", "turn", "role"]
-    parsed = stored(map_texts(numbered, carried, _parse, _PARSED_SCHEMA))
+    parsed = as_parquet(map_texts(numbered, carried, _parse, _PARSED_SCHEMA))
 
-    links = stored(_quote_links(parsed))
+    links = as_parquet(_quote_links(parsed))
     parent = F.coalesce("original", F.nullif(F.col("node") - 1, F.lit(0)))
     replies = parsed.drop("passages").join(links, ["tree", "node"], "left").withColumn("parent", parent)
-    branching = stored(links.where("original <> node - 1").select("tree").distinct())
+    branching = as_parquet(links.where("original <> node - 1").select("tree").distinct())
     reordered = depth_first_positions(replies.select("tree", "node", "parent").join(branching, "tree", "left_semi"))
     return replies.join(reordered, ["tree", "node"], "left").selectExpr(
         "tree.conv_id",
@@ -83,8 +83,8 @@ def _parse(texts: pa.Array) -> dict[str, tuple]:
 def _quote_links(parsed: DataFrame) -> DataFrame:
     """Each passage has one original, so the join makes at most one row per quoted passage."""
     passages = parsed.select("tree", "node", F.inline("passages"))
-    originals = stored(passages.where("depth = 0").groupBy("tree", "passage_hash").agg(F.min("node").alias("original")))
-    quoted = passages.where("depth > 0").join(originals, ["tree", "passage_hash"]).where("original < node")
+    originals = passages.where("depth = 0").groupBy("tree", "passage_hash").agg(F.min("node").alias("original"))
+    quoted = passages.where("depth > 0").join(as_parquet(originals), ["tree", "passage_hash"]).where("original < node")
     shares = quoted.groupBy("tree", "node", "depth", "original").agg(F.sum("size").alias("size"))
     best = F.max_by(F.struct("depth", "original"), F.struct(-F.col("depth"), "size", "original"))
     return shares.groupBy("tree", "node").agg(best.alias("best")).select("tree", "node", "best.*")

@@ -12,9 +12,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.corpus import scratch, stored
+from tallyhawk.llm.corpus import scratch
 from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.sources.frames import small_frame
+from tallyhawk.sources.workspace import as_parquet
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -94,7 +95,7 @@ def mine_url_rules(
         candidates = members.join(frequent, "token").groupBy("mined_rule").agg(rarest)
         tallied = _tally(_match(examples.drop("url"), candidates), "mined_rule", "token").drop("n_urls")
         strong = store(tallied.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
-        return stored(_without_extensions(strong))
+        return as_parquet(_without_extensions(strong))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:

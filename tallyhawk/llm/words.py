@@ -74,7 +74,8 @@ def split_terms(texts: pa.Array) -> Words:
     folded = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
     validity, bounds, data = folded.buffers()
     blanked = pa.py_buffer(data.to_pybytes().translate(_BLANK_ASCII_PUNCTUATION))
-    return split_words(pa.Array.from_buffers(folded.type, len(folded), [validity, bounds, blanked], offset=folded.offset))
+    spaced = pa.Array.from_buffers(folded.type, len(folded), [validity, bounds, blanked], offset=folded.offset)
+    return split_words(spaced)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -52,7 +52,8 @@ def test_passages_act_as_their_dense_matrix():
 
 def test_the_randomised_svd_finds_the_leading_singular_vectors():
     random = np.random.default_rng(2)
-    matrix = random.normal(size=(200, 5)) * [9, 7, 5, 4, 3] @ random.normal(size=(5, 80)) + random.normal(size=(200, 80))
+    matrix = random.normal(size=(200, 5)) * [9, 7, 5, 4, 3] @ random.normal(size=(5, 80))
+    matrix += random.normal(size=(200, 80))
     found = randomised_svd(lambda basis: matrix.T @ (matrix @ basis), 80, 5)
     assert np.abs(np.linalg.svd(matrix).Vh[:5] @ found) == pytest.approx(np.eye(5), abs=0.01)
 
@@ -74,7 +75,7 @@ def test_copied_and_reworded_items_are_found_and_nothing_else(spark, search):
     planted = [*items[:100], *map(reworded, items[100:200])]
     harmless = [item[::-1] for item in items[200:250]] + [item[: len(item) // 3][:10] for item in items[250:]]
     harmless += [[]] * 100
-    texts = [" ".join(words(random, random.randrange(300)) + middle + words(random, 40)) for middle in planted + harmless]
+    texts = [" ".join(words(random, random.randrange(300)) + core + words(random, 40)) for core in planted + harmless]
     benchmark = table(spark, "benchmark", enumerate(map(" ".join, items)))
     found = values(find_leaks(documents(spark, texts), benchmark, search), "doc_id", "item_id")
     assert all(doc_id == item_id < 200 for doc_id, item_id in found)
@@ -94,7 +95,8 @@ def test_a_long_excerpt_of_a_long_item_is_a_leak(spark):
     random = Random(6)
     item = words(random, 400, syllables=4)
     texts = [" ".join(words(random, 90) + item[100 : 100 + size] + words(random, 90)) for size in (30, 8, *[0] * 30)]
-    assert values(find_leaks(documents(spark, texts), table(spark, "benchmark", [(1, " ".join(item))])), "doc_id") == [0]
+    benchmark = table(spark, "benchmark", [(1, " ".join(item))])
+    assert values(find_leaks(documents(spark, texts), benchmark), "doc_id") == [0]
 
 
 def test_the_sample_leaks_are_those_that_a_plain_search_finds(spark, samples):

@@ -39,14 +39,16 @@ def test_the_sample_matches_its_statement(spark, samples):
 @pytest.mark.parametrize("batches", [1, 4])
 def test_odd_rows_give_the_same_result_in_any_number_of_batches(spark, batches):
     random = Random(5)
-    pool = ["Menu", " menu\r", "\x0bMENU\t", "Été", "été", "éTé", "\u00a0menu", "\u212a", "k", "", " ", *map(str, range(60))]
+    pool = ["Menu", " menu\r", "\x0bMENU\t", "Été", "été", "éTé", "\u00a0menu", "\u212a", "k", "", " "]
+    pool += map(str, range(60))
     texts = ["\n".join(random.choices(pool, k=random.randrange(9))) for _ in range(50)]
     texts += [*ODD_TEXTS, "menu\nown\n" * 20_000, "twice\nmenu", "twice\nmenu", "twice\nmenu", "twice\nother\nmenu"]
     ids = [*range(len(texts) - 4), None, None, None, None]
     docs = documents(spark, texts, ids)
     stripped = drop_common_lines(docs, min_docs=3, batches=batches)
     assert_same_rows(stripped.select(RESULT).collect(), by_counting(ids, texts, 3))
-    assert stripped.columns == docs.columns and values(stripped.select("document", "dropped").distinct()) == [("extra",) * 2]
+    assert stripped.columns == docs.columns
+    assert values(stripped.select("document", "dropped").distinct()) == [("extra",) * 2]
 
 
 def test_an_empty_table_gives_no_rows_and_leaves_no_tables(spark):

@@ -69,8 +69,11 @@ def test_references_are_decoded_once_and_white_space_collapses():
     assert main_text(page) == "a &lt; bc é😀 <p> d\ne"
 
 
+MARKUP = [*'<>/&#;![]-=" x\n', "p", "li", "article", "script", "class", "9" * 5000]
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;![]-=\" x\n", "p", "li", "article", "script", "class", "9" * 5000])).map("".join))
+@given(st.lists(st.sampled_from(MARKUP)).map("".join))
 def test_no_markup_is_too_broken(page):
     assert all(line == " ".join(line.split()) for line in main_text(page).split("\n"))
 
@@ -87,7 +90,7 @@ def test_the_sample_pages_give_their_articles(spark, samples):
 
 def test_odd_rows_and_empty_tables(spark):
     deep, huge_reference = "<div><b>" * 20_000 + f"<p>{STORY}" * 2000, f"<article>a&#{'9' * 5000};b"
-    rows = [(1, "u", None), (2, None, ""), (3, "u", LINKS), (3, "u", LINKS), (4, "u", huge_reference), (None, "u", deep)]
+    rows = [(1, "u", None), (2, None, ""), *[(3, "u", LINKS)] * 2, (4, "u", huge_reference), (None, "u", deep)]
     extracted = extract_main_text(with_clashing_columns(table(spark, "pages", rows)))
     texts = ["", "", "", "", "a\ufffdb", "\n".join([STORY] * 2000)]
     assert values(extracted) == [(*row[:2], text) for row, text in zip(rows, texts)]

@@ -1,8 +1,9 @@
 from random import Random
 
 import corpus_pipeline
-from tallyhawk.llm.corpus import SCHEMAS, stored
+from tallyhawk.llm.corpus import SCHEMAS
 from tallyhawk.sources.frames import parse_schema
+from tallyhawk.sources.workspace import as_parquet
 from tests.helpers import values
 from tests.llm.texts import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -25,7 +26,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     docs = documents(spark, [*texts.values(), texts[0]], [*texts, 0])
     for (_, stage), removed in zip(corpus_pipeline.STAGES, planted):
-        docs = stored(stage(spark, with_clashing_columns(docs), str(tmp_path)))
+        docs = as_parquet(stage(spark, with_clashing_columns(docs), str(tmp_path)))
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in removed}
         assert docs.schema == parse_schema(SCHEMAS["documents"])
         assert values(docs, "doc_id") == [0, *sorted(texts.keys() - {None}), None]

@@ -17,7 +17,7 @@ THREAD = [
     ("ann", "Shall we meet on Friday? I can bring the maps.\nAlso, who has the key?"),
     ("bob", "On Monday, Ann wrote:\n> Shall we meet\n> on FRIDAY?\n\nFriday suits me."),
     ("cyd", "> Also, who has the key?\nI have it."),
-    ("dan", "Bob wrote:\n> Ann wrote:\n> > Shall we meet on Friday? I can bring the maps.\n> Friday suits me.\nMe too."),
+    ("dan", "Bob wrote:\n> Ann wrote:\n> > Shall we meet on Friday? I can bring the maps.\n> Friday suits me.\nSame."),
     ("ann", "Thanks!\n-----Original Message-----\nI have it."),
     ("eve", "> Words that nobody said.\nWho said that?"),
 ]
@@ -25,7 +25,7 @@ THREAD = [
 
 def test_quotation_levels_are_parsed_and_attributions_dropped():
     quoted = "Shall we meet on Friday? I can bring the maps."
-    assert split_quotes(THREAD[3][1]) == [(2, quoted), (1, "Friday suits me."), (0, "Me too.")]
+    assert split_quotes(THREAD[3][1]) == [(2, quoted), (1, "Friday suits me."), (0, "Same.")]
 
 
 @pytest.mark.parametrize(
@@ -49,7 +49,7 @@ def test_replies_follow_what_they_quote(spark, strategy):
     assert values(replies, "conv_id", "position", "message", "reply_to", "quote_depth", "text") == [
         (1, 1, 1, None, None, THREAD[0][1]),
         (1, 2, 2, 1, 1, "Friday suits me."),
-        (1, 3, 4, 2, 1, "Me too."),
+        (1, 3, 4, 2, 1, "Same."),
         (1, 4, 3, 1, 1, "I have it."),
         (1, 5, 5, 3, 1, "Thanks!"),
         (1, 6, 6, 5, None, "Who said that?"),
@@ -57,14 +57,14 @@ def test_replies_follow_what_they_quote(spark, strategy):
         (2, 2, 2, 1, None, "What?"),
     ]
     assert values(format_chats(replies.where("conv_id = 1"), "%s: %.4s|", segment_size=4)) == [
-        (1, 0, 4, 3, "0,10,30,20", "ann: Shal|bob: Frid|dan: Me t|cyd: I ha|"),
+        (1, 0, 4, 3, "0,10,30,20", "ann: Shal|bob: Frid|dan: Same|cyd: I ha|"),
         (1, 1, 2, 1, "40,50", "ann: Than|eve: Who |"),
     ]
 
 
 def test_positions_match_a_walk_of_chains_stars_and_random_trees(spark):
     random, rows, expected = Random(1), [], []
-    shapes = [lambda node: node - 1, lambda node: 1, lambda node: max(1, node - 2), lambda node: random.randrange(1, node)]
+    shapes = [lambda node: node - 1, lambda _: 1, lambda node: max(1, node - 2), lambda node: random.randrange(1, node)]
     for tree, (size, parent_of) in enumerate([(1, None), *((60, shape) for shape in shapes)]):
         parents = {1: None} | {node: parent_of(node) for node in range(2, size + 1)}
         rows += [(tree, *link) for link in parents.items()]

@@ -63,7 +63,8 @@ def test_the_sample_is_scored_well_without_seeing_held_out_labels(spark, samples
 
     scored = {row.doc_id: row for row in toxicity_scores(spark, str(tmp_path)).collect()}
     assert len(scored) == pq.read_metadata(tmp_path / "documents.parquet").num_rows
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in scored.values())
+    assert all(row.held_out == is_held_out(row.doc_id) for row in scored.values())
+    assert all(row.predicted == (row.score >= 0.7) for row in scored.values())
     held_out = [(row["toxic"], scored[row["doc_id"]].predicted) for row in truth if is_held_out(row["doc_id"])]
     assert fmean(predicted for toxic, predicted in held_out if toxic) >= 0.9
     assert fmean(predicted for toxic, predicted in held_out if not toxic) <= 0.01

@@ -31,7 +31,8 @@ def test_the_longest_site_rule_that_fits_decides(spark):
         ("", "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
     ]
-    judged = judge_urls(pages(spark, [case[0] for case in cases]), SITE_RULES, small_frame(spark, [], MINED_RULE_SCHEMA))
+    nothing_mined = small_frame(spark, [], MINED_RULE_SCHEMA)
+    judged = judge_urls(pages(spark, [case[0] for case in cases]), SITE_RULES, nothing_mined)
     assert [row[1:5] for row in values(judged)] == [case[1:] for case in cases]
 
 
@@ -44,7 +45,8 @@ def test_mined_rules_are_the_shortest_confident_combinations(spark, strategy):
         tokens = {f"host:{first}", f"host:{second}", "host:example", f"path:{page}"}
         examples[f"http://{first}-{second}.example/{page}/{number}"] = tokens, unwanted
     rows = [(url, unwanted) for url, (_, unwanted) in examples.items()]
-    labelled = with_clashing_columns(small_frame(spark, [*rows, *rows[:50], (None, True), ("http://a/", None)], LABELLED))
+    rows += [*rows[:50], (None, True), ("http://a/", None)]
+    labelled = with_clashing_columns(small_frame(spark, rows, LABELLED))
     mined = mine_url_rules(labelled, min_count=10)
 
     strong = {}
