@@ -5,16 +5,20 @@ tables. All but the last return the columns of ``documents``. How a stage treats
 texts, ties, repeated rows and empty tables is stated by the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.corpus import read_table, stored
+from tallyhawk.llm.corpus import read_table
 from tallyhawk.llm.decontamination import drop_contaminated
 from tallyhawk.llm.jaccard import Similarity, drop_near_duplicates
 from tallyhawk.llm.line_dedup import drop_common_lines
 from tallyhawk.llm.packing import packing_manifest
 from tallyhawk.llm.quality import drop_low_quality
 from tallyhawk.llm.words import WORD_CHARACTER
+from tallyhawk.session import build_session
+from tallyhawk.sources.workspace import as_parquet
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -59,5 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = as_parquet(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the placed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
