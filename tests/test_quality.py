@@ -65,7 +65,7 @@ def test_entry_faults(inputs, store, settings):
     assert values(entries.inconsistent_entries(fact), "net_amount") == [8]
     assert values(entries.party_drift(fact), "net_amount") == [9]
     assert values(versions.misassigned_versions(fact, warehouse.spender_dimension, settings), "assigned_key") == [None]
-    coverage = entries.year_coverage(warehouse.bronze, fact, [2023, 2024])
+    coverage = entries.year_coverage(warehouse.bronze_totals, fact, [2023, 2024])
     assert values(coverage) == [(2023, 9, 9, True), (2024, 0, 0, False)]
 
 
@@ -148,8 +148,8 @@ def test_reconciliation_notices_what_a_layer_lost(inputs, store, settings):
     def failed(report):
         return values(report.where("NOT passed"), "check_name")
 
-    assert failed(reconciliation.fact_reconciliation(warehouse.bronze, fact)) == []
-    doubled = reconciliation.fact_reconciliation(warehouse.bronze, fact.union(fact))
+    assert failed(reconciliation.fact_reconciliation(warehouse.bronze_totals, fact)) == []
+    doubled = reconciliation.fact_reconciliation(warehouse.bronze_totals, fact.union(fact))
     assert failed(doubled) == ["distinct_keys", "net_total", "row_count"]
     assert failed(reconciliation.monthly_reconciliation(fact, monthly, settings)) == []
     assert failed(reconciliation.monthly_reconciliation(fact, monthly.limit(0), settings)) == ["monthly_spend"]
