@@ -60,6 +60,10 @@ class Similarity:
         """Bands are a little wider than the ratio of sizes that can link, so links never skip a band."""
         return F.floor(F.log("n_shingles") / (math.log(100 / self.percent) + 1e-6))
 
+    def strips_needed(self) -> Column:
+        """An aggregate over sets."""
+        return F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)) / self.strip_size)
+
 
 class JoinResult(NamedTuple):
     members: DataFrame
@@ -176,43 +180,48 @@ def _blocks(sets: DataFrame, similarity: Similarity, store: _Store) -> DataFrame
 
 
 def _links(blocks: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool, store: _Store) -> DataFrame:
+    """If links need only span, the sets of a crowded block first meet its leading set alone.
+
+    Those that link to it are settled: they are connected to each other, so they need no tiles among
+    themselves. A group of close copies of one text thus takes linear work, however large it is.
+    """
+    spokes = store(_compare(_leader_tiles(blocks.where(F.lit(spanning)), similarity, store), sets, similarity, True))
+    marked = blocks.join(spokes.selectExpr("block", "set_id", "true AS settled"), ["block", "set_id"], "left")
+    tiles = _tiles(store(marked.fillna({"settled": False})), similarity, store)
+    links = _compare(tiles, sets, similarity, spanning).union(spokes).where("one <> other")
+    return links.selectExpr("least(one, other) AS left_id", "greatest(one, other) AS right_id", "n_shared").distinct()
+
+
+def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """The links of each tile ``(block, low, high)``, each with the ``set_id`` of its end in the higher strip."""
+
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, low, high = (part.as_py() for part in key)
         tile = tile.sort_by([("strip", "ascending"), ("doc_id", "ascending")])
         split = None if low == high else np.count_nonzero(tile["strip"].to_numpy() == low)
         found = list(tile_links(tile["shingles"].to_numpy(), split, similarity.percent, spanning))
         left, right, overlap = np.array(found, np.int64).reshape(-1, 3).T
-        ids = tile["doc_id"].to_numpy()
-        return pa.table({"one": ids[left], "other": ids[right], "n_shared": overlap})
+        ids = tile["doc_id"].to_numpy().astype(np.int64)
+        ends = {name: tile[name].take(right) for name in ("block", "set_id")}
+        return pa.table({**ends, "one": ids[left], "other": ids[right], "n_shared": overlap})
 
-    spokes = store(_spokes(blocks, sets, similarity, store).where(F.lit(spanning)))
-    marked = blocks.join(spokes.selectExpr("block", "set_id", "true AS settled"), ["block", "set_id"], "left")
-    tiles = _tiles(store(marked.fillna({"settled": False})), sets, similarity, store)
-    found = tiles.groupBy("block", "low", "high").applyInArrow(compare, "one bigint, other bigint, n_shared bigint")
-    links = found.unionByName(spokes.drop("block", "set_id")).where("one <> other")
-    return links.selectExpr("least(one, other) AS left_id", "greatest(one, other) AS right_id", "n_shared").distinct()
+    filled = tiles.join(sets, "set_id").groupBy("block", "low", "high")
+    return filled.applyInArrow(compare, "block bigint, set_id bigint, one bigint, other bigint, n_shared bigint")
 
 
-def _spokes(blocks: DataFrame, sets: DataFrame, similarity: Similarity, store: _Store) -> DataFrame:
-    """In blocks of more than a strip, the links to the block's leading set.
-
-    Sets on these spokes are settled: they are connected to each other, so they need no tiles among
-    themselves. A group of close copies of one text thus takes linear work, however large it is.
-    """
-    crowded = blocks.groupBy("block").count().where(F.col("count") > similarity.strip_size).select("block")
-    leaders = store(sets.selectExpr("set_id AS block", "doc_id AS one", "shingles AS leading").join(crowded, "block"))
-    pairs = blocks.select("block", "set_id").join(leaders, "block").join(sets, "set_id")
-    overlaps = pairs.withColumn("n_shared", F.size(F.array_intersect("leading", "shingles")).cast("bigint"))
-    linked = overlaps.where(f"100 * n_shared >= {similarity.percent} * (size(leading) + n_shingles - n_shared)")
-    return linked.selectExpr("block", "set_id", "one", "doc_id AS other", "n_shared")
+def _leader_tiles(blocks: DataFrame, similarity: Similarity, store: _Store) -> DataFrame:
+    """For blocks of several strips, tiles of the leading set, as strip 0, with each of them."""
+    crowded = store(blocks.groupBy("block").agg(similarity.strips_needed().alias("n_strips")).where("n_strips > 1"))
+    dealt = blocks.join(crowded, "block").withColumn("strip", F.expr("1 + pmod(xxhash64(set_id), n_strips)"))
+    leaders = crowded.selectExpr("block", "block AS set_id", "0L AS strip", "explode(sequence(1, n_strips)) AS high")
+    return dealt.selectExpr("block", "set_id", "strip", "strip AS high").union(leaders).withColumn("low", F.lit(0))
 
 
-def _tiles(blocks: DataFrame, sets: DataFrame, similarity: Similarity, store: _Store) -> DataFrame:
+def _tiles(blocks: DataFrame, similarity: Similarity, store: _Store) -> DataFrame:
     """Each set once for every tile ``(block, low, high)`` that its strip is a side of."""
     cell = ["block", "band", "settled"]
     banded = blocks.withColumn("band", similarity.band())
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    sized = banded.groupBy(*cell).agg(F.ceil(places / similarity.strip_size).alias("n_strips"))
+    sized = banded.groupBy(*cell).agg(similarity.strips_needed().alias("n_strips"))
 
     # These windows hold two rows per band at most.
     in_block = Window.partitionBy("block")
@@ -223,14 +232,7 @@ def _tiles(blocks: DataFrame, sets: DataFrame, similarity: Similarity, store: _S
     cells = store(numbered.withColumn("partners", partners))
 
     dealt = banded.join(cells, cell).selectExpr(
-        "block", "set_id", "partners", "last - pmod(xxhash64(set_id), n_strips) AS strip"
-    )
-    sides = dealt.join(sets, "set_id").withColumn("partner", F.explode("partners"))
-    return sides.selectExpr(
-        "block",
-        "least(strip, partner) AS low",
-        "greatest(strip, partner) AS high",
-        "strip",
-        "cast(doc_id AS bigint) AS doc_id",
-        "shingles",
+        "block", "set_id", "last - pmod(xxhash64(set_id), n_strips) AS strip", "explode(partners) AS partner"
     )
+    sides = {"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")}
+    return dealt.withColumns(sides).drop("partner")
