@@ -17,6 +17,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2048
+_MARKER = "~"
 
 
 def tokenizer_file(name: str) -> str:
@@ -101,12 +102,23 @@ class _WordEncoder(_TextEncoder):
         entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         new = vocabulary.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        parts = [(self._ids, self._sizes)]
+        parts += [self._encode_words(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL)]
         self._words = pa.chunked_array([*self._words.chunks, new])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids, self._sizes = map(np.concatenate, zip(*parts))
         return entries
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has.
+
+        One text with a marker after each word encodes faster than the words one by one, which remains
+        the way for words that yield the marker's id themselves.
+        """
+        marked = f" {_MARKER} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        whole, marker = self.tokenizer.encode_batch_fast([marked, _MARKER], add_special_tokens=False)
+        ids = np.array(whole.ids, ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, marker.ids))
+        if len(marker.ids) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        ids, bounds = super().encode(words)
+        return ids, np.diff(bounds)
