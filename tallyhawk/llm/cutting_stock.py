@@ -14,8 +14,8 @@ import numpy as np
 Configuration = tuple[int, ...]
 
 # Each step covers up to this share of a length's pieces; covering them all divides its price by e ** _DECAY.
-_STEP = 1 / 4
-_DECAY = 1.0
+_STEP = 0.5
+_DECAY = 0.1
 _CORE = 8
 _TOLERANCE = 1e-9
 
@@ -24,11 +24,11 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly ``counts[length]`` pieces of every length.
 
     The capacity is ``len(counts) - 1``. The solver's last steps have few lengths to choose from, so the
-    solution is also rounded without its wasteful configurations and with some slack for their pieces.
+    solution is also rounded without its wasteful configurations, and with some slack. The best is kept.
     """
     amounts = solve_configurations(counts)
     tight = {lengths: amount for lengths, amount in amounts.items() if sum(lengths) == len(counts) - 1}
-    slack = {lengths: amount - amount // 16 for lengths, amount in tight.items()}
+    slack = {lengths: amount * 7 / 8 for lengths, amount in tight.items()}
     return min((round_amounts(kept, counts) for kept in (amounts, tight, slack)), key=Counter.total)
 
 
