@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,12 @@ def tokenize_pieces(
     A null or empty text is one piece that holds the end id. Null ids and repeated rows are passed on,
     other columns are ignored, and no rows give no rows.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(file.read())
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # As a broadcast it is loaded once per worker. Every further copy would leave its caches behind.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = (_WordEncoder if by_word else _TextEncoder)(lambda: shared.value)
 
     def cut(texts: pa.Array) -> dict:
         ids, bounds = encoder.encode(texts)
@@ -55,17 +60,14 @@ def tokenize_pieces(
 
 
 class _TextEncoder:
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._loaded: Tokenizer | None = None
+    def __init__(self, load: Callable[[], Tokenizer]):
+        self._load = load
 
     @property
     def tokenizer(self) -> Tokenizer:
-        if self._loaded is None:
-            self._loaded = Tokenizer.from_str(self._definition)
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
+        # A task has one core, and each thread of the tokenizer's pool would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return self._load()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -77,8 +79,8 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Remembers the ids of the words that it has seen, and starts afresh when they become too many."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, load: Callable[[], Tokenizer]):
+        super().__init__(load)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -74,7 +74,7 @@ def test_the_program_is_optimal_where_best_fit_alone_is_at_its_worst():
 
 def test_encoding_by_word_gives_the_same_ids_also_after_forgetting(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
-    random, encoder = Random(1), tokens._WordEncoder(tokenizer(WORD_LEVEL).to_str())
+    random, encoder = Random(1), tokens._WordEncoder(lambda: tokenizer(WORD_LEVEL))
     pieces = [*"aB1~ \n\t\x0b\x1c\x85\u00a0\u0301\u2003.'éΣİ😀", "'s", "the", "<|endoftext|>"]
     for _ in range(20):
         texts = ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(40)]
