@@ -33,10 +33,13 @@ def publication_run_log(
     origins: Sequence[str] = ("schedule", "manual"),
     interval: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Publish today's alerts once per origin, and list the latest runs, also those that added nothing."""
+    """Publish today's alerts once per origin, and list the latest runs, also those that added nothing.
+
+    If nobody is in alert there is nothing to publish, and no run is logged.
+    """
     warehouse = _ready_to_publish(spark, data_dir, out_dir)
     alerts, window = concurrently(spark, warehouse.keep, ("alerts", "data_window"))
-    for number, origin in enumerate(origins):
+    for number, origin in enumerate(() if alerts.isEmpty() else origins):
         publication.publish_alerts(warehouse.store, alerts, window, origin, warehouse.settings.now + number * interval)
     return publication.recent_runs(warehouse.store)
 
