@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
@@ -35,6 +37,10 @@ class Examples:
         return np.column_stack(list(columns))
 
 
+# Some examples and their labels.
+Batch = tuple[Examples, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Penalty:
     """Prices of the parameters against the summed log loss. Terms and pairs must earn their place.
@@ -77,25 +83,31 @@ class FactorizationMachine:
         probabilities, factor_sums = self._forward(examples)
         errors = (probabilities - labels)[:, None]
         per_term = examples.spread(np.hstack([errors, errors * factor_sums]), len(self.weights))
-        return FactorizationMachine(errors.sum(axis=0), per_term[:, 0], per_term[:, 1:] - per_term[:, :1] * self.factors)
+        of_factors = per_term[:, 1:] - per_term[:, :1] * self.factors
+        return FactorizationMachine(errors.sum(axis=0), per_term[:, 0], of_factors)
+
+    def trained(self, batches: Sequence[Batch], steps: int, penalty: Penalty) -> FactorizationMachine:
+        """After some steps of Adam, one batch after another, each followed by the shrinkage of the L1 penalty.
 
-    def trained(self, examples: Examples, labels: np.ndarray, steps: int, penalty: Penalty) -> FactorizationMachine:
-        """After some steps of Adam over all the examples, each followed by the shrinkage of the L1 penalty."""
+        The result is the mean over the later half of the steps, which evens out the noise of batches and dropout.
+        """
+        share = 1 / len(batches)
         vector = self.as_vector()
         model = self.with_vector(vector)
-        momentum, scale = np.zeros_like(vector), np.zeros_like(vector)
+        momentum, scale, mean = np.zeros((3, len(vector)))
         random = np.random.default_rng(0)
-        for step in range(1, steps + 1):
+        for step, (examples, labels) in zip(range(1, steps + 1), cycle(batches)):
             slope = model.gradient(examples.thinned(random.random(len(examples.terms)) >= penalty.dropout), labels)
-            slope.weights[:] += penalty.weight_l2 * model.weights
-            slope.factors[:] += penalty.factor_l2 * model.factors
+            slope.weights[:] += share * penalty.weight_l2 * model.weights
+            slope.factors[:] += share * penalty.factor_l2 * model.factors
             momentum += (1 - _MOMENTUM) * (slope.as_vector() - momentum)
             scale += (1 - _SCALE_MEMORY) * (slope.as_vector() ** 2 - scale)
             rates = _LEARNING_RATE / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-3)
             vector -= rates * momentum / (1 - _MOMENTUM**step)
-            shrinkage = penalty.weight_l1 * self.with_vector(rates).weights
+            shrinkage = share * penalty.weight_l1 * self.with_vector(rates).weights
             model.weights[:] -= np.clip(model.weights, -shrinkage, shrinkage)
-        return model
+            mean += (vector - mean) / max(1, step - steps // 2)
+        return self.with_vector(mean)
 
     def _forward(self, examples: Examples) -> tuple[np.ndarray, np.ndarray]:
         """The sum over pairs is half the square of the summed factors, less each factor's own square."""

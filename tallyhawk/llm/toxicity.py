@@ -33,6 +33,7 @@ class Training:
         min_association: The least G statistic of a kept term. The default is a chance of one in a thousand.
         n_factors: The length of each term's vector. With 0 the model is linear.
         shard_size: The examples that one task trains on.
+        batch_size: The most examples behind one gradient step.
         averagings: How often the models of the shards are averaged.
         steps: The gradient steps of each shard between two averagings.
     """
@@ -42,6 +43,7 @@ class Training:
     min_association: float = 10.83
     n_factors: int = 8
     shard_size: int = 10_000
+    batch_size: int = 2500
     averagings: int = 3
     steps: int = 80
     penalty: Penalty = Penalty()
@@ -73,10 +75,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         labelled = docs.select("doc_id", "text").join(sample, "doc_id")
         carried = [F.xxhash64("text").alias("text_hash"), "toxic"]
         hashed = map_texts(labelled, carried, lambda texts: {"terms": _hashed_terms(texts)}, "terms array<int>")
-        examples = store(hashed.groupBy("text_hash").agg(F.max("toxic").alias("toxic"), F.first("terms").alias("terms")))
+        unique = hashed.groupBy("text_hash").agg(F.max("toxic").alias("toxic"), F.first("terms").alias("terms"))
+        examples = store(unique)
         n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
         terms = _select_terms(examples, n_toxic, n_clean, training)
-        machine = FactorizationMachine.untrained(len(terms), training.n_factors, math.log((n_toxic + 1) / (n_clean + 1)))
+        log_odds = math.log((n_toxic + 1) / (n_clean + 1))
+        machine = FactorizationMachine.untrained(len(terms), training.n_factors, log_odds)
         if len(terms):
             shard = F.pmod("text_hash", F.lit(math.ceil((n_toxic + n_clean) / training.shard_size))).alias("shard")
             narrow = F.arrow_udf(lambda lists: _known_terms(lists, terms), "array<int>")
@@ -133,9 +137,10 @@ def _select_terms(examples: DataFrame, n_toxic: int, n_clean: int, training: Tra
 
 def _train_and_average(shards: DataFrame, machine: FactorizationMachine, training: Training) -> FactorizationMachine:
     def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("text_hash")
-        examples = _examples(shard["terms"].combine_chunks())
-        vector = machine.trained(examples, shard["toxic"].to_numpy(), training.steps, training.penalty).as_vector()
+        size = math.ceil(shard.num_rows / math.ceil(shard.num_rows / training.batch_size))
+        parts = shard.sort_by("text_hash").combine_chunks().to_batches(size)
+        batches = [(_examples(part["terms"]), part["toxic"].to_numpy()) for part in parts]
+        vector = machine.trained(batches, training.steps, training.penalty).as_vector()
         return pa.table({"shard": shard["shard"][:1], "size": [shard.num_rows], "vector": [vector.tobytes()]})
 
     # There are at most max_examples / shard_size models, each of a size that max_terms bounds.
