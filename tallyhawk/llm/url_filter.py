@@ -5,7 +5,7 @@ also predict the label with confidence become rules. Only built-in functions and
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.llm.corpus import scratch
 from tallyhawk.operators.lookups import as_lookup
-from tallyhawk.sources.frames import small_frame
+from tallyhawk.sources.frames import small_frame, union_all
 from tallyhawk.sources.workspace import as_parquet
 
 ALLOW, BLOCK = "allow", "block"
@@ -69,33 +69,42 @@ def mine_url_rules(
     Its ``confidence`` is their share of all labelled URLs that do. A rule that extends another is left
     out. ``token`` is the rule's rarest, under which it is indexed.
 
-    FP-growth lists every subset of a frequent basket, so one long URL pattern could yield billions. Each
-    URL therefore proposes only its ``basket_size`` most telling tokens. Support and confidence are then
-    counted over whole URLs. Null urls and labels are skipped, and repeated rows count once.
+    FP-growth lists every subset of a frequent basket, so one long URL pattern could yield billions. It is
+    given the URLs with up to ``basket_size`` frequent tokens, and so finds every rule that no longer URL
+    holds. The rules that a longer one does hold are grown token by token. ``basket_size`` thus affects no
+    result. Null urls and labels are skipped, repeated rows count once, and no rows give no rules.
     """
     spark = labelled.sparkSession
+    is_confident = F.col("confidence") >= min_confidence
     with scratch(spark) as store:
         known = labelled.select("url", "unwanted").dropna().distinct()
         examples = store(known.withColumn("tokens", url_tokens(F.col("url"))))
         least = max(min_count, min_support * examples.where("unwanted").count())
         occurrences = examples.select("url", "unwanted", F.explode("tokens").alias("token"))
         frequent = as_lookup(_tally(occurrences, "token").where(F.col("support") >= least))
-        telling_first = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-        proposals = occurrences.where("unwanted").join(frequent, "token").groupBy("url")
-        baskets = store(proposals.agg(F.slice(telling_first["token"], 1, basket_size).alias("items")).drop("url"))
-        n_baskets = baskets.count()
-        if not n_baskets:
+        per_url = occurrences.where("unwanted").join(frequent, "token").groupBy("url")
+        baskets = store(per_url.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url"))
+        is_short = F.size("tokens") <= basket_size
+        n_short, n_long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+
+        def supported(proposals: DataFrame) -> DataFrame:
+            """The proposed rules that enough unwanted URLs hold, with their figures over all examples."""
+            members = proposals.select("mined_rule", F.explode(F.split("mined_rule", " ")).alias("token"))
+            rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
+            indexed = members.join(frequent, "token").groupBy("mined_rule").agg(rarest)
+            tallied = _tally(_match(examples.drop("url"), indexed), "mined_rule", "token")
+            return store(tallied.where(F.col("support") >= least))
+
+        found = []
+        if n_short:
+            growth = FPGrowth(itemsCol="tokens", minSupport=min(1.0, (least - 0.5) / n_short))
+            itemsets = growth.fit(baskets.where(is_short)).freqItemsets.where(F.size("items") <= max_rule_tokens)
+            found.append(supported(itemsets.select(F.array_join(F.sort_array("items"), " ").alias("mined_rule"))))
+        if n_long:
+            found += _grown_rules(store(baskets.where(~is_short).distinct()), supported, is_confident, max_rule_tokens)
+        if not found:
             return small_frame(spark, [], MINED_RULE_SCHEMA)
-
-        itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
-        members = itemsets.where(F.size("items") <= max_rule_tokens).select(
-            F.array_join(F.sort_array("items"), " ").alias("mined_rule"), F.explode("items").alias("token")
-        )
-        rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
-        candidates = members.join(frequent, "token").groupBy("mined_rule").agg(rarest)
-        tallied = _tally(_match(examples.drop("url"), candidates), "mined_rule", "token").drop("n_urls")
-        strong = store(tallied.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
-        return as_parquet(_without_extensions(strong))
+        return as_parquet(_without_extensions(store(union_all(found).where(is_confident).drop("n_urls").distinct())))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
@@ -137,6 +146,28 @@ def _match(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.size(F.array_except(F.split("mined_rule", " "), "tokens")) == 0)
 
 
+def _grown_rules(
+    baskets: DataFrame, supported: Callable[[DataFrame], DataFrame], is_confident: Column, max_rule_tokens: int
+) -> Iterator[DataFrame]:
+    """The supported rules within the baskets, by length, that are or may grow into a shortest confident one.
+
+    A confident rule needs no further token. Nor does a token help if it excludes no wanted URL, for any rule
+    is then as good without it (Bayardo, Agrawal and Gunopulos, 1999). So a fixed pattern ends at its pairs.
+    """
+    rules = supported(baskets.select(F.explode("tokens").alias("mined_rule")).distinct())
+    yield rules
+    for _ in range(max_rule_tokens - 1):
+        weak = rules.where(~is_confident).selectExpr("mined_rule", "token", "n_urls - support AS wanted_before")
+        if weak.isEmpty():
+            return
+        steps = _match(baskets, weak).select("mined_rule", "wanted_before", F.explode("tokens").alias("added"))
+        ascending = steps.where("added > substring_index(mined_rule, ' ', -1)")
+        longer = ascending.selectExpr("concat(mined_rule, ' ', added) AS mined_rule", "wanted_before").distinct()
+        narrower = supported(longer).join(longer, "mined_rule").where("n_urls - support < wanted_before")
+        rules = as_parquet(narrower.drop("wanted_before"))
+        yield rules
+
+
 def _without_extensions(rules: DataFrame) -> DataFrame:
     as_rows = rules.select(F.col("mined_rule").alias("extension"), F.split("mined_rule", " ").alias("tokens"))
     extensions = _match(as_rows, rules).where("extension <> mined_rule").select(F.col("extension").alias("mined_rule"))

@@ -3,6 +3,8 @@
 from itertools import combinations, product
 from random import Random
 
+import pytest
+
 from tallyhawk.llm.queries import SITE_RULES, url_verdicts
 from tallyhawk.llm.url_filter import ALLOW, BLOCK, MINED_RULE_SCHEMA, SiteRule, judge_urls, mine_url_rules
 from tallyhawk.sources.frames import small_frame
@@ -16,6 +18,18 @@ def pages(spark, urls):
     return with_clashing_columns(table(spark, "pages", [(number, url, None) for number, url in enumerate(urls)]))
 
 
+def rules_by_brute_force(examples, min_count):
+    """Support and confidence of every shortest confident combination, for pairs of tokens and label."""
+    strong = {}
+    for size in (1, 2, 3):
+        for rule in combinations(sorted(set().union(*(tokens for tokens, _ in examples))), size):
+            labels = [unwanted for tokens, unwanted in examples if tokens.issuperset(rule)]
+            is_strong = sum(labels) >= min_count and sum(labels) / len(labels) >= 0.9
+            if is_strong and not any(set(known) < set(rule) for known in strong):
+                strong[rule] = sum(labels), sum(labels) / len(labels)
+    return strong
+
+
 def test_the_longest_site_rule_that_fits_decides(spark):
     cases = [
         ("https://WWW.Example.ORG/es/A?x=/en/#y", "www.example.org", "/es/A", "example.org/es/", BLOCK),
@@ -49,12 +63,7 @@ def test_mined_rules_are_the_shortest_confident_combinations(spark, strategy):
     labelled = with_clashing_columns(small_frame(spark, rows, LABELLED))
     mined = mine_url_rules(labelled, min_count=10)
 
-    strong = {}
-    for size in (1, 2, 3):
-        for rule in combinations(sorted(set().union(*(tokens for tokens, _ in examples.values()))), size):
-            labels = [unwanted for tokens, unwanted in examples.values() if tokens.issuperset(rule)]
-            if sum(labels) >= max(10, 0.9 * len(labels)) and not any(set(known) < set(rule) for known in strong):
-                strong[rule] = sum(labels), sum(labels) / len(labels)
+    strong = rules_by_brute_force(examples.values(), 10)
     assert {("host:pills",), ("host:bets", "host:free")} <= set(strong)
     assert_same_rows(mined.drop("token").collect(), [(" ".join(rule), *figures) for rule, figures in strong.items()])
 
@@ -64,10 +73,25 @@ def test_mined_rules_are_the_shortest_confident_combinations(spark, strategy):
     assert "Python" not in final_plan(judged)
 
 
+@pytest.mark.parametrize("basket_size", [0, 8])
+def test_no_rule_is_lost_in_urls_of_many_tokens(spark, basket_size):
+    random, examples = Random(2), {}
+    for number in range(300):
+        words = random.sample("abcdefghijklmn", random.randint(3, 13))
+        unwanted = {"a", "m", "n"} <= set(words) or {"c", "d"} <= set(words) or random.random() < 0.1
+        examples[f"http://{number}/{'/'.join(words)}"] = {f"path:{word}" for word in words}, unwanted
+    labelled = small_frame(spark, [(url, unwanted) for url, (_, unwanted) in examples.items()], LABELLED)
+    mined = mine_url_rules(labelled, min_count=10, basket_size=basket_size)
+
+    strong = rules_by_brute_force(examples.values(), 10)
+    assert {("path:a", "path:m", "path:n"), ("path:c", "path:d")} <= set(strong)
+    assert_same_rows(mined.drop("token").collect(), [(" ".join(rule), *figures) for rule, figures in strong.items()])
+
+
 def test_one_long_pattern_does_not_explode_into_all_its_subsets(spark):
     path = "/".join(map("".join, product("abcdefgh", repeat=2)))
-    rows = [(f"http://spam.example/{path}/{number}", True) for number in range(20)]
-    assert mine_url_rules(small_frame(spark, rows, LABELLED)).count() == 8
+    rows = [(f"http://{site}.example/{path}/{page}", site == "spam") for site in ("spam", "news") for page in range(20)]
+    assert values(mine_url_rules(small_frame(spark, rows, LABELLED)), "mined_rule") == ["host:spam"]
 
 
 def test_empty_tables_and_tied_site_rules(spark):
