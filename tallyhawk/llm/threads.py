@@ -6,12 +6,13 @@ answer follows what it answers, and the quotations can go.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.batches import map_texts
 from tallyhawk.llm.quotes import parse_message
 from tallyhawk.llm.tree_order import depth_first_positions
+from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.sources.workspace import as_parquet
 
@@ -26,31 +27,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``position``, its place in reply order. A message replies to the earlier one that it quotes most at its
     shallowest level, the later one in a tie. If it quotes none, it replies to the one before it.
 
-    No conversation is gathered in one task. A null text is empty, a null ``conv_id`` is a conversation like
+    Quotations are dropped where the messages are read, links and order are worked out on numbers and hashes,
+    and no conversation is gathered in one task. A null text is empty, a null ``conv_id`` is a conversation like
     any other, and long texts are read whole. Null turns come last, and equal ones are ordered by role and a
     hash of the text. Repeated rows count once, other columns are ignored, and no rows give no rows.
     """
-    unique = as_parquet(messages.select("conv_id", "turn", "role", "text").distinct())
-    order = [F.asc_nulls_last("turn"), "role", "text_hash"]
-    numbered = with_positions(unique.withColumn("text_hash", F.xxhash64("text")), order, "node", by=["conv_id"])
-    # Structs compare equal even where their field is null.
-    carried = [F.struct("conv_id").alias("tree"), "node", "turn", "role"]
-    parsed = as_parquet(map_texts(numbered, carried, _parse, _PARSED_SCHEMA))
-
-    links = as_parquet(_quote_links(parsed))
-    parent = F.coalesce("original", F.nullif(F.col("node") - 1, F.lit(0)))
-    replies = parsed.drop("passages").join(links, ["tree", "node"], "left").withColumn("parent", parent)
-    branching = as_parquet(links.where("original <> node - 1").select("tree").distinct())
-    reordered = depth_first_positions(replies.select("tree", "node", "parent").join(branching, "tree", "left_semi"))
-    return replies.join(reordered, ["tree", "node"], "left").selectExpr(
-        "tree.conv_id",
-        "turn",
-        "role",
-        "text",
-        "node AS message",
-        "parent AS reply_to",
-        "depth AS quote_depth",
-        "coalesce(position, node) AS position",
+    carried = ["conv_id", "turn", "role", F.xxhash64("text").alias("text_hash")]
+    parsed = map_texts(messages, carried, _parse, _PARSED_SCHEMA)
+    parsed = as_parquet(parsed.withColumn("row", F.monotonically_increasing_id()))
+    nodes = _number_messages(parsed)
+    passages = parsed.select("row", _tree(), "passages").join(as_lookup(nodes.drop("tree")), "row")
+    replies = _reply_order(nodes, as_parquet(_quote_links(passages)))
+    return parsed.join(as_lookup(replies), "row").select(
+        "conv_id", "turn", "role", "text", "message", "reply_to", "quote_depth", "position"
     )
 
 
@@ -80,6 +69,29 @@ def _parse(texts: pa.Array) -> dict[str, tuple]:
     return {"text": own, "passages": passages}
 
 
+def _tree() -> Column:
+    """The conversation as a join key. Structs compare equal even where their field is null."""
+    return F.struct("conv_id").alias("tree")
+
+
+def _number_messages(parsed: DataFrame) -> DataFrame:
+    """``tree`` and ``node``, the number by turn, for one ``row`` of each distinct message."""
+    unique = as_parquet(parsed.groupBy("conv_id", "turn", "role", "text_hash").agg(F.min("row").alias("row")))
+    numbered = with_positions(unique, [F.asc_nulls_last("turn"), "role", "text_hash"], "node", by=["conv_id"])
+    return as_parquet(numbered.select("row", _tree(), "node"))
+
+
+def _reply_order(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row's parent and position. Only the conversations that branch need to be walked."""
+    parent = F.coalesce("original", F.nullif(F.col("node") - 1, F.lit(0)))
+    replies = as_parquet(nodes.join(links, ["tree", "node"], "left").withColumn("parent", parent))
+    branching = as_parquet(links.where("original <> node - 1").select("tree").distinct())
+    reordered = depth_first_positions(replies.select("tree", "node", "parent").join(branching, "tree", "left_semi"))
+    return replies.join(reordered, ["tree", "node"], "left").selectExpr(
+        "row", "node AS message", "parent AS reply_to", "depth AS quote_depth", "coalesce(position, node) AS position"
+    )
+
+
 def _quote_links(parsed: DataFrame) -> DataFrame:
     """Each passage has one original, so the join makes at most one row per quoted passage."""
     passages = parsed.select("tree", "node", F.inline("passages"))
