@@ -1,23 +1,29 @@
 """Depth-first order of a forest without walking any tree in one task.
 
 The Euler tour of a tree enters and leaves every node once. Each step of it knows the step before from
-its parent, sibling or child alone. Pointer jumping then counts the entries up to every step, in a number
-of joins that grows with the logarithm of the largest tree (Tarjan and Vishkin, 1985).
+its parent, sibling or child alone. Pointer jumping then counts the entries up to every step (Tarjan and
+Vishkin, 1985). Most pointers lead to a nearby node and are followed within a batch of rows. The others
+take a number of joins that grows at most with the logarithm of the largest tree.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.llm.words import find_sorted
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.sources.frames import union_all
 from tallyhawk.sources.workspace import checkpoint, measured_checkpoint
 
 
-def depth_first_positions(nodes: DataFrame) -> DataFrame:
+def depth_first_positions(nodes: DataFrame, block_size: int = 4096) -> DataFrame:
     """``tree``, ``node`` and its ``position`` from 1, for rows of ``tree``, ``node`` and ``parent``.
 
     Nodes are positive numbers, and children are visited in their order. Each tree has one root, whose
-    parent is null.
+    parent is null. ``block_size`` consecutive nodes of a tree go to the same task; it affects no result.
     """
     # The step that enters a node has the node's number, and the step that leaves it the negative.
     family = checkpoint(with_positions(checkpoint(nodes), ["node"], "birth", by=["tree", "parent"]))
@@ -26,7 +32,7 @@ def depth_first_positions(nodes: DataFrame) -> DataFrame:
     related = family.join(elders, ["tree", "parent", "birth"], "left").join(youngest, ["tree", "node"], "left")
     entering = "named_struct('step', node, 'previous', coalesce(-elder, parent), 'entries', 1L)"
     leaving = "named_struct('step', -node, 'previous', coalesce(-youngest, node), 'entries', 0L)"
-    steps = related.selectExpr("tree", f"inline(array({entering}, {leaving}))")
+    steps = _jump_within_batches(related.selectExpr("tree", f"inline(array({entering}, {leaving}))"), block_size)
 
     counted = []
     while True:
@@ -38,3 +44,25 @@ def depth_first_positions(nodes: DataFrame) -> DataFrame:
         earlier = known.selectExpr("tree", "step AS previous", "previous AS further", "entries AS before")
         jumped = steps.where("previous IS NOT NULL").join(earlier, ["tree", "previous"])
         steps = jumped.selectExpr("tree", "step", "further AS previous", "entries + before AS entries")
+
+
+def _jump_within_batches(steps: DataFrame, block_size: int) -> DataFrame:
+    """Follow each pointer until it leaves its batch. A jump is valid however the rows are cut into batches."""
+
+    def jump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, entries = batch["key"].to_numpy(), batch["entries"].to_numpy()
+            order = np.argsort(keys)
+            is_here, places = find_sorted(keys[order], batch["previous_key"].to_numpy())
+            is_here &= batch["previous"].is_valid().to_numpy(zero_copy_only=False)
+            target, earliest = order[places], np.arange(len(keys))
+            while is_here.any():
+                entries = entries + is_here * entries[target]
+                earliest = np.where(is_here, earliest[target], earliest)
+                is_here, target = is_here & is_here[target], target[target]
+            jumped = {"previous": batch["previous"].take(earliest), "entries": entries}
+            yield pa.record_batch({"tree": batch["tree"], "step": batch["step"], **jumped})
+
+    blocks = steps.repartition("tree", F.expr(f"abs(step) div {block_size}"))
+    hashes = {"key": F.xxhash64("tree", "step"), "previous_key": F.xxhash64("tree", "previous")}
+    return blocks.sortWithinPartitions("tree", F.abs("step")).withColumns(hashes).mapInArrow(jump, steps.schema)

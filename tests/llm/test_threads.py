@@ -62,7 +62,8 @@ def test_replies_follow_what_they_quote(spark, strategy):
     ]
 
 
-def test_positions_match_a_walk_of_chains_stars_and_random_trees(spark):
+@pytest.mark.parametrize("block_size", [3, 4096])
+def test_positions_match_a_walk_of_chains_stars_and_random_trees(spark, block_size):
     random, rows, expected = Random(1), [], []
     shapes = [lambda node: node - 1, lambda _: 1, lambda node: max(1, node - 2), lambda node: random.randrange(1, node)]
     for tree, (size, parent_of) in enumerate([(1, None), *((60, shape) for shape in shapes)]):
@@ -72,8 +73,9 @@ def test_positions_match_a_walk_of_chains_stars_and_random_trees(spark):
         for position in range(1, size + 1):
             expected.append((tree, node := pending.pop(), position))
             pending += [child for child in reversed(parents) if parents[child] == node]
+    nodes = small_frame(spark, rows, "tree int, node bigint, parent bigint")
     with large_data_strategies(spark):
-        found = values(depth_first_positions(small_frame(spark, rows, "tree int, node bigint, parent bigint")))
+        found = values(depth_first_positions(nodes, block_size))
     assert found == sorted(expected)
 
 
