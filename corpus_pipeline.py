@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``. How a stage treats nulls, empty and long
-texts, ties, repeated rows and empty tables is stated by the operator that it calls.
+tables. All but the last return the columns of ``documents``. Every stage reads long texts whole, drops
+extra columns whatever their names, and gives no rows for no rows.
 """
 
 import argparse
@@ -24,29 +24,48 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rule or the thresholds of their language and source."""
+    """Drop the documents that fail the base rule or the thresholds of their language and source.
+
+    Null and empty texts go, a null language or source is a group of its own, and a ratio equal to its
+    threshold passes. Rows that share an id, null included, stay or go together.
+    """
     return drop_low_quality(docs.select(COLUMNS))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share. A document goes only if that takes its last word."""
+    """Remove the lines that ten documents share. A document goes only if that takes its last word.
+
+    A null text becomes empty and stays, and ``n_chars`` is counted anew. Repeated rows count as one
+    document and get the same result.
+    """
     stripped = drop_common_lines(docs.select(COLUMNS))
     kept = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD_CHARACTER))
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Exactly 80% is enough. Texts without words and rows without an id stay, as do all rows of a kept id.
+    """
     return drop_near_duplicates(docs.select(COLUMNS), Similarity(width=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay, and an empty benchmark drops nothing. Rows that share an id, null included,
+    stay or go together.
+    """
     return drop_contaminated(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 2048 tokens.
+
+    A null or empty text is one end token. Pieces of equal length are placed in order of id, nulls first,
+    and repeated rows each get their own place.
+    """
     return packing_manifest(docs)
 
 
