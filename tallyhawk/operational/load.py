@@ -3,10 +3,11 @@
 This load is more lenient than the warehouse's staging, because it fills blanks with defaults.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import is_true
@@ -20,9 +21,11 @@ from tallyhawk.operators.keyed import most_frequent, repeat_rows, same_values, w
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.operators.parsing import before_parsing
 from tallyhawk.session import together
+from tallyhawk.sources import files
+from tallyhawk.sources.frames import union_all
 from tallyhawk.sources.schemas import INPUT_SCHEMAS, LEDGER_FIELDS
 from tallyhawk.sources.tables import Store
-from tallyhawk.sources.workspace import checkpoint, measured_checkpoint
+from tallyhawk.sources.workspace import as_parquet, measured_checkpoint, shared_folder
 from tallyhawk.warehouse.staging import is_entry
 
 # What a blank field is read as.
@@ -58,6 +61,8 @@ SAME_LINE = (
     *("gross_amount", "disallowed_amount", "net_amount", "period_year", "period_month", "instalment"),
 )
 
+_ROWS_PER_TASK = 250_000
+
 # The published fields that the lookups are made from.
 _LOOKUP_FIELDS = (
     ("spender_id", "spender_name", *lookups.SPENDER_IDENTIFIERS, "party", "state_code", "term", "term_start_year"),
@@ -198,24 +203,43 @@ def _store_entries(model: OperationalModel, entries: DataFrame, years: list[int]
     if not replaced:
         return model.ledger.rewrite(entries, replaced), 0
 
-    old, new = _numbered_copies(stored.where(F.col("file_year").isin(years)), "old"), _numbered_copies(entries, "new")
-    pairs, counts = measured_checkpoint(
-        old.join(new, ["line", "copy"], "full"),
-        added=F.count_if(F.isnull("old")),
-        withdrawn=F.count_if(F.isnull("new")),
-    )
-    gone = pairs.where("new IS NULL").select("old.*", moment(now).alias("withdrawn_at"))
-    model.withdrawn.append(gone.join(model.withdrawn.read(), "entry_id", "left_anti"))
-    inherited = {name: F.coalesce(f"old.{name}", name) for name in ("entry_id", "ingested_at")}
-    current = pairs.where("new IS NOT NULL").select("old", "new.*").withColumns(inherited).drop("old")
-    model.ledger.rewrite(current, replaced)
-    return counts["added"], counts["withdrawn"]
-
-
-def _numbered_copies(entries: DataFrame, name: str) -> DataFrame:
-    """Copies of a line are numbered in the order of their content, so an unchanged file pairs each with itself."""
-    keyed = entries.select(F.struct(*SAME_LINE).alias("line"), F.struct(*entries.columns).alias(name))
-    return with_positions(checkpoint(keyed), [f"{name}.entry_hash", f"{name}.entry_id"], "copy", by=["line"])
+    spark = entries.sparkSession
+    with files.scratch_folder(spark, shared_folder(spark)) as scratch:
+        old = stored.where(F.col("file_year").isin(years)).withColumn("is_new", F.lit(False))
+        new = as_parquet(entries, scratch).withColumn("is_new", F.lit(True))
+        merged = as_parquet(union_all(map(_merge_copies, _numbered_copies(old.unionByName(new)))), scratch)
+        counts = dict(merged.groupBy("fate").count().collect())
+        gone = merged.where("fate = 'withdrawn'").drop("fate").withColumn("withdrawn_at", moment(now))
+        model.withdrawn.append(gone.join(model.withdrawn.read(), "entry_id", "left_anti"))
+        model.ledger.rewrite(merged.where("fate <> 'withdrawn'").drop("fate"), replaced)
+    return counts.get("added", 0), counts.get("withdrawn", 0)
+
+
+def _numbered_copies(editions: DataFrame) -> Iterator[DataFrame]:
+    """Copies of a line are numbered in the order of their content, so an unchanged file pairs each with itself.
+
+    One shuffle brings both editions of a line together and also serves to merge them. Lines with too
+    many copies for one task come as a second part, which is numbered in slices.
+    """
+    rows = editions.withColumn("line_hash", F.xxhash64(*SAME_LINE))
+    edition, order = ["line_hash", *SAME_LINE, "is_new"], ["entry_hash", "entry_id"]
+    crowded = rows.groupBy("line_hash").count().where(F.col("count") > _ROWS_PER_TASK).collect()
+    is_crowded = F.col("line_hash").isin([row.line_hash for row in crowded])
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_TASK)
+    copy = F.row_number().over(Window.partitionBy(*edition).orderBy(*order))
+    yield rows.where(~is_crowded).repartition(tasks, "line_hash").withColumn("copy", copy)
+    if crowded:
+        yield with_positions(rows.where(is_crowded), order, "copy", by=edition)
+
+
+def _merge_copies(numbered: DataFrame) -> DataFrame:
+    """One row per copy, with its ``fate``. A kept one has the new values, and the id and load time of the old."""
+    pair = Window.partitionBy("line_hash", *SAME_LINE, "copy").orderBy("is_new")
+    is_paired = F.coalesce(F.lag("is_new").over(pair), F.lead("is_new").over(pair)).isNotNull()
+    fate = F.when(is_paired, "kept").when(F.col("is_new"), "added").otherwise("withdrawn")
+    inherited = {name: F.coalesce(F.lag(name).over(pair), name) for name in ("entry_id", "ingested_at")}
+    judged = numbered.withColumns({"fate": fate, **inherited})
+    return judged.where("is_new OR fate = 'withdrawn'").drop("line_hash", "is_new", "copy")
 
 
 def _with_id(entries: DataFrame, lookup: DataFrame, natural_key: tuple[str, ...], id_column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhawk.operational.lookups import PAYEE_KEY, SPENDER_IDENTIFIERS, add_pa
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import FileCatalog
 from tallyhawk.sources.tables import Store
-from tallyhawk.sources.workspace import checkpoint
+from tallyhawk.sources.workspace import as_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def operational_reissue_load(spark: SparkSession, data_dir: str, out_dir: str |
     model = OperationalModel(Store.at(spark, out_dir))
     if not model.ledger.exists():
         load_lines(model, catalog.read("ledger_raw"), now)
-    before = checkpoint(model.ledger.read().select("entry_id", "file_year", "spender_id", "net_amount"))
+    before = as_parquet(model.ledger.read().select("entry_id", "file_year", "spender_id", "net_amount"))
     logger.info("%s", load_lines(model, catalog.read("ledger_reissued"), now))
     return edition_changes(before, model.ledger.read())
 

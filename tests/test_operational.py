@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhawk.operational import load, queries, reports
 from tallyhawk.operational.lake import lake_table, reload_lake
 from tallyhawk.operational.load import Load, OperationalModel, load_lines
-from tests.helpers import assert_same_rows, read_table, stated, values
+from tests.helpers import assert_same_rows, read_table, shuffled_bytes, stated, values
 from tests.rows import LOADED_AT, NOW, RULES, entry, line, payee, spender
 
 REPEATED = line(2, vendor_doc=" ", vendor_name=None)
@@ -70,6 +70,24 @@ def test_a_republished_year_takes_the_place_of_the_stored_one(spark, store, inpu
     assert not set(values(model.withdrawn.read(), "entry_id")) & {row[0] for row in stored}
 
 
+def test_a_republished_file_is_compared_in_one_shuffle_of_its_lines(spark, store, inputs):
+    model = OperationalModel(store)
+    lines = inputs(ledger_raw=[line(number % 9, number) for number in range(10_000)]).read("ledger_raw")
+    first = shuffled_bytes(spark, lambda: load_lines(model, lines, NOW))
+    again = shuffled_bytes(spark, lambda: load_lines(model, lines, NOW))
+    one_edition = shuffled_bytes(spark, model.ledger.read().repartition("entry_hash").collect)
+    assert again - first < 3.5 * one_edition
+
+
+def test_a_line_with_too_many_copies_for_one_task_keeps_its_ids(store, inputs, strategy):
+    model, single = OperationalModel(store), line(1)
+    load_lines(model, inputs(ledger_raw=[single, *[REPEATED] * 9]).read("ledger_raw"), NOW)
+    ids = values(model.ledger.read(), "entry_id")
+    with mock.patch.object(load, "_ROWS_PER_TASK", 4):
+        assert load_lines(model, inputs(ledger_raw=[single, *[REPEATED] * 6]).read("ledger_raw"), NOW) == Load(0, 0, 3)
+    assert sorted(values(model.ledger.read(), "entry_id") + values(model.withdrawn.read(), "entry_id")) == ids
+
+
 def test_a_mandate_keeps_the_start_year_of_its_first_file(spark, inputs):
     starts = [(1, "2023-03", "2023"), (1, "2023-04", "2022"), (1, "2023-05", "?"), (1, "2024-03", "2019")]
     starts += [(2, "2023-03", None), (2, "2024-03", "2023")]
