@@ -8,7 +8,8 @@ subsequence of the item and the words around the passage, and by whether the ite
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from tallyhawk.llm.batches import ROW, map_texts, readable
 from tallyhawk.llm.corpus import without_ids
 from tallyhawk.llm.latent import STRIDE, LatentSpace, Passages, count_terms, fit_latent_space
-from tallyhawk.llm.words import Words, split_terms
+from tallyhawk.llm.words import Words, distinct_per_text, offsets, split_terms
 from tallyhawk.sources.frames import small_frame, union_all
 from tallyhawk.sources.workspace import as_parquet
 
 _LEAK_SCHEMA = "item_id bigint, overlap double, has_answer boolean, cosine double, near_word bigint"
 
 _SCORES_AT_ONCE = 1 << 19
-_FIT_PASSAGES_PER_TASK = 8192
+_WORDS_AT_ONCE = 1 << 16
+_SLOTS_PER_WORD = 96
+_FIT_PASSAGES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,14 @@ class LeakSearch:
 
     Attributes:
         rank: The dimensions of the latent space.
-        fit_passages: The expected size of the sample of corpus passages that the space is fitted on.
+        fit_passages: The space is fitted on all passages; so many are worth a task of their own.
         min_cosine: From this similarity a passage is a candidate. An item of 8 words has about 0.5 with its passage.
         min_overlap: The share of an item's words that, in order and close together, make a leak.
         min_overlap_with_answer: The share that suffices if the item's answer is there too, word for word.
         min_run: So many of an item's words in a row are a leak, however long the item is.
         closing_words: An item without an ``answer`` is taken to end in one of this many words.
         min_item_words: Shorter items occur by chance, so they are no evidence and are not sought.
-        block_bytes: The benchmark is searched in blocks of about this size, with one pass over the corpus each.
+        block_bytes: The benchmark is searched in blocks of about this size, with two passes over the corpus each.
     """
 
     rank: int = 128
@@ -80,10 +83,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     n_blocks = math.ceil(size / search.block_bytes)
 
     idf, n_passages = count_terms(docs)
-    n_sampled = min(n_passages, search.fit_passages)
-    sampled = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n_passages, 1))) < n_sampled)
-    background = sampled.select(readable("text").alias("text"))
-    background = as_parquet(background.repartition(n_sampled // _FIT_PASSAGES_PER_TASK + 1))
+    # Each task hands on a matrix of a few megabytes, however little it read, so small partitions are joined.
+    busy_cores = min(docs.sparkSession.sparkContext.defaultParallelism, n_passages // search.fit_passages + 1)
+    n_tasks = max(busy_cores, n_passages // _FIT_PASSAGES_PER_TASK)
+    background = docs.select(readable("text").alias("text")).coalesce(n_tasks)
 
     found = [small_frame(docs.sparkSession, [], f"doc_id bigint, {_LEAK_SCHEMA}")]
     for number in range(n_blocks):
@@ -91,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         block = block.sort_by([(name, "ascending") for name in items.columns])
         block = block.filter(_terms(block["text"]).counts() >= search.min_item_words)
         if block.num_rows:
-            space = fit_latent_space(background, n_sampled, Passages.of(_terms(block["text"])), idf, search.rank)
+            space = fit_latent_space(background, n_passages, Passages.of(_terms(block["text"])), idf, search.rank)
             index = _ItemIndex(block, space, idf, search)
             found.append(as_parquet(map_texts(docs, ["doc_id"], index.leaks, _LEAK_SCHEMA)))
     return union_all(found)
@@ -122,12 +125,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def common_subsequence_length(item: Sequence[int], words: Sequence[int]) -> int:
     """The length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
+    is_shared = set(item).intersection(words).__contains__
+    item = list(filter(is_shared, item))
     places: dict[int, int] = {}
     for place, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << place
     unmatched = everything = (1 << len(item)) - 1
-    for word in words:
-        if matches := unmatched & places.get(word, 0):
+    for word in filter(is_shared, words):
+        if matches := unmatched & places[word]:
             unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
     return len(item) - unmatched.bit_count()
 
@@ -142,6 +147,7 @@ class _ItemIndex:
         self.words = _hashes_per_text(terms)
         answers = _hashes_per_text(_terms(items["answer"]))
         self.answers = [answer or words[-search.closing_words :] for answer, words in zip(answers, self.words)]
+        self.sizes, self.answer_sizes = terms.counts(), np.array([len(answer) for answer in self.answers])
         self.passages = Passages.of(terms)
         # The space keeps only part of each item. Scaling makes up for that, so that an item has a
         # cosine of 1 with itself and one threshold fits all items.
@@ -150,27 +156,30 @@ class _ItemIndex:
         self.directions = np.ascontiguousarray((latent * (self.passages.norms(idf) / kept)[:, None]).T)
 
     def leaks(self, texts: pa.Array) -> dict[str, Sequence]:
-        terms = split_terms(texts)
-        hashes = terms.hashes()
+        terms = split_terms(texts, repeats=True)
+        hashes = terms.fingerprints
 
         @cache
-        def confirm(row: int, item: int, item_start: int) -> tuple[float, bool] | None:
-            return self._confirm(hashes[terms.bounds[row] : terms.bounds[row + 1]], item, item_start)
+        def confirm(item: int, start: int, end: int) -> tuple[float, bool] | None:
+            return self._confirm(hashes[start:end].tolist(), item)
 
         best: dict[tuple[int, int], Evidence] = {}
-        for row, item, item_start, cosine, near_word in self._candidates(Passages.of(terms)):
-            # The passages of a long item point to nearly the same place, which is then checked once.
-            if verdict := confirm(row, item, item_start - item_start % (len(self.words[item]) // 4 + 1)):
-                evidence = Evidence(*verdict, round(min(cosine, 1.0), 3), near_word)
-                best[row, item] = max(evidence, best.get((row, item), evidence))
+        for rows, items, item_starts, cosines, near_words in self._candidates(Passages.of(terms)):
+            starts, ends = self._surroundings(items, item_starts, terms.bounds[rows], terms.bounds[rows + 1])
+            may_leak = self._may_leak(hashes, items, starts, ends)
+            columns = (column[may_leak].tolist() for column in (rows, items, starts, ends, cosines, near_words))
+            for row, item, start, end, cosine, near_word in zip(*columns):
+                if verdict := confirm(item, start, end):
+                    evidence = Evidence(*verdict, round(min(cosine, 1.0), 3), near_word)
+                    best[row, item] = max(evidence, best.get((row, item), evidence))
         return {
             ROW: np.array([row for row, _ in best], np.int64),
             "item_id": [self.ids[item] for _, item in best],
             **{name: [getattr(evidence, name) for evidence in best.values()] for name in Evidence._fields},
         }
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float, int]]:
-        """Text, item, where in the text the item would start, cosine, and where the passage starts."""
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of text, item, where in the text the item would start, cosine, and where the passage starts."""
         latent = self.space.embed(passages)
         latent /= passages.norms(self.idf)[:, None]
         step = _SCORES_AT_ONCE // self.directions.shape[1] + 1
@@ -179,20 +188,67 @@ class _ItemIndex:
             close = np.flatnonzero(cosines >= self.search.min_cosine)
             own, theirs = np.divmod(close, cosines.shape[1])
             start = passages.start[first + own]
-            columns = (
+            yield (
                 passages.text[first + own],
                 self.passages.text[theirs],
                 start - self.passages.start[theirs],
                 cosines.ravel()[close],
                 start,
             )
-            yield from zip(*(column.tolist() for column in columns))
 
-    def _confirm(self, text: np.ndarray, item: int, item_start: int) -> tuple[float, bool] | None:
+    def _surroundings(
+        self, items: np.ndarray, item_starts: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of the words in which each candidate's item is sought."""
+        sizes = self.sizes[items]
+        # The passages of a long item point to nearly the same place, which is then checked once.
+        places = text_starts + item_starts - item_starts % (sizes // 4 + 1)
+        slack = 2 * STRIDE + sizes // 4
+        ends = places + sizes + slack + self.answer_sizes[items]
+        return np.clip(places - slack, text_starts, text_ends), np.clip(ends, text_starts, text_ends)
+
+    @cached_property
+    def _word_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each item has a word, in hash tables laid end to end: their starts, masks and counts."""
+        masks = np.array([(1 << (len(words) * _SLOTS_PER_WORD).bit_length()) - 1 for words in self.words])
+        starts = offsets(masks + 1)
+        hashes = np.array([word for words in self.words for word in words], np.uint64).view(np.int64)
+        slots = np.repeat(starts[:-1], self.sizes) + (hashes & np.repeat(masks, self.sizes))
+        counts = np.zeros(starts[-1], np.min_scalar_type(self.sizes.max()))
+        np.add.at(counts, slots, 1)
+        return starts, masks, counts
+
+    def _may_leak(self, hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether enough of each item's words are there, in any order. This rules out no leak."""
+        order = np.lexsort((items, starts, ends))
+        places = np.stack([items, starts, ends - starts])[:, order]
+        is_first = np.diff(places, prepend=-1).any(axis=0)
+        places = places[:, is_first]
+        possible = np.zeros(places.shape[1], bool)
+        cuts = np.flatnonzero(np.diff(np.cumsum(places[2]) // _WORDS_AT_ONCE, prepend=-1))
+        for first, last in pairwise([*cuts, len(possible)]):
+            possible[first:last] = self._has_enough_words(hashes, *places[:, first:last])
+        return possible[np.cumsum(is_first) - 1][np.argsort(order)]
+
+    def _has_enough_words(
+        self, hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        tables, masks, counts = self._word_counts
+        bounds, search = offsets(lengths), self.search
+        words = hashes.view(np.int64)[np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])]
+        slots = np.repeat(tables[items], lengths) + (words & np.repeat(masks[items], lengths))
+        hits = np.flatnonzero(counts[slots] > 0)
+        owners = np.repeat(np.arange(len(items)), lengths)[hits]
+        sharers, shared = distinct_per_text(owners, slots[hits])
+        share = np.bincount(sharers, counts[shared], len(items)) / self.sizes[items]
+        enough = share >= min(search.min_overlap, search.min_overlap_with_answer)
+        run_ends = hits[search.min_run - 1 :]
+        enough[owners[np.flatnonzero(run_ends - hits[: len(run_ends)] < search.min_run)]] = True
+        return enough
+
+    def _confirm(self, around: list[int], item: int) -> tuple[float, bool] | None:
         """The overlap and the presence of the answer, if they make a leak."""
         words, answer, search = self.words[item], self.answers[item], self.search
-        slack = 2 * STRIDE + len(words) // 4
-        around = text[max(0, item_start - slack) : item_start + len(words) + slack + len(answer)].tolist()
         least = min(search.min_overlap, search.min_overlap_with_answer) * len(words)
         if common_subsequence_length(words, around) < min(least, search.min_run):
             return None
@@ -214,4 +270,4 @@ def _terms(texts: pa.ChunkedArray) -> Words:
 
 
 def _hashes_per_text(terms: Words) -> list[list[int]]:
-    return [hashes.tolist() for hashes in np.split(terms.hashes(), terms.bounds[1:-1])]
+    return [hashes.tolist() for hashes in np.split(terms.fingerprints, terms.bounds[1:-1])]

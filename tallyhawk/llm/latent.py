@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhawk.llm.batches import readable, slices, sum_arrays
-from tallyhawk.llm.words import Words, distinct_per_text, hash_strings, offsets, ranks, split_terms
+from tallyhawk.llm.words import Words, distinct_per_text, offsets, ranks, split_terms
 
 # Passages are two strides long, so any stretch of 17 terms lies within one.
 STRIDE = 16
@@ -20,11 +20,12 @@ STRIDE = 16
 BUCKETS = 1 << 18
 
 _OVERSAMPLING = 8
+_ROUNDING_NOISE = 1e-6
 _STRIDES_IN_CACHE = 64
 
 
 def term_buckets(terms: Words) -> np.ndarray:
-    return (hash_strings(terms.vocabulary) % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int32)[terms.codes]
+    return (terms.fingerprints % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -56,24 +57,40 @@ class Passages:
 
     def times(self, matrix: np.ndarray, row_of: np.ndarray) -> np.ndarray:
         """The matrix of term counts times one that has the row ``row_of[bucket]`` for each bucket."""
-        rows = row_of[self.strides]
-        sums = np.empty((len(rows), matrix.shape[1]), matrix.dtype)
-        for start in range(0, len(rows), _STRIDES_IN_CACHE):
-            part = slice(start, start + _STRIDES_IN_CACHE)
-            matrix.take(rows[part].T, axis=0).sum(axis=0, out=sums[part])
+        sums = _sum_rows(matrix, row_of[self.strides])
         return sums[self.first] + sums[self.first + 1]
 
     def transposed_times(self, matrix: np.ndarray, row_of: np.ndarray, n_rows: int) -> np.ndarray:
-        """The transposed matrix of term counts times one that has a row for each passage."""
-        per_stride = np.zeros((len(self.strides), matrix.shape[1]))
-        per_stride[self.first] += matrix
+        """The transposed matrix of term counts times one that has a row for each passage. Row 0 stays empty."""
+        per_stride = np.zeros((len(self.strides) + 1, matrix.shape[1]), matrix.dtype)
+        per_stride[self.first] = matrix
         per_stride[self.first + 1] += matrix
-        product = np.zeros((n_rows, matrix.shape[1]))
-        for rows in row_of[self.strides].T:
-            np.add.at(product, rows, per_stride)
+        rows = row_of[self.strides].ravel()
+        places = np.flatnonzero(rows)
+        rows = rows[places].astype(np.min_scalar_type(n_rows))
+        # Each term's strides are listed in groups of one size, filled up with the empty last stride.
+        counts = np.bincount(rows, minlength=n_rows)
+        first_groups = offsets(-(-counts // STRIDE))
+        groups = np.full(first_groups[-1] * STRIDE, len(self.strides))
+        slots = np.repeat(first_groups[:-1] * STRIDE, counts) + ranks(counts)
+        groups[slots] = places[np.argsort(rows, kind="stable")] // STRIDE
+        sums = _sum_rows(per_stride, groups.reshape(-1, STRIDE))
+        product = np.zeros((n_rows, matrix.shape[1]), matrix.dtype)
+        product[counts > 0] = sums[first_groups[:-1][counts > 0]]
+        for row in np.flatnonzero(counts > STRIDE):
+            product[row] = sums[first_groups[row] : first_groups[row + 1]].sum(axis=0)
         return product
 
 
+def _sum_rows(matrix: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each group of row numbers, the sum of those rows."""
+    sums = np.empty((len(groups), matrix.shape[1]), matrix.dtype)
+    for start in range(0, len(groups), _STRIDES_IN_CACHE):
+        part = slice(start, start + _STRIDES_IN_CACHE)
+        matrix.take(groups[part].T, axis=0).sum(axis=0, out=sums[part])
+    return sums
+
+
 class TermStatistics(NamedTuple):
     idf: np.ndarray
     n_passages: int
@@ -84,7 +101,7 @@ def count_terms(docs: DataFrame) -> TermStatistics:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in slices(batches, "text"):
-            terms = split_terms(part["text"])
+            terms = split_terms(part["text"], repeats=True)
             _, buckets = distinct_per_text(terms.owners(), term_buckets(terms))
             n_passages = np.maximum(1, (terms.counts() - 1) // STRIDE).sum()
             yield np.concatenate([[part.num_rows, n_passages], np.bincount(buckets, minlength=BUCKETS)])
@@ -115,6 +132,9 @@ def fit_latent_space(
     and the ``focus`` passages that will be searched for. The two get the same total weight, or else the
     space would hold the corpus's common topics and nothing that tells one focus text from another. Its
     columns are the terms of the focus passages and the commonest ones of the corpus.
+
+    The background is read once, for its product with the random vectors that the SVD starts from. That fixes
+    the space. The products that order its directions follow from the first by Nyström's approximation.
     """
     buckets = np.union1d(focus.strides, np.argsort(idf, kind="stable")[: common_terms + 1])
     row_of = np.zeros(BUCKETS, np.int32)
@@ -125,15 +145,21 @@ def fit_latent_space(
     background_weight = focus_weights.sum() / max(n_background, len(focus_weights))
 
     def gram_times(passages: Passages, weights: np.ndarray | float, matrix: np.ndarray) -> np.ndarray:
-        images = passages.times(term_weights * matrix, row_of) * (weights / passages.norms(idf) ** 2)[:, None]
+        images = passages.times(term_weights * matrix, row_of)
+        images *= (weights / passages.norms(idf) ** 2).astype(images.dtype)[:, None]
         return term_weights * passages.transposed_times(images, row_of, len(buckets))
 
-    def multiply(matrix: np.ndarray) -> np.ndarray:
-        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for part in slices(batches, "text"):
-                yield gram_times(Passages.of(split_terms(part["text"])), background_weight, matrix)
+    start = _random_vectors(len(buckets), rank)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for part in slices(batches, "text"):
+            yield gram_times(Passages.of(split_terms(part["text"], repeats=True)), background_weight, start)
+
+    sketch = sum_arrays(background, products, start.shape)
+    core = np.linalg.pinv(start.T @ sketch, _ROUNDING_NOISE, hermitian=True)
 
-        return sum_arrays(background, products, matrix.shape) + gram_times(focus, focus_weights, matrix)
+    def multiply(matrix: np.ndarray) -> np.ndarray:
+        return sketch @ (core @ (sketch.T @ matrix)) + gram_times(focus, focus_weights, matrix)
 
     return LatentSpace(row_of, (term_weights * randomised_svd(multiply, len(buckets), rank)).astype(np.float32))
 
@@ -145,8 +171,12 @@ def randomised_svd(
 
     A is reached only through ``gram_times``, which multiplies by AᵀA in one pass over its rows.
     """
-    basis = np.random.default_rng(0).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)), np.float32)
+    basis = _random_vectors(n_columns, rank)
     for _ in range(power_steps):
         basis = np.linalg.qr(gram_times(basis)).Q.astype(np.float32)
     _, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
     return basis @ rotation[:, ::-1][:, :rank]
+
+
+def _random_vectors(n_columns: int, rank: int) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)), np.float32)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _BLANK_ASCII_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -26,12 +28,14 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray) -> Words:
-        """From one list of strings per text. Empty strings are left out."""
+    def of_lists(cls, lists: pa.ListArray, repeats: bool = False) -> Words:
+        """From one list of strings per text. Empty strings are left out. ``repeats`` may stay in the vocabulary."""
         strings = lists.flatten()
         filled = pc.binary_length(strings).to_numpy() > 0
-        encoded = strings.dictionary_encode()
         bounds = offsets(filled)[offsets(lists.value_lengths().to_numpy())]
+        if repeats:
+            return cls(strings, np.flatnonzero(filled), bounds)
+        encoded = strings.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy()[filled], bounds)
 
     def counts(self) -> np.ndarray:
@@ -45,6 +49,11 @@ class Words:
         """For each text, the sum of whole numbers given for its words."""
         return np.diff(offsets(per_word)[self.bounds])
 
+    @cached_property
+    def fingerprints(self) -> np.ndarray:
+        """Other 64-bit hashes than ``hashes``, which are cheap even where the vocabulary has repeats."""
+        return _fingerprint_strings(self.vocabulary)[self.codes]
+
     def hashes(self) -> np.ndarray:
         return hash_strings(self.vocabulary)[self.codes]
 
@@ -64,18 +73,18 @@ class Words:
         return np.flatnonzero(is_start), runs[is_start]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, repeats: bool = False) -> Words:
     """The runs of characters between ASCII white space."""
-    return Words.of_lists(pc.ascii_split_whitespace(texts))
+    return Words.of_lists(pc.ascii_split_whitespace(texts), repeats)
 
 
-def split_terms(texts: pa.Array) -> Words:
+def split_terms(texts: pa.Array, repeats: bool = False) -> Words:
     """The runs of letters and digits, in lower case."""
     folded = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
     validity, bounds, data = folded.buffers()
     blanked = pa.py_buffer(data.to_pybytes().translate(_BLANK_ASCII_PUNCTUATION))
     spaced = pa.Array.from_buffers(folded.type, len(folded), [validity, bounds, blanked], offset=folded.offset)
-    return split_words(spaced)
+    return split_words(spaced, repeats)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -83,6 +92,22 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def _fingerprint_strings(strings: pa.Array) -> np.ndarray:
+    """A string of up to 16 bytes is read as one or two numbers, so only longer ones are hashed one by one."""
+    lengths = pc.binary_length(strings).to_numpy()
+    data = pa.concat_arrays([strings]).buffers()[2]
+    padded = (data.to_pybytes() if data else b"") + bytes(8)
+    number_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    starts = offsets(lengths)[:-1]
+    hashes = scramble(scramble(number_at[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.astype(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    rest = number_at[starts[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = scramble(scramble(hashes[longer] + rest))
+    longest = longer[lengths[longer] > 16]
+    hashes[longest] = hash_strings(strings.take(longest))
+    return hashes
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, which makes a chain of sums depend on their order."""
     product = hashes * _GOLDEN_RATIO

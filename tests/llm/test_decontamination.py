@@ -1,4 +1,5 @@
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhawk.llm import decontamination
 from tallyhawk.llm.decontamination import (
     LeakSearch,
     common_subsequence_length,
@@ -32,6 +34,15 @@ def test_the_bit_parallel_subsequence_matches_the_plain_table(item, text):
     assert common_subsequence_length(item, text) == row[-1]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("abé", max_size=20)).map(" ".join)))
+def test_terms_share_a_fingerprint_only_if_they_are_equal(texts):
+    plain, repeated = (split_terms(pa.array(texts, pa.string()), repeats).fingerprints for repeats in (False, True))
+    spelled = " ".join(texts).split()
+    assert plain.tolist() == repeated.tolist()
+    assert len(set(zip(spelled, plain, strict=True))) == len(set(spelled)) == len(set(plain))
+
+
 def test_passages_act_as_their_dense_matrix():
     random = np.random.default_rng(1)
     split = split_terms(pa.array([prose(Random(size), size, syllables=1) for size in (0, 3, 32, 33, 100)]))
@@ -82,6 +93,30 @@ def test_copied_and_reworded_items_are_found_and_nothing_else(spark, search):
     assert found[:100] == [(number, number) for number in range(100)] and len(found) >= 197
 
 
+def test_the_space_is_fitted_on_every_document(spark):
+    random = Random(7)
+    texts = [prose(random, 64) for _ in range(50)]
+    with mock.patch.object(decontamination, "fit_latent_space", wraps=decontamination.fit_latent_space) as fit:
+        find_leaks(documents(spark, texts), table(spark, "benchmark", [(1, texts[0])]), LeakSearch(fit_passages=10))
+    background, n_passages, *_ = fit.call_args.args
+    assert (values(background, "text"), n_passages) == (sorted(texts), 150)
+
+
+def test_counting_shared_words_first_loses_no_leak(spark):
+    random = Random(8)
+    items = [words(random, random.randrange(8, 120)) for _ in range(40)]
+    worn = [[word for word in item if random.random() < share] for item in items for share in (0.4, 0.5, 0.7)]
+    texts = [" ".join(words(random, 30) + core) for core in worn + [item[3:16] for item in items]]
+    docs, benchmark = documents(spark, texts), table(spark, "benchmark", enumerate(map(" ".join, items)))
+    with mock.patch.object(decontamination, "map_texts", wraps=decontamination.map_texts) as search:
+        find_leaks(docs, benchmark)
+    leaks = search.call_args.args[2]
+    found = leaks(pa.array(texts))
+    with mock.patch.object(leaks.__self__, "_has_enough_words", return_value=True):
+        np.testing.assert_equal(found, leaks(pa.array(texts)))
+    assert len(found["item_id"]) > len(items)
+
+
 def test_the_answer_confirms_a_looser_paraphrase(spark):
     question = "Which chemist first isolated the element fluorine by electrolysis in a platinum vessel"
     loose = "One chemist once isolated pure fluorine using electrolysis inside his platinum vessel"
