@@ -1,6 +1,6 @@
 """Joining many rows to a derived table whose size the optimizer cannot estimate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -11,6 +11,10 @@ _FIELD_BYTES = 8
 _ROW_BYTES = 32
 _SIZE_UNITS = "kmgt"
 
+# Limits for a lookup whose broadcast spares a shuffle of the whole ledger.
+_LEDGER_THRESHOLDS = 25
+_HEAP_SHARE = 0.1
+
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and choose the join from its measured size.
@@ -23,8 +27,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if is_small else "merge")
 
 
-def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint the rows, and say whether their measured size allows a broadcast."""
+def weigh(rows: DataFrame, for_ledger: bool = False) -> tuple[DataFrame, bool]:
+    """Checkpoint the rows, and say whether their measured size allows a broadcast.
+
+    The ledger is far larger than its lookups, so ``for_ledger`` allows a multiple of the broadcast
+    threshold, as long as that is a small share of the driver's and of an executor's heap.
+    """
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise ValueError("the size of nested columns cannot be measured")
     lengths = [
@@ -34,7 +42,17 @@ def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     ]
     row_bytes = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L", *lengths])
     stored, measured = measured_checkpoint(rows, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    return stored, measured["size"] <= _to_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return stored, measured["size"] <= _broadcast_limit(rows.sparkSession, for_ledger)
+
+
+def _broadcast_limit(spark: SparkSession, for_ledger: bool) -> float:
+    threshold = _to_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if not for_ledger:
+        return threshold
+    roles = ["driver"] if spark.sparkContext.master.partition("[")[0] == "local" else ["driver", "executor"]
+    heaps = (spark.conf.get(f"spark.{role}.memory", "1g") for role in roles)
+    heap = min(_to_bytes(f"{size}m" if size.isdigit() else size) for size in heaps)
+    return max(threshold, min(_LEDGER_THRESHOLDS * threshold, _HEAP_SHARE * heap))
 
 
 def _to_bytes(size: str) -> int:

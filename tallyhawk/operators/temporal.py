@@ -54,7 +54,7 @@ def point_in_time_join(
     rows = rows.withColumn("_at", F.coalesce(F.col(at).cast("timestamp_ntz"), moment(END_OF_TIME)))
     matches = f"{key} <=> _key AND valid_from <= _at AND _at < valid_to"
     usable = versions.where(f"{key} IS NOT NULL AND valid_from < valid_to")
-    stored, is_small = weigh(usable.withColumnRenamed(key, "_key"))
+    stored, is_small = weigh(usable.withColumnRenamed(key, "_key"), for_ledger=True)
     if is_small:
         joined = rows.join(F.broadcast(stored), F.expr(matches), how)
     else:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from tallyhawk.quality import entries
 from tallyhawk.quality.gate import Check, Outcome, Severity, run_checks
-from tallyhawk.quality.rules import duplicate_keys
 from tallyhawk.sources.tables import Store
 from tallyhawk.warehouse.models import Warehouse
 
@@ -19,7 +18,7 @@ def _resolves(fault: str) -> Check:
 
 LOAD_CHECKS = (
     Check("rejects", lambda models: models.rejects),
-    Check("repeated_hash", lambda models: duplicate_keys(models.fact, ["entry_hash"])),
+    Check("repeated_hash", lambda models: models.repeated_hashes),
     _resolves("missing_version"),
     _resolves("missing_vendor"),
     _resolves("unclassified_category"),

@@ -5,12 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.lookups import weigh
+
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """The keys that several rows have, with their number of ``copies`` and any ``extra`` aggregates."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies"), *extra).where("copies > 1")
 
 
+def duplicate_long_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same for long keys that seldom repeat. Only those that share a 64-bit hash are shuffled and compared."""
+    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash"))
+    shared, is_small = weigh(duplicate_keys(hashed, ["_hash"]).select("_hash"), for_ledger=True)
+    return duplicate_keys(hashed.join(F.broadcast(shared), "_hash", "left_semi") if is_small else rows, key)
+
+
 def null_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnull(column))
 

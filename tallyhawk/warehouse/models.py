@@ -17,6 +17,7 @@ from tallyhawk.ingest.bronze import to_bronze, total_years
 from tallyhawk.ingest.history import flatten_histories, latest_histories
 from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.parsing import before_parsing
+from tallyhawk.quality.rules import duplicate_long_keys
 from tallyhawk.session import concurrently, together
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog, FileCatalog
@@ -299,6 +300,10 @@ class Warehouse:
         attributed = attribute_entries(staging.with_keys(entries), versions, self.settings)
         return build_fact(attributed, self.category_rules, self.closed, comparable, self.settings)
 
+    @model
+    def repeated_hashes(self) -> DataFrame:
+        return duplicate_long_keys(self.fact, ["entry_hash"])
+
     # Marts
 
     @model

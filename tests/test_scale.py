@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.ordering import top_rows_per_group, with_positions, with_rank
 from tallyhawk.operators.temporal import point_in_time_join
+from tallyhawk.quality.rules import duplicate_keys, duplicate_long_keys
 from tallyhawk.queries import named_queries
 from tallyhawk.sources.catalog import FileCatalog
-from tests.helpers import final_plan, large_data_strategies, sql_conf
+from tests.helpers import data_files, final_plan, large_data_strategies, shuffled_bytes, sql_conf, values
 from tests.rows import sound_tables
 
 # Makes a few megabytes count as a skewed partition.
@@ -51,6 +52,36 @@ def test_a_hot_member_is_split_in_the_point_in_time_join(spark, skewed):
         assert "skew=true" in final_plan(point_in_time_join(entries, versions, "k", "day", range(2022, 2027)))
 
 
+@pytest.mark.parametrize(("members", "join"), [(1000, "BroadcastHashJoin"), (20_000, "SortMergeJoin")])
+def test_entries_are_shuffled_only_for_versions_far_beyond_the_threshold(spark, skewed, members, join):
+    always = "TIMESTAMP_NTZ '1900-01-01' AS valid_from", "TIMESTAMP_NTZ '9999-12-31' AS valid_to"
+    versions = spark.range(members).selectExpr("id AS k", *always)
+    entries = skewed.where("id < 5000").selectExpr("*", "DATE '2024-01-01' AS day")
+    with sql_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        assert join in final_plan(point_in_time_join(entries, versions, "k", "day", range(2022, 2027)))
+
+
+def test_long_keys_are_compared_exactly(spark, strategy):
+    keys = spark.createDataFrame([("x", None), (None, "x"), *[("y", "z")] * 3, *[(None, None)] * 2], ["a", "b"])
+    assert values(duplicate_long_keys(keys, ["a", "b"])) == [("y", "z", 3), (None, None, 2)]
+
+
+def test_long_keys_that_do_not_repeat_are_not_shuffled(spark, skewed):
+    keys = skewed.selectExpr("md5(string(id)) AS key")
+    whole = shuffled_bytes(spark, duplicate_keys(keys, ["key"]).collect)
+    assert shuffled_bytes(spark, lambda: duplicate_long_keys(keys, ["key"]).collect()) < whole / 2
+
+
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, store):
+    codec = "spark.sql.parquet.compression.codec"
+    with sql_conf(spark, {codec: "snappy"}):
+        store.save("snappy", spark.range(9))
+        spark.conf.unset(codec)
+        store.save("zstd", spark.range(9))
+    written = {(file.parent.name, file.suffixes[-2]) for file in data_files(store.root)}
+    assert written == {("snappy", ".snappy"), ("zstd", ".zstd")}
+
+
 def test_one_huge_group_or_tie_is_numbered_in_slices(spark, skewed):
     hot = skewed.where("k = 0")
     with large_data_strategies(spark):
