@@ -20,7 +20,7 @@ from tallyhawk.quality.gate import AUDIT_FOLDER, Check
 from tallyhawk.settings import Settings
 from tallyhawk.sources.catalog import Catalog
 from tallyhawk.sources.tables import Store
-from tallyhawk.warehouse.models import STAR, Warehouse
+from tallyhawk.warehouse.models import DIMENSION_COLUMNS, STAR, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def refresh_year(
     if isinstance(checks, Suite):
         rebuild = build_warehouse(warehouse, checks, audit)
     else:
-        warehouse.parse_once().save_all(*STAR)
+        warehouse.parse_once(DIMENSION_COLUMNS, "dimension_entries").save_all(*STAR)
         rebuild = rebuild_marts(warehouse, audit, checks)
     done = Refresh(file_year, rows_loaded, histories, warehouse, rebuild)
     return _publish(done, audit) if rebuild.published else done

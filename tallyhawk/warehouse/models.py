@@ -54,12 +54,16 @@ METRIC_VIEWS = ("spender_metrics", "party_deviation", "category_excess", "vendor
 # What one build publishes together: the marts, and what readers would otherwise derive from them on every read.
 SERVED = (*MARTS, "category_excess", "vendor_pareto", "metric_basis", "served_categories")
 
-# The typed columns that the ranking is made from, and those that all marts are.
+# The typed columns that the ranking is made from, those that all marts are, and those that the dimensions are.
 RANKING_COLUMNS = (
     *("spender_id", "registry_id", "is_office", "spender_name", "term"),
     *("period", "reference_date", "net_amount", "loaded_at"),
 )
 MART_COLUMNS = (*RANKING_COLUMNS, "category_code", "category_name", "vendor_key", "vendor_doc", "vendor_name")
+DIMENSION_COLUMNS = (
+    *("spender_id", "registry_id", "is_office", "spender_name", "period"),
+    *("category_code", "category_name", "vendor_doc", "vendor_name"),
+)
 
 _PARTITIONS = {"fact": ["file_year"]}
 
@@ -146,15 +150,16 @@ class Warehouse:
         self.save_all(*MARTS)
         self.save_all(*SERVED[len(MARTS) :])
 
-    def parse_once(self, columns: Sequence[str] | None = None) -> Warehouse:
+    def parse_once(self, columns: Sequence[str] | None = None, serves: str = "entries") -> Warehouse:
         """Store the typed entries in the shared folder, for a job whose models would each parse the text again.
 
-        Without ``columns`` all are stored, and the rejects with them. The histories are read meanwhile.
+        The ``columns`` become the model that ``serves`` names. Without them all are stored, and the rejects
+        with them. The histories are read meanwhile.
         """
 
         def parse() -> None:
             if columns:
-                self._bind("entries", as_parquet(self.entries.select(*columns)))
+                self._bind(serves, as_parquet(self.entries.select(*columns)))
                 return
             parsed = as_parquet(staging.parse_ledger(before_parsing(self.bronze)))
             self._bind("rejects", parsed.where("rejected IS NOT NULL").select("rejected.*"))
@@ -230,6 +235,11 @@ class Warehouse:
         """The typed entries, for readers of nearly all their columns."""
         return staging.stage_ledger(before_parsing(self.bronze))
 
+    @model
+    def dimension_entries(self) -> DataFrame:
+        """The typed entries, for readers of only ``DIMENSION_COLUMNS``."""
+        return self.entries
+
     @model
     def rejects(self) -> DataFrame:
         return staging.rejected_lines(self.bronze)
@@ -280,15 +290,15 @@ class Warehouse:
 
     @model
     def spender_dimension(self) -> DataFrame:
-        return dimensions.spender_dimension(self.entries, self.versions)
+        return dimensions.spender_dimension(self.dimension_entries, self.versions)
 
     @model
     def vendor_dimension(self) -> DataFrame:
-        return dimensions.vendor_dimension(self.entries)
+        return dimensions.vendor_dimension(self.dimension_entries)
 
     @model
     def category_dimension(self) -> DataFrame:
-        return dimensions.category_dimension(self.entries, self.category_rules)
+        return dimensions.category_dimension(self.dimension_entries, self.category_rules)
 
     @model
     def calendar_dimension(self) -> DataFrame:

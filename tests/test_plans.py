@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tallyhawk.plans.full_build import BUILT, FAILED, PASSED, SKIPPED, WARNED, S
 from tallyhawk.plans.rebuild import rebuild_marts
 from tallyhawk.plans.refresh import refresh_year
 from tallyhawk.plans.suite import LAYERS
+from tallyhawk.quality.gate import Check
+from tallyhawk.sources.workspace import as_parquet
 from tallyhawk.warehouse.models import MARTS, METRIC_VIEWS, Warehouse
 from tests.helpers import assert_same_rows, data_files, stated, values
 from tests.rows import LOADED_AT, event, line, response, sound_tables
@@ -70,6 +73,14 @@ def test_the_daily_chain_publishes_each_good_load_once(spark, store, inputs, set
     assert (alert_log(store).read().count(), publication_log(store).read().count()) == (12, 3)
 
 
+def test_a_refresh_makes_no_scratch_copy_of_the_whole_ledger(store, inputs, settings):
+    checks = [Check("has_invoice", lambda models: models.entries.where("invoice_number IS NOT NULL"))]
+    with mock.patch("tallyhawk.warehouse.models.as_parquet", wraps=as_parquet) as copy:
+        done = refresh_year(inputs(**sound_tables()), store, settings, 2023, checks=checks)
+    assert done.rebuild.outcomes[0].violations == done.warehouse.fact.count() == 72
+    assert not any("entry_hash" in call.args[0].columns for call in copy.call_args_list)
+
+
 def test_models_read_only_earlier_layers():
     earlier = set()
     for layer in LAYERS:
