@@ -59,10 +59,16 @@ class Build:
         return not self.blocked_by
 
 
-def build_warehouse(warehouse: Warehouse, suite: Suite = Suite(), audit: Store | None = None) -> Build:
-    """Build and test every model that can be trusted, and publish the marts if all can."""
+def build_warehouse(
+    warehouse: Warehouse, suite: Suite = Suite(), audit: Store | None = None, is_parsed: bool = False
+) -> Build:
+    """Build and test every model that can be trusted, and publish the marts if all can.
+
+    ``is_parsed`` says that the caller has already run ``parse_once`` for the columns worth storing.
+    """
     audit = audit or warehouse.store.folder(AUDIT_FOLDER)
-    warehouse.parse_once()
+    if not is_parsed:
+        warehouse.parse_once()
     build = Build([])
     for layer in suite.layers:
         unsound = {step.model for step in build.steps if step.status in (FAILED, SKIPPED)}

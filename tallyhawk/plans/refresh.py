@@ -65,10 +65,11 @@ def refresh_year(
     )
     warehouse = Warehouse(source, store, settings, bronze=bronze, history=histories.events)
     audit = store.folder(AUDIT_FOLDER).folder(f"refresh_{file_year}")
+    warehouse.parse_once(DIMENSION_COLUMNS, "dimension_entries")
     if isinstance(checks, Suite):
-        rebuild = build_warehouse(warehouse, checks, audit)
+        rebuild = build_warehouse(warehouse, checks, audit, is_parsed=True)
     else:
-        warehouse.parse_once(DIMENSION_COLUMNS, "dimension_entries").save_all(*STAR)
+        warehouse.save_all(*STAR)
         rebuild = rebuild_marts(warehouse, audit, checks)
     done = Refresh(file_year, rows_loaded, histories, warehouse, rebuild)
     return _publish(done, audit) if rebuild.published else done

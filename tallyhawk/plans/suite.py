@@ -57,7 +57,8 @@ def _missing_years(models: Warehouse) -> DataFrame:
 
 
 def _unreconciled_fact(models: Warehouse) -> DataFrame:
-    return reconciliation.fact_reconciliation(models.bronze_totals, models.fact).where("NOT passed")
+    totals = reconciliation.fact_reconciliation(models.bronze_totals, models.fact, models.repeated_hashes)
+    return totals.where("NOT passed")
 
 
 def _series_gaps(models: Warehouse) -> DataFrame:

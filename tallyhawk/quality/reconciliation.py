@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.money import FINE_MONEY, MONEY, total
+from tallyhawk.quality.rules import duplicate_long_keys
 from tallyhawk.settings import Settings
 from tallyhawk.sources.frames import side_by_side
 from tallyhawk.warehouse.scope import of_members
@@ -19,19 +20,25 @@ _ALLOCATION_GAP = "1"
 _EXACT = "decimal(36,4)"
 
 
-def fact_reconciliation(bronze_totals: DataFrame, fact: DataFrame) -> DataFrame:
-    """Whether the fact has as many rows as the raw ledger, each once, and the same total."""
+def fact_reconciliation(bronze_totals: DataFrame, fact: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
+    """Whether the fact has as many rows as the raw ledger, each once, and the same total.
+
+    ``repeats`` are the fact's repeated hashes with their ``copies``, if they are already known.
+    """
+    if repeats is None:
+        repeats = duplicate_long_keys(fact, ["entry_hash"])
     figures = side_by_side(
         bronze_totals.agg(F.sum("raw_rows").alias("raw_rows"), total("raw_net").alias("raw_net")),
         fact.agg(
             F.count("*").alias("fact_rows"),
-            F.count_distinct("entry_hash").alias("fact_keys"),
+            F.count("entry_hash").alias("hashed_rows"),
             total("net_amount").alias("fact_net"),
         ),
+        repeats.where("entry_hash IS NOT NULL").agg(F.expr("coalesce(sum(copies - 1), 0) AS surplus_rows")),
     )
     comparisons = {
         "row_count": ("raw_rows", "fact_rows", "0"),
-        "distinct_keys": ("fact_rows", "fact_keys", "0"),
+        "distinct_keys": ("fact_rows", "hashed_rows - surplus_rows", "0"),
         "net_total": ("raw_net", "fact_net", "0"),
     }
     return _compare(figures, comparisons, MONEY).drop("allowed_gap")

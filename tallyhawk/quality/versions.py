@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.temporal import point_in_time_join
 from tallyhawk.quality.rules import labelled_faults
 from tallyhawk.settings import Settings
@@ -60,7 +61,9 @@ def known_case_results(attributed: DataFrame, cases: DataFrame, settings: Settin
 
     A case has ``registry_id``, ``change_date``, ``party_before`` and ``party_after``.
     """
-    days = in_term(attributed, settings).groupBy("registry_id", "reference_date", "party_at_spend").count()
+    members = as_lookup(cases.select("registry_id").distinct())
+    concerned = in_term(attributed, settings).join(members, "registry_id", "left_semi")
+    days = concerned.groupBy("registry_id", "reference_date", "party_at_spend").count()
     conditions = {
         "entries_before": "reference_date < change_date",
         "entries_after": "reference_date >= change_date",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.ordering import top_rows_per_group, with_positions, with_rank
 from tallyhawk.operators.temporal import point_in_time_join
+from tallyhawk.quality.reconciliation import fact_reconciliation
 from tallyhawk.quality.rules import duplicate_keys, duplicate_long_keys
 from tallyhawk.queries import named_queries
 from tallyhawk.sources.catalog import FileCatalog
@@ -72,6 +73,16 @@ def test_long_keys_that_do_not_repeat_are_not_shuffled(spark, skewed):
     assert shuffled_bytes(spark, lambda: duplicate_long_keys(keys, ["key"]).collect()) < whole / 2
 
 
+def test_the_fact_is_reconciled_without_shuffling_its_hashes(spark, skewed):
+    fact = skewed.selectExpr("if(id < 2, NULL, md5(string(greatest(id, 4)))) AS entry_hash", "1.00 AS net_amount")
+    totals, report = spark.sql("SELECT 150000 AS raw_rows, 150000.00 AS raw_net"), {}
+    moved = shuffled_bytes(
+        spark, lambda: report.update(values(fact_reconciliation(totals, fact), "check_name", "actual"))
+    )
+    assert report == {"row_count": 150_000, "distinct_keys": 149_996, "net_total": 150_000}
+    assert moved < shuffled_bytes(spark, duplicate_keys(fact, ["entry_hash"]).collect) / 2
+
+
 def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, store):
     codec = "spark.sql.parquet.compression.codec"
     with sql_conf(spark, {codec: "snappy"}):
