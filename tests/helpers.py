@@ -131,6 +131,21 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans of the statements that the action runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    before = latest_id()
+    action()
+    executions = map(history.execution, range(before + 1, latest_id()))
+    return [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def final_plan(rows: DataFrame) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

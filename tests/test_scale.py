@@ -13,7 +13,15 @@ from tallyhawk.quality.reconciliation import fact_reconciliation
 from tallyhawk.quality.rules import duplicate_keys, duplicate_long_keys
 from tallyhawk.queries import named_queries
 from tallyhawk.sources.catalog import FileCatalog
-from tests.helpers import data_files, final_plan, large_data_strategies, shuffled_bytes, sql_conf, values
+from tests.helpers import (
+    data_files,
+    executed_plans,
+    final_plan,
+    large_data_strategies,
+    shuffled_bytes,
+    sql_conf,
+    values,
+)
 from tests.rows import sound_tables
 
 # Makes a few megabytes count as a skewed partition.
@@ -93,6 +101,14 @@ def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark,
     assert written == {("snappy", ".snappy"), ("zstd", ".zstd")}
 
 
+@pytest.mark.parametrize("name", ["mandate_lookup"])
+def test_ledger_lines_are_stored_without_being_sorted(spark, inputs, strategy, name):
+    folder = inputs(**sound_tables()).folder
+    plans = executed_plans(spark, lambda: named_queries()[name](spark, folder))
+    writes = [plan for plan in plans if "WriteFiles" in plan and "invoice_number" in plan]
+    assert writes and not any(re.search(r"\(\d+\) Sort\b", plan) for plan in writes)
+
+
 def test_one_huge_group_or_tie_is_numbered_in_slices(spark, skewed):
     hot = skewed.where("k = 0")
     with large_data_strategies(spark):
