@@ -18,7 +18,7 @@ from tallyhawk.functions.text import clean, is_amount, is_number, read_amount, r
 from tallyhawk.ingest.bronze import STORED_FIELDS
 from tallyhawk.operational import lookups
 from tallyhawk.operators.keyed import most_frequent, repeat_rows, same_values, with_new_ids
-from tallyhawk.operators.lookups import weigh
+from tallyhawk.operators.lookups import as_ledger_lookup
 from tallyhawk.operators.ordering import with_positions
 from tallyhawk.operators.parsing import before_parsing
 from tallyhawk.session import together
@@ -99,8 +99,8 @@ class OperationalModel:
 
     def resolved_ledger(self) -> DataFrame:
         """The ledger with the values of its payees and specifications in place of their ids."""
-        payees = self.payees.read().select("payee_id", *lookups.PAYEE_KEY)
-        specifications = self.specifications.read().drop("category_code")
+        payees = as_ledger_lookup(self.payees.read().select("payee_id", *lookups.PAYEE_KEY))
+        specifications = as_ledger_lookup(self.specifications.read().drop("category_code"))
         return self.ledger.read().join(payees, "payee_id").join(specifications, "spec_id")
 
 
@@ -244,7 +244,5 @@ def _merge_copies(numbered: DataFrame) -> DataFrame:
 
 
 def _with_id(entries: DataFrame, lookup: DataFrame, natural_key: tuple[str, ...], id_column: str) -> DataFrame:
-    """Only the lookup is held in memory, whole or in parts; a merge join would sort the far larger entries."""
-    stored, is_small = weigh(lookup.select(id_column, *natural_key), for_ledger=True)
-    lookup = stored.hint("broadcast" if is_small else "shuffle_hash")
+    lookup = as_ledger_lookup(lookup.select(id_column, *natural_key))
     return entries.join(lookup, same_values(entries, lookup, natural_key)).select(entries["*"], id_column)

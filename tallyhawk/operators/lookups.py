@@ -27,6 +27,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if is_small else "merge")
 
 
+def as_ledger_lookup(rows: DataFrame) -> DataFrame:
+    """A lookup that is held in memory, whole or in parts. A merge join would sort the far larger ledger."""
+    stored, is_small = weigh(rows, for_ledger=True)
+    return stored.hint("broadcast" if is_small else "shuffle_hash")
+
+
 def weigh(rows: DataFrame, for_ledger: bool = False) -> tuple[DataFrame, bool]:
     """Checkpoint the rows, and say whether their measured size allows a broadcast.
 
