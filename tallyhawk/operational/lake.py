@@ -1,11 +1,12 @@
 """The lake: the operational ledger, widened with its lookups and laid out by accounting year."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.errors import IncompleteWrite
+from tallyhawk.operators.lookups import as_ledger_lookup
 from tallyhawk.operators.merge import SEQUENCE, KeyedTable
 from tallyhawk.sources.catalog import Catalog
 from tallyhawk.sources.frames import parse_schema
@@ -34,15 +35,18 @@ def in_database_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("int") for name in _CODES})
 
 
-def widen(entries: DataFrame, lookups: Catalog) -> DataFrame:
+def widen(
+    entries: DataFrame, lookups: Catalog, prepare: Callable[[DataFrame], DataFrame] = lambda lookup: lookup
+) -> DataFrame:
     """Entries in the lake's schema, with their ``change_seq`` if they have one.
 
     An entry of an unknown spender or category is left out; one without a payee stays.
+    ``prepare`` chooses the join for the lookups that grow with the ledger.
     """
     joined = (
         entries.join(lookups.read("category_rules").select("category_code", "category_name"), "category_code")
-        .join(lookups.read("spenders").select("spender_id", "spender_name"), "spender_id")
-        .join(lookups.read("payees").drop("created_at"), "payee_id", "left")
+        .join(prepare(lookups.read("spenders").select("spender_id", "spender_name")), "spender_id")
+        .join(prepare(lookups.read("payees").drop("created_at")), "payee_id", "left")
     )
 
     def lake_column(name: str, data_type: str) -> str:
@@ -60,7 +64,7 @@ def reload_lake(source: Catalog, store: Store, years: Sequence[int]) -> dict[int
     """
     lake = lake_table(store)
     entries = source.read("expense_entries").where(F.col("period_year").isin(*years))
-    extracted = lake.replace(widen(entries, source), keys=entries)
+    extracted = lake.replace(widen(entries, source, as_ledger_lookup), keys=entries)
     per_year = dict(sorted(lake.read().groupBy("period_year").count().collect()))
     if sum(per_year.values()) != extracted:
         raise IncompleteWrite(f"{extracted} rows were extracted, but the lake holds {per_year}")
