@@ -101,7 +101,7 @@ def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark,
     assert written == {("snappy", ".snappy"), ("zstd", ".zstd")}
 
 
-@pytest.mark.parametrize("name", ["mandate_lookup", "operational_load", "operational_audit_run"])
+@pytest.mark.parametrize("name", ["mandate_lookup", "operational_load", "operational_audit_run", "bronze_backfill"])
 def test_ledger_lines_are_stored_without_being_sorted(spark, inputs, strategy, name):
     folder = inputs(**sound_tables()).folder
     plans = executed_plans(spark, lambda: named_queries()[name](spark, folder))
