@@ -1,6 +1,8 @@
 from random import Random
+from unittest import mock
 
 import corpus_pipeline
+from tallyhawk.llm import decontamination
 from tallyhawk.llm.corpus import SCHEMAS
 from tallyhawk.sources.frames import parse_schema
 from tallyhawk.sources.workspace import as_parquet
@@ -35,6 +37,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert values(packed.where("piece = 0"), "doc_id") == values(docs, "doc_id")
 
 
+def test_leaks_are_sought_in_a_space_of_the_whole_corpus(spark, tmp_path):
+    random = Random(2)
+    table(spark, "benchmark", [(1, prose(random, 25))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [prose(random, 8000)] * 80)
+    with mock.patch.object(decontamination, "fit_latent_space", wraps=decontamination.fit_latent_space) as fit:
+        assert corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path)).count() == 80
+    assert fit.call_args.args[0].count() == 80
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     for name in ("documents", "benchmark"):
         table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")
