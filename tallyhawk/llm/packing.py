@@ -65,7 +65,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where every piece goes in sequences of 2048 word-level BPE tokens, with a checksum in place of its ids."""
-    pieces = tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json"), by_word=True)
+    pieces = tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json"), by_stem=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

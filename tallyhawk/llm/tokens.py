@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2048
 _MARKER = "~"
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_CLOSING_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,13 +32,19 @@ def tokenizer_file(name: str) -> str:
 
 
 def tokenize_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    by_word: bool = False,
+    by_stem: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` of each document followed by ``end_id``.
 
     Only documents of more than ``capacity`` ids are cut. The tokenizer's file is read where the job is
-    submitted. ``by_word`` encodes each distinct word once per task, which is several times faster. It
-    gives the same ids if, and only if, the tokenizer discards white space.
+    submitted. ``by_word`` encodes each distinct word once per worker, which is several times faster. It
+    gives the same ids if, and only if, the tokenizer discards white space. ``by_stem`` is faster still. It
+    also needs a byte-level tokenizer that lowers case, parts letters from punctuation and marks ends of words.
 
     A null or empty text is one piece that holds the end id. Null ids and repeated rows are passed on,
     other columns are ignored, and no rows give no rows.
@@ -44,10 +53,11 @@ def tokenize_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # As a broadcast it is loaded once per worker. Every further copy would leave its caches behind.
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    encoder = (_WordEncoder if by_word else _TextEncoder)(lambda: shared.value)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
+    kind = _StemEncoder if by_stem else _WordEncoder if by_word else _TextEncoder
 
     def cut(texts: pa.Array) -> dict:
+        encoder = shared.value.setdefault("encoder", kind(lambda own=shared.value["tokenizer"]: own))
         ids, bounds = encoder.encode(texts)
         ended, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         n_pieces = -(-sizes // capacity)
@@ -86,10 +96,8 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         entries = self._look_up(words.vocabulary.cast(pa.large_string()))[words.codes]
-        sizes = self._sizes[entries]
-        ends = offsets(sizes)
-        places = np.repeat(offsets(self._sizes)[entries] - ends[:-1], sizes) + np.arange(ends[-1])
-        return self._ids[places], ends[words.bounds]
+        ids, ends = _take_entries(self._ids, self._sizes, entries)
+        return ids, ends[words.bounds]
 
     def _forget(self) -> None:
         self._words = pa.chunked_array([], pa.large_string())
@@ -124,3 +132,41 @@ class _WordEncoder(_TextEncoder):
             return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         ids, bounds = super().encode(words)
         return ids, np.diff(bounds)
+
+
+class _StemEncoder(_WordEncoder):
+    """Remembers a word of Latin letters once, whatever its case and closing mark."""
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        lowered = pc.ascii_lower(words.vocabulary.cast(pa.string()))
+        stems = pc.ascii_rtrim(lowered, _CLOSING_MARKS)
+        spaced = pc.binary_join_element_wise(stems, pc.utf8_slice_codeunits(lowered, -1), " ")
+        is_plain = pc.match_substring_regex(lowered, f"^{_LETTERS}[{_CLOSING_MARKS}]?$")
+        parted = pc.if_else(pc.equal(stems, lowered), lowered, spaced)
+        ids, bounds = super().encode(pc.if_else(is_plain, parted, words.vocabulary))
+        ids, ends = _take_entries(ids, np.diff(bounds), words.codes)
+        return ids, ends[words.bounds]
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        closing = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), closing)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone need no marker, since their last id shows where they end."""
+        is_plain = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        joined = " ".join(words.filter(is_plain).to_numpy(zero_copy_only=False))
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, ID_TYPE)
+        plain = ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        ids, sizes = map(np.concatenate, zip(plain, super()._encode_words(words.filter(~is_plain))))
+        ids, ends = _take_entries(ids, sizes, np.argsort(np.argsort(~is_plain, kind="stable")))
+        return ids, np.diff(ends)
+
+
+def _take_entries(ids: np.ndarray, sizes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From entries of the given sizes that lie end to end, the ids of the chosen ones and their bounds."""
+    taken = sizes[entries]
+    ends = offsets(taken)
+    return ids[np.repeat(offsets(sizes)[entries] - ends[:-1], taken) + np.arange(ends[-1])], ends

@@ -82,6 +82,17 @@ def test_encoding_by_word_gives_the_same_ids_also_after_forgetting(monkeypatch):
         assert [[*own, 0] for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def test_encoding_by_stem_remembers_a_word_once_and_gives_the_same_ids():
+    random, encoder = Random(3), tokens._StemEncoder(lambda: tokenizer(WORD_LEVEL))
+    encoder.encode(pa.array(["Ledger ledger. LEDGER, ledger"]))
+    assert encoder._words.to_pylist() == ["ledger", ".", ","]
+    pieces = [*"aB1~   \n\x85\u0301.,!'éÉßÿ×Σİ😀", "'S", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for longest in range(1, 30):
+        texts = ["".join(random.choices(pieces, k=random.randrange(longest))) for _ in range(60)]
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [[*own, 0] for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+
+
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
 def test_documents_can_be_read_back_from_their_sequences(spark, name):
     random = Random(2)
