@@ -41,10 +41,11 @@ def widen(
     """Entries in the lake's schema, with their ``change_seq`` if they have one.
 
     An entry of an unknown spender or category is left out; one without a payee stays.
-    ``prepare`` chooses the join for the lookups that grow with the ledger.
+    ``prepare`` chooses the join for each lookup.
     """
+    categories = lookups.read("category_rules").select("category_code", "category_name")
     joined = (
-        entries.join(lookups.read("category_rules").select("category_code", "category_name"), "category_code")
+        entries.join(prepare(categories), "category_code")
         .join(prepare(lookups.read("spenders").select("spender_id", "spender_name")), "spender_id")
         .join(prepare(lookups.read("payees").drop("created_at")), "payee_id", "left")
     )
