@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tallyhawk.errors import EmptyInput, MissingInput, ServiceDown
-from tallyhawk.ingest.bronze import STORED_FIELDS, bronze_table, load_years
+from tallyhawk.ingest.bronze import STORED_FIELDS, bronze_table, load_years, profile_years
 from tallyhawk.ingest.history import flatten_histories, history_table, ingest_histories, latest_histories
 from tallyhawk.ingest.member_service import LiveService, fetch_histories, http_fetch, record_responses
 from tallyhawk.ingest.queries import bronze_backfill, history_fetch_runs
@@ -168,6 +168,18 @@ def test_a_backfill_can_be_repeated_and_passes_over_an_absent_year(spark, store,
         bronze_backfill(spark, folder, store.root, years=[2024])
 
 
+def test_a_profile_is_exact_however_its_lines_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr("tallyhawk.ingest.bronze._PROFILED_LINES_PER_TASK", 2)
+    lines = [(2023, "a", "1.50", LOADED_AT), (2023, "b", "-1", LOADED_AT), (2023, None, "4", LOADED_AT)]
+    lines += [(2024, "a", "n/a", NOW), (2025, None, None, None), (2023, "a", "1.50", NOW)]
+    schema = "file_year int, entry_hash string, net_amount string, loaded_at timestamp_ntz"
+    assert values(profile_years(spark.createDataFrame(lines, schema))) == [
+        (2023, 4, 2, "a", "b", 6, LOADED_AT, NOW),
+        (2024, 1, 1, "a", "a", None, NOW, NOW),
+        (2025, 1, 0, None, None, None, None, None),
+    ]
+
+
 def test_only_whole_valid_bodies_count(inputs):
     # Bodies that are broken on purpose.
     bad = ['{"data": []} x', '{"data": []}]', '{"data": []}, {"data": []}', '[{"data": []}]', "{'data': []}", "null"]

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhawk.ingest.bronze import profile_years
 from tallyhawk.operators.lookups import as_lookup
 from tallyhawk.operators.ordering import top_rows_per_group, with_positions, with_rank
 from tallyhawk.operators.temporal import point_in_time_join
@@ -109,6 +110,18 @@ def test_ledger_lines_are_stored_without_being_sorted(spark, inputs, strategy, n
     assert writes and not any(re.search(r"\(\d+\) Sort\b", plan) for plan in writes)
 
 
+@pytest.mark.parametrize("unused", [(), ("min_hash", "max_hash")])
+def test_a_larger_bronze_table_is_profiled_by_more_tasks_of_the_same_size(spark, unused):
+    def grouping_tasks(n_lines):
+        alike = "2023 AS file_year", "'1' AS net_amount", "TIMESTAMP_NTZ '2026-01-01' AS loaded_at"
+        bronze = spark.range(n_lines).selectExpr("md5(string(id)) AS entry_hash", *alike)
+        reading = final_plan(profile_years(bronze).drop(*unused)).rpartition("Exchange ")[2]
+        assert not re.search("Aggregate|Sort", reading)
+        return int(re.match(r"hashpartitioning\(.*entry_hash#\d+, (\d+)\)", reading)[1])
+
+    assert grouping_tasks(800_000) == 2 * grouping_tasks(400_000)
+
+
 def test_one_huge_group_or_tie_is_numbered_in_slices(spark, skewed):
     hot = skewed.where("k = 0")
     with large_data_strategies(spark):
